@@ -1,0 +1,140 @@
+"""Starting live jobs, and committing their micro-batches to the store exactly once."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
+from threading import Lock
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from skyvigil.functions.times import from_epoch_micros, micros
+from skyvigil.operators.reports import to_positions
+from skyvigil.session import concurrently
+from skyvigil.sources.scratch import Scratch
+from skyvigil.sources.store import Store, Transaction
+from skyvigil.streaming.feed import Feed
+
+# These apply to a live job unless the session sets them itself.
+STREAM_SETTINGS = {
+    # State lies outside the heap, and only its changes are uploaded per micro-batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each task merges a drone's reports into sessions before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+_settings_lock = Lock()
+
+
+@dataclass(frozen=True)
+class Run:
+    """Where a live job keeps its progress, and how often it looks for input.
+
+    Without an `interval`, the job works off the input that is there and then stops.
+    """
+
+    progress_folder: str
+    interval: timedelta | None = None
+
+    def start(self, writer: DataStreamWriter, rows: DataFrame, **settings: str) -> StreamingQuery:
+        """Start `writer`, which writes `rows`, or resume it from the progress folder."""
+        spark = rows.sparkSession
+        if self.interval is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{micros(self.interval)} microseconds")
+        # Each shuffle partition is a state store that commits per micro-batch: one per core.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        # A query copies the session's settings when it starts, so they are needed only until then.
+        with _settings_lock:
+            wanted = STREAM_SETTINGS | partitions | settings
+            unset = [name for name in wanted if spark.conf.get(name, None) is None]
+            try:
+                for name in unset:
+                    spark.conf.set(name, wanted[name])
+                return writer.start(checkpointLocation=self.progress_folder)
+            finally:
+                for name in unset:
+                    spark.conf.unset(name)
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch, as its steps see it."""
+
+    # The reports that count, and the raw rows that the job asked to see beside them.
+    positions: DataFrame
+    deliveries: DataFrame
+    first_arrival: datetime
+    last_arrival: datetime
+    # No report timed before this can come any more.
+    settled_before: datetime
+    # Whether the store's previous version is this job's own, so that its summaries can be trusted.
+    continues: bool
+    transaction: Transaction
+    scratch: Scratch
+
+
+Step = Callable[[Batch], None]
+
+
+def start_steps(
+    name: str,
+    feed: Feed,
+    counted: DataFrame,
+    steps: Sequence[Step],
+    store: Store,
+    run: Run,
+    deliveries: DataFrame | None = None,
+) -> StreamingQuery:
+    """Run `steps` side by side on each micro-batch, and commit all that they write at once.
+
+    `counted` is one of the feed's update-mode streams. The commit records the micro-batch's number
+    under `name`, so a micro-batch that Spark repeats after a failure is recognised and skipped.
+    """
+    rows = counted.withColumn("role", F.lit("counted"))
+    for role, others in {"delivery": deliveries, "tick": feed.ticks}.items():
+        if others is not None:
+            rows = rows.unionByName(others.withColumn("role", F.lit(role)), allowMissingColumns=True)
+    commit = partial(_commit_batch, name, feed, steps, store)
+    writer = rows.writeStream.outputMode("update").foreachBatch(commit)
+    # A micro-batch without input would only evict state, which the next real one does as well.
+    return run.start(writer, rows, **{"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+
+
+def _commit_batch(
+    name: str, feed: Feed, steps: Sequence[Step], store: Store, rows: DataFrame, batch_no: int
+) -> None:
+    with Scratch(store.spark) as scratch:
+        # Even a repeated micro-batch is computed, since that is what restores Spark's own state.
+        span = Observation()
+        bounds = (F.expr(f"{bound}(unix_micros(received_at)) AS {bound}") for bound in ("min", "max"))
+        rows = scratch.table(rows.observe(span, *bounds))
+
+        transaction = store.begin()
+        last = transaction.progress.get(name, {"batch": -1, "clock": 0, "version": None})
+        if batch_no < last["batch"]:
+            raise RuntimeError(f"{store.path} is ahead of this job: is it the right progress folder?")
+        if batch_no == last["batch"]:
+            return
+
+        first_arrival, last_arrival = (span.get.get(bound) or last["clock"] for bound in ("min", "max"))
+        clock = max(last["clock"], last_arrival)
+        batch = Batch(
+            positions=to_positions(rows.where("role = 'counted'")),
+            deliveries=rows.where("role = 'delivery'").drop("role"),
+            first_arrival=from_epoch_micros(first_arrival),
+            last_arrival=from_epoch_micros(last_arrival),
+            settled_before=feed.settled_before(from_epoch_micros(clock)),
+            continues=last["version"] == transaction.base.version,
+            transaction=transaction,
+            scratch=scratch,
+        )
+        concurrently(store.spark, *(partial(step, batch) for step in steps))
+        transaction.progress[name] = {"batch": batch_no, "clock": clock, "version": transaction.version}
+        transaction.commit()
