@@ -17,15 +17,29 @@ TOP_LEVEL = 9
 # The columns that hold a point's Earth-centred coordinates, in metres.
 AXES = ("_x", "_y", "_z")
 
+# The straight distance from the point in the `AXES` columns to a `bounding_box`.
+CHORD_TO_BOX = "sqrt({})".format(
+    " + ".join(f"pow(greatest(min{axis} - {axis}, {axis} - max{axis}, 0), 2)" for axis in AXES)
+)
+
 # A key packs the level and three signed cube numbers, each less than half of this in size.
 _RADIX = 2**19
 
 
 def cartesian(position: str) -> dict[str, Column]:
     """The `AXES` columns of a point."""
-    lon, lat = f"radians({position}.lon)", f"radians({position}.lat)"
-    unit = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
-    return {axis: F.expr(f"{EARTH_RADIUS_M}D * {part}") for axis, part in zip(AXES, unit)}
+    return {axis: F.expr(value) for axis, value in zip(AXES, _coordinates(position))}
+
+
+def bounding_box() -> list[Column]:
+    """Aggregates for the least and the greatest value on each of the `AXES`."""
+    return [F.expr(f"{end}({axis}) AS {end}{axis}") for axis in AXES for end in ("min", "max")]
+
+
+def spot(position: str, edge: str) -> Column:
+    """A key for the cube that holds a point, in a grid of any `edge`, however fine."""
+    numbers = ", ".join(f"floor({value} / {edge})" for value in _coordinates(position))
+    return F.expr(f"struct(bigint({edge}), {numbers})")
 
 
 def level_for(metres: float) -> int:
@@ -59,3 +73,9 @@ def enclosing_cube(level: int | str) -> Column:
 
 def _cube_number(coordinate: str, level: int | str) -> str:
     return f"floor({coordinate} / shiftleft({FINEST_EDGE_M}L, 2 * {level}))"
+
+
+def _coordinates(position: str) -> list[str]:
+    lon, lat = f"radians({position}.lon)", f"radians({position}.lat)"
+    unit = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
+    return [f"{EARTH_RADIUS_M}D * {part}" for part in unit]

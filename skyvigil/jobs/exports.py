@@ -39,7 +39,10 @@ def export_missing(
 
 def export_archive(reports: DataFrame, target: Target, keep: int = rules.RETAINED_REPORTS) -> None:
     """Add every accepted report that is not among its drone's `keep` newest."""
-    target.append(surplus(accepted_positions(reports), keep), ARCHIVE)
+    if target.enabled:
+        with Scratch(reports.sparkSession) as scratch:
+            positions = scratch.table(accepted_positions(reports).select(*ARCHIVE.columns))
+            target.append(surplus(positions, keep), ARCHIVE)
 
 
 def load_exports(lines: DataFrame, folder: str) -> dict[str, DataFrame]:

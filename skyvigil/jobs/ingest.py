@@ -25,33 +25,34 @@ from skyvigil.session import concurrently
 from skyvigil.sources.report_files import read_reports
 from skyvigil.sources.scratch import Scratch
 from skyvigil.sources.store import Store, Transaction
-from skyvigil.sources.targets import Outputs
+from skyvigil.sources.targets import Outputs, Target
 
 
 @dataclass(frozen=True)
 class Ingested:
     """What one batch did. Each table covers only the drones with an accepted report."""
 
-    accepted: DataFrame
+    # Per drone, how many reports were `accepted`, and the newest `event_timestamp` among them.
+    heard: DataFrame
     history_before: DataFrame
     history_after: DataFrame
     registry: DataFrame
-    alerts: DataFrame
+    alerts: Target
 
     def summary(self) -> DataFrame:
-        """One row per drone: reports accepted, positions moved out, new deadline and alerts."""
+        """One row per drone: reports accepted, positions moved out, new deadline and alerts sent."""
         facts = [
-            self.accepted.selectExpr("drone_id", "1 AS accepted", "1 AS moved"),
+            self.heard.selectExpr("drone_id", "accepted", "accepted AS moved"),
             self.history_before.selectExpr("drone_id", "1 AS moved"),
             self.history_after.selectExpr("drone_id", "-1 AS moved", "event_timestamp AS kept"),
             self.registry,
-            self.alerts.selectExpr("drone_id", "1 AS alert"),
+            self.alerts.read(self.heard.sparkSession, INCURSIONS).selectExpr("drone_id", "1 AS alert"),
         ]
         return (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
             .groupBy("drone_id")
             .agg(
-                F.expr("count(accepted) AS accepted"),
+                F.expr("sum(accepted) AS accepted"),
                 F.expr("min(kept) AS oldest_kept"),
                 F.expr("sum(moved) AS moved"),
                 F.expr("max(declare_missing_date) AS declare_missing_date"),
@@ -98,37 +99,43 @@ class Ingest:
     def stage(self, transaction: Transaction, reports: DataFrame, scratch: Scratch) -> Ingested:
         """Write all effects of a batch into `transaction`, and leave the commit to the caller."""
         before = transaction.base
-        history = before.read(HISTORY)
-        stored = history.unionByName(archive_around(before, checks.valid_reports(reports)))
+        archive = archive_around(before, checks.valid_reports(reports))
+        stored = before.read(HISTORY).unionByName(archive)
         firsts = scratch.table(checks.with_stored_flag(checks.first_arrivals(reports), stored))
         accepted = checks.to_positions(firsts.where("NOT already_stored"))
 
-        def trim_history() -> tuple[DataFrame, DataFrame]:
-            new = accepted.select(*HISTORY.columns)
-            heard = new.select("drone_id").distinct()
-            held = scratch.table(skew_join(history, heard, ["drone_id"], "left_semi"))
-            kept = transaction.upsert(HISTORY, retained(held.unionByName(new), self.keep))
-            unarchived = without(held, archive_around(before, held)).unionByName(new)
-            transaction.append(ARCHIVE, without(unarchived, kept))
-            return held, kept
-
-        def arm_deadlines() -> DataFrame:
-            heard = before.read(DRONES).join(accepted.select("drone_id").distinct(), "drone_id")
-            return transaction.upsert(DRONES, upsert_drones(heard, history, accepted, self.timeout))
-
-        def raise_alerts() -> DataFrame:
+        def raise_alerts() -> Target:
             alerts = Geofence(before.read(ZONES)).alerts(accepted)
-            transaction.publish(self.outputs.incursions, alerts, INCURSIONS)
-            return alerts
+            return transaction.publish(self.outputs.incursions, alerts, INCURSIONS)
 
         def set_aside_rejects() -> None:
             refused = checks.refused_reports(reports, firsts)
             transaction.publish(self.outputs.rejects, refused, REFUSED_REPORTS)
 
-        (held, kept), registry, alerts, _ = concurrently(
-            self.store.spark, trim_history, arm_deadlines, raise_alerts, set_aside_rejects
+        update = partial(self._update_drones, transaction, accepted.select(*HISTORY.columns), scratch)
+        changes, alerts, _ = concurrently(self.store.spark, update, raise_alerts, set_aside_rejects)
+        return Ingested(*changes, alerts)
+
+    def _update_drones(
+        self, transaction: Transaction, new: DataFrame, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """Change registry, history and archive for the drones with `new` positions, and no others."""
+        before = transaction.base
+        heard = scratch.table(
+            new.groupBy("drone_id").agg(
+                F.expr("count(*) AS accepted"), F.expr("max(event_timestamp) AS event_timestamp")
+            )
+        )
+        held = scratch.table(skew_join(before.read(HISTORY), heard, ["drone_id"], "left_semi"))
+        registered = before.read(DRONES).join(heard, "drone_id", "left_semi")
+        kept, registry, archive = concurrently(
+            self.store.spark,
+            lambda: transaction.upsert(HISTORY, retained(held.unionByName(new), self.keep)),
+            lambda: transaction.upsert(DRONES, upsert_drones(registered, held, heard, self.timeout)),
+            lambda: archive_around(before, held),
         )
-        return Ingested(accepted, held, kept, registry, alerts)
+        transaction.append(ARCHIVE, without(without(held, archive).unionByName(new), kept))
+        return heard, held, kept, registry
 
 
 def ingest_files(

@@ -1,6 +1,6 @@
 """Models learnt from the report log.
 
-Each module builds its `examples` from accepted positions, can `fit` a model to them, and can
-`score` them. The features of an example use nothing timed after it, so a saved model can score
-reports as they come. `fit` uses only examples whose outcome was known before its cutoff.
+Each module builds its `examples` from accepted positions and can `fit` a model to them. The three
+predictors use nothing timed after an example for its features, so a saved model can score reports
+as they come, and they learn only from examples whose outcome was known before a cutoff.
 """

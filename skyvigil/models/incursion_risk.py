@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvigil.functions.geo import bearing
 from skyvigil.functions.times import MINUTE, instant, period_start, shifted
 from skyvigil.models.motion import with_motion
-from skyvigil.models.training import fit_classifier, with_probability
+from skyvigil.models.training import fit_classifier
 from skyvigil.operators.spatial import CircleIndex
 from skyvigil.operators.zones import CENTRE, RADIUS
 from skyvigil.schemas import POSITION_KEY
@@ -60,15 +60,10 @@ def examples(positions: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def fit(labelled: DataFrame, cutoff: datetime) -> PipelineModel:
-    """Learn from the examples whose whole horizon lies before `cutoff`."""
+def fit(labelled: DataFrame, cutoff: datetime) -> SQLTransformer:
+    """A model that adds the `risk`, from 0 to 1. It learns from horizons that end before `cutoff`."""
     known = labelled.where(F.col("event_timestamp") < instant(cutoff - HORIZON))
-    return fit_classifier(known, FEATURES, "entered")
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add each example's `risk`, from 0 to 1."""
-    return with_probability(model, rows, "risk")
+    return fit_classifier(known, list(FEATURES.values()), "entered", "risk")
 
 
 def _approaches(moving: DataFrame, zones: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ often just passing through a radio shadow.
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvigil import rules
 from skyvigil.functions.times import MINUTE, instant, shifted
 from skyvigil.models.motion import TIMEOUT_S, with_motion
-from skyvigil.models.training import fit_classifier, with_probability
+from skyvigil.models.training import fit_classifier
 from skyvigil.sources.scratch import materialize
 
 HORIZON = 10 * MINUTE
@@ -43,12 +43,7 @@ def examples(positions: DataFrame, until: datetime) -> DataFrame:
     )
 
 
-def fit(labelled: DataFrame, cutoff: datetime) -> PipelineModel:
-    """Learn from the silences whose whole horizon lies before `cutoff`."""
+def fit(labelled: DataFrame, cutoff: datetime) -> SQLTransformer:
+    """A model that adds the `return_chance`. It learns from horizons that end before `cutoff`."""
     known = labelled.where(F.col("event_timestamp") < instant(cutoff - HORIZON))
-    return fit_classifier(known, FEATURES, "returned")
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add each silence's `return_chance`, from 0 to 1."""
-    return with_probability(model, rows, "return_chance")
+    return fit_classifier(known, list(FEATURES.values()), "returned", "return_chance")

@@ -6,7 +6,7 @@ everywhere on Earth, and neither longitude 180 nor a pole is special.
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +43,15 @@ def examples(positions: DataFrame) -> DataFrame:
     )
 
 
-def fit(labelled: DataFrame, cutoff: datetime) -> PipelineModel:
+def fit(labelled: DataFrame, cutoff: datetime) -> SQLTransformer:
     """Learn from the legs that ended before `cutoff`, glitches aside."""
     known = labelled.where(F.col("next_timestamp") < instant(cutoff))
     flown = known.where(f"hypot(along_mps, across_mps) <= {TOP_SPEED_MPS}")
-    return fit_regressions(flown, FEATURES, ["along_mps", "across_mps"])
+    predictions = {label: f"predicted_{label}" for label in ("along_mps", "across_mps")}
+    return fit_regressions(flown, list(FEATURES.values()), predictions)
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: SQLTransformer, rows: DataFrame) -> DataFrame:
     """Add the `predicted_location` at `next_timestamp` to examples, or to rows of `with_motion`.
 
     A drone whose heading is unknown is predicted to stay where it is.

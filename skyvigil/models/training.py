@@ -1,11 +1,15 @@
-"""Fitting the linear models that the predictors share."""
+"""Fitting the linear models that the predictors share.
+
+A fitted model is an `SQLTransformer` whose statement holds the feature terms and their learnt
+weights. It is saved and loaded like any Spark ML model, can be read by a person, and scores rows
+as an ordinary projection, on a stream too.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,44 +19,44 @@ _PENALTY = 1e-4
 _MAX_ITERATIONS = 30
 
 
-def fit_classifier(examples: DataFrame, features: Mapping[str, str], label: str) -> PipelineModel:
-    """A logistic regression of the boolean `label` on `features`, which are named SQL terms."""
-    rows = examples.selectExpr(*_named(features), f"double({label}) AS label")
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], label: str, prediction: str
+) -> SQLTransformer:
+    """A logistic regression of a boolean `label` on SQL terms. It predicts a probability."""
     regression = LogisticRegression(family="binomial", regParam=_PENALTY, maxIter=_MAX_ITERATIONS)
-    return _fit(_with_neutral_examples(rows, features), features, [regression])
+    log_odds = _fitted_sum(regression, examples, features, label)
+    return _model([f"1 / (1 + exp(-({log_odds}))) AS {prediction}"])
 
 
 def fit_regressions(
-    examples: DataFrame, features: Mapping[str, str], labels: Sequence[str]
-) -> PipelineModel:
-    """One linear regression per label, which predicts into the column `predicted_<label>`."""
-    rows = examples.selectExpr(*_named(features), *labels)
-    regressions = [
-        LinearRegression(labelCol=label, predictionCol=f"predicted_{label}", regParam=_PENALTY)
-        for label in labels
-    ]
-    return _fit(_with_neutral_examples(rows, features), features, regressions)
-
-
-def with_probability(model: PipelineModel, examples: DataFrame, name: str) -> DataFrame:
-    """Add the probability that a classifier gives to a true label, as the column `name`."""
-    probability = vector_to_array(F.col("probability"))[1].alias(name)
-    return model.transform(examples).select(*examples.columns, probability)
-
-
-def _fit(rows: DataFrame, features: Mapping[str, str], estimators: list) -> PipelineModel:
-    """Fit the estimators. The model carries its feature terms, so it outlives changes to them."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    fitted = Pipeline(stages=[assembler, *estimators]).fit(rows)
-    derive = SQLTransformer(statement=f"SELECT *, {', '.join(_named(features))} FROM __THIS__")
-    return PipelineModel([derive, *fitted.stages])
-
-
-def _with_neutral_examples(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    """Add a prior of two featureless examples labelled 0 and 1, so that any log yields a model."""
-    values = ("0" if name in features else "id" for name in rows.columns)
-    return rows.union(rows.sparkSession.range(2, numPartitions=1).selectExpr(*values))
-
-
-def _named(features: Mapping[str, str]) -> list[str]:
-    return [f"double({term}) AS {name}" for name, term in features.items()]
+    examples: DataFrame, features: Sequence[str], predictions: Mapping[str, str]
+) -> SQLTransformer:
+    """Linear regressions on SQL terms. `predictions` names the output column for each label."""
+    regression = LinearRegression(regParam=_PENALTY)
+    return _model(
+        [
+            f"{_fitted_sum(regression, examples, features, label)} AS {prediction}"
+            for label, prediction in predictions.items()
+        ]
+    )
+
+
+def _fitted_sum(
+    estimator: LogisticRegression | LinearRegression,
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+) -> str:
+    """The weighted sum of the features that the estimator learns, as SQL."""
+    terms = [f"double({feature})" for feature in features]
+    rows = examples.selectExpr(f"array({', '.join(terms)}) AS features", f"double({label}) AS label")
+    # A prior of two featureless examples, labelled 0 and 1, lets even an empty log yield a model.
+    prior = examples.sparkSession.range(2, numPartitions=1)
+    rows = rows.union(prior.selectExpr(f"array_repeat(0D, {len(terms)})", "id"))
+    fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
+    weighted = (f"{float(weight)!r}D * {term}" for weight, term in zip(fitted.coefficients, terms))
+    return " + ".join([f"{fitted.intercept!r}D", *weighted])
+
+
+def _model(predictions: list[str]) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(predictions)} FROM __THIS__")

@@ -29,15 +29,15 @@ def skew_join(
 ) -> DataFrame:
     """`left.join(right, on, how)` for a `left` that may have hot keys.
 
-    If `right_rows`, a count that the caller has at hand, shows `right` to be small, it is
-    broadcast. Otherwise the rows of each hot key are dealt into shares, and only their partners
-    are repeated per share. `left` is read twice, first for its keys alone. An inner join whose
-    right side may have hot keys too can ask for `both_skewed`.
+    A small `right` is broadcast. It is small if `right_rows`, a count that the caller has at hand,
+    says so, or else if Spark would broadcast it anyway. Otherwise the rows of each hot key are
+    dealt into shares, and only their partners are repeated per share. `left` is then read twice,
+    first for its keys alone. An inner join with hot keys on both sides can ask for `both_skewed`.
     """
     allowed = ("inner",) if both_skewed else ("inner", "left", "left_semi", "left_anti")
     if how not in allowed:
         raise ValueError(f"a {how} join would repeat rows when keys are split; use {allowed}")
-    if right_rows is not None and right_rows <= BROADCAST_ROWS:
+    if _under_broadcast_threshold(right) if right_rows is None else right_rows <= BROADCAST_ROWS:
         return left.join(F.broadcast(right), on, how)
 
     sides = {"_left_share": left, "_right_share": right} if both_skewed else {"_left_share": left}
@@ -56,6 +56,12 @@ def skew_join(
     return left.join(right, [*on, *sides], how).drop(*sides)
 
 
+def _under_broadcast_threshold(rows: DataFrame) -> bool:
+    """Whether Spark puts the size of `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def _hot_keys(rows: DataFrame, on: list[str], rows_per_share: int) -> DataFrame:
     """At most `MAX_SPLIT_KEYS` keys, each with the number of `_shares` that it needs."""
     shares = rows.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {rows_per_share})) AS _shares"))

@@ -66,7 +66,6 @@ def nearest_zones(positions: DataFrame, zones: DataFrame, fan_out: int = FAN_OUT
 
 def _cube_summaries(circles: DataFrame) -> DataFrame:
     """Per cube of every level: the box around its zones' centres, and its widest zone."""
-    box = (f"{bound}({axis}) AS {bound}{axis}" for axis in cubes.AXES for bound in ("min", "max"))
     return (
         circles.withColumn("level", F.expr(f"explode(sequence(0, {cubes.TOP_LEVEL}))"))
         .groupBy(
@@ -77,15 +76,16 @@ def _cube_summaries(circles: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS zones"),
             F.expr(f"max(struct({RADIUS} AS radius, {', '.join(cubes.AXES)})) AS widest"),
-            *map(F.expr, box),
+            *cubes.bounding_box(),
         )
     )
 
 
 def _descend(candidates: DataFrame, summaries: DataFrame, summary_count: int) -> DataFrame:
     """Replace each drone's cubes by those of their children that may hold its nearest zone."""
-    to_box = _arc([f"greatest(min{axis} - {axis}, {axis} - max{axis}, 0)" for axis in cubes.AXES])
-    to_widest = _arc([f"widest.{axis} - {axis}" for axis in cubes.AXES])
+    to_box = _arc(cubes.CHORD_TO_BOX)
+    squares = (f"pow(widest.{axis} - {axis}, 2)" for axis in cubes.AXES)
+    to_widest = _arc(f"sqrt({' + '.join(squares)})")
     parents = candidates.withColumnRenamed("cube", "parent")
     return (
         skew_join(parents, summaries, ["parent"], right_rows=summary_count)
@@ -100,7 +100,6 @@ def _descend(candidates: DataFrame, summaries: DataFrame, summary_count: int) ->
     )
 
 
-def _arc(offsets: list[str]) -> str:
-    """The distance along the surface that belongs to a chord with these components."""
-    chord = "sqrt(" + " + ".join(f"pow({offset}, 2)" for offset in offsets) + ")"
+def _arc(chord: str) -> str:
+    """The distance along the surface between the ends of a chord."""
     return f"{2 * EARTH_RADIUS_M}D * asin(least({chord} / {2 * EARTH_RADIUS_M}D, 1))"

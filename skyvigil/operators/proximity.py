@@ -1,20 +1,25 @@
 """Drones that are near each other at about the same time.
 
 Time is cut into slots. In a slot where it reports, a drone *stands* at its latest position there,
-and only drones that stand in the same slot are compared.
+and only drones that stand in the same slot are compared. These operators take valid positions,
+repeats included, and let the first arrival win.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyvigil.functions import cubes
+from skyvigil.functions.geo import distance_m
 from skyvigil.functions.times import period_start
 from skyvigil.operators.components import connected_components
-from skyvigil.operators.sequences import first_per_key
-from skyvigil.operators.spatial import pairs_within
+from skyvigil.operators.joins import skew_join
+from skyvigil.operators.sequences import first_per_key, top_per_key
+from skyvigil.operators.spatial import CROWD, with_enclosing_cubes, with_touched_cubes
 from skyvigil.schemas import ARRIVAL_ORDER
-from skyvigil.sources.scratch import materialize
+from skyvigil.sources.scratch import materialize, materialize_counted
 
 SLOT = timedelta(seconds=10)
 CLOSE_M = 50
@@ -22,19 +27,21 @@ CLOSE_M = 50
 # Two drones that are close in this many slots fly together.
 SWARM_SLOTS = 6
 
+# The work in a cube grows with the square of its stands, so it is split early.
+_STANDS_PER_SHARE = 2_000
+
+# A drone in crowds is first tried against this many of the crowd leaders that it meets most.
+_LEADERS_TRIED = 3
+
 
 def close_approaches(
     positions: DataFrame, close_m: float = CLOSE_M, slot: timedelta = SLOT
 ) -> DataFrame:
     """Each two drones that were ever close: in how many slots, from when, and how close."""
-    return (
-        pairs_within(_stands(positions, slot), "drone_location", close_m, identity="drone_id", on=["slot"])
-        .groupBy(F.expr("a.drone_id AS drone_a"), F.expr("b.drone_id AS drone_b"))
-        .agg(
-            F.expr("count(*) AS slots"),
-            F.expr("min(slot) AS first_slot"),
-            F.expr("floor(min(distance_m)) AS closest_metres"),
-        )
+    return _close_stands(_stands(positions, slot), close_m).groupBy("drone_a", "drone_b").agg(
+        F.expr("count(*) AS slots"),
+        F.expr("min(slot) AS first_slot"),
+        F.expr("floor(min(distance_m)) AS closest_metres"),
     )
 
 
@@ -43,19 +50,130 @@ def swarms(
     close_m: float = CLOSE_M,
     slot: timedelta = SLOT,
     min_slots: int = SWARM_SLOTS,
+    crowd: int = CROWD,
 ) -> DataFrame:
-    """Each drone that flies together with another, with the swarm that chains of such pairs form."""
-    pairs = close_approaches(positions, close_m, slot).where(f"slots >= {min_slots}")
-    links = materialize(pairs.select("drone_a", "drone_b"))
-    nodes = links.selectExpr("explode(array(drone_a, drone_b)) AS node", "1 AS weight").distinct()
-    return connected_components(nodes, links).selectExpr(
+    """Each drone that flies together with another, with the swarm that chains of such pairs form.
+
+    Drones that stand on one *spot*, a cube half as wide as `close_m`, are all close to each other.
+    Where more than `crowd` do so, their pairs are not listed; see `_CrowdedSky`.
+    """
+    stands = _stands(positions, slot).withColumn("spot", cubes.spot("position", f"{close_m / 2}D"))
+    crowds, crowd_count = materialize_counted(
+        stands.groupBy("slot", "spot")
+        .agg(F.expr("count(*) AS size"), F.expr("min(drone) AS leader"))
+        .where(f"size > {crowd}")
+    )
+    if crowd_count:
+        links = _CrowdedSky(stands, close_m, min_slots).links(crowds)
+    else:
+        links = _often(_close_stands(stands, close_m), min_slots)
+    return _components(materialize(links)).selectExpr(
         "node AS drone_id", "component AS swarm_id", "total_weight AS swarm_size"
     )
 
 
+@dataclass(frozen=True)
+class _CrowdedSky:
+    """Links that connect the same drones as all pairs do, when some spots hold crowds.
+
+    A crowd may be a real swarm. Its members are tried against its leaders first, which joins them
+    into *teams*, and drones of one team need no comparing any more.
+
+    A crowd may also be strangers, such as drones whose receivers show 0, 0 for a moment. A pair
+    must be close in `min_slots` slots, so it is still noticed if a drone skips one fewer than that
+    of its stands, and each skips its most crowded. Noticed pairs are then counted in full.
+    """
+
+    stands: DataFrame
+    close_m: float
+    min_slots: int
+
+    def links(self, crowds: DataFrame) -> DataFrame:
+        crowded = materialize(skew_join(self.stands, crowds, ["slot", "spot"]))
+        met = crowded.where("drone != leader").groupBy("drone", "leader").agg(F.count("*").alias("n"))
+        favourites = top_per_key(met, ["drone"], ["n DESC", "leader"], _LEADERS_TRIED, rank="place")
+        among_leaders = _close_stands(crowded.where("drone = leader"), self.close_m)
+        likely = among_leaders.select("drone_a", "drone_b").union(favourites.select("drone", "leader"))
+        first_links = materialize(self._confirmed(likely))
+
+        teams = _components(first_links).selectExpr("node AS drone", "component")
+        teamed = materialize(
+            self.stands.join(teams, "drone", "left").selectExpr(
+                "slot", "drone", "position", "ifnull(component, drone) AS team"
+            )
+        )
+        skipped = top_per_key(crowded, ["drone"], ["size DESC", "slot"], self.min_slots - 1, rank="place")
+        looking = teamed.join(skipped, ["drone", "slot"], "left_anti")
+        return first_links.union(self._confirmed(self._across_teams(looking, teamed)))
+
+    def _across_teams(self, looking: DataFrame, teamed: DataFrame) -> DataFrame:
+        """Close stands of different teams. A stand first picks the teams whose box is in reach."""
+        others = _findable(teamed, self.close_m).withColumnRenamed("team", "team_b")
+        boxes = (
+            others.withColumns(cubes.cartesian("position_b"))
+            .groupBy("slot", "_cube", "team_b")
+            .agg(*cubes.bounding_box())
+        )
+        lookups = _looking(looking, self.close_m).withColumns(cubes.cartesian("position_a"))
+        picked = (
+            skew_join(lookups, boxes, ["slot", "_cube"], rows_per_share=_STANDS_PER_SHARE)
+            .where(f"team < team_b AND {cubes.CHORD_TO_BOX} < {self.close_m + 1}")
+            .select("slot", "_cube", "team_b", "drone_a", "position_a")
+        )
+        pairs = skew_join(picked, others, ["slot", "_cube", "team_b"], rows_per_share=_STANDS_PER_SHARE)
+        return _if_close(pairs, self.close_m)
+
+    def _confirmed(self, candidates: DataFrame) -> DataFrame:
+        """The candidate pairs that are close often enough, counted over all their stands."""
+        pairs = materialize(candidates.select("drone_a", "drone_b").distinct())
+        own = skew_join(pairs, _side(self.stands.drop("spot"), "a"), ["drone_a"])
+        both = skew_join(own, _side(self.stands.drop("spot"), "b"), ["drone_b", "slot"])
+        return _often(_if_close(both, self.close_m), self.min_slots)
+
+
 def _stands(positions: DataFrame, slot: timedelta) -> DataFrame:
-    """Where each drone stands per slot. Of repeated positions, the first to arrive counts."""
+    """The `position` at which each `drone` stands per `slot`."""
     slotted = positions.withColumn("slot", period_start("event_timestamp", slot))
     order = ["event_timestamp DESC", *(name for name in ARRIVAL_ORDER if name in positions.columns)]
     latest = first_per_key(slotted, ["drone_id", "slot"], order)
-    return materialize(latest.select("drone_id", "slot", "drone_location"))
+    return materialize(latest.selectExpr("slot", "drone_id AS drone", "drone_location AS position"))
+
+
+def _close_stands(stands: DataFrame, close_m: float) -> DataFrame:
+    """Each two stands of a slot that are close, once, the lower drone as `drone_a`."""
+    stands = stands.select("slot", "drone", "position")
+    pairs = skew_join(
+        _looking(stands, close_m),
+        _findable(stands, close_m),
+        ["slot", "_cube"],
+        rows_per_share=_STANDS_PER_SHARE,
+    )
+    return _if_close(pairs.where("drone_a < drone_b"), close_m)
+
+
+def _looking(stands: DataFrame, close_m: float) -> DataFrame:
+    return with_enclosing_cubes(_side(stands, "a"), "position_a", [cubes.level_for(2 * close_m)])
+
+
+def _findable(stands: DataFrame, close_m: float) -> DataFrame:
+    level = cubes.level_for(2 * close_m)
+    return with_touched_cubes(_side(stands, "b"), "position_b", f"{close_m}D", level)
+
+
+def _side(stands: DataFrame, side: str) -> DataFrame:
+    return stands.withColumnsRenamed({"drone": f"drone_{side}", "position": f"position_{side}"})
+
+
+def _if_close(pairs: DataFrame, close_m: float) -> DataFrame:
+    measured = pairs.withColumn("distance_m", distance_m("position_a", "position_b"))
+    return measured.where(f"distance_m < {close_m}D")
+
+
+def _often(close_stands: DataFrame, min_slots: int) -> DataFrame:
+    counted = close_stands.groupBy("drone_a", "drone_b").count()
+    return counted.where(F.col("count") >= min_slots).drop("count")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    nodes = links.selectExpr("explode(array(drone_a, drone_b)) AS node", "1 AS weight").distinct()
+    return connected_components(nodes, links)

@@ -18,8 +18,8 @@ from skyvigil.operators.joins import BROADCAST_ROWS, skew_join
 # Circles of up to a kilometre share a level, since each level in use costs every point a lookup.
 _LOWEST_INDEX_LEVEL = 2
 
-# The work in a cube of a self-join grows with the square of its rows, so it is split early.
-_PAIRED_ROWS_PER_SHARE = 2_000
+# More than this many zones or drones on one spot are a crowd, whose pairs are too many to list.
+CROWD = 32
 
 
 class CircleIndex:
@@ -68,29 +68,6 @@ class CircleIndex:
         return self._entries.where(F.col("_level").isin(levels)).drop("_level")
 
 
-def pairs_within(
-    points: DataFrame, position: str, metres: float, *, identity: str, on: Sequence[str] = ()
-) -> DataFrame:
-    """Each two rows that agree in `on` and are less than `metres` apart, once.
-
-    The rows come as the structs `a` and `b`, the lower `identity` first, with `distance_m`.
-    """
-    level = cubes.level_for(2 * metres)
-    a, b = (points.select(*on, F.struct(identity, position).alias(name)) for name in "ab")
-    candidates = skew_join(
-        with_enclosing_cubes(a, f"a.{position}", [level]),
-        with_touched_cubes(b, f"b.{position}", f"{metres}D", level),
-        ["_cube", *on],
-        rows_per_share=_PAIRED_ROWS_PER_SHARE,
-    )
-    return (
-        candidates.where(f"a.{identity} < b.{identity}")
-        .withColumn("distance_m", distance_m(f"a.{position}", f"b.{position}"))
-        .where(f"distance_m < {metres}D")
-        .drop("_cube")
-    )
-
-
 def with_enclosing_cubes(points: DataFrame, position: str, levels: Sequence[int]) -> DataFrame:
     """One row per point and level, with the `_cube` that holds the point."""
     keys = F.array(*(cubes.enclosing_cube(level) for level in levels))

@@ -1,14 +1,11 @@
-"""Exclusion zones: applying updates to them, and how they lie relative to each other."""
+"""Exclusion zones, and the updates that add or replace them by name."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvigil import rules
 from skyvigil.functions.wkt import point_from_wkt
-from skyvigil.operators.components import connected_components
-from skyvigil.operators.joins import skew_join
 from skyvigil.operators.sequences import first_per_key, with_neighbours
-from skyvigil.operators.spatial import CircleIndex
 from skyvigil.schemas import ZONE_UPDATES, ZONES
 
 CENTRE = "location_latlong"
@@ -48,43 +45,6 @@ def zone_versions(zones: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def overlaps(zones: DataFrame) -> DataFrame:
-    """Each two zones that overlap, with the distance of their centres and whether one is `nested`.
-
-    The smaller zone's centre then lies within twice the larger zone's radius, so a pair is found
-    by a lookup of centres in doubled circles.
-    """
-    zone = f"struct(bigint({RADIUS}) AS radius, location_name AS name, {CENTRE} AS centre)"
-    circles = zones.where(f"{RADIUS} > 0")
-    doubled = CircleIndex(circles.selectExpr(f"{zone} AS large"), "large.centre", "large.radius * 2")
-    return (
-        doubled.match(circles.selectExpr(f"{zone} AS small"), "small.centre")
-        .where("small < large AND distance_m < small.radius + large.radius")
-        .selectExpr(
-            "least(small.name, large.name) AS name_a",
-            "greatest(small.name, large.name) AS name_b",
-            "floor(distance_m) AS distance_metres",
-            "distance_m + small.radius <= large.radius AS nested",
-        )
-    )
-
-
-def groups(zones: DataFrame) -> DataFrame:
-    """Each zone with the name and size of the no-fly area that chains of overlaps make it part of."""
-    circles = zones.where(f"{RADIUS} > 0")
-    widest = first_per_key(circles, [CENTRE], [f"{RADIUS} DESC", "location_name"])
-    covering = widest.selectExpr(CENTRE, "location_name AS widest")
-    links = (
-        skew_join(circles, covering, [CENTRE])
-        .select("location_name", "widest")
-        .union(overlaps(widest).select("name_a", "name_b"))
-    )
-    nodes = circles.selectExpr("location_name AS node", "1 AS weight")
-    return connected_components(nodes, links).selectExpr(
-        "node AS location_name", "component AS group_name", "total_weight AS group_size"
-    )
-
-
 def _checked(updates: DataFrame) -> DataFrame:
     reason = f"""CASE
         WHEN {ZONE_UPDATES.lacks_value} THEN 'null_field'

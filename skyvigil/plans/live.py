@@ -85,7 +85,7 @@ def stream_incursions_changing_zones(
 
     def start(feed: Feed) -> StreamingQuery:
         zones, read_updates = data.read(ZONES), partial(data.read, ZONE_UPDATES)
-        return jobs.start_changing_zone_alerts(feed, zones, read_updates, outputs.incursions, store, run)
+        return jobs.start_zone_alerts(feed, zones, outputs.incursions, store, run, read_updates)
 
     replay(data.read(REPORTS), start)
     alerts = outputs.incursions.read(spark, steps.VERSIONED_INCURSIONS)

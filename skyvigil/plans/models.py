@@ -1,6 +1,6 @@
 """Queries that learn a model from the first part of the watch, save it, and apply it to the rest.
 
-The model is saved as `model` in the work folder, where `PipelineModel.load` finds it.
+The model is saved as `model` in the work folder, where `SQLTransformer.load` finds it.
 """
 
 from datetime import datetime
@@ -27,7 +27,7 @@ def incursion_risk_model(
     model = incursion_risk.fit(examples, cutoff)
     model.save(f"{work_folder(spark, work_dir, 'incursion-risk')}/model")
     later = examples.where(F.col("event_timestamp") >= instant(cutoff))
-    return incursion_risk.score(model, later).select(*POSITION_KEY, "entered", "risk")
+    return model.transform(later).select(*POSITION_KEY, "entered", "risk")
 
 
 def missing_return_model(
@@ -45,7 +45,7 @@ def missing_return_model(
     later = examples.where(
         F.col("event_timestamp").between(instant(cutoff), instant(until - missing_return.HORIZON))
     )
-    return missing_return.score(model, later).select(*POSITION_KEY, "returned", "return_chance")
+    return model.transform(later).select(*POSITION_KEY, "returned", "return_chance")
 
 
 def next_position_model(
@@ -56,7 +56,7 @@ def next_position_model(
     model = next_position.fit(examples, cutoff)
     model.save(f"{work_folder(spark, work_dir, 'next-position')}/model")
     later = examples.where(F.col("event_timestamp") >= instant(cutoff))
-    return next_position.score(model, later).selectExpr(
+    return next_position.predict(model, later).selectExpr(
         *POSITION_KEY,
         "next_timestamp",
         "predicted_location.lon AS predicted_lon",

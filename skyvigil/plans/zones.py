@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvigil.jobs.setup import apply_zone_updates, attach
-from skyvigil.operators import zones
+from skyvigil.operators import overlaps, zones
 from skyvigil.operators.history import last_positions
 from skyvigil.operators.nearest import nearest_zones
 from skyvigil.plans.common import work_folder
@@ -31,12 +31,12 @@ def zone_update_rejects(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of current zones that overlap, and so alert twice for one report."""
-    return zones.overlaps(materialize(_current_zones(DataFolder(spark, data_dir))))
+    return overlaps.overlaps(materialize(_current_zones(DataFolder(spark, data_dir))))
 
 
 def zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current zone with the connected no-fly area that it is part of."""
-    return zones.groups(materialize(_current_zones(DataFolder(spark, data_dir))))
+    return overlaps.groups(materialize(_current_zones(DataFolder(spark, data_dir))))
 
 
 def nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:

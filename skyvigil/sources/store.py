@@ -161,14 +161,18 @@ class Transaction(Snapshot):
         self._manifest.upserts.setdefault(table.name, []).append(part)
         return self._write(table, rows, part)
 
-    def publish(self, target: Target, rows: DataFrame, table: Table) -> None:
-        """Add `rows` to an output outside the store, if and only if this version is committed."""
+    def publish(self, target: Target, rows: DataFrame, table: Table) -> Target:
+        """Add `rows` to an output outside the store, if and only if this version is committed.
+
+        Returns the subfolder of the output that will then hold them.
+        """
+        folder = files.qualified(self.spark, target.path)
+        # Spark's readers skip folders whose name begins with an underscore.
+        staged, visible = f"{folder}/_staged-{self._part}", f"{folder}/batch={self._part}"
         if target.enabled:
-            folder = files.qualified(self.spark, target.path)
-            # Spark's readers skip folders whose name begins with an underscore.
-            staged = f"{folder}/_staged-{self._part}"
             replace(target, path=staged).append(rows, table)
-            self._manifest.deliveries[staged] = f"{folder}/batch={self._part}"
+            self._manifest.deliveries[staged] = visible
+        return replace(target, path=visible)
 
     def commit(self) -> None:
         """Let all changes take effect."""

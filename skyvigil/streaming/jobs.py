@@ -13,14 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyvigil import rules
 from skyvigil.operators.geofence import Geofence
-from skyvigil.operators.history import last_positions
 from skyvigil.operators.reports import with_defect
-from skyvigil.schemas import DRONES, HISTORY
 from skyvigil.sources.store import Store
 from skyvigil.sources.targets import Outputs, Target
 from skyvigil.streaming import steps
 from skyvigil.streaming.feed import Feed
-from skyvigil.streaming.runner import Run, start_steps
+from skyvigil.streaming.runner import Run, Step, start_steps
+
+# Reads all zone updates so far. A job that is given one calls it for each micro-batch, and so
+# follows zone changes without a restart. An update applies to the reports that arrive from its
+# `updated_at` on, and must be readable by the time that those are processed.
+ReadUpdates = Callable[[], DataFrame]
 
 
 def start_monitor(
@@ -29,16 +32,18 @@ def start_monitor(
     outputs: Outputs,
     store: Store,
     run: Run,
+    read_updates: ReadUpdates | None = None,
     timeout: timedelta = rules.SILENCE_TIMEOUT,
     keep: int = rules.RETAINED_REPORTS,
 ) -> StreamingQuery:
     """Zone alerts, silence alerts, archive and rejects from one feed.
 
     The store's registry, recent history and four summary views stay current, and always agree
-    with what the outputs have been sent.
+    with what the outputs have been sent. If the store has drones already, the first start takes
+    them over. From then on, no other job may change its registry or history.
     """
     work = [
-        partial(steps.raise_zone_alerts, fence=Geofence(zones), target=outputs.incursions),
+        _zone_step(zones, read_updates, outputs.incursions),
         partial(steps.watch_deadlines, target=outputs.missing, timeout=timeout),
         partial(steps.keep_history, archive=outputs.archive, keep=keep),
         partial(steps.keep_registry, timeout=timeout),
@@ -49,28 +54,16 @@ def start_monitor(
 
 
 def start_zone_alerts(
-    feed: Feed, zones: DataFrame, alerts: Target, store: Store, run: Run
-) -> StreamingQuery:
-    """An alert for each report inside a zone, in the micro-batch in which the report arrives."""
-    work = [partial(steps.raise_zone_alerts, fence=Geofence(zones), target=alerts)]
-    return start_steps("zone_alerts", feed, feed.accepted_at_once(), work, store, run)
-
-
-def start_changing_zone_alerts(
     feed: Feed,
     zones: DataFrame,
-    read_updates: Callable[[], DataFrame],
     alerts: Target,
     store: Store,
     run: Run,
+    read_updates: ReadUpdates | None = None,
 ) -> StreamingQuery:
-    """Zone alerts while zones change. `read_updates` is asked for all updates per micro-batch.
-
-    An update applies to the reports that arrive from its `updated_at` on, so it must be readable
-    by the time that they are processed.
-    """
-    step = partial(steps.raise_changing_zone_alerts, zones=zones, read_updates=read_updates, target=alerts)
-    return start_steps("changing_zone_alerts", feed, feed.accepted_at_once(), [step], store, run)
+    """An alert for each report inside a zone, in the micro-batch in which the report arrives."""
+    work = [_zone_step(zones, read_updates, alerts)]
+    return start_steps("zone_alerts", feed, feed.accepted_at_once(), work, store, run)
 
 
 def start_queue_alerts(
@@ -92,13 +85,8 @@ def start_silence_alerts_from_store(
 
     Open deadlines are honoured, and a drone that is missing already is not alerted again.
     """
-
-    def stored() -> DataFrame:
-        snapshot = store.snapshot()
-        return last_positions(snapshot.read(HISTORY)).join(snapshot.read(DRONES), "drone_id", "left")
-
-    step = partial(steps.watch_deadlines, target=alerts, timeout=timeout, stored=stored)
-    return start_steps("silence_alerts", feed, feed.accepted_at_once(), [step], store, run)
+    work = [partial(steps.watch_deadlines, target=alerts, timeout=timeout)]
+    return start_steps("silence_alerts", feed, feed.accepted_at_once(), work, store, run)
 
 
 def start_retention(
@@ -123,3 +111,11 @@ def start_occupancy(
     """Keep the table `steps.OCCUPANCY` current: per zone, the live and the missing drones in it."""
     work = [partial(steps.keep_occupancy, fence=Geofence(zones), timeout=timeout)]
     return start_steps("occupancy", feed, feed.latest_per_drone(), work, store, run)
+
+
+def _zone_step(zones: DataFrame, read_updates: ReadUpdates | None, alerts: Target) -> Step:
+    if read_updates is None:
+        return partial(steps.raise_zone_alerts, fence=Geofence(zones), target=alerts)
+    return partial(
+        steps.raise_changing_zone_alerts, zones=zones, read_updates=read_updates, target=alerts
+    )

@@ -1,7 +1,7 @@
 """Starting live jobs, and committing their micro-batches to the store exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 from threading import Lock
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyvigil.functions.times import from_epoch_micros, micros
-from skyvigil.operators.reports import to_positions
+from skyvigil.operators.reports import to_positions, with_stored_flag
+from skyvigil.schemas import ARCHIVE, HISTORY
 from skyvigil.session import concurrently
 from skyvigil.sources.scratch import Scratch
-from skyvigil.sources.store import Store, Transaction
+from skyvigil.sources.store import Snapshot, Store, Transaction
 from skyvigil.streaming.feed import Feed
 
 # These apply to a live job unless the session sets them itself.
@@ -67,19 +68,35 @@ class Run:
 class Batch:
     """One micro-batch, as its steps see it."""
 
-    # The reports that count, and the raw rows that the job asked to see beside them.
+    # The positions that count, the same with those that the store has already, and the raw rows
+    # that the job asked to see beside them.
     positions: DataFrame
+    firsts: DataFrame
     deliveries: DataFrame
     first_arrival: datetime
     last_arrival: datetime
     # No report timed before this can come any more.
     settled_before: datetime
+    # Whether a report could be as old as a position that the store had before the job's first start.
+    overlaps_inherited: bool
     # Whether the store's previous version is this job's own, so that its summaries can be trusted.
     continues: bool
     transaction: Transaction
     scratch: Scratch
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """What a live job notes in the store. Times are microseconds since the epoch."""
+
+    # The version that the job found on its first start, and the newest position in that.
+    inherited_version: int
+    inherited_until: int | None
+    batch_no: int = -1
+    version: int | None = None
+    clock: int = 0
+
+
 Step = Callable[[Batch], None]
 
 
@@ -117,24 +134,46 @@ def _commit_batch(
         rows = scratch.table(rows.observe(span, *bounds))
 
         transaction = store.begin()
-        last = transaction.progress.get(name, {"batch": -1, "clock": 0, "version": None})
-        if batch_no < last["batch"]:
+        last = _progress(name, transaction)
+        if batch_no < last.batch_no:
             raise RuntimeError(f"{store.path} is ahead of this job: is it the right progress folder?")
-        if batch_no == last["batch"]:
+        if batch_no == last.batch_no:
             return
 
-        first_arrival, last_arrival = (span.get.get(bound) or last["clock"] for bound in ("min", "max"))
-        clock = max(last["clock"], last_arrival)
+        first_arrival, last_arrival = (span.get.get(end) or last.clock for end in ("min", "max"))
+        clock = max(last.clock, last_arrival)
+        earliest = first_arrival - micros(feed.tolerance)
+        overlaps_inherited = last.inherited_until is not None and earliest <= last.inherited_until
+        positions = firsts = to_positions(rows.where("role = 'counted'"))
+        if overlaps_inherited:
+            stored = _positions_since(store.snapshot(last.inherited_version), earliest)
+            firsts = scratch.table(with_stored_flag(firsts, stored))
+            positions = firsts.where("NOT already_stored").drop("already_stored")
         batch = Batch(
-            positions=to_positions(rows.where("role = 'counted'")),
+            positions=positions,
+            firsts=firsts,
             deliveries=rows.where("role = 'delivery'").drop("role"),
             first_arrival=from_epoch_micros(first_arrival),
             last_arrival=from_epoch_micros(last_arrival),
             settled_before=feed.settled_before(from_epoch_micros(clock)),
-            continues=last["version"] == transaction.base.version,
+            overlaps_inherited=overlaps_inherited,
+            continues=last.version == transaction.base.version,
             transaction=transaction,
             scratch=scratch,
         )
         concurrently(store.spark, *(partial(step, batch) for step in steps))
-        transaction.progress[name] = {"batch": batch_no, "clock": clock, "version": transaction.version}
+        done = replace(last, batch_no=batch_no, version=transaction.version, clock=clock)
+        transaction.progress[name] = asdict(done)
         transaction.commit()
+
+
+def _progress(name: str, transaction: Transaction) -> _Progress:
+    if name in transaction.progress:
+        return _Progress(**transaction.progress[name])
+    newest = transaction.read(HISTORY).selectExpr("max(unix_micros(event_timestamp))")
+    return _Progress(transaction.base.version, newest.first()[0] if transaction.has(HISTORY) else None)
+
+
+def _positions_since(snapshot: Snapshot, earliest: int) -> DataFrame:
+    stored = snapshot.read(HISTORY).unionByName(snapshot.read(ARCHIVE))
+    return stored.where(f"event_timestamp >= timestamp_micros({earliest})")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyvigil.functions.times import instant, period_start, shifted
 from skyvigil.operators import views
 from skyvigil.operators.geofence import Geofence, hits_on_arrival
-from skyvigil.operators.history import retained, without
+from skyvigil.operators.history import last_positions, retained, without
 from skyvigil.operators.joins import skew_join
 from skyvigil.operators.registry import registry_at
 from skyvigil.operators.reports import refused_reports
@@ -57,6 +57,8 @@ OCCUPANCY = Table(
     "zone_occupancy", {"location_name": "string", "missing_inside": "bigint", "live_inside": "bigint"}
 )
 
+_IS_NEWER = "known_until IS NULL OR event_timestamp > known_until"
+
 
 def raise_zone_alerts(batch: Batch, fence: Geofence, target: Target) -> None:
     """Publish an alert per position and zone that holds it."""
@@ -79,7 +81,7 @@ def raise_changing_zone_alerts(
 
 def set_aside_rejects(batch: Batch, target: Target, tolerance: timedelta) -> None:
     """Publish the invalid, untimely and repeated reports among the deliveries."""
-    refused = refused_reports(batch.deliveries, batch.positions, tolerance)
+    refused = refused_reports(batch.deliveries, batch.firsts, tolerance)
     batch.transaction.publish(target, refused, REFUSED_REPORTS)
 
 
@@ -88,24 +90,22 @@ def set_aside_dead_letters(batch: Batch, target: Target) -> None:
     batch.transaction.publish(target, batch.deliveries, REFUSED_MESSAGES)
 
 
-def watch_deadlines(
-    batch: Batch, target: Target, timeout: timedelta, stored: Callable[[], DataFrame] | None = None
-) -> None:
+def watch_deadlines(batch: Batch, target: Target, timeout: timedelta) -> None:
     """Publish one alert per silence, once no late report can fill it any more.
 
-    `stored` is asked on the very first micro-batch alone, for each known drone's last position and
-    `declare_missing_date`. That deadline is honoured, and reports up to that position are ignored.
-    A row leaves the watch once it is judged and settled, so the watch holds a few rows per active
-    drone however long the job runs.
+    The very first micro-batch takes over each drone's last position and deadline from the store.
+    That deadline is honoured, and reports up to that position are ignored. A row leaves the watch
+    once it is judged and settled, so the watch holds a few rows per active drone at any time.
     """
     transaction, settled = batch.transaction, instant(batch.settled_before)
-    watched = transaction.read(DEADLINE_WATCH)
-    new = batch.positions
-    if stored is not None:
-        if not transaction.has(DEADLINE_WATCH):
-            watched = batch.scratch.table(_to_watch(stored(), F.col("declare_missing_date"), True))
+    before, new = transaction.base, batch.positions
+    watched = before.read(DEADLINE_WATCH)
+    if before.has(HISTORY) and not before.has(DEADLINE_WATCH):
+        stored = last_positions(before.read(HISTORY)).join(before.read(DRONES), "drone_id", "left")
+        watched = batch.scratch.table(_to_watch(stored, F.col("declare_missing_date"), True))
+    if batch.overlaps_inherited:
         known = watched.where("from_store").selectExpr("drone_id", "event_timestamp AS known_until")
-        new = skew_join(new, known, ["drone_id"], "left").where("ifnull(event_timestamp > known_until, true)")
+        new = skew_join(new, known, ["drone_id"], "left").where(_IS_NEWER)
 
     rows = watched.unionByName(_to_watch(new, shifted("event_timestamp", timeout), False))
     next_heard = "lead(first_heard) OVER (PARTITION BY drone_id ORDER BY event_timestamp)"
@@ -160,7 +160,7 @@ def keep_registry(batch: Batch, timeout: timedelta) -> None:
     known = _previous(batch, views.LATEST_ACTIVITY).toDF("drone_id", "known_until")
     heard = views.latest_drone_activity(batch.positions).join(known, "drone_id", "left")
     advanced = transaction.upsert(
-        views.LATEST_ACTIVITY, heard.where("ifnull(event_timestamp > known_until, true)")
+        views.LATEST_ACTIVITY, heard.where(_IS_NEWER)
     )
     expired = (
         transaction.read(DRONES)
