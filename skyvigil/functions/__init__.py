@@ -1 +1,4 @@
-"""Column expressions. Each takes column names and is evaluated by Spark itself, never in Python."""
+"""Column expressions. Spark evaluates them itself, never in Python.
+
+A `str` argument is a column name or an SQL term.
+"""

@@ -32,6 +32,11 @@ def distance_m(a: str, b: str) -> Column:
     )
 
 
+def north_south_m(a: str, b: str) -> Column:
+    """How far apart two points' latitudes are: a lower bound of their distance that costs little."""
+    return F.expr(f"abs(radians({b}.lat - {a}.lat)) * {EARTH_RADIUS_M}D")
+
+
 def within(position: str, centre: str, radius: str) -> Column:
     """Whether `position` is inside a circle. The edge is outside, so radius 0 holds nothing."""
     return distance_m(position, centre) < F.col(radius)
@@ -59,16 +64,21 @@ def destination(origin: str, heading: str, metres: str) -> Column:
     )
 
 
-def passing_distance_m(start: str, end: str, target: str) -> Column:
-    """How closely the shorter arc from `start` to `end` passes `target`, in metres.
+def passing_distance_m(length_m: str, from_start_m: str, from_end_m: str) -> Column:
+    """How closely an arc passes a point, given its length and the point's distance from its ends.
 
-    Null if the arc is nearest to `target` at one of its ends, and so never passes it.
+    This is the height of their spherical triangle. It is null if the angle at an end is not acute,
+    since the arc is then nearest to the point at that end, and never passes it.
     """
-    angle_at_start = bearing(start, target) - bearing(start, end)
-    angle_at_end = bearing(end, target) - bearing(end, start)
-    offset = F.asin(F.sin(distance_m(start, target) / EARTH_RADIUS_M) * F.sin(angle_at_start))
-    passes = (F.cos(angle_at_start) > 0) & (F.cos(angle_at_end) > 0)
-    return F.when(passes, F.abs(offset) * EARTH_RADIUS_M)
+    base, a, b = (f"({metres} / {EARTH_RADIUS_M}D)" for metres in (length_m, from_start_m, from_end_m))
+    hav_base, hav_a, hav_b = (f"pow(sin({side} / 2), 2)" for side in (base, a, b))
+    half = f"({base} + {a} + {b}) / 2"
+    product = " * ".join(f"sin({half} - {side})" for side in (0, base, a, b))
+    return F.expr(
+        f"""CASE WHEN {hav_b} < {hav_base} + {hav_a} * cos({base})
+                  AND {hav_a} < {hav_base} + {hav_b} * cos({base})
+            THEN {EARTH_RADIUS_M}D * asin(least(2 * sqrt(greatest({product}, 0)) / sin({base}), 1)) END"""
+    )
 
 
 def map_cell(position: str, per_degree: int = MAP_CELLS_PER_DEGREE) -> list[Column]:

@@ -89,7 +89,7 @@ def fit(drones: DataFrame) -> FleetNorms:
 def score(norms: FleetNorms, drones: DataFrame) -> DataFrame:
     """Add each drone's `score` in bits, and its `main_trait`: the rarest, if any is rare at all."""
     steps = {
-        trait: " + ".join(["0", *(f"int({trait} > {value!r}D)" for value in values)])
+        trait: f"size(filter(array({', '.join(f'{value!r}D' for value in values)}), t -> {trait} > t))"
         for trait, values in norms.thresholds.items()
     }
     rarest = ", ".join(f"named_struct('steps', _{trait}, 'trait', '{trait}')" for trait in steps)

@@ -58,8 +58,9 @@ def _leaders(links: DataFrame, count: int, final_step_links: int) -> DataFrame:
         between_groups = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         links, count = materialize_counted(between_groups.distinct())
 
-    leaders = links.coalesce(1).mapInPandas(_final_step, links.toDF("node", "leader").schema)
-    known = 2 * count
+    leaders, known = links.toDF("node", "leader"), 2 * count
+    if count:
+        leaders = links.coalesce(1).mapInPandas(_final_step, leaders.schema)
     for merge, _ in reversed(merges):
         later = skew_join(merge, leaders.toDF("leader", "later"), ["leader"], "left", right_rows=known)
         leaders, known = materialize_counted(later.selectExpr("node", "ifnull(later, leader) AS leader"))

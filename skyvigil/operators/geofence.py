@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvigil import rules
+from skyvigil.functions.evaluation import evaluated_once
 from skyvigil.functions.geo import distance_m, passing_distance_m, within
-from skyvigil.functions.times import instant, micros, shifted
+from skyvigil.functions.times import EPOCH, as_utc, micros, shifted
 from skyvigil.operators.joins import BROADCAST_ROWS
 from skyvigil.operators.sequences import with_neighbours
 from skyvigil.operators.spatial import CircleIndex
@@ -17,10 +18,10 @@ from skyvigil.operators.zones import CENTRE, RADIUS
 # No drone flies further than this within the silence timeout.
 LONGEST_LEG_M = 12_000
 
-# A zone version is listed under the time slots that it spans, in the finest of these sizes that
-# needs few enough of them.
-_SLOT_SIZES = (timedelta(seconds=1), timedelta(minutes=1), timedelta(hours=1), timedelta(days=36_500))
-_MAX_SLOTS = 8
+# A span of arrivals is cut into time slots at each of these resolutions. A zone version is listed
+# under the slots that it lasts through, at the finest resolution at which those are few.
+_SLOT_COUNTS = (16_384, 128, 1)
+_FEW_SLOTS = 8
 
 
 class Geofence:
@@ -53,21 +54,21 @@ def hits_on_arrival(
     Time is part of the join key, so a zone that changes all the time does not make every
     position inside it meet every one of its versions.
     """
-    sizes = [f"{micros(size)}L" for size in _SLOT_SIZES]
-    fitting = " ".join(f"WHEN _last - _first <= {_MAX_SLOTS} * {size} THEN {size}" for size in sizes)
+    start, span = micros(as_utc(first_arrival) - EPOCH), micros(last_arrival - first_arrival)
+    sizes = [f"{size}L" for size in sorted({span // count + 1 for count in _SLOT_COUNTS})]
+    fitting = " ".join(f"WHEN _last - _first <= {_FEW_SLOTS} * {size} THEN {size}" for size in sizes)
     slotted = (
-        versions.withColumns(
-            {
-                "_first": F.unix_micros(F.greatest("valid_from", instant(first_arrival))),
-                "_last": F.unix_micros(F.least("valid_to", instant(last_arrival))),
-            }
+        versions.selectExpr(
+            "*",
+            f"greatest(unix_micros(valid_from) - {start}, 0) AS _first",
+            f"least(unix_micros(valid_to) - {start}, {span}) AS _last",
         )
         .where("_first <= _last")
-        .withColumn("_size", F.expr(f"CASE {fitting} ELSE {sizes[-1]} END"))
+        .withColumn("_size", F.expr(f"CASE {fitting} END"))
         .withColumn("_slot", F.expr("explode(sequence(_first div _size, _last div _size))"))
     )
     lookups = positions.withColumn("_size", F.expr(f"explode(array({', '.join(sizes)}))")).withColumn(
-        "_slot", F.expr("unix_micros(received_at) div _size")
+        "_slot", F.expr(f"(unix_micros(received_at) - {start}) div _size")
     )
     return (
         CircleIndex(slotted, CENTRE, RADIUS)
@@ -130,7 +131,7 @@ def crossings(
     legs = (
         with_neighbours(positions, previous=["event_timestamp", "drone_location"])
         .where(F.col("event_timestamp") <= shifted("previous.event_timestamp", longest_gap))
-        .withColumn("length_m", distance_m("previous.drone_location", "drone_location"))
+        .withColumn("length_m", evaluated_once(distance_m("previous.drone_location", "drone_location")))
         .where(f"length_m > 0 AND length_m <= {longest_leg_m}")
         .withColumn("reach_m", F.expr(f"CASE {length_class} END"))
     )
@@ -140,9 +141,11 @@ def crossings(
     return (
         CircleIndex(widened, CENTRE, f"({RADIUS} + reach_m)")
         .match(legs, "drone_location", on=["reach_m"])
-        .where(f"distance_m >= {RADIUS}")
-        .where(~within("previous.drone_location", CENTRE, RADIUS))
-        .where(passing_distance_m("previous.drone_location", "drone_location", CENTRE) < F.col(RADIUS))
+        .withColumn("end_m", evaluated_once(F.col("distance_m")))
+        .where(f"end_m >= {RADIUS} AND end_m < {RADIUS} + length_m + 1")
+        .withColumn("start_m", evaluated_once(distance_m("previous.drone_location", CENTRE)))
+        .where(f"start_m >= {RADIUS}")
+        .where(passing_distance_m("length_m", "start_m", "end_m") < F.col(RADIUS))
         .selectExpr(
             "drone_id",
             "previous.event_timestamp AS from_timestamp",

@@ -27,6 +27,8 @@ CLOSE_M = 50
 # Two drones that are close in this many slots fly together.
 SWARM_SLOTS = 6
 
+_PLACE = ["_cube", "slot"]
+
 # The work in a cube grows with the square of its stands, so it is split early.
 _STANDS_PER_SHARE = 2_000
 
@@ -38,10 +40,15 @@ def close_approaches(
     positions: DataFrame, close_m: float = CLOSE_M, slot: timedelta = SLOT
 ) -> DataFrame:
     """Each two drones that were ever close: in how many slots, from when, and how close."""
-    return _close_stands(_stands(positions, slot), close_m).groupBy("drone_a", "drone_b").agg(
-        F.expr("count(*) AS slots"),
-        F.expr("min(slot) AS first_slot"),
-        F.expr("floor(min(distance_m)) AS closest_metres"),
+    stands = _stands(positions, slot)
+    return (
+        _close_stands(stands, stands, close_m, "drone_a < drone_b")
+        .groupBy("drone_a", "drone_b")
+        .agg(
+            F.expr("count(*) AS slots"),
+            F.expr("min(slot) AS first_slot"),
+            F.expr("floor(min(distance_m)) AS closest_metres"),
+        )
     )
 
 
@@ -55,26 +62,32 @@ def swarms(
     """Each drone that flies together with another, with the swarm that chains of such pairs form.
 
     Drones that stand on one *spot*, a cube half as wide as `close_m`, are all close to each other.
-    Where more than `crowd` do so, their pairs are not listed; see `_CrowdedSky`.
+    More than `crowd` of them are a crowd. A stand has only so many neighbours outside crowds, and
+    those pairs are listed. Pairs with both stands in crowds are left to `_Crowds`.
     """
-    stands = _stands(positions, slot).withColumn("spot", cubes.spot("position", f"{close_m / 2}D"))
+    stands = _stands(positions, slot)
+    spotted = stands.withColumn("spot", cubes.spot("position", f"{close_m / 2}D"))
     crowds, crowd_count = materialize_counted(
-        stands.groupBy("slot", "spot")
+        spotted.groupBy("slot", "spot")
         .agg(F.expr("count(*) AS size"), F.expr("min(drone) AS leader"))
         .where(f"size > {crowd}")
     )
     if crowd_count:
-        links = _CrowdedSky(stands, close_m, min_slots).links(crowds)
+        placed = skew_join(spotted, crowds, ["slot", "spot"], "left", right_rows=crowd_count).drop("spot")
+        calm = placed.where("size IS NULL").select(*stands.columns)
+        listed = _tally(_close_stands(placed, calm, close_m, "size IS NOT NULL OR drone_a < drone_b"))
+        crowded = materialize(placed.where("size IS NOT NULL"))
+        tally = _Crowds(crowded, close_m, min_slots).complete(materialize(listed))
     else:
-        links = _often(_close_stands(stands, close_m), min_slots)
-    return _components(materialize(links)).selectExpr(
+        tally = _tally(_close_stands(stands, stands, close_m, "drone_a < drone_b"))
+    return _linked_components(tally, min_slots).selectExpr(
         "node AS drone_id", "component AS swarm_id", "total_weight AS swarm_size"
     )
 
 
 @dataclass(frozen=True)
-class _CrowdedSky:
-    """Links that connect the same drones as all pairs do, when some spots hold crowds.
+class _Crowds:
+    """The stands in crowds, each with the `size` and the `leader` of its crowd.
 
     A crowd may be a real swarm. Its members are tried against its leaders first, which joins them
     into *teams*, and drones of one team need no comparing any more.
@@ -88,47 +101,51 @@ class _CrowdedSky:
     close_m: float
     min_slots: int
 
-    def links(self, crowds: DataFrame) -> DataFrame:
-        crowded = materialize(skew_join(self.stands, crowds, ["slot", "spot"]))
-        met = crowded.where("drone != leader").groupBy("drone", "leader").agg(F.count("*").alias("n"))
+    def complete(self, listed: DataFrame) -> DataFrame:
+        """Add the slots in crowds to a tally, for every pair that can matter to a swarm."""
+        likely = materialize(self._around_leaders())
+        teams = _linked_components(self._count(likely), self.min_slots)
+        pairs = likely.union(self._across_teams(teams)).union(listed.select("drone_a", "drone_b"))
+        both = listed.union(self._count(pairs))
+        return both.groupBy("drone_a", "drone_b").agg(F.sum("slots").alias("slots"))
+
+    def _around_leaders(self) -> DataFrame:
+        """Each drone with the leaders that it meets most, and leaders with those close to them."""
+        met = self.stands.where("drone != leader").groupBy("drone", "leader").agg(F.count("*").alias("n"))
         favourites = top_per_key(met, ["drone"], ["n DESC", "leader"], _LEADERS_TRIED, rank="place")
-        among_leaders = _close_stands(crowded.where("drone = leader"), self.close_m)
-        likely = among_leaders.select("drone_a", "drone_b").union(favourites.select("drone", "leader"))
-        first_links = materialize(self._confirmed(likely))
+        leaders = self.stands.where("drone = leader").drop("size", "leader")
+        neighbours = _close_stands(leaders, leaders, self.close_m, "drone_a < drone_b")
+        return neighbours.select("drone_a", "drone_b").union(favourites.select("drone", "leader"))
 
-        teams = _components(first_links).selectExpr("node AS drone", "component")
+    def _across_teams(self, teams: DataFrame) -> DataFrame:
+        """Drones of different teams that are close. A stand first picks the teams within reach."""
         teamed = materialize(
-            self.stands.join(teams, "drone", "left").selectExpr(
+            self.stands.join(teams.withColumnRenamed("node", "drone"), "drone", "left").selectExpr(
                 "slot", "drone", "position", "ifnull(component, drone) AS team"
             )
         )
-        skipped = top_per_key(crowded, ["drone"], ["size DESC", "slot"], self.min_slots - 1, rank="place")
-        looking = teamed.join(skipped, ["drone", "slot"], "left_anti")
-        return first_links.union(self._confirmed(self._across_teams(looking, teamed)))
-
-    def _across_teams(self, looking: DataFrame, teamed: DataFrame) -> DataFrame:
-        """Close stands of different teams. A stand first picks the teams whose box is in reach."""
         others = _findable(teamed, self.close_m).withColumnRenamed("team", "team_b")
         boxes = (
             others.withColumns(cubes.cartesian("position_b"))
-            .groupBy("slot", "_cube", "team_b")
+            .groupBy(*_PLACE, "team_b")
             .agg(*cubes.bounding_box())
         )
-        lookups = _looking(looking, self.close_m).withColumns(cubes.cartesian("position_a"))
+        skipped = top_per_key(self.stands, ["drone"], ["size DESC", "slot"], self.min_slots - 1, rank="n")
+        lookups = _looking(teamed.join(skipped, ["drone", "slot"], "left_anti"), self.close_m)
         picked = (
-            skew_join(lookups, boxes, ["slot", "_cube"], rows_per_share=_STANDS_PER_SHARE)
+            skew_join(lookups, boxes, _PLACE, rows_per_share=_STANDS_PER_SHARE)
+            .withColumns(cubes.cartesian("position_a"))
             .where(f"team < team_b AND {cubes.CHORD_TO_BOX} < {self.close_m + 1}")
-            .select("slot", "_cube", "team_b", "drone_a", "position_a")
+            .select(*_PLACE, "team_b", "drone_a", "position_a")
         )
-        pairs = skew_join(picked, others, ["slot", "_cube", "team_b"], rows_per_share=_STANDS_PER_SHARE)
-        return _if_close(pairs, self.close_m)
+        pairs = skew_join(picked, others, [*_PLACE, "team_b"], rows_per_share=_STANDS_PER_SHARE)
+        return _if_close(pairs, self.close_m).select("drone_a", "drone_b")
 
-    def _confirmed(self, candidates: DataFrame) -> DataFrame:
-        """The candidate pairs that are close often enough, counted over all their stands."""
-        pairs = materialize(candidates.select("drone_a", "drone_b").distinct())
-        own = skew_join(pairs, _side(self.stands.drop("spot"), "a"), ["drone_a"])
-        both = skew_join(own, _side(self.stands.drop("spot"), "b"), ["drone_b", "slot"])
-        return _often(_if_close(both, self.close_m), self.min_slots)
+    def _count(self, pairs: DataFrame) -> DataFrame:
+        """The tally of the given pairs, in whichever order and however often they are given."""
+        stands = self.stands.drop("size", "leader")
+        own = skew_join(materialize(_tally(pairs).drop("slots")), _side(stands, "a"), ["drone_a"])
+        return _tally(_if_close(skew_join(own, _side(stands, "b"), ["drone_b", "slot"]), self.close_m))
 
 
 def _stands(positions: DataFrame, slot: timedelta) -> DataFrame:
@@ -139,16 +156,10 @@ def _stands(positions: DataFrame, slot: timedelta) -> DataFrame:
     return materialize(latest.selectExpr("slot", "drone_id AS drone", "drone_location AS position"))
 
 
-def _close_stands(stands: DataFrame, close_m: float) -> DataFrame:
-    """Each two stands of a slot that are close, once, the lower drone as `drone_a`."""
-    stands = stands.select("slot", "drone", "position")
-    pairs = skew_join(
-        _looking(stands, close_m),
-        _findable(stands, close_m),
-        ["slot", "_cube"],
-        rows_per_share=_STANDS_PER_SHARE,
-    )
-    return _if_close(pairs.where("drone_a < drone_b"), close_m)
+def _close_stands(a: DataFrame, b: DataFrame, close_m: float, condition: str) -> DataFrame:
+    """Each stand of `a` with each close stand of `b` for which the SQL `condition` holds."""
+    pairs = skew_join(_looking(a, close_m), _findable(b, close_m), _PLACE, rows_per_share=_STANDS_PER_SHARE)
+    return _if_close(pairs.where(condition), close_m)
 
 
 def _looking(stands: DataFrame, close_m: float) -> DataFrame:
@@ -169,11 +180,13 @@ def _if_close(pairs: DataFrame, close_m: float) -> DataFrame:
     return measured.where(f"distance_m < {close_m}D")
 
 
-def _often(close_stands: DataFrame, min_slots: int) -> DataFrame:
-    counted = close_stands.groupBy("drone_a", "drone_b").count()
-    return counted.where(F.col("count") >= min_slots).drop("count")
+def _tally(pairs: DataFrame) -> DataFrame:
+    """How many `slots` each two drones come in, the lower one as `drone_a`."""
+    ordered = pairs.selectExpr("least(drone_a, drone_b) AS drone_a", "greatest(drone_a, drone_b) AS drone_b")
+    return ordered.groupBy("drone_a", "drone_b").agg(F.expr("count(*) AS slots"))
 
 
-def _components(links: DataFrame) -> DataFrame:
+def _linked_components(tally: DataFrame, min_slots: int) -> DataFrame:
+    links = materialize(tally.where(f"slots >= {min_slots}").drop("slots"))
     nodes = links.selectExpr("explode(array(drone_a, drone_b)) AS node", "1 AS weight").distinct()
     return connected_components(nodes, links)

@@ -79,19 +79,23 @@ def refused_reports(
     report for a stored position is refused as `already_stored`. Any other valid report that is
     not a first arrival is a `duplicate_key`.
     """
-    if UNREADABLE not in reports.columns:
-        reports = reports.withColumn(UNREADABLE, F.expr("string(NULL)"))
     invalid = with_defect(reports, tolerance).where("reason IS NOT NULL").distinct()
-    valid = valid_reports(reports, tolerance)
-    reason = F.lit("duplicate_key")
-    if "already_stored" in firsts.columns:
-        replays = firsts.where("already_stored").select(*POSITION_KEY, "already_stored")
-        valid = valid.join(replays, POSITION_KEY, "left")
-        reason = F.when(F.col("already_stored"), "already_stored").otherwise(reason)
-        firsts = firsts.where("NOT already_stored")
-    # Copies are merged before the shuffle, so every id that reaches this join comes once.
-    losers = valid.dropDuplicates(["report_id"]).join(firsts, "report_id", "left_anti")
-    return invalid.unionByName(losers.select(*reports.columns, reason.alias("reason")))
+    if "already_stored" not in firsts.columns:
+        firsts = firsts.withColumn("already_stored", F.lit(False))
+    repeated = (
+        valid_reports(reports, tolerance)
+        .select(*REPORTS.columns)
+        # Copies are merged before the shuffle, so every id that reaches the joins comes once.
+        .dropDuplicates(["report_id"])
+        .join(firsts.where("NOT already_stored"), "report_id", "left_anti")
+        .join(firsts.where("already_stored").select(*POSITION_KEY, "already_stored"), POSITION_KEY, "left")
+        .selectExpr(
+            *REPORTS.columns,
+            f"string(NULL) AS {UNREADABLE}",
+            "if(already_stored, 'already_stored', 'duplicate_key') AS reason",
+        )
+    )
+    return repeated.unionByName(invalid, allowMissingColumns=True)
 
 
 def feed_health(reports: DataFrame, late_after: timedelta = rules.CLOCK_TOLERANCE) -> DataFrame:

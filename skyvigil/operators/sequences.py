@@ -41,21 +41,15 @@ def with_neighbours(
     following: Sequence[str] = (),
     key: Sequence[str] = ("drone_id",),
     time: str = "event_timestamp",
-    depth: int = 1,
 ) -> DataFrame:
     """Add the structs `previous` and `following`, with those columns of the key's adjacent rows.
 
-    Each is null at its end of the key's rows. A greater `depth` also adds `previous_2`,
-    `following_2` and so on. A key must not have a time twice.
+    Each is null at its end of the key's rows. A key must not have a time twice.
     """
-    lookups = {
-        side if step == 1 else f"{side}_{step}": f"{shift}(struct({', '.join(columns)}), {step})"
-        for side, shift, columns in [("previous", "lag", previous), ("following", "lead", following)]
-        for step in range(1, depth + 1)
-        if columns
-    }
+    sides = [("previous", "lag", previous), ("following", "lead", following)]
+    lookups = {name: f"{shift}(struct({', '.join(columns)}))" for name, shift, columns in sides if columns}
     in_slice = _over([*key, "_slice"], [time])
-    inner = " AND ".join(f"{f}({time}, {depth}) {in_slice} IS NOT NULL" for f in ("lag", "lead"))
+    inner = f"lag({time}) {in_slice} IS NOT NULL AND lead({time}) {in_slice} IS NOT NULL"
     sliced = rows.withColumn("_slice", period_start(time, SLICE)).selectExpr(
         *rows.columns,
         *(f"{lookup} {in_slice} AS {name}" for name, lookup in lookups.items()),

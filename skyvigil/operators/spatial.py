@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvigil.functions import cubes
-from skyvigil.functions.geo import distance_m
+from skyvigil.functions.geo import distance_m, north_south_m
 from skyvigil.operators.joins import BROADCAST_ROWS, skew_join
 
 # Circles of up to a kilometre share a level, since each level in use costs every point a lookup.
@@ -60,6 +60,7 @@ class CircleIndex:
         return (
             reduce(DataFrame.unionByName, candidates)
             .drop("_cube")
+            .where(north_south_m(position, self._centre) - 1 < F.expr(self._radius))
             .withColumn("distance_m", distance_m(position, self._centre))
             .where(f"distance_m < {self._radius}")
         )

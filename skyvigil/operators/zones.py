@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvigil import rules
+from skyvigil.functions.evaluation import evaluated_once
 from skyvigil.functions.wkt import point_from_wkt
 from skyvigil.operators.sequences import first_per_key, with_neighbours
 from skyvigil.schemas import ZONE_UPDATES, ZONES
@@ -51,9 +52,8 @@ def _checked(updates: DataFrame) -> DataFrame:
         WHEN length(location_name) > {rules.MAX_ZONE_NAME_LENGTH} THEN 'name_too_long'
         WHEN {CENTRE} IS NULL THEN 'bad_point'
     END"""
-    return updates.withColumn(CENTRE, point_from_wkt("location_wkt")).withColumn(
-        "reason", F.expr(reason)
-    )
+    parsed = updates.withColumn(CENTRE, evaluated_once(point_from_wkt("location_wkt")))
+    return parsed.withColumn("reason", F.expr(reason))
 
 
 def _valid(updates: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyvigil.functions.evaluation import evaluated_once
 from skyvigil.schemas import Table
 
 # A published message, in the columns that Spark's Kafka sink expects.
@@ -30,8 +31,7 @@ def decode_reports(messages: DataFrame) -> DataFrame:
     values = F.from_json(sealed, f"array<struct<{_PAYLOAD}, _seal: bigint>>", _STRICT_JSON)
     intact = "size(_values) = 2 AND get(_values, 1)._seal = xxhash64(payload)"
     return (
-        # Exploding the one result keeps later filters from parsing once per field they test.
-        messages.withColumn("_values", F.explode(F.array(values)))
+        messages.withColumn("_values", evaluated_once(values))
         .selectExpr("*", f"CASE WHEN {intact} THEN _values[0] END AS _report")
         .selectExpr(
             *messages.columns,

@@ -20,11 +20,11 @@ from skyvigil.streaming.feed import Feed
 
 # These apply to a live job unless the session sets them itself.
 STREAM_SETTINGS = {
-    # State lies outside the heap, and only its changes are uploaded per micro-batch.
+    # State lies outside the heap. Counting its rows would cost a lookup for every write.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges a drone's reports into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -49,6 +49,8 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{micros(self.interval)} microseconds")
+            # Uploading only the changes to the state makes micro-batches quick, but restarts slow.
+            settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
         # Each shuffle partition is a state store that commits per micro-batch: one per core.
         partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         # A query copies the session's settings when it starts, so they are needed only until then.
