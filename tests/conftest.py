@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from skyvigil.session import get_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +45,18 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def wide_spark(spark: SparkSession) -> SparkSession:
+    """A session that keeps 16 shuffle partitions, in which an uneven spread of rows shows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -3,9 +3,11 @@
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest import mock
 from uuid import uuid4
 
 import duckdb
@@ -14,7 +16,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvigil import schemas
+from skyvigil.jobs.setup import attach
 from skyvigil.schemas import POINT, Table
+from skyvigil.sources.store import Store
+from skyvigil.sources.tables import DataFolder
 
 START = datetime(2024, 5, 17, 22, 0, tzinfo=UTC)
 EARTH_RADIUS_M = 6_371_008.8
@@ -102,6 +107,20 @@ def data_folder(folder: Path, contents: dict[Table, list[tuple]]) -> str:
     return str(folder)
 
 
+def store_of(spark: SparkSession, folder: Path, contents: dict[Table, list[tuple]]) -> Store:
+    """A new store inside `folder` that holds the given rows."""
+    return attach(DataFolder(spark, data_folder(folder / "tables", contents)), str(folder / "store"))
+
+
+class Stopped(Exception):
+    """Stands for a job's process being killed."""
+
+
+def stop_at(owner: type, method: str) -> AbstractContextManager:
+    """While in effect, a job stops as it is about to call this method."""
+    return mock.patch.object(owner, method, side_effect=Stopped)
+
+
 def listed(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a result in their order, with structs as tuples and times in UTC."""
     if isinstance(result, DataFrame):

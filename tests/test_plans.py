@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from skyvigil.plans.catalog import Query, all_queries
-from tests.awkward import awkward_tables
 from tests.support import assert_same_table, data_folder, duck, physical_plan
 
 QUERIES = all_queries()
@@ -34,10 +33,10 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, tmp_path_factory) -> dict[str, str]:
+def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
     return {
         "sample": sample_dir,
-        "awkward": data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "awkward": awkward_dir,
         "empty": data_folder(tmp_path_factory.mktemp("empty"), {}),
     }
 
