@@ -25,6 +25,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def as_interval(span: timedelta) -> str:
+    """`span` as the text that Spark's windows, watermarks and triggers take."""
+    return f"{micros(span)} microseconds"
+
+
 def from_epoch_micros(count: int) -> datetime:
     """The instant `count` microseconds after the epoch."""
     return EPOCH + count * MICROSECOND

@@ -21,7 +21,7 @@ from skyvigil.sources.targets import Target
 LAYOUTS = {"incursions": INCURSIONS, "missing": MISSING, "archive": ARCHIVE}
 
 # A loaded row also tells which line it first came as, and how often that line was sent.
-LOADED = {name: table.with_optional(line_id="bigint", copies="bigint") for name, table in LAYOUTS.items()}
+LOADED = {name: table.with_extras(line_id="bigint", copies="bigint") for name, table in LAYOUTS.items()}
 
 
 def export_incursions(reports: DataFrame, zones: DataFrame, target: Target) -> None:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from skyvigil.functions.times import MINUTE
 from skyvigil.jobs.archive import compact_archive, move_surplus, restore
 from skyvigil.jobs.setup import attach
-from skyvigil.operators import history, tracks
+from skyvigil.operators import history, tracks, views
 from skyvigil.operators.reports import accepted_positions
 from skyvigil.plans.common import FLAT_POSITION, WATCH_START, work_folder
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, REPORTS, TRACK_REQUESTS
+from skyvigil.sources.scratch import materialize
 from skyvigil.sources.store import Store
 from skyvigil.sources.tables import DataFolder
 
@@ -23,6 +24,12 @@ def history_retained(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.retained(positions).select(*FLAT_POSITION, "row_no")
 
 
+def history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rest of the report log: the accepted reports that belong in the archive."""
+    positions = materialize(accepted_positions(DataFolder(spark, data_dir).read(REPORTS)))
+    return history.surplus(positions).select(*FLAT_POSITION)
+
+
 def location_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent history with the accepted reports added, before anything moves to the archive."""
     data = DataFolder(spark, data_dir)
@@ -40,6 +47,16 @@ def last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.last_positions(DataFolder(spark, data_dir).read(HISTORY)).select(*FLAT_POSITION)
 
 
+def drone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retained reports per minute."""
+    return views.drone_activity(DataFolder(spark, data_dir).read(HISTORY))
+
+
+def latest_drone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each drone was last heard."""
+    return views.latest_drone_activity(DataFolder(spark, data_dir).read(HISTORY))
+
+
 def archive_move(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Move a store's surplus history to its archive, and return what became of each row."""
     folder = work_folder(spark, work_dir, "archive-move")

@@ -7,6 +7,8 @@ WITH {ACCEPTED}, {TRACKS}
 SELECT {FLAT_POSITION}, age::INT AS row_no FROM tracks WHERE age <= 10
 """
 
+HISTORY_ARCHIVE = f"WITH {ACCEPTED}, {TRACKS} SELECT {FLAT_POSITION} FROM tracks WHERE age > 10"
+
 LOCATION_APPEND = f"""
 WITH {ACCEPTED}, {RECENT}
 SELECT {FLAT_POSITION}, location_is_stale FROM recent
@@ -20,6 +22,13 @@ WITH {RECENT} SELECT drone_id, event_timestamp AS cutoff FROM recent WHERE age =
 
 LAST_POSITIONS = f"WITH {RECENT} SELECT {FLAT_POSITION} FROM last_seen"
 
+DRONE_ACTIVITY = """
+SELECT date_trunc('minute', event_timestamp) AS activity_minute, count(*) AS how_many
+FROM drone_locations GROUP BY ALL
+"""
+
+LATEST_DRONE_ACTIVITY = f"WITH {RECENT} SELECT drone_id, event_timestamp FROM last_seen"
+
 ARCHIVE_MOVE = f"""
 WITH {RECENT}
 SELECT {FLAT_POSITION},

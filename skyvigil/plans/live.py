@@ -3,6 +3,7 @@
 The feed arrives in instalments, and the job is stopped and restarted between them.
 """
 
+import json
 import logging
 from datetime import datetime, timedelta
 from functools import partial, reduce
@@ -26,6 +27,7 @@ from skyvigil.schemas import (
     ZONE_UPDATES,
     ZONES,
 )
+from skyvigil.sources import files
 from skyvigil.sources.messages import KEYED_MESSAGES, from_messages
 from skyvigil.sources.scratch import Scratch
 from skyvigil.sources.store import Store
@@ -111,11 +113,14 @@ def queue_incursion_alerts(
 def stream_missing(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
-    """The live silence alerts. The number of rows dropped as untimely is logged."""
-    outputs, _, run = _places(spark, work_dir, "silence-alerts")
+    """The live silence alerts. The number of untimely rows is logged, and saved as `intake.json`."""
+    folder = work_folder(spark, work_dir, "silence-alerts")
+    outputs, run = Outputs.under(folder), Run(f"{folder}/progress")
     start = partial(windows.start_silence_alerts, alerts=outputs.missing, run=run)
     runs = replay(DataFolder(spark, data_dir).read(REPORTS), start, until)
-    log.warning("%d reports were dropped as untimely", sum(map(windows.untimely_rows, runs)))
+    untimely = sum(map(windows.untimely_rows, runs))
+    log.warning("%d reports were dropped as untimely", untimely)
+    files.create_text(spark, f"{folder}/intake.json", json.dumps({"untimely": untimely}))
     return outputs.missing.read(spark, MISSING).select(*FLAT_POSITION)
 
 
@@ -215,7 +220,7 @@ def _sent(spark: SparkSession, outputs: Outputs) -> DataFrame:
         "archived": (outputs.archive, ARCHIVE),
     }
     parts = (
-        target.read(spark, table.with_optional(report_id="bigint")).withColumn("kind", F.lit(kind))
+        target.read(spark, table.with_extras(report_id="bigint")).withColumn("kind", F.lit(kind))
         for kind, (target, table) in kinds.items()
     )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -38,6 +38,18 @@ def missing_drone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.toDF("deadline_minute", "how_many")
 
 
+def missing_drone_maxdate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest deadline of all, by when every drone will be missing unless it reports."""
+    return views.missing_drone_maxdate(DataFolder(spark, data_dir).read(DRONES))
+
+
+def overdue_positions(spark: SparkSession, data_dir: str, as_of: datetime = EARLY_SWEEP) -> DataFrame:
+    """The drones past their deadline, and where to look for them. Changes nothing."""
+    data = DataFolder(spark, data_dir)
+    overdue = sweeps.overdue(data.read(DRONES), data.read(HISTORY), as_of)
+    return overdue.select(*FLAT_POSITION, "declare_missing_date")
+
+
 def overdue_gate(spark: SparkSession, data_dir: str, as_of: datetime = LATE_SWEEP) -> DataFrame:
     """Per shard and overall: whether the bounded sweep may run, and how many drones wait for it."""
     return sweeps.gates(DataFolder(spark, data_dir).read(DRONES), as_of)

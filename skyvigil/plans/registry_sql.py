@@ -2,6 +2,7 @@
 
 from skyvigil.plans.common_sql import IS_VALID, RECENT
 
+_EARLY_SWEEP = "TIMESTAMPTZ '2024-05-17 22:01:00+00'"
 _LATE_SWEEP = "TIMESTAMPTZ '2024-05-17 22:02:00+00'"
 
 _SHARDED = "sharded AS (SELECT *, ((drone_id % 8 + 8) % 8)::INT AS shard FROM drones)"
@@ -30,6 +31,14 @@ SELECT date_trunc('minute', declare_missing_date) AS deadline_minute, count(*) A
 FROM drones GROUP BY ALL
 """
 
+MISSING_DRONE_MAXDATE = "SELECT max(declare_missing_date) AS declare_missing_date FROM drones"
+
+OVERDUE_POSITIONS = f"""
+WITH {RECENT}
+SELECT drone_id, event_timestamp, lon, lat, drone_speed_mps, declare_missing_date
+FROM drones JOIN last_seen USING (drone_id) WHERE declare_missing_date < {_EARLY_SWEEP}
+"""
+
 OVERDUE_GATE = f"""
 WITH {_SHARDED}
 SELECT coalesce(shard, -1) AS shard, max(declare_missing_date) AS max_deadline,
@@ -76,7 +85,7 @@ SELECT d.drone_id, p.drone_id IS NOT NULL AS alerted,
        CASE WHEN p.drone_id IS NULL THEN declare_missing_date END AS declare_missing_date,
        event_timestamp, lon, lat, drone_speed_mps
 FROM drones d LEFT JOIN last_seen p
-  ON d.drone_id = p.drone_id AND declare_missing_date < TIMESTAMPTZ '2024-05-17 22:01:00+00'
+  ON d.drone_id = p.drone_id AND declare_missing_date < {_EARLY_SWEEP}
 """
 
 STATE_AUDIT = f"""

@@ -29,6 +29,7 @@ class Table:
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     by_day: bool = False
+    extras: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -43,9 +44,15 @@ class Table:
         """The SQL condition that a row has a null where none is allowed."""
         return " OR ".join(f"{name} IS NULL" for name in self.types if name not in self.optional)
 
-    def with_optional(self, **types: str) -> "Table":
+    def with_extras(self, **types: str) -> "Table":
         """The same table with more columns, which read as null from files that lack them."""
-        return replace(self, types={**self.types, **types}, optional=(*self.optional, *types))
+        optional, extras = (*self.optional, *types), (*self.extras, *types)
+        return replace(self, types={**self.types, **types}, optional=optional, extras=extras)
+
+    def without_extras(self) -> "Table":
+        """The table as it was first declared."""
+        types = {name: kind for name, kind in self.types.items() if name not in self.extras}
+        return replace(self, types=types, extras=())
 
 
 # Feeds.
@@ -155,7 +162,7 @@ INCURSIONS = Table(
 
 # Refused input, with all its fields and the reason.
 
-REFUSED_REPORTS = REPORTS.with_optional(unreadable_record="string", reason="string")
-REFUSED_MESSAGES = MESSAGES.with_optional(reason="string")
-REFUSED_UPDATES = ZONE_UPDATES.with_optional(reason="string")
-REFUSED_LINES = EXPORT_LINES.with_optional(copies="bigint", reason="string")
+REFUSED_REPORTS = REPORTS.with_extras(unreadable_record="string", reason="string")
+REFUSED_MESSAGES = MESSAGES.with_extras(reason="string")
+REFUSED_UPDATES = ZONE_UPDATES.with_extras(reason="string")
+REFUSED_LINES = EXPORT_LINES.with_extras(copies="bigint", reason="string")

@@ -19,6 +19,19 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For a local session, where jobs are short and their fixed costs are most of their time.
+SINGLE_MACHINE_SETTINGS = {
+    # Let generated code be compiled once, and shared by all stages and streams that need it.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "2m",
+    # On a local disk, the default way to rename a stream's files starts several processes each time.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def get_session(name: str = "skyvigil", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Cluster and sizing are left to `spark-submit`."""

@@ -38,10 +38,18 @@ def read_lines(spark: SparkSession, table: Table, path: str) -> DataFrame:
     if "string" not in table.types.values():
         return reader.text(path).toDF("csv_line")
     # A name may hold a line break, so only a reader that follows the quotes finds a record's end.
-    as_text = ", ".join(f"{name} string" for name in table.columns)
-    records = reader.schema(as_text).options(**_DIALECT, multiLine=True).csv(path)
+    as_text = ", ".join(f"{name} string" for name in [*table.columns, "_malformed"])
+    reader = reader.schema(as_text).options(**_DIALECT, columnNameOfCorruptRecord="_malformed")
     quoted = (f"""'"' || replace(ifnull({name}, ''), '"', '""') || '"'""" for name in table.columns)
-    return records.selectExpr(f"concat_ws(',', {', '.join(quoted)}) AS csv_line")
+    line = f"ifnull(_malformed, concat_ws(',', {', '.join(quoted)})) AS csv_line"
+    return reader.csv(path, multiLine=True).selectExpr(line)
+
+
+def read_rows(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """The rows exported to `path`. A bad line fails the job; `parse_lines` lets it be set aside."""
+    parsed = parse_lines(read_lines(spark, table, path), table)
+    checked = parsed.where("assert_true(reason IS NULL, reason || ' in ' || csv_line) IS NULL")
+    return checked.select(*table.columns)
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:

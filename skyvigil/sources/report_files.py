@@ -35,7 +35,7 @@ def read_reports(
     reader = spark.readStream if streaming else spark.read
     return (
         reader.format(file_format)
-        .schema(REPORTS.with_optional(**{UNREADABLE: "string"}).ddl)
+        .schema(REPORTS.with_extras(**{UNREADABLE: "string"}).ddl)
         .options(**{**_OPTIONS[file_format], **options})
         .load(path)
     )

@@ -3,8 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from skyvigil.sources import files
 
@@ -63,8 +62,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and also the number of rows, counted while they are written."""
-    written = Observation()
-    table = materialize(rows.observe(written, F.expr("count(*) AS rows")))
-    # Spark drops the observation along with the rest of a plan that it can prove to be empty.
-    return table, written.get.get("rows", 0)
+    """`materialize`, and also the number of rows, which the written files' footers tell."""
+    table = materialize(rows)
+    return table, table.count()

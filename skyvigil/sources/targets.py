@@ -18,7 +18,8 @@ class Target:
     """A folder for one kind of row. A target that is not `enabled` costs nothing.
 
     The format is `parquet`, `csv` (see `csv_lines`), or `messages`: Parquet files of keys and
-    JSON values, for a folder that stands in for a queue or feeds one.
+    JSON values, for a folder that stands in for a queue or feeds one. Readers of CSV count on
+    fixed fields, so a table's extra columns are left out there.
     """
 
     path: str
@@ -45,22 +46,22 @@ class Target:
         """All rows that the target holds, in the layout of `table`."""
         if not files.exists(spark, self.path):
             return no_rows(spark, table)
-        reader = spark.read.option("recursiveFileLookup", True)
         if self.format == "csv":
-            rows = csv_lines.parse_lines(csv_lines.read_lines(spark, table, self.path), table)
-        elif self.format == "messages":
-            rows = from_messages(reader.schema(KEYED_MESSAGES.ddl).parquet(self.path), table)
-        else:
-            rows = reader.schema(table.ddl).parquet(self.path)
-        return rows.select(*table.columns)
+            rows = csv_lines.read_rows(spark, table.without_extras(), self.path)
+            return rows.unionByName(no_rows(spark, table), allowMissingColumns=True)
+        reader = spark.read.option("recursiveFileLookup", True)
+        if self.format == "messages":
+            published = reader.schema(KEYED_MESSAGES.ddl).parquet(self.path)
+            return from_messages(published, table).select(*table.columns)
+        return reader.schema(table.ddl).parquet(self.path)
 
     def _encode(self, rows: DataFrame, table: Table) -> tuple[DataFrame, str, dict[str, str]]:
         if self.format == "csv":
-            return csv_lines.to_fields(rows, table), "csv", csv_lines.WRITE_OPTIONS
+            return csv_lines.to_fields(rows, table.without_extras()), "csv", csv_lines.WRITE_OPTIONS
         if self.format == "messages":
             return to_messages(rows, table), "parquet", {}
         # Parquet can also tell which report a row came from, without disturbing its readers.
-        traced = table.with_optional(report_id="bigint") if "report_id" in rows.columns else table
+        traced = table.with_extras(report_id="bigint") if "report_id" in rows.columns else table
         return rows.select(*traced.columns), "parquet", {}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvigil import rules
-from skyvigil.functions.times import END_OF_TIME, SECOND, as_utc, micros, shifted
+from skyvigil.functions.times import END_OF_TIME, SECOND, as_interval, as_utc, shifted
 from skyvigil.operators.reports import valid_reports
 from skyvigil.operators.silences import newest_values
 from skyvigil.schemas import POSITION_KEY, REPORTS
@@ -20,9 +20,9 @@ _FIRST_TO_ARRIVE = "min(struct(received_at, report_id, latitude, longitude, spee
 class Feed:
     """A stream of `reports` that are delivered in the order of their `received_at`.
 
-    The feed's clock is the latest `received_at` so far. A report counts only if its own time is
-    within `tolerance` of its arrival, so all times more than that behind the clock are *settled*:
-    no report for them can come any more. This is what bounds the state of every live job.
+    A report counts only if its own time is within `tolerance` of its arrival. The feed's clock
+    moves with each such arrival, and all times more than `tolerance` behind it are *settled*: no
+    report for them can come any more. This is what bounds the state of every live job.
 
     `ticks` is an optional stream with only a `received_at` column. It moves the clock on while no
     report arrives. No deadline at or after `until` is ever taken to have passed.
@@ -57,8 +57,7 @@ class Feed:
         if self.ticks is not None:
             ticks = self.ticks.withColumn("event_timestamp", shifted("received_at", self.tolerance))
             rows = rows.unionByName(ticks, allowMissingColumns=True)
-        delay = 2 * self.tolerance + SECOND
-        return rows.withWatermark("event_timestamp", f"{micros(delay)} microseconds")
+        return rows.withWatermark("event_timestamp", as_interval(2 * self.tolerance + SECOND))
 
     def accepted_at_once(self) -> DataFrame:
         """In update mode: each accepted report, in the micro-batch in which it arrives.
@@ -84,11 +83,17 @@ class Feed:
         return firsts.select(*POSITION_KEY, "first.*").where("report_id IS NOT NULL")
 
     def latest_per_drone(self) -> DataFrame:
-        """In update mode: the newest accepted report so far of each drone that is heard."""
+        """In update mode: the newest accepted report so far of each drone that is heard.
+
+        Its `received_at` is when the drone was last heard, which may be by an older report.
+        """
         timely = valid_reports(self.reports, self.tolerance).select(*REPORTS.columns)
         return (
             timely.groupBy("drone_id")
-            .agg(F.expr("max(event_timestamp) AS event_timestamp"), newest_values(timely).alias("newest"))
+            .agg(
+                F.expr("max(event_timestamp) AS event_timestamp"),
+                newest_values(timely).withField("received_at", F.max("received_at")).alias("newest"),
+            )
             .select(*POSITION_KEY, "newest.*")
         )
 

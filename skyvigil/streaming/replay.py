@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyvigil.functions.times import DAY, END_OF_TIME, MICROSECOND, as_utc, from_epoch_micros, instant
+from skyvigil.operators.reports import arrival_span
 from skyvigil.sources import files
 from skyvigil.sources.scratch import Scratch
 from skyvigil.streaming.feed import Feed
@@ -28,8 +29,7 @@ def replay(
     last instalment the clock moves past the end of the recording, which settles all that is open.
     """
     spark = recorded.sparkSession
-    span = recorded.selectExpr("min(unix_micros(received_at))", "max(unix_micros(received_at))")
-    first, last = (from_epoch_micros(bound or 0) for bound in span.first())
+    first, last = map(from_epoch_micros, arrival_span(recorded) or (0, 0))
     cuts = [first + (last + MICROSECOND - first) * n // instalments for n in range(instalments + 1)]
     closing_time = max(last, as_utc(until or last)) + DAY
 

@@ -1,17 +1,18 @@
 """Starting live jobs, and committing their micro-batches to the store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyvigil.functions.times import from_epoch_micros, micros
-from skyvigil.operators.reports import to_positions, with_stored_flag
+from skyvigil.functions.times import as_interval, from_epoch_micros, micros
+from skyvigil.operators.reports import arrival_span, to_positions, with_stored_flag
 from skyvigil.schemas import ARCHIVE, HISTORY
 from skyvigil.session import concurrently
 from skyvigil.sources.scratch import Scratch
@@ -42,28 +43,23 @@ class Run:
     progress_folder: str
     interval: timedelta | None = None
 
-    def start(self, writer: DataStreamWriter, rows: DataFrame, **settings: str) -> StreamingQuery:
-        """Start `writer`, which writes `rows`, or resume it from the progress folder."""
-        spark = rows.sparkSession
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Start `writer`, or resume it from the progress folder."""
+        wanted = {**STREAM_SETTINGS, **(settings or {})}
+        if spark.sparkContext.master.startswith("local"):
+            # Each partition is a state store that commits per micro-batch, and the default is 200.
+            wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{micros(self.interval)} microseconds")
+            writer = writer.trigger(processingTime=as_interval(self.interval))
             # Uploading only the changes to the state makes micro-batches quick, but restarts slow.
-            settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-        # Each shuffle partition is a state store that commits per micro-batch: one per core.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+            wanted["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
         # A query copies the session's settings when it starts, so they are needed only until then.
-        with _settings_lock:
-            wanted = STREAM_SETTINGS | partitions | settings
-            unset = [name for name in wanted if spark.conf.get(name, None) is None]
-            try:
-                for name in unset:
-                    spark.conf.set(name, wanted[name])
-                return writer.start(checkpointLocation=self.progress_folder)
-            finally:
-                for name in unset:
-                    spark.conf.unset(name)
+        with _defaults(spark, wanted):
+            return writer.start(checkpointLocation=self.progress_folder)
 
 
 @dataclass(frozen=True)
@@ -123,7 +119,7 @@ def start_steps(
     commit = partial(_commit_batch, name, feed, steps, store)
     writer = rows.writeStream.outputMode("update").foreachBatch(commit)
     # A micro-batch without input would only evict state, which the next real one does as well.
-    return run.start(writer, rows, **{"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    return run.start(rows.sparkSession, writer, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 
 def _commit_batch(
@@ -131,10 +127,7 @@ def _commit_batch(
 ) -> None:
     with Scratch(store.spark) as scratch:
         # Even a repeated micro-batch is computed, since that is what restores Spark's own state.
-        span = Observation()
-        bounds = (F.expr(f"{bound}(unix_micros(received_at)) AS {bound}") for bound in ("min", "max"))
-        rows = scratch.table(rows.observe(span, *bounds))
-
+        rows = scratch.table(rows)
         transaction = store.begin()
         last = _progress(name, transaction)
         if batch_no < last.batch_no:
@@ -142,7 +135,7 @@ def _commit_batch(
         if batch_no == last.batch_no:
             return
 
-        first_arrival, last_arrival = (span.get.get(end) or last.clock for end in ("min", "max"))
+        first_arrival, last_arrival = arrival_span(rows) or (last.clock, last.clock)
         clock = max(last.clock, last_arrival)
         earliest = first_arrival - micros(feed.tolerance)
         overlaps_inherited = last.inherited_until is not None and earliest <= last.inherited_until
@@ -179,3 +172,17 @@ def _progress(name: str, transaction: Transaction) -> _Progress:
 def _positions_since(snapshot: Snapshot, earliest: int) -> DataFrame:
     stored = snapshot.read(HISTORY).unionByName(snapshot.read(ARCHIVE))
     return stored.where(f"event_timestamp >= timestamp_micros({earliest})")
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves unset, for the length of a block."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -36,13 +36,13 @@ from skyvigil.sources.targets import Target
 from skyvigil.streaming.runner import Batch
 
 # The recent history, with the report that each position came from.
-TRACED_HISTORY = HISTORY.with_optional(report_id="bigint")
+TRACED_HISTORY = HISTORY.with_extras(report_id="bigint")
 
 # A silence alert also tells whether its position was in the store before the job first started.
-SILENCE_ALERTS = MISSING.with_optional(from_store="boolean")
+SILENCE_ALERTS = MISSING.with_extras(from_store="boolean")
 
 # An alert under changing zones also tells the radius that the zone had then.
-VERSIONED_INCURSIONS = INCURSIONS.with_optional(radius_m="int")
+VERSIONED_INCURSIONS = INCURSIONS.with_extras(radius_m="int")
 
 # Per drone and slot of time that is not settled yet: when it was first heard, and its last position.
 DEADLINE_WATCH = Table(
@@ -136,7 +136,8 @@ def keep_history(batch: Batch, archive: Target, keep: int) -> None:
     new = batch.positions.select(*TRACED_HISTORY.columns)
     held = transaction.read(TRACED_HISTORY)
     if transaction.has(HISTORY):
-        held = batch.scratch.table(held.join(new.select("drone_id").distinct(), "drone_id"))
+        heard = new.select("drone_id").distinct()
+        held = batch.scratch.table(skew_join(held, heard, ["drone_id"], "left_semi"))
     candidates = held.unionByName(new)
     kept = transaction.upsert(TRACED_HISTORY, retained(candidates, keep))
     activity = (

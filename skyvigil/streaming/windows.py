@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyvigil import rules
-from skyvigil.functions.times import MINUTE, instant, micros
+from skyvigil.functions.times import MINUTE, as_interval, instant, micros
 from skyvigil.operators.geofence import Geofence
 from skyvigil.operators.reports import to_positions, valid_positions, with_defect
 from skyvigil.operators.silences import newest_values
@@ -17,7 +17,7 @@ from skyvigil.sources.targets import Target
 from skyvigil.streaming.feed import Feed, wall_clock
 from skyvigil.streaming.runner import Run
 
-WALL_CLOCK_ALERTS = MISSING.with_optional(deadline="timestamp", alerted_at="timestamp")
+WALL_CLOCK_ALERTS = MISSING.with_extras(deadline="timestamp", alerted_at="timestamp")
 
 ALERT_RATES = Table(
     "zone_alert_rates",
@@ -44,7 +44,7 @@ def start_silence_alerts(
     positions = to_positions(replace(feed, reports=checked).watermarked())
     ended = _ended_sessions(positions, "event_timestamp", timeout)
     rows = ended.where(F.col("deadline") < instant(feed.until))
-    return run.start(alerts.stream_writer(rows, MISSING), rows)
+    return run.start(rows.sparkSession, alerts.stream_writer(rows, MISSING))
 
 
 def untimely_rows(query: StreamingQuery) -> int:
@@ -74,7 +74,8 @@ def start_wall_clock_alerts(
         .withWatermark("heard_at", "0 seconds")
     )
     rows = _ended_sessions(heard, "heard_at", timeout).withColumn("alerted_at", F.current_timestamp())
-    return Run(progress_folder, interval).start(alerts.stream_writer(rows, WALL_CLOCK_ALERTS), rows)
+    run = Run(progress_folder, interval)
+    return run.start(rows.sparkSession, alerts.stream_writer(rows, WALL_CLOCK_ALERTS))
 
 
 def start_alert_rates(
@@ -91,23 +92,24 @@ def start_alert_rates(
     set of drones in one row of state.
     """
     closest = F.expr("min(closest_metres) AS closest_metres")
+    window = F.window("event_timestamp", as_interval(length), as_interval(slide))
     rows = (
         Geofence(zones)
         .hits(to_positions(feed.accepted_when_settled()))
         .withColumnRenamed("distance_from_metres", "closest_metres")
-        .groupBy("location_name", "drone_id", F.window("event_timestamp", _text(length), _text(slide)))
+        .groupBy("location_name", "drone_id", window)
         .agg(F.expr("count(*) AS alerts"), closest)
         .groupBy("location_name", "window")
         .agg(F.expr("sum(alerts) AS alerts"), F.expr("count(*) AS intruders"), closest)
         .withColumn("window_start", F.col("window.start"))
     )
-    return run.start(rates.stream_writer(rows, ALERT_RATES), rows)
+    return run.start(rows.sparkSession, rates.stream_writer(rows, ALERT_RATES))
 
 
 def _ended_sessions(positions: DataFrame, time: str, timeout: timedelta) -> DataFrame:
     """The last position of each run of a drone's reports, once the watermark is at its `deadline`."""
     return (
-        positions.groupBy("drone_id", F.session_window(time, _text(timeout)))
+        positions.groupBy("drone_id", F.session_window(time, as_interval(timeout)))
         .agg(
             F.expr("max(event_timestamp) AS event_timestamp"),
             newest_values(positions).alias("newest"),
@@ -118,7 +120,3 @@ def _ended_sessions(positions: DataFrame, time: str, timeout: timedelta) -> Data
         # ahead of the watermark, which the ticks would then never reach.
         .where("report_id IS NOT NULL")
     )
-
-
-def _text(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
