@@ -77,7 +77,8 @@ def _reports(random: Random, stored: list[tuple]) -> list[tuple]:
     for drone in [*DRONE_IDS, 8003]:
         sightings += _track(random, drone, random.choice([-250, 0, 4500, 9300, WATCH_S - 900]), 25)
     # Three drones in convoy over the pole, and some that are heard only around the end.
-    sightings += [(900 + n, 10 * t, moved((0.0, 89.999), 30 * t + 40 * n)) for n in range(3) for t in range(9)]
+    for n in range(3):
+        sightings += [(900 + n, 10 * t, moved((0.0, 89.999), 30 * t + 40 * n)) for t in range(9)]
     sightings += [(950 + n, WATCH_S + s, PLACES[0]) for n, s in enumerate([-120.000001, -120, 0, 60])]
     sightings += [(d, (time - at(0)).total_seconds(), where) for d, time, where, _, _ in stored[:150:3]]
 
@@ -86,7 +87,8 @@ def _reports(random: Random, stored: list[tuple]) -> list[tuple]:
         for _ in range(random.choice([1, 1, 1, 1, 2, 3])):
             received = min(max(seconds + random.choice(DELAYS_S), 0), WATCH_S - 1e-6)
             speed = random.choice([0, 3, 12, -1, 2**31 - 1])
-            row = report(drone, seconds, where, speed=speed, received=received, report_id=random.getrandbits(62))
+            number = random.getrandbits(62)
+            row = report(drone, seconds, where, speed=speed, received=received, report_id=number)
             if random.random() < 0.06:
                 column, value = random.choice(
                     [*((n, None) for n in range(1, 6)), (3, math.nan), (3, 90.0001), (4, -math.inf)]
@@ -110,19 +112,22 @@ def _messages(random: Random, reports: list[tuple]) -> list[tuple]:
 
 def _zones(random: Random) -> list[tuple]:
     radii = [0, -5, 1, 60, 150, 300, 300, 900, 9000]
-    zones = [(name, _near(random, PLACES[n % 5], 600), random.choice(radii[3:])) for n, name in enumerate(NAMES)]
+    zones = [
+        (name, _near(random, PLACES[n % 5], 600), random.choice(radii[3:])) for n, name in enumerate(NAMES)
+    ]
     zones += [(f"zone {n}", PLACES[n % 5], radii[n % 9]) for n in range(20)]
     return zones + [("twin 1", (0.0, 90.0), 200), ("twin 2", (0.0, 90.0), 200)]
 
 
 def _zone_updates(random: Random, reports: list[tuple]) -> list[tuple]:
+    names = [*NAMES, *["restless"] * 20, *(f"new {n}" for n in range(25)), "", "x" * 21, None]
+    malformed = [None, "POINT(181 0)", "POINT(1e1 2)", "POINT(1 2)\n"]
     updates = []
     for number in range(220):
         lon, lat = _near(random, random.choice(PLACES), 3000)
-        name = random.choice([*NAMES, *["restless"] * 20, *(f"new {n}" for n in range(25)), "", "x" * 21, None])
-        text = random.choice([f"POINT({lon:.7f} {lat:.7f})", f" point ( {lon:.4f}  {lat:.4f} ) "] * 8 + [
-            None, "POINT(181 0)", "POINT(1e1 2)", "POINT(1 2)\n"
-        ])
+        name = random.choice(names)
+        well_formed = [f"POINT({lon:.7f} {lat:.7f})", f" point ( {lon:.4f}  {lat:.4f} ) "]
+        text = random.choice(well_formed * 8 + malformed)
         radius = random.choice([None, 0, -50, 120, 400, 400, 2500, 2500])
         time = random.choice([random.choice(reports)[-1], at(4800), at(random.uniform(4790, 4810))])
         updates.append((number * 7919 % 1009, time, name, text, radius))
@@ -140,8 +145,12 @@ def _export_lines(random: Random) -> list[tuple]:
     lines = []
     for number in range(150):
         target = random.choice(["incursions", "missing", "archive", "Archive"])
-        tail = [random.choice([*NAMES, ""]), "12"] if target == "incursions" else [random.choice(["", "1", "x"])]
-        fields = [str(number % 9 - 3), f"2024-02-{28 + number % 3} 23:59:59.001", "POINT (-0.5 89.0)", "4", *tail]
+        if target == "incursions":
+            tail = [random.choice([*NAMES, ""]), "12"]
+        else:
+            tail = [random.choice(["", "1", "x"])]
+        time = f"2024-02-{28 + number % 3} 23:59:59.001"
+        fields = [str(number % 9 - 3), time, "POINT (-0.5 89.0)", "4", *tail]
         line = ",".join('"' + field.replace('"', '""') + '"' for field in fields)
         lines.append((number, target, random.choice([line] * 8 + ["", line[:-1], line * 2, line + ',""'])))
     return lines

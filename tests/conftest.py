@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from skyvigil.session import get_session
+from skyvigil.session import SINGLE_MACHINE_SETTINGS, get_session
 from tests.awkward import awkward_tables
 from tests.support import data_folder
 
@@ -15,15 +15,13 @@ def spark() -> Iterator[SparkSession]:
     session = get_session(
         "skyvigil-tests",
         {
+            **SINGLE_MACHINE_SETTINGS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Tiny jobs end before the optimising compiler would pay for itself.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "2",
             "spark.default.parallelism": "2",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # 5:45 ahead of UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -17,7 +17,8 @@ ORIGIN = (0.0, 0.0)
 
 
 def test_the_edge_is_outside_and_the_distance_is_floored(spark):
-    zones = frame(spark, ZONES, [("km", ORIGIN, 1000), ("m", ORIGIN, 1), ("none", ORIGIN, 0), ("less", ORIGIN, -1)])
+    radii = {"km": 1000, "m": 1, "none": 0, "less": -1}
+    zones = frame(spark, ZONES, [(name, ORIGIN, radius) for name, radius in radii.items()])
     track = [position(n, 0, moved(ORIGIN, metres)) for n, metres in enumerate([0, 999.9, 1000.1])]
     hits = Geofence(zones).hits(frame(spark, HISTORY, track))
     assert sorted(listed(hits, "drone_id", "location_name", "distance_from_metres")) == [
@@ -51,7 +52,10 @@ def test_the_index_finds_what_brute_force_finds(shuffling_spark, broadcast_rows,
     positions = frame(shuffling_spark, HISTORY, [position(n, 0, spot) for n, spot in enumerate(spots)])
     assert (bool(index.broadcast_levels), bool(index.shuffled_levels)) == (broadcasts, shuffles)
     assert bag(index.match(positions, "drone_location"), "drone_id", "location_name") == Counter(
-        (n, name) for n, spot in enumerate(spots) for name, centre, radius in zones if haversine(spot, centre) < radius
+        (n, name)
+        for n, spot in enumerate(spots)
+        for name, centre, radius in zones
+        if haversine(spot, centre) < radius
     )
 
 
@@ -70,7 +74,8 @@ def test_a_report_meets_the_version_in_force_when_it_arrives(spark):
         (4, at(20), "zone", "POINT(0 0", 400),
         (5, at(5000), "zone", "POINT(0 0)", 0),
     ]
-    versions = zone_versions(frame(spark, ZONES, [("zone", ORIGIN, 100)]), frame(spark, ZONE_UPDATES, updates))
+    stored = frame(spark, ZONES, [("zone", ORIGIN, 100)])
+    versions = zone_versions(stored, frame(spark, ZONE_UPDATES, updates))
     arrivals = [0, 9.999999, 10, 10.000001, 4999, 5000]
     reports = frame(spark, REPORTS, [report(n, 0, received=time) for n, time in enumerate(arrivals)])
     hits = geofence.hits_on_arrival(accepted_positions(reports), versions, at(0), at(5000))

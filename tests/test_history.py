@@ -16,7 +16,7 @@ def test_retained_and_surplus_split_the_history(spark):
 
 def test_the_recent_history_wins_over_the_archive(spark):
     recent = frame(spark, HISTORY, [position(1, 5, speed=1)])
-    archive = frame(spark, HISTORY, [position(1, 5, speed=2), position(1, 4, speed=3), position(1, 4, speed=3)])
+    archive = frame(spark, HISTORY, [position(1, 5, speed=2), *[position(1, 4, speed=3)] * 2])
     whole = history.whole_history(recent, archive)
     assert sorted(listed(whole, "drone_speed_mps", "tier")) == [(1, "hot"), (3, "archive")]
 
@@ -24,7 +24,8 @@ def test_the_recent_history_wins_over_the_archive(spark):
 def test_only_a_newer_position_rearms_a_drone(spark):
     drones = frame(spark, DRONES, [(1, None), (2, None), (3, None), (4, at(7)), (5, at(900))])
     stored = frame(spark, HISTORY, [position(drone, 100) for drone in (1, 2, 3, 6)])
-    new = frame(spark, HISTORY, [position(1, 99), position(2, 100), position(3, 101), position(5, 0), position(6, 0)])
+    heard = {1: 99, 2: 100, 3: 101, 5: 0, 6: 0}
+    new = frame(spark, HISTORY, [position(drone, time) for drone, time in heard.items()])
     assert sorted(listed(registry.upsert_drones(drones, stored, new))) == [
         (1, None, "unchanged"),
         (2, None, "unchanged"),
@@ -52,8 +53,8 @@ def test_views_when_no_drone_or_every_drone_is_missing(spark):
 
 def test_a_position_at_a_time_is_the_last_one_however_old(spark):
     recent, archive = (frame(spark, HISTORY, [position(1, time)]) for time in (0, -90_000))
-    asked = [(1, at(-90_001)), (1, at(-1e-6)), (1, at(0)), (1, at(120)), (1, at(121)), (1, None), (None, at(0))]
-    requests = frame(spark, TRACK_REQUESTS, [(n, *question) for n, question in enumerate(asked)])
+    asked = [(1, -90_001), (1, -1e-6), (1, 0), (1, 120), (1, 121), (1, None), (None, 0)]
+    requests = frame(spark, TRACK_REQUESTS, [(n, drone, at(time)) for n, (drone, time) in enumerate(asked)])
     answers = tracks.positions_at(requests, recent, archive).orderBy("request_id")
     assert listed(answers, "event_timestamp", "was_silent") == [
         (None, None),

@@ -21,7 +21,8 @@ def missing(tmp_path) -> Target:
 
 def fleet(spark, tmp_path, deadlines: dict[int, float | None], without_history=()):
     drones = [(drone, at(deadline)) for drone, deadline in deadlines.items()]
-    positions = [position(d, time, speed=time) for d in deadlines if d not in without_history for time in (1, 2)]
+    tracked = [drone for drone in deadlines if drone not in without_history]
+    positions = [position(drone, time, speed=time) for drone in tracked for time in (1, 2)]
     return store_of(spark, tmp_path, {DRONES: drones, HISTORY: positions})
 
 
@@ -51,7 +52,8 @@ def test_a_pass_takes_the_lowest_ids_up_to_the_cap(spark, tmp_path, missing):
 
 def test_draining_is_not_blocked_by_a_drone_without_history(spark, tmp_path, missing):
     store = fleet(spark, tmp_path, {0: 5000, 8: 100, 16: 50}, without_history=[0])
-    assert sorted(listed(sweep_until_drained(store, missing, NOW), "drone_id", "pass_no")) == [(8, 1), (16, 2)]
+    alerts = sweep_until_drained(store, missing, NOW)
+    assert sorted(listed(alerts, "drone_id", "pass_no")) == [(8, 1), (16, 2)]
     assert ids(missing.read(spark, MISSING)) == [8, 16]
     assert dict(listed(store.snapshot().read(DRONES))) == {0: at(5000), 8: None, 16: None}
 
