@@ -77,13 +77,16 @@ def last_positions(history: DataFrame) -> DataFrame:
     )
 
 
-def whole_history(history: DataFrame, archive: DataFrame) -> DataFrame:
-    """Recent history and archive together, each position once, with its `tier`.
+def of_drones(positions: DataFrame, drones: DataFrame) -> DataFrame:
+    """The positions of the drones that `drones` names, however often it names them."""
+    return skew_join(positions, drones.select("drone_id").distinct(), ["drone_id"], "left_semi")
 
-    The tier is `hot` if the recent history has the position, whose values then count, and
+
+def whole_history(history: DataFrame, archive: DataFrame, drones: DataFrame | None = None) -> DataFrame:
+    """Recent history and archive together, each position once, of all drones or only of `drones`.
+
+    A position's `tier` is `hot` if the recent history has it, whose values then count, and
     otherwise `archive`.
     """
-    both = history.withColumn("tier", F.lit("hot")).unionByName(
-        archive.withColumn("tier", F.lit("archive"))
-    )
-    return first_per_key(both, POSITION_KEY, ["tier DESC"])
+    both = history.withColumn("tier", F.lit("hot")).unionByName(archive.withColumn("tier", F.lit("archive")))
+    return first_per_key(both if drones is None else of_drones(both, drones), POSITION_KEY, ["tier DESC"])

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from skyvigil import rules
 from skyvigil.functions.geo import on_earth, point
 from skyvigil.functions.times import MINUTE, micros, micros_between, period_start
+from skyvigil.operators.joins import skew_join
 from skyvigil.operators.sequences import first_per_key
 from skyvigil.schemas import ARRIVAL_ORDER, POSITION_KEY, REPORTS
 from skyvigil.sources.report_files import UNREADABLE
+from skyvigil.sources.scratch import materialize
 
 
 def with_defect(reports: DataFrame, tolerance: timedelta | None = None) -> DataFrame:
@@ -37,7 +39,8 @@ def valid_reports(reports: DataFrame, tolerance: timedelta | None = None) -> Dat
 
 def first_arrivals(reports: DataFrame) -> DataFrame:
     """The accepted reports, in their raw columns."""
-    return first_per_key(valid_reports(reports), POSITION_KEY, ARRIVAL_ORDER)
+    # Feeds are nearly in time order and times rarely tie, so sorting by time first is quickest.
+    return first_per_key(valid_reports(reports), ["event_timestamp", "drone_id"], ARRIVAL_ORDER)
 
 
 def to_positions(reports: DataFrame) -> DataFrame:
@@ -87,22 +90,16 @@ def refused_reports(
     not a first arrival is a `duplicate_key`.
     """
     invalid = with_defect(reports, tolerance).where("reason IS NOT NULL").distinct()
-    if "already_stored" not in firsts.columns:
-        firsts = firsts.withColumn("already_stored", F.lit(False))
-    repeated = (
-        valid_reports(reports, tolerance)
-        .select(*REPORTS.columns)
-        # Copies are merged before the shuffle, so every id that reaches the joins comes once.
-        .dropDuplicates(["report_id"])
-        .join(firsts.where("NOT already_stored"), "report_id", "left_anti")
-        .join(firsts.where("already_stored").select(*POSITION_KEY, "already_stored"), POSITION_KEY, "left")
-        .selectExpr(
-            *REPORTS.columns,
-            f"string(NULL) AS {UNREADABLE}",
-            "if(already_stored, 'already_stored', 'duplicate_key') AS reason",
-        )
-    )
-    return repeated.unionByName(invalid, allowMissingColumns=True)
+    # Copies are merged before the shuffle, so every id that reaches a join comes once.
+    valid = valid_reports(reports, tolerance).select(*REPORTS.columns).dropDuplicates(["report_id"])
+    if "already_stored" in firsts.columns:
+        losers = materialize(valid.join(firsts.where("NOT already_stored"), "report_id", "left_anti"))
+        replayed = firsts.where("already_stored").selectExpr(*POSITION_KEY, "'already_stored' AS reason")
+        repeated = skew_join(losers, replayed, POSITION_KEY, "left").fillna({"reason": "duplicate_key"})
+    else:
+        repeated = valid.join(firsts, "report_id", "left_anti").withColumn("reason", F.lit("duplicate_key"))
+    readable = repeated.withColumn(UNREADABLE, F.expr("string(NULL)"))
+    return invalid.unionByName(readable, allowMissingColumns=True)
 
 
 def feed_health(reports: DataFrame, late_after: timedelta = rules.CLOCK_TOLERANCE) -> DataFrame:

@@ -72,7 +72,10 @@ def with_row_number(
     time: str = "event_timestamp",
     newest_first: bool = False,
 ) -> DataFrame:
-    """Number all rows of each key from 1 in the column `name`. A key must not have a time twice."""
+    """Number all rows of each key from 1 in the column `name`.
+
+    A key must not have a time twice. `rows` are read twice, so costly ones are best materialized.
+    """
     direction = "DESC" if newest_first else "ASC"
     sliced = _with_earlier_slices(rows.withColumn(name, F.lit(1)), "sum", name, key, time, direction)
     in_slice = _over([*key, "_slice"], [f"{time} {direction}"])
@@ -89,6 +92,7 @@ def with_running_max(
     """Replace the column `value` by its greatest value among the key's rows up to the same time.
 
     If `value` rises with time and is null on some rows, this carries it forward into those rows.
+    `rows` are read twice, so costly ones are best materialized.
     """
     sliced = _with_earlier_slices(rows, "max", value, key, time, "ASC")
     running = F.expr(f"greatest(_earlier, max({value}) {_over([*key, '_slice'], [time])})")

@@ -16,10 +16,11 @@ from skyvigil.functions.times import (
     shifted,
     utc_date,
 )
-from skyvigil.operators.history import whole_history
+from skyvigil.operators.history import of_drones, whole_history
 from skyvigil.operators.joins import skew_join
 from skyvigil.operators.sequences import with_neighbours, with_row_number, with_running_max
 from skyvigil.schemas import POSITION_KEY
+from skyvigil.sources.scratch import materialize
 
 # No drone is faster than this.
 TOP_SPEED_MPS = 100
@@ -37,13 +38,13 @@ def answer_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
     timed = requests.where("at_timestamp IS NOT NULL").withColumnRenamed("at_timestamp", "event_timestamp")
     single_rows = skew_join(timed, history, POSITION_KEY).withColumn("row_no", F.expr("1L"))
     untimed = requests.where("at_timestamp IS NULL").drop("at_timestamp")
-    tracks = with_row_number(_of_requested(history, untimed), "row_no", newest_first=True)
+    tracks = with_row_number(materialize(of_drones(history, untimed)), "row_no", newest_first=True)
     return skew_join(untimed, tracks, ["drone_id"], both_skewed=True).unionByName(single_rows)
 
 
 def full_tracks(requests: DataFrame, history: DataFrame, archive: DataFrame) -> DataFrame:
     """Every stored position of the requested drones, with `tier`, and `point_no` 1 for the oldest."""
-    return with_row_number(_whole_tracks(requests, history, archive), "point_no")
+    return with_row_number(materialize(whole_history(history, archive, requests)), "point_no")
 
 
 def positions_at(
@@ -59,12 +60,12 @@ def positions_at(
     """
     asked = requests.withColumn("time", F.coalesce("at_timestamp", instant(END_OF_TIME)))
     questions = asked.selectExpr("drone_id", "time", "true AS is_question").distinct()
-    sightings = _whole_tracks(requests, history, archive).selectExpr(
+    sightings = whole_history(history, archive, requests).selectExpr(
         "drone_id",
         "event_timestamp AS time",
         "struct(event_timestamp, drone_location, drone_speed_mps) AS answer",
     )
-    timeline = questions.unionByName(sightings, allowMissingColumns=True)
+    timeline = materialize(questions.unionByName(sightings, allowMissingColumns=True))
     answers = with_running_max(timeline, "answer", time="time").where("is_question")
     was_silent = shifted("answer.event_timestamp", timeout) < F.col("at_timestamp")
     return skew_join(asked, answers, ["drone_id", "time"], "left").select(
@@ -134,11 +135,3 @@ def heatmap(positions: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT drone_id) AS distinct_drones"),
         F.expr("avg(drone_speed_mps) AS mean_speed_mps"),
     )
-
-
-def _whole_tracks(requests: DataFrame, history: DataFrame, archive: DataFrame) -> DataFrame:
-    return whole_history(_of_requested(history, requests), _of_requested(archive, requests))
-
-
-def _of_requested(positions: DataFrame, requests: DataFrame) -> DataFrame:
-    return skew_join(positions, requests.select("drone_id").distinct(), ["drone_id"], "left_semi")

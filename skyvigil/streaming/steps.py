@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyvigil.functions.times import instant, period_start, shifted
 from skyvigil.operators import views
 from skyvigil.operators.geofence import Geofence, hits_on_arrival
-from skyvigil.operators.history import last_positions, retained, without
+from skyvigil.operators.history import last_positions, of_drones, retained, without
 from skyvigil.operators.joins import skew_join
 from skyvigil.operators.registry import registry_at
 from skyvigil.operators.reports import refused_reports
@@ -136,8 +136,7 @@ def keep_history(batch: Batch, archive: Target, keep: int) -> None:
     new = batch.positions.select(*TRACED_HISTORY.columns)
     held = transaction.read(TRACED_HISTORY)
     if transaction.has(HISTORY):
-        heard = new.select("drone_id").distinct()
-        held = batch.scratch.table(skew_join(held, heard, ["drone_id"], "left_semi"))
+        held = batch.scratch.table(of_drones(held, new))
     candidates = held.unionByName(new)
     kept = transaction.upsert(TRACED_HISTORY, retained(candidates, keep))
     activity = (

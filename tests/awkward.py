@@ -18,8 +18,8 @@ GAPS_S = [1e-6, 1, 5, 5, 10, 10, 10, 10, 30, 59.999999, 60, 120, 120.000001, 180
 DELAYS_S = [0, 0, 0, 0.1, 0.1, 2, 90, 300, -300, 300.000001, -300.000001, 5000]
 
 
-def awkward_tables() -> dict[Table, list[tuple]]:
-    random = Random(17)
+def awkward_tables(seed: int = 17) -> dict[Table, list[tuple]]:
+    random = Random(seed)
     history, archive, drones = _store(random)
     reports = _reports(random, history + archive)
     return {
