@@ -18,7 +18,7 @@ from skyvigil.sources.store import Store
 from skyvigil.sources.targets import TARGET_FORMATS, Outputs, Target
 from skyvigil.streaming.feed import Feed, wall_clock
 from skyvigil.streaming.jobs import start_monitor
-from skyvigil.streaming.runner import Run
+from skyvigil.streaming.run import Run
 
 Arguments = argparse.Namespace
 

@@ -1,6 +1,8 @@
 """Moving positions to the archive, tidying it, and restoring earlier states from it."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 from skyvigil import rules
 from skyvigil.functions.times import instant, utc_date
 from skyvigil.operators.history import plan_move, retained, whole_history
+from skyvigil.operators.joins import BROADCAST_ROWS, is_small
 from skyvigil.operators.registry import registry_at
-from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, POSITION_KEY
+from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, POSITION_KEY, Table
 from skyvigil.session import concurrently
 from skyvigil.sources.scratch import materialize
 from skyvigil.sources.store import Snapshot, Store
@@ -18,11 +21,21 @@ from skyvigil.sources.store import Snapshot, Store
 _MAX_LISTED_DAYS = 1_000
 
 
-def archive_around(snapshot: Snapshot, positions: DataFrame) -> DataFrame:
-    """The part of the archive that could hold any of `positions`: the folders of their days."""
-    days = positions.select(F.unix_date(utc_date("event_timestamp"))).distinct()
-    listed = [day for (day,) in days.take(_MAX_LISTED_DAYS + 1)]
-    return snapshot.read(ARCHIVE, listed if len(listed) <= _MAX_LISTED_DAYS else None)
+def stored_around(
+    snapshot: Snapshot, positions: DataFrame, tables: Sequence[Table] = (ARCHIVE,)
+) -> DataFrame:
+    """A part of the stored `tables` that has all of `positions` that they have.
+
+    The archive is read for the days of the positions alone. If those are few and the tables large,
+    they are also looked up during the scan, so that a small batch does not shuffle a large store.
+    """
+    per_day = positions.groupBy(F.unix_date(utc_date("event_timestamp"))).count()
+    counts = dict(per_day.take(_MAX_LISTED_DAYS + 1))
+    days = list(counts) if len(counts) <= _MAX_LISTED_DAYS else None
+    stored = reduce(DataFrame.union, (snapshot.read(t, days if t.by_day else None) for t in tables))
+    if days is not None and sum(counts.values()) <= BROADCAST_ROWS and not is_small(stored):
+        return stored.join(F.broadcast(positions.select(*POSITION_KEY)), POSITION_KEY, "left_semi")
+    return stored
 
 
 def move_surplus(store: Store, keep: int = rules.RETAINED_REPORTS) -> DataFrame:
@@ -32,7 +45,7 @@ def move_surplus(store: Store, keep: int = rules.RETAINED_REPORTS) -> DataFrame:
     """
     with store.begin() as transaction:
         history = transaction.read(HISTORY)
-        moves = materialize(plan_move(history, archive_around(transaction, history), keep))
+        moves = materialize(plan_move(history, stored_around(transaction, history), keep))
         concurrently(
             store.spark,
             lambda: transaction.append(ARCHIVE, moves.where("outcome = 'archived'")),

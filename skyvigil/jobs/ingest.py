@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyvigil import rules
 from skyvigil.functions.times import HOUR, from_epoch_micros, instant, micros, period_start
-from skyvigil.jobs.archive import archive_around
+from skyvigil.jobs.archive import stored_around
 from skyvigil.operators import reports as checks
 from skyvigil.operators.geofence import Geofence
 from skyvigil.operators.history import retained, without
@@ -99,8 +99,7 @@ class Ingest:
     def stage(self, transaction: Transaction, reports: DataFrame, scratch: Scratch) -> Ingested:
         """Write all effects of a batch into `transaction`, and leave the commit to the caller."""
         before = transaction.base
-        archive = archive_around(before, checks.valid_reports(reports))
-        stored = before.read(HISTORY).unionByName(archive)
+        stored = stored_around(before, checks.valid_reports(reports), [HISTORY, ARCHIVE])
         firsts = scratch.table(checks.with_stored_flag(checks.first_arrivals(reports), stored))
         accepted = checks.to_positions(firsts.where("NOT already_stored"))
 
@@ -132,7 +131,7 @@ class Ingest:
             self.store.spark,
             lambda: transaction.upsert(HISTORY, retained(held.unionByName(new), self.keep)),
             lambda: transaction.upsert(DRONES, upsert_drones(registered, held, heard, self.timeout)),
-            lambda: archive_around(before, held),
+            lambda: stored_around(before, held),
         )
         transaction.append(ARCHIVE, without(without(held, archive).unionByName(new), kept))
         return heard, held, kept, registry

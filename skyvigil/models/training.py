@@ -54,8 +54,9 @@ def _fitted_sum(
     prior = examples.sparkSession.range(2, numPartitions=1)
     rows = rows.union(prior.selectExpr(f"array_repeat(0D, {len(terms)})", "id"))
     fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
-    weighted = (f"{float(weight)!r}D * {term}" for weight, term in zip(fitted.coefficients, terms))
-    return " + ".join([f"{fitted.intercept!r}D", *weighted])
+    # Further digits would only show the order in which Spark happened to add up its partitions.
+    weighted = (f"{weight:.6e} * {term}" for weight, term in zip(fitted.coefficients, terms))
+    return " + ".join([f"{fitted.intercept:.6e}", *weighted])
 
 
 def _model(predictions: list[str]) -> SQLTransformer:

@@ -17,6 +17,12 @@ MAX_SPLIT_KEYS = 20_000
 STREAM_SHARES = 16
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark puts the size of `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -27,39 +33,51 @@ def skew_join(
     both_skewed: bool = False,
     rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
-    """`left.join(right, on, how)` for a `left` that may have hot keys.
+    """`left.join(right, on, how)`: a broadcast if `right` is small, and otherwise a `salted_join`.
 
-    A small `right` is broadcast. It is small if `right_rows`, a count that the caller has at hand,
-    says so, or else if Spark would broadcast it anyway. Otherwise the rows of each hot key are
-    dealt into shares, and only their partners are repeated per share. `left` is then read twice,
-    first for its keys alone. An inner join with hot keys on both sides can ask for `both_skewed`.
+    The size is judged by `right_rows` if the caller has that count at hand, or else by `is_small`.
+    """
+    small = is_small(right) if right_rows is None else right_rows <= BROADCAST_ROWS
+    if small:
+        return left.join(F.broadcast(right), on, how)
+    return salted_join(left, right, on, how, both_skewed=both_skewed, rows_per_share=rows_per_share)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    *,
+    both_skewed: bool = False,
+    rows_per_share: int = ROWS_PER_SHARE,
+) -> DataFrame:
+    """A shuffle join in which the rows of each hot key of `left` are dealt into shares.
+
+    Only the partners of hot keys are repeated, once per share. `left` is read twice, first for its
+    keys alone. An inner join with hot keys on both sides can ask for `both_skewed`.
     """
     allowed = ("inner",) if both_skewed else ("inner", "left", "left_semi", "left_anti")
     if how not in allowed:
         raise ValueError(f"a {how} join would repeat rows when keys are split; use {allowed}")
-    if _under_broadcast_threshold(right) if right_rows is None else right_rows <= BROADCAST_ROWS:
-        return left.join(F.broadcast(right), on, how)
 
-    sides = {"_left_share": left, "_right_share": right} if both_skewed else {"_left_share": left}
-    for share, side in sides.items():
-        if side.isStreaming:
-            left, right = (rows.withColumn("_shares", F.lit(STREAM_SHARES)) for rows in (left, right))
+    def split(measured: DataFrame, dealt: DataFrame, repeated: DataFrame, share: str) -> list[DataFrame]:
+        if measured.isStreaming:
+            sides = [rows.withColumn("_shares", F.lit(STREAM_SHARES)) for rows in (dealt, repeated)]
         else:
-            hot = F.broadcast(_hot_keys(side, on, rows_per_share))
-            left, right = (rows.join(hot, on, "left") for rows in (left, right))
+            hot = F.broadcast(_hot_keys(measured, on, rows_per_share))
+            sides = [rows.join(hot, on, "left") for rows in (dealt, repeated)]
         # Dealing by a hash rather than at random gives a retried task the same rows again.
-        one_share = F.pmod(F.hash(*side.columns), F.expr("ifnull(_shares, 1)"))
-        every_share = F.expr("explode(sequence(0, ifnull(_shares, 1) - 1))")
-        deal_left = share == "_left_share"
-        left = left.withColumn(share, one_share if deal_left else every_share).drop("_shares")
-        right = right.withColumn(share, every_share if deal_left else one_share).drop("_shares")
-    return left.join(right, [*on, *sides], how).drop(*sides)
-
+        one = F.pmod(F.hash(*measured.columns), F.expr("ifnull(_shares, 1)"))
+        every = F.expr("explode(sequence(0, ifnull(_shares, 1) - 1))")
+        return [rows.withColumn(share, value).drop("_shares") for rows, value in zip(sides, (one, every))]
 
-def _under_broadcast_threshold(rows: DataFrame) -> bool:
-    """Whether Spark puts the size of `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    shares = ["_left_share"]
+    salted_left, salted_right = split(left, left, right, "_left_share")
+    if both_skewed:
+        shares.append("_right_share")
+        salted_right, salted_left = split(right, salted_right, salted_left, "_right_share")
+    return salted_left.join(salted_right, [*on, *shares], how).drop(*shares)
 
 
 def _hot_keys(rows: DataFrame, on: list[str], rows_per_share: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyvigil.functions import cubes
 from skyvigil.functions.geo import distance_m, north_south_m
-from skyvigil.operators.joins import BROADCAST_ROWS, skew_join
+from skyvigil.operators.joins import BROADCAST_ROWS, salted_join
 
 # Circles of up to a kilometre share a level, since each level in use costs every point a lookup.
 _LOWEST_INDEX_LEVEL = 2
@@ -56,7 +56,8 @@ class CircleIndex:
             candidates.append(with_enclosing_cubes(points, position, levels).join(entries, key))
         if levels := self.shuffled_levels:
             lookups = with_enclosing_cubes(points, position, levels)
-            candidates.append(skew_join(lookups, self._entries_of(levels), key))
+            # Spark's own estimate leaves out that a circle has many entries, and might broadcast them.
+            candidates.append(salted_join(lookups, self._entries_of(levels).hint("merge"), key))
         return (
             reduce(DataFrame.unionByName, candidates)
             .drop("_cube")

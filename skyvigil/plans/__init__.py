@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
 The folder holds the tables of `skyvigil.schemas`, each as `<name>.parquet`. A query that runs a
-job also takes a `work_dir` for the job's store and outputs. By default that is a new folder
-inside `spark.checkpoint.dir`, whose path is logged.
+job also takes a new `work_dir` for the job's store and outputs. By default it makes one inside
+`spark.checkpoint.dir`, and logs its path.
 
 Beside each module stands a `_sql` module that states the same results in plain DuckDB SQL, with no
 regard for scale. The tests compare the two.

@@ -5,6 +5,8 @@ The feed arrives in instalments, and the job is stopped and restarted between th
 
 import json
 import logging
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
@@ -29,6 +31,7 @@ from skyvigil.schemas import (
 )
 from skyvigil.sources import files
 from skyvigil.sources.messages import KEYED_MESSAGES, from_messages
+from skyvigil.sources.report_files import read_reports
 from skyvigil.sources.scratch import Scratch
 from skyvigil.sources.store import Store
 from skyvigil.sources.tables import DataFolder
@@ -36,7 +39,7 @@ from skyvigil.sources.targets import Outputs, Target
 from skyvigil.streaming import jobs, steps, windows
 from skyvigil.streaming.feed import Feed
 from skyvigil.streaming.replay import replay
-from skyvigil.streaming.runner import Run
+from skyvigil.streaming.run import Run
 
 log = logging.getLogger(__name__)
 
@@ -50,32 +53,31 @@ def stream_monitor(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
     """Everything that the whole monitor sends out, by `kind`: incursion, missing or archived."""
-    data, (outputs, store, run) = DataFolder(spark, data_dir), _places(spark, work_dir, "monitor")
-    start = partial(jobs.start_monitor, zones=data.read(ZONES), outputs=outputs, store=store, run=run)
-    replay(data.read(REPORTS), start, until)
-    return _sent(spark, outputs).select("kind", *POSITION_KEY, "location_name", "distance_from_metres")
+    site = _Site(spark, data_dir, work_dir, "monitor")
+    site.replay(lambda feed: jobs.start_monitor(feed, site.zones, site.outputs, site.store, site.run), until)
+    return _sent(spark, site.outputs).select("kind", *POSITION_KEY, "location_name", "distance_from_metres")
 
 
 def stream_monitor_arrival_clock(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
     """`stream_monitor` for drones whose clocks are not trusted: reports are timed on arrival."""
-    data, (outputs, store, run) = DataFolder(spark, data_dir), _places(spark, work_dir, "monitor")
+    site = _Site(spark, data_dir, work_dir, "monitor")
 
     def start(feed: Feed) -> StreamingQuery:
-        return jobs.start_monitor(feed.on_arrival_clock(), data.read(ZONES), outputs, store, run)
+        return jobs.start_monitor(feed.on_arrival_clock(), site.zones, site.outputs, site.store, site.run)
 
-    replay(data.read(REPORTS), start, until)
-    return _sent(spark, outputs).selectExpr(
+    site.replay(start, until)
+    return _sent(spark, site.outputs).selectExpr(
         "kind", "report_id", "drone_id", "event_timestamp AS received_at", "location_name"
     )
 
 
 def stream_incursions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The live zone alerts."""
-    data, (outputs, store, run) = DataFolder(spark, data_dir), _places(spark, work_dir, "zone-alerts")
-    zones, alerts = data.read(ZONES), outputs.incursions
-    replay(data.read(REPORTS), lambda feed: jobs.start_zone_alerts(feed, zones, alerts, store, run))
+    site = _Site(spark, data_dir, work_dir, "zone-alerts")
+    alerts = site.outputs.incursions
+    site.replay(lambda feed: jobs.start_zone_alerts(feed, site.zones, alerts, site.store, site.run))
     return alerts.read(spark, INCURSIONS).select(*_FLAT_INCURSION)
 
 
@@ -83,28 +85,22 @@ def stream_incursions_changing_zones(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The live zone alerts, each by the zones that were in force when its report arrived."""
-    data, (outputs, store, run) = DataFolder(spark, data_dir), _places(spark, work_dir, "zone-alerts")
+    site = _Site(spark, data_dir, work_dir, "zone-alerts")
+    alerts, updates = site.outputs.incursions, partial(site.data.read, ZONE_UPDATES)
+    site.replay(lambda feed: jobs.start_zone_alerts(feed, site.zones, alerts, site.store, site.run, updates))
+    written = alerts.read(spark, steps.VERSIONED_INCURSIONS)
+    return written.select(*POSITION_KEY, "location_name", "radius_m", "distance_from_metres")
 
-    def start(feed: Feed) -> StreamingQuery:
-        zones, read_updates = data.read(ZONES), partial(data.read, ZONE_UPDATES)
-        return jobs.start_zone_alerts(feed, zones, outputs.incursions, store, run, read_updates)
-
-    replay(data.read(REPORTS), start)
-    alerts = outputs.incursions.read(spark, steps.VERSIONED_INCURSIONS)
-    return alerts.select(*POSITION_KEY, "location_name", "radius_m", "distance_from_metres")
 
-
-def queue_incursion_alerts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
+def queue_incursion_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The zone alerts that the queue's messages lead to, read back from the published messages."""
-    data, (outputs, store, run) = DataFolder(spark, data_dir), _places(spark, work_dir, "queue-alerts")
-    queue = Target(outputs.incursions.path, "messages")
+    site = _Site(spark, data_dir, work_dir, "queue-alerts")
+    queue, dead_letters = Target(f"{site.folder}/alerts", "messages"), Target(f"{site.folder}/dead_letters")
 
     def start(feed: Feed) -> StreamingQuery:
-        return jobs.start_queue_alerts(feed.decoded(), data.read(ZONES), queue, outputs.rejects, store, run)
+        return jobs.start_queue_alerts(feed.decoded(), site.zones, queue, dead_letters, site.store, site.run)
 
-    replay(data.read(MESSAGES), start)
+    replay(site.data.read(MESSAGES), start)
     # A queue may deliver a message more than once, so its readers drop repeats.
     published = Target(queue.path).read(spark, KEYED_MESSAGES).distinct()
     return from_messages(published, INCURSIONS).select("message_key", *_FLAT_INCURSION)
@@ -114,25 +110,22 @@ def stream_missing(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
     """The live silence alerts. The number of untimely rows is logged, and saved as `intake.json`."""
-    folder = work_folder(spark, work_dir, "silence-alerts")
-    outputs, run = Outputs.under(folder), Run(f"{folder}/progress")
-    start = partial(windows.start_silence_alerts, alerts=outputs.missing, run=run)
-    runs = replay(DataFolder(spark, data_dir).read(REPORTS), start, until)
+    site = _Site(spark, data_dir, work_dir, "silence-alerts")
+    runs = site.replay(lambda feed: windows.start_silence_alerts(feed, site.outputs.missing, site.run), until)
     untimely = sum(map(windows.untimely_rows, runs))
     log.warning("%d reports were dropped as untimely", untimely)
-    files.create_text(spark, f"{folder}/intake.json", json.dumps({"untimely": untimely}))
-    return outputs.missing.read(spark, MISSING).select(*FLAT_POSITION)
+    files.create_text(spark, f"{site.folder}/intake.json", json.dumps({"untimely": untimely}))
+    return site.outputs.missing.read(spark, MISSING).select(*FLAT_POSITION)
 
 
 def stream_missing_from_store(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
     """The live silence alerts of a job that takes over the stored registry's open deadlines."""
-    data, (outputs, store, run) = DataFolder(spark, data_dir), _places(spark, work_dir, "takeover")
-    attach(data, store.path, [DRONES, HISTORY])
-    start = partial(jobs.start_silence_alerts_from_store, alerts=outputs.missing, store=store, run=run)
-    replay(data.read(REPORTS), start, until)
-    return outputs.missing.read(spark, steps.SILENCE_ALERTS).select(*FLAT_POSITION, "from_store")
+    site = _Site(spark, data_dir, work_dir, "takeover")
+    store, alerts = attach(site.data, site.store.path, [DRONES, HISTORY]), site.outputs.missing
+    site.replay(lambda feed: jobs.start_silence_alerts_from_store(feed, alerts, store, site.run), until)
+    return alerts.read(spark, steps.SILENCE_ALERTS).select(*FLAT_POSITION, "from_store")
 
 
 def stream_missing_wall_clock(
@@ -142,44 +135,42 @@ def stream_missing_wall_clock(
 
     Each drone comes once, with its last position, its deadline and the time of the alert.
     """
-    outputs, _, run = _places(spark, work_dir, "wall-clock")
+    site = _Site(spark, data_dir, work_dir, "wall-clock")
+    alerts = site.outputs.missing
     with Scratch(spark) as scratch:
         inbox = f"{scratch.path}/inbox"
-        DataFolder(spark, data_dir).read(REPORTS).write.parquet(inbox)
-        reports = spark.readStream.schema(REPORTS.ddl).parquet(inbox)
-        query = windows.start_wall_clock_alerts(reports, outputs.missing, run.progress_folder, timeout)
+        site.data.read(REPORTS).write.parquet(inbox)
+        reports = read_reports(spark, inbox, streaming=True)
+        query = windows.start_wall_clock_alerts(reports, alerts, site.run.progress_folder, timeout)
         try:
             _wait_out(query, timeout)
         finally:
             query.stop()
-    alerts = outputs.missing.read(spark, windows.WALL_CLOCK_ALERTS)
-    return alerts.select(*FLAT_POSITION, "deadline", "alerted_at")
+    return alerts.read(spark, windows.WALL_CLOCK_ALERTS).select(*FLAT_POSITION, "deadline", "alerted_at")
 
 
 def stream_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The reports that newer ones displace from their drone's ten on a live feed."""
-    outputs, store, run = _places(spark, work_dir, "retention")
-    start = partial(jobs.start_retention, archive=outputs.archive, store=store, run=run)
-    replay(DataFolder(spark, data_dir).read(REPORTS), start)
-    return outputs.archive.read(spark, ARCHIVE).select(*FLAT_POSITION)
+    site = _Site(spark, data_dir, work_dir, "retention")
+    site.replay(lambda feed: jobs.start_retention(feed, site.outputs.archive, site.store, site.run))
+    return site.outputs.archive.read(spark, ARCHIVE).select(*FLAT_POSITION)
 
 
 def stream_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The live view of retained reports per minute."""
-    outputs, store, run = _places(spark, work_dir, "activity", off=("archive",))
-    start = partial(jobs.start_retention, archive=outputs.archive, store=store, run=run)
-    replay(DataFolder(spark, data_dir).read(REPORTS), start)
-    return store.snapshot().read(ACTIVITY)
+    site = _Site(spark, data_dir, work_dir, "activity")
+    no_archive = replace(site.outputs.archive, enabled=False)
+    site.replay(lambda feed: jobs.start_retention(feed, no_archive, site.store, site.run))
+    return site.store.snapshot().read(ACTIVITY)
 
 
 def stream_registry(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
     """The live registry: each drone's latest report and its deadline, null once that has passed."""
-    _, store, run = _places(spark, work_dir, "registry")
-    start = partial(jobs.start_registry, store=store, run=run)
-    replay(DataFolder(spark, data_dir).read(REPORTS), start, until)
-    final = store.snapshot()
+    site = _Site(spark, data_dir, work_dir, "registry")
+    site.replay(lambda feed: jobs.start_registry(feed, site.store, site.run), until)
+    final = site.store.snapshot()
     latest = final.read(LATEST_ACTIVITY).toDF("drone_id", "latest_report")
     return latest.join(final.read(DRONES), "drone_id")
 
@@ -188,28 +179,37 @@ def stream_zone_occupancy(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
     """The live board of the missing and the live drones that were last seen in each zone."""
-    data, (_, store, run) = DataFolder(spark, data_dir), _places(spark, work_dir, "occupancy")
-    start = partial(jobs.start_occupancy, zones=data.read(ZONES), store=store, run=run)
-    replay(data.read(REPORTS), start, until)
-    return store.snapshot().read(steps.OCCUPANCY)
+    site = _Site(spark, data_dir, work_dir, "occupancy")
+    site.replay(lambda feed: jobs.start_occupancy(feed, site.zones, site.store, site.run), until)
+    return site.store.snapshot().read(steps.OCCUPANCY)
 
 
-def stream_zone_alert_rates(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
+def stream_zone_alert_rates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alerts and intruders per zone over five-minute windows that start every minute."""
-    data, (outputs, _, run) = DataFolder(spark, data_dir), _places(spark, work_dir, "alert-rates")
-    start = partial(windows.start_alert_rates, zones=data.read(ZONES), rates=outputs.incursions, run=run)
-    replay(data.read(REPORTS), start)
-    return outputs.incursions.read(spark, windows.ALERT_RATES)
-
-
-def _places(
-    spark: SparkSession, work_dir: str | None, purpose: str, off: tuple[str, ...] = ()
-) -> tuple[Outputs, Store, Run]:
-    """A live job's outputs, store and progress, all inside one work folder."""
-    folder = work_folder(spark, work_dir, purpose)
-    return Outputs.under(folder, off=off), Store(spark, f"{folder}/store"), Run(f"{folder}/progress")
+    site = _Site(spark, data_dir, work_dir, "alert-rates")
+    rates = Target(f"{site.folder}/rates")
+    site.replay(lambda feed: windows.start_alert_rates(feed, site.zones, rates, site.run))
+    return rates.read(spark, windows.ALERT_RATES)
+
+
+class _Site:
+    """The recorded input of one live job, and its outputs, store and progress in a work folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None, purpose: str):
+        self.data = DataFolder(spark, data_dir)
+        self.folder = work_folder(spark, work_dir, purpose)
+        self.outputs = Outputs.under(self.folder)
+        self.store = Store(spark, f"{self.folder}/store")
+        self.run = Run(f"{self.folder}/progress")
+
+    @property
+    def zones(self) -> DataFrame:
+        return self.data.read(ZONES)
+
+    def replay(
+        self, start: Callable[[Feed], StreamingQuery], until: datetime | None = None
+    ) -> list[StreamingQuery]:
+        return replay(self.data.read(REPORTS), start, until)
 
 
 def _sent(spark: SparkSession, outputs: Outputs) -> DataFrame:

@@ -114,8 +114,8 @@ class Transaction(Snapshot):
     """The next version of the store, while it is being written.
 
     Each change is written at once and shows in `read`, but nobody else sees it before `commit`.
-    As a context manager it commits unless the block fails. A table can be changed once per
-    transaction, and different tables can be changed from different threads.
+    As a context manager it commits unless the block fails. A table can be appended to or replaced
+    once, and then upserted once. Different tables can be changed from different threads.
     """
 
     def __init__(self, base: Snapshot):

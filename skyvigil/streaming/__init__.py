@@ -2,5 +2,5 @@
 
 `feed` describes the input and decides which reports count. `windows` holds the jobs that Spark's
 own window state can express. `jobs` holds those that keep tables current or fill several outputs
-at once: `runner` commits each micro-batch to the store, and `steps` are what it does with one.
+at once: `batches` commits each micro-batch to the store, and `steps` are what it does with one.
 """

@@ -1,75 +1,31 @@
-"""Starting live jobs, and committing their micro-batches to the store exactly once."""
+"""Committing a live job's micro-batches to the store, each exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from skyvigil.functions.times import as_interval, from_epoch_micros, micros
+from skyvigil.functions.times import from_epoch_micros, micros
 from skyvigil.operators.reports import arrival_span, to_positions, with_stored_flag
 from skyvigil.schemas import ARCHIVE, HISTORY
 from skyvigil.session import concurrently
 from skyvigil.sources.scratch import Scratch
 from skyvigil.sources.store import Snapshot, Store, Transaction
 from skyvigil.streaming.feed import Feed
-
-# These apply to a live job unless the session sets them itself.
-STREAM_SETTINGS = {
-    # State lies outside the heap. Counting its rows would cost a lookup for every write.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Each task merges a drone's reports into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-_settings_lock = Lock()
-
-
-@dataclass(frozen=True)
-class Run:
-    """Where a live job keeps its progress, and how often it looks for input.
-
-    Without an `interval`, the job works off the input that is there and then stops.
-    """
-
-    progress_folder: str
-    interval: timedelta | None = None
-
-    def start(
-        self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
-        """Start `writer`, or resume it from the progress folder."""
-        wanted = {**STREAM_SETTINGS, **(settings or {})}
-        if spark.sparkContext.master.startswith("local"):
-            # Each partition is a state store that commits per micro-batch, and the default is 200.
-            wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        if self.interval is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=as_interval(self.interval))
-            # Uploading only the changes to the state makes micro-batches quick, but restarts slow.
-            wanted["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-        # A query copies the session's settings when it starts, so they are needed only until then.
-        with _defaults(spark, wanted):
-            return writer.start(checkpointLocation=self.progress_folder)
+from skyvigil.streaming.run import Run
 
 
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch, as its steps see it."""
 
-    # The positions that count, the same with those that the store has already, and the raw rows
-    # that the job asked to see beside them.
-    positions: DataFrame
+    # The first arrivals as positions. While `overlaps_inherited`, they are flagged `already_stored`.
     firsts: DataFrame
+    # The raw rows that the job asked to see beside them.
     deliveries: DataFrame
     first_arrival: datetime
     last_arrival: datetime
@@ -77,11 +33,16 @@ class Batch:
     settled_before: datetime
     # Whether a report could be as old as a position that the store had before the job's first start.
     overlaps_inherited: bool
-    # Whether the store's previous version is this job's own, so that its summaries can be trusted.
-    continues: bool
     transaction: Transaction
     scratch: Scratch
 
+    @property
+    def positions(self) -> DataFrame:
+        """The positions that count."""
+        if self.overlaps_inherited:
+            return self.firsts.where("NOT already_stored").drop("already_stored")
+        return self.firsts
+
 
 @dataclass(frozen=True)
 class _Progress:
@@ -91,7 +52,6 @@ class _Progress:
     inherited_version: int
     inherited_until: int | None
     batch_no: int = -1
-    version: int | None = None
     clock: int = 0
 
 
@@ -139,26 +99,22 @@ def _commit_batch(
         clock = max(last.clock, last_arrival)
         earliest = first_arrival - micros(feed.tolerance)
         overlaps_inherited = last.inherited_until is not None and earliest <= last.inherited_until
-        positions = firsts = to_positions(rows.where("role = 'counted'"))
+        firsts = to_positions(rows.where("role = 'counted'"))
         if overlaps_inherited:
             stored = _positions_since(store.snapshot(last.inherited_version), earliest)
             firsts = scratch.table(with_stored_flag(firsts, stored))
-            positions = firsts.where("NOT already_stored").drop("already_stored")
         batch = Batch(
-            positions=positions,
             firsts=firsts,
             deliveries=rows.where("role = 'delivery'").drop("role"),
             first_arrival=from_epoch_micros(first_arrival),
             last_arrival=from_epoch_micros(last_arrival),
             settled_before=feed.settled_before(from_epoch_micros(clock)),
             overlaps_inherited=overlaps_inherited,
-            continues=last.version == transaction.base.version,
             transaction=transaction,
             scratch=scratch,
         )
         concurrently(store.spark, *(partial(step, batch) for step in steps))
-        done = replace(last, batch_no=batch_no, version=transaction.version, clock=clock)
-        transaction.progress[name] = asdict(done)
+        transaction.progress[name] = asdict(replace(last, batch_no=batch_no, clock=clock))
         transaction.commit()
 
 
@@ -172,17 +128,3 @@ def _progress(name: str, transaction: Transaction) -> _Progress:
 def _positions_since(snapshot: Snapshot, earliest: int) -> DataFrame:
     stored = snapshot.read(HISTORY).unionByName(snapshot.read(ARCHIVE))
     return stored.where(f"event_timestamp >= timestamp_micros({earliest})")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the session leaves unset, for the length of a block."""
-    with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

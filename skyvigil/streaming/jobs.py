@@ -17,8 +17,9 @@ from skyvigil.operators.reports import with_defect
 from skyvigil.sources.store import Store
 from skyvigil.sources.targets import Outputs, Target
 from skyvigil.streaming import steps
+from skyvigil.streaming.batches import Step, start_steps
 from skyvigil.streaming.feed import Feed
-from skyvigil.streaming.runner import Run, Step, start_steps
+from skyvigil.streaming.run import Run
 
 # Reads all zone updates so far. A job that is given one calls it for each micro-batch, and so
 # follows zone changes without a restart. An update applies to the reports that arrive from its

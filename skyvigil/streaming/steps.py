@@ -33,7 +33,7 @@ from skyvigil.schemas import (
 )
 from skyvigil.session import concurrently
 from skyvigil.sources.targets import Target
-from skyvigil.streaming.runner import Batch
+from skyvigil.streaming.batches import Batch
 
 # The recent history, with the report that each position came from.
 TRACED_HISTORY = HISTORY.with_extras(report_id="bigint")
@@ -157,11 +157,11 @@ def keep_history(batch: Batch, archive: Target, keep: int) -> None:
 def keep_registry(batch: Batch, timeout: timedelta) -> None:
     """Re-arm the drones with a newer position, clear passed deadlines, and renew their views."""
     transaction = batch.transaction
-    known = _previous(batch, views.LATEST_ACTIVITY).toDF("drone_id", "known_until")
+    if transaction.base.has(HISTORY) and not transaction.has(views.LATEST_ACTIVITY):
+        transaction.replace(views.LATEST_ACTIVITY, _previous(batch, views.LATEST_ACTIVITY))
+    known = transaction.read(views.LATEST_ACTIVITY).toDF("drone_id", "known_until")
     heard = views.latest_drone_activity(batch.positions).join(known, "drone_id", "left")
-    advanced = transaction.upsert(
-        views.LATEST_ACTIVITY, heard.where(_IS_NEWER)
-    )
+    advanced = transaction.upsert(views.LATEST_ACTIVITY, heard.where(_IS_NEWER))
     expired = (
         transaction.read(DRONES)
         .where(F.col("declare_missing_date") < instant(batch.settled_before))
@@ -200,7 +200,7 @@ def _to_watch(positions: DataFrame, deadline: Column, from_store: bool) -> DataF
 
 
 def _previous(batch: Batch, view: Table) -> DataFrame:
-    """A view before this micro-batch. It is derived anew if another job has changed the store."""
+    """A view before this micro-batch. On the very first, it is derived from the inherited tables."""
     before = batch.transaction.base
     source, summarise = views.VIEWS[view]
-    return before.read(view) if batch.continues else summarise(before.read(source))
+    return before.read(view) if before.has(view) else summarise(before.read(source))

@@ -15,7 +15,7 @@ from skyvigil.operators.silences import newest_values
 from skyvigil.schemas import MISSING, POSITION_KEY, Table
 from skyvigil.sources.targets import Target
 from skyvigil.streaming.feed import Feed, wall_clock
-from skyvigil.streaming.runner import Run
+from skyvigil.streaming.run import Run
 
 WALL_CLOCK_ALERTS = MISSING.with_extras(deadline="timestamp", alerted_at="timestamp")
 

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from skyvigil.jobs.lookups import tables_and_views
-from skyvigil.operators.views import ACTIVITY, VIEWS
+from skyvigil.operators.geofence import Geofence
+from skyvigil.operators.reports import valid_positions
+from skyvigil.operators.views import ACTIVITY, LATEST_ACTIVITY, VIEWS
 from skyvigil.plans.common_sql import ACCEPTED, FLAT_POSITION, TRACKS
 from skyvigil.plans.live import stream_missing_wall_clock
 from skyvigil.schemas import (
@@ -31,7 +33,7 @@ from skyvigil.sources.store import Store, Transaction
 from skyvigil.sources.targets import Outputs
 from skyvigil.streaming import jobs, steps, windows
 from skyvigil.streaming.feed import Feed
-from skyvigil.streaming.runner import Run
+from skyvigil.streaming.run import Run
 from tests.support import (
     assert_same_table,
     at,
@@ -151,6 +153,24 @@ def test_the_monitor_takes_over_an_existing_store(spark, site):
     assert sum(count for _, count in listed(site.store.snapshot().read(ACTIVITY))) == 10
 
 
+def test_an_old_report_does_not_revive_an_inherited_missing_drone(spark, site):
+    store_of(spark, site.folder, {DRONES: [(1, None)], HISTORY: [position(1, 0)]})
+    query = jobs.start_registry(site.feed, site.store, site.running)
+    for row in (report(2, 0), report(1, -1, received=1)):
+        site.deliver(row)
+        query.processAllAvailable()
+    state = site.store.snapshot()
+    assert dict(listed(state.read(DRONES))) == {1: None, 2: at(120)}
+    assert dict(listed(state.read(LATEST_ACTIVITY))) == {1: at(0), 2: at(0)}
+
+
+def test_a_stream_can_be_fenced_by_more_zones_than_are_broadcast(site):
+    alerts = Geofence(site.zones, broadcast_rows=0).alerts(valid_positions(site.feed.reports))
+    site.deliver(*(report(drone, 0) for drone in range(40)), report(99, 0, OUTSIDE))
+    site.once.start(site.spark, site.outputs.incursions.stream_writer(alerts, INCURSIONS)).awaitTermination()
+    assert site.sent("incursions") == [(drone, 0) for drone in range(40)]
+
+
 def test_zone_changes_are_picked_up_without_a_restart(spark, site):
     site.deliver(table=ZONE_UPDATES)
 
