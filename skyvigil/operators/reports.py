@@ -67,13 +67,6 @@ def accepted_positions(reports: DataFrame) -> DataFrame:
     return to_positions(first_arrivals(reports))
 
 
-def arrival_span(reports: DataFrame) -> tuple[int, int] | None:
-    """The first and the last `received_at` in microseconds since the epoch, if there is any."""
-    arrivals = reports.selectExpr("min(unix_micros(received_at))", "max(unix_micros(received_at))")
-    first, last = arrivals.first()
-    return None if first is None else (first, last)
-
-
 def with_stored_flag(firsts: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `already_stored`: whether the positions `stored` include the report's drone and time."""
     keys = stored.select(*POSITION_KEY).distinct().withColumn("already_stored", F.lit(True))

@@ -1,6 +1,6 @@
 """The exact results of `plans.feed` in DuckDB SQL."""
 
-from skyvigil.plans.common_sql import IS_VALID, WHOLE_HISTORY
+from skyvigil.plans.common_sql import ACCEPTED, IS_VALID, TRACKS, WHOLE_HISTORY
 
 REPORT_REJECTS = f"""
 WITH {WHOLE_HISTORY},
@@ -65,3 +65,22 @@ SELECT date_trunc('minute', received_at) AS arrival_minute, count(*) AS received
        max(delay) FILTER (is_first) AS max_delay_micros
 FROM judged GROUP BY ALL
 """
+
+# The exact values that the estimates are held against.
+
+EXACT_ACTIVE_DRONES = f"""
+SELECT grain, date_trunc(grain, event_timestamp), count(DISTINCT drone_id)
+FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain FROM position_reports)
+WHERE {IS_VALID} GROUP BY ALL
+"""
+
+SORTED_GAPS_PER_HOUR = f"""
+WITH {ACCEPTED}, {TRACKS}
+SELECT date_trunc('hour', next_time), list_sort(list(epoch_us(next_time) - epoch_us(event_timestamp)))
+FROM tracks WHERE next_time IS NOT NULL GROUP BY ALL
+"""
+
+ROWS_PER_HOUR_AND_DRONE = """
+SELECT date_trunc('hour', received_at), drone_id, count(*)
+FROM position_reports WHERE drone_id IS NOT NULL GROUP BY ALL
+"""

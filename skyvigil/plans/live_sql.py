@@ -1,6 +1,7 @@
 """The final results of `plans.live` in DuckDB SQL."""
 
 from skyvigil.plans.common_sql import (
+    ACCEPTED,
     ACCEPTED_LIVE,
     CURRENT_ZONES,
     DEADLINE,
@@ -102,3 +103,6 @@ SELECT location_name, date_trunc('minute', event_timestamp) - to_minutes(back) A
        min(distance_from_metres) AS closest_metres
 FROM (SELECT *, unnest(range(5)) AS back FROM hits) GROUP BY ALL
 """
+
+# What the wall clock alerts, without its times, when the whole feed is delivered and then stops.
+NEWEST_ACCEPTED = f"WITH {ACCEPTED}, {TRACKS} SELECT {FLAT_POSITION} FROM tracks WHERE age = 1"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyvigil.functions.times import from_epoch_micros, micros
-from skyvigil.operators.reports import arrival_span, to_positions, with_stored_flag
+from skyvigil.operators.reports import to_positions, with_stored_flag
 from skyvigil.schemas import ARCHIVE, HISTORY
 from skyvigil.session import concurrently
 from skyvigil.sources.scratch import Scratch
@@ -58,64 +58,74 @@ class _Progress:
 Step = Callable[[Batch], None]
 
 
-def start_steps(
-    name: str,
-    feed: Feed,
-    counted: DataFrame,
-    steps: Sequence[Step],
-    store: Store,
-    run: Run,
-    deliveries: DataFrame | None = None,
-) -> StreamingQuery:
-    """Run `steps` side by side on each micro-batch, and commit all that they write at once.
+@dataclass(frozen=True)
+class StoreJob:
+    """A live job whose steps run side by side on each micro-batch, and are committed together.
 
-    `counted` is one of the feed's update-mode streams. The commit records the micro-batch's number
-    under `name`, so a micro-batch that Spark repeats after a failure is recognised and skipped.
+    The commit records the micro-batch's number under `name`, so a micro-batch that Spark repeats
+    after a failure is recognised and skipped.
     """
-    rows = counted.withColumn("role", F.lit("counted"))
-    for role, others in {"delivery": deliveries, "tick": feed.ticks}.items():
-        if others is not None:
-            rows = rows.unionByName(others.withColumn("role", F.lit(role)), allowMissingColumns=True)
-    commit = partial(_commit_batch, name, feed, steps, store)
-    writer = rows.writeStream.outputMode("update").foreachBatch(commit)
-    # A micro-batch without input would only evict state, which the next real one does as well.
-    return run.start(rows.sparkSession, writer, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-
-
-def _commit_batch(
-    name: str, feed: Feed, steps: Sequence[Step], store: Store, rows: DataFrame, batch_no: int
-) -> None:
-    with Scratch(store.spark) as scratch:
-        # Even a repeated micro-batch is computed, since that is what restores Spark's own state.
-        rows = scratch.table(rows)
-        transaction = store.begin()
-        last = _progress(name, transaction)
-        if batch_no < last.batch_no:
-            raise RuntimeError(f"{store.path} is ahead of this job: is it the right progress folder?")
-        if batch_no == last.batch_no:
-            return
-
-        first_arrival, last_arrival = arrival_span(rows) or (last.clock, last.clock)
-        clock = max(last.clock, last_arrival)
-        earliest = first_arrival - micros(feed.tolerance)
-        overlaps_inherited = last.inherited_until is not None and earliest <= last.inherited_until
-        firsts = to_positions(rows.where("role = 'counted'"))
-        if overlaps_inherited:
-            stored = _positions_since(store.snapshot(last.inherited_version), earliest)
-            firsts = scratch.table(with_stored_flag(firsts, stored))
-        batch = Batch(
-            firsts=firsts,
-            deliveries=rows.where("role = 'delivery'").drop("role"),
-            first_arrival=from_epoch_micros(first_arrival),
-            last_arrival=from_epoch_micros(last_arrival),
-            settled_before=feed.settled_before(from_epoch_micros(clock)),
-            overlaps_inherited=overlaps_inherited,
-            transaction=transaction,
-            scratch=scratch,
-        )
-        concurrently(store.spark, *(partial(step, batch) for step in steps))
-        transaction.progress[name] = asdict(replace(last, batch_no=batch_no, clock=clock))
-        transaction.commit()
+
+    name: str
+    feed: Feed
+    store: Store
+    # Steps that have work only when reports arrive, and steps that also follow the clock.
+    on_reports: Sequence[Step] = ()
+    on_clock: Sequence[Step] = ()
+
+    def start(self, run: Run, counted: DataFrame, deliveries: DataFrame | None = None) -> StreamingQuery:
+        """Start or resume the job on `counted`, which is one of the feed's update-mode streams."""
+        rows = counted.withColumn("role", F.lit("counted"))
+        for role, others in {"delivery": deliveries, "tick": self.feed.ticks}.items():
+            if others is not None:
+                rows = rows.unionByName(others.withColumn("role", F.lit(role)), allowMissingColumns=True)
+        writer = rows.writeStream.outputMode("update").foreachBatch(self._commit)
+        # A micro-batch without input would only evict state, which the next real one does as well.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        return run.start(rows.sparkSession, writer, settings)
+
+    def _commit(self, rows: DataFrame, batch_no: int) -> None:
+        with Scratch(self.store.spark) as scratch:
+            # Even a repeated micro-batch is computed, since that is what restores Spark's own state.
+            rows = scratch.table(rows)
+            transaction = self.store.begin()
+            last = _progress(self.name, transaction)
+            if batch_no < last.batch_no:
+                raise RuntimeError(f"{self.store.path} is ahead of this job: is its progress folder right?")
+            if batch_no == last.batch_no:
+                return
+
+            first_arrival, last_arrival, has_reports = rows.selectExpr(
+                f"ifnull(min(unix_micros(received_at)), {last.clock})",
+                f"ifnull(max(unix_micros(received_at)), {last.clock})",
+                "bool_or(role != 'tick')",
+            ).first()
+            clock = max(last.clock, last_arrival)
+            firsts = to_positions(rows.where("role = 'counted'"))
+            inherited = self._inherited_positions(last, first_arrival)
+            batch = Batch(
+                firsts=firsts if inherited is None else scratch.table(with_stored_flag(firsts, inherited)),
+                deliveries=rows.where("role = 'delivery'").drop("role"),
+                first_arrival=from_epoch_micros(first_arrival),
+                last_arrival=from_epoch_micros(last_arrival),
+                settled_before=self.feed.settled_before(from_epoch_micros(clock)),
+                overlaps_inherited=inherited is not None,
+                transaction=transaction,
+                scratch=scratch,
+            )
+            steps = [*self.on_reports, *self.on_clock] if has_reports else self.on_clock
+            concurrently(self.store.spark, *(partial(step, batch) for step in steps))
+            transaction.progress[self.name] = asdict(replace(last, batch_no=batch_no, clock=clock))
+            transaction.commit()
+
+    def _inherited_positions(self, progress: _Progress, first_arrival: int) -> DataFrame | None:
+        """The inherited positions that a timely report could still repeat, unless none is that new."""
+        earliest = first_arrival - micros(self.feed.tolerance)
+        if progress.inherited_until is None or progress.inherited_until < earliest:
+            return None
+        snapshot = self.store.snapshot(progress.inherited_version)
+        stored = snapshot.read(HISTORY).unionByName(snapshot.read(ARCHIVE))
+        return stored.where(f"event_timestamp >= timestamp_micros({earliest})")
 
 
 def _progress(name: str, transaction: Transaction) -> _Progress:

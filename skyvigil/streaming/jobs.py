@@ -17,7 +17,7 @@ from skyvigil.operators.reports import with_defect
 from skyvigil.sources.store import Store
 from skyvigil.sources.targets import Outputs, Target
 from skyvigil.streaming import steps
-from skyvigil.streaming.batches import Step, start_steps
+from skyvigil.streaming.batches import Step, StoreJob
 from skyvigil.streaming.feed import Feed
 from skyvigil.streaming.run import Run
 
@@ -43,15 +43,21 @@ def start_monitor(
     with what the outputs have been sent. If the store has drones already, the first start takes
     them over. From then on, no other job may change its registry or history.
     """
-    work = [
-        _zone_step(zones, read_updates, outputs.incursions),
-        partial(steps.watch_deadlines, target=outputs.missing, timeout=timeout),
-        partial(steps.keep_history, archive=outputs.archive, keep=keep),
-        partial(steps.keep_registry, timeout=timeout),
-        partial(steps.set_aside_rejects, target=outputs.rejects, tolerance=feed.tolerance),
-    ]
-    deliveries = feed.reports if outputs.rejects.enabled else None
-    return start_steps("monitor", feed, feed.accepted_at_once(), work, store, run, deliveries)
+    job = StoreJob(
+        "monitor",
+        feed,
+        store,
+        on_reports=[
+            _zone_step(zones, read_updates, outputs.incursions),
+            partial(steps.keep_history, archive=outputs.archive, keep=keep),
+            partial(steps.set_aside_rejects, target=outputs.rejects, tolerance=feed.tolerance),
+        ],
+        on_clock=[
+            partial(steps.watch_deadlines, target=outputs.missing, timeout=timeout),
+            partial(steps.keep_registry, timeout=timeout),
+        ],
+    )
+    return job.start(run, feed.accepted_at_once(), feed.reports if outputs.rejects.enabled else None)
 
 
 def start_zone_alerts(
@@ -64,7 +70,7 @@ def start_zone_alerts(
 ) -> StreamingQuery:
     """An alert for each report inside a zone, in the micro-batch in which the report arrives."""
     work = [_zone_step(zones, read_updates, alerts)]
-    return start_steps("zone_alerts", feed, feed.accepted_at_once(), work, store, run)
+    return StoreJob("zone_alerts", feed, store, on_reports=work).start(run, feed.accepted_at_once())
 
 
 def start_queue_alerts(
@@ -76,7 +82,7 @@ def start_queue_alerts(
         partial(steps.set_aside_dead_letters, target=dead_letters),
     ]
     refused = with_defect(feed.reports, feed.tolerance).where("reason IS NOT NULL")
-    return start_steps("queue_alerts", feed, feed.accepted_at_once(), work, store, run, refused)
+    return StoreJob("queue_alerts", feed, store, on_reports=work).start(run, feed.accepted_at_once(), refused)
 
 
 def start_silence_alerts_from_store(
@@ -87,7 +93,7 @@ def start_silence_alerts_from_store(
     Open deadlines are honoured, and a drone that is missing already is not alerted again.
     """
     work = [partial(steps.watch_deadlines, target=alerts, timeout=timeout)]
-    return start_steps("silence_alerts", feed, feed.accepted_at_once(), work, store, run)
+    return StoreJob("silence_alerts", feed, store, on_clock=work).start(run, feed.accepted_at_once())
 
 
 def start_retention(
@@ -95,7 +101,7 @@ def start_retention(
 ) -> StreamingQuery:
     """Keep the recent history and its activity view current, and archive displaced positions."""
     work = [partial(steps.keep_history, archive=archive, keep=keep)]
-    return start_steps("retention", feed, feed.accepted_at_once(), work, store, run)
+    return StoreJob("retention", feed, store, on_reports=work).start(run, feed.accepted_at_once())
 
 
 def start_registry(
@@ -103,7 +109,7 @@ def start_registry(
 ) -> StreamingQuery:
     """Keep the registry, its two deadline views and each drone's latest report time current."""
     work = [partial(steps.keep_registry, timeout=timeout)]
-    return start_steps("registry", feed, feed.latest_per_drone(), work, store, run)
+    return StoreJob("registry", feed, store, on_clock=work).start(run, feed.latest_per_drone())
 
 
 def start_occupancy(
@@ -111,7 +117,7 @@ def start_occupancy(
 ) -> StreamingQuery:
     """Keep the table `steps.OCCUPANCY` current: per zone, the live and the missing drones in it."""
     work = [partial(steps.keep_occupancy, fence=Geofence(zones), timeout=timeout)]
-    return start_steps("occupancy", feed, feed.latest_per_drone(), work, store, run)
+    return StoreJob("occupancy", feed, store, on_clock=work).start(run, feed.latest_per_drone())
 
 
 def _zone_step(zones: DataFrame, read_updates: ReadUpdates | None, alerts: Target) -> Step:

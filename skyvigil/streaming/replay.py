@@ -2,14 +2,12 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyvigil.functions.times import DAY, END_OF_TIME, MICROSECOND, as_utc, from_epoch_micros, instant
-from skyvigil.operators.reports import arrival_span
+from skyvigil.functions.times import DAY, END_OF_TIME, as_utc, from_epoch_micros
 from skyvigil.sources import files
 from skyvigil.sources.scratch import Scratch
 from skyvigil.streaming.feed import Feed
@@ -28,25 +26,27 @@ def replay(
     micro-batch never sees half an instalment, which would break the order of arrival. With the
     last instalment the clock moves past the end of the recording, which settles all that is open.
     """
-    spark = recorded.sparkSession
-    first, last = map(from_epoch_micros, arrival_span(recorded) or (0, 0))
-    cuts = [first + (last + MICROSECOND - first) * n // instalments for n in range(instalments + 1)]
-    closing_time = max(last, as_utc(until or last)) + DAY
+    spark, arrival = recorded.sparkSession, "unix_micros(received_at)"
+    first, last = recorded.selectExpr(f"ifnull(min({arrival}), 0)", f"ifnull(max({arrival}), 0)").first()
+    instalment = F.expr(f"ifnull(({arrival} - {first}) div {(last - first) // instalments + 1}, 0)")
+    ended_at = from_epoch_micros(last)
+    closing_time = max(ended_at, as_utc(until or ended_at)) + DAY
 
     with Scratch(spark) as scratch:
-        inbox, clock = f"{scratch.path}/inbox", f"{scratch.path}/clock"
-        for folder in (inbox, clock):
+        waiting, inbox, clock = (f"{scratch.path}/{name}" for name in ("waiting", "inbox", "clock"))
+        recorded.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(waiting)
+        due = [f"{waiting}/instalment={number}" for number in range(instalments)]
+        for folder in (inbox, clock, *due):
             files.make_folder(spark, folder)
         feed = Feed(
-            reports=spark.readStream.schema(recorded.schema).parquet(inbox),
+            reports=spark.readStream.schema(recorded.schema).parquet(inbox, recursiveFileLookup=True),
             ticks=spark.readStream.schema("received_at timestamp").csv(clock),
             until=until or END_OF_TIME,
         )
         runs = []
-        for begin, end in pairwise(cuts):
-            due = (F.col("received_at") >= instant(begin)) & (F.col("received_at") < instant(end))
-            recorded.where(due).write.mode("append").parquet(inbox)
-            if end == cuts[-1]:
+        for number, folder in enumerate(due):
+            files.rename(spark, folder, f"{inbox}/{number}")
+            if folder == due[-1]:
                 files.create_text(spark, f"{clock}/closing.csv", closing_time.isoformat())
             runs.append(start(feed))
             runs[-1].awaitTermination()

@@ -18,8 +18,7 @@ def spark() -> Iterator[SparkSession]:
             **SINGLE_MACHINE_SETTINGS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tiny jobs end before the optimising compiler would pay for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
             "spark.sql.shuffle.partitions": "2",
             "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
@@ -58,3 +57,9 @@ def wide_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,5 +1,8 @@
 """Each model's examples against SQL, and its accuracy on the hours that it did not learn from."""
 
+import re
+from datetime import datetime
+from functools import partial
 from statistics import median
 
 import pandas as pd
@@ -11,12 +14,15 @@ from skyvigil.functions.times import instant
 from skyvigil.models import incursion_risk, missing_return, next_position, rogue_drones
 from skyvigil.operators.reports import accepted_positions
 from skyvigil.plans import models
-from skyvigil.plans.common_sql import ACCEPTED, HITS, SILENCES
+from skyvigil.plans.common import WATCH_END
+from skyvigil.plans.common_sql import ACCEPTED
+from skyvigil.plans.models_sql import INCURSION_EXAMPLES, NEXT_LEGS, RETURN_EXAMPLES
 from skyvigil.schemas import HISTORY, POSITION_KEY, REPORTS, ZONES
+from skyvigil.session import concurrently
 from skyvigil.sources.tables import DataFolder
-from tests.support import assert_same_table, at, duck, frame, haversine, listed, moved, position
+from tests.awkward import awkward_tables
+from tests.support import assert_same_table, at, data_folder, duck, frame, haversine, listed, moved, position
 
-HELD_OUT = "event_timestamp >= TIMESTAMPTZ '2024-05-18 00:00:00+00'"
 SOME_TIME_LATER = at(3 * 3600 + 17)
 
 
@@ -37,69 +43,71 @@ def assert_scores_need_no_later_report(without_later, with_later, score: str) ->
     assert {key: early[key] for key in shared} == {key: full[key] for key in shared}
 
 
-@pytest.fixture(scope="module")
-def positions_so_far(spark, sample_dir):
-    positions = accepted_positions(DataFolder(spark, sample_dir).read(REPORTS))
-    return positions.where(F.col("event_timestamp") <= instant(SOME_TIME_LATER))
+def positions_before(spark, folder: str, end: datetime):
+    positions = accepted_positions(DataFolder(spark, folder).read(REPORTS))
+    return positions.where(F.col("event_timestamp") < instant(end))
 
 
-def test_incursion_risk(spark, sample_dir, positions_so_far, tmp_path):
+def test_incursion_risk(spark, sample_dir, tmp_path):
     result = models.incursion_risk_model(spark, sample_dir, str(tmp_path))
-    expected = duck(
-        sample_dir,
-        f"""WITH {ACCEPTED}, {HITS}
-            SELECT drone_id, event_timestamp, EXISTS (
-                FROM hits h WHERE h.drone_id = a.drone_id AND h.event_timestamp
-                BETWEEN a.event_timestamp AND a.event_timestamp + INTERVAL 60 SECOND) AS entered
-            FROM accepted a ANTI JOIN hits USING (drone_id, event_timestamp) WHERE {HELD_OUT}""",
-    )
-    assert_same_table(result.drop("risk").toArrow(), expected)
+    assert_same_table(result.drop("risk").toArrow(), duck(sample_dir, INCURSION_EXAMPLES))
     assert area_under_curve(listed(result, "entered", "risk")) >= 0.85
 
-    examples = incursion_risk.examples(positions_so_far, DataFolder(spark, sample_dir).read(ZONES))
+    zones = DataFolder(spark, sample_dir).read(ZONES)
+    examples = incursion_risk.examples(positions_before(spark, sample_dir, SOME_TIME_LATER), zones)
     rescored = SQLTransformer.load(str(tmp_path / "model")).transform(examples)
     assert_scores_need_no_later_report(rescored, result, "risk")
 
 
-def test_missing_return(spark, sample_dir, positions_so_far, tmp_path):
+def test_missing_return(spark, sample_dir, tmp_path):
     result = models.missing_return_model(spark, sample_dir, str(tmp_path))
-    expected = duck(
-        sample_dir,
-        f"""WITH {ACCEPTED}, {SILENCES}
-            SELECT drone_id, event_timestamp,
-                   coalesce(next_time <= event_timestamp + INTERVAL 10 MINUTE, false) AS returned
-            FROM silences WHERE {HELD_OUT} AND event_timestamp <= TIMESTAMPTZ '2024-05-18 01:50:00+00'""",
-    )
-    assert_same_table(result.drop("return_chance").toArrow(), expected)
+    assert_same_table(result.drop("return_chance").toArrow(), duck(sample_dir, RETURN_EXAMPLES))
     assert area_under_curve(listed(result, "returned", "return_chance")) >= 0.65
 
-    examples = missing_return.examples(positions_so_far, models.WATCH_END)
+    examples = missing_return.examples(positions_before(spark, sample_dir, SOME_TIME_LATER), WATCH_END)
     rescored = SQLTransformer.load(str(tmp_path / "model")).transform(examples)
     assert_scores_need_no_later_report(rescored, result, "return_chance")
 
 
-def test_next_position(spark, sample_dir, positions_so_far, tmp_path):
-    result = models.next_position_model(spark, sample_dir, str(tmp_path))
-    legs = duck(
-        sample_dir,
-        f"""WITH {ACCEPTED}
-            SELECT drone_id, event_timestamp, lead(event_timestamp) OVER w AS next_timestamp,
-                   [lon, lat] AS here, lead([lon, lat]) OVER w AS there
-            FROM accepted WINDOW w AS (PARTITION BY drone_id ORDER BY event_timestamp)
-            QUALIFY {HELD_OUT} AND next_timestamp <= event_timestamp + INTERVAL 2 MINUTE
-                AND lag(event_timestamp) OVER w >= event_timestamp - INTERVAL 2 MINUTE""",
-    )
-    assert_same_table(result.select(*legs.column_names[:3]).toArrow(), legs.select(range(3)))
+def test_next_position(spark, sample_dir, tmp_path):
+    result, legs = models.next_position_model(spark, sample_dir, str(tmp_path)), duck(sample_dir, NEXT_LEGS)
+    assert_same_table(result.toArrow().select(range(3)), legs.select(range(3)))
     predicted = {row[:3]: row[3:] for row in listed(result)}
     error = median(haversine(predicted[row[:3]], row[4]) for row in listed(legs))
     assert error <= median(haversine(*row[3:]) for row in listed(legs)) / 2
 
-    unlabelled = next_position.examples(positions_so_far).drop("along_mps", "across_mps")
-    rescored = next_position.predict(SQLTransformer.load(str(tmp_path / "model")), unlabelled)
+    examples = next_position.examples(positions_before(spark, sample_dir, SOME_TIME_LATER))
+    saved = SQLTransformer.load(str(tmp_path / "model"))
+    rescored = next_position.predict(saved, examples.drop("along_mps", "across_mps"))
     rescored = rescored.withColumn("predicted_lon", F.col("predicted_location.lon"))
     assert_scores_need_no_later_report(rescored, result, "predicted_lon")
 
 
+@pytest.mark.parametrize(
+    ("query", "examples_sql", "in_range"),
+    [
+        (models.incursion_risk_model, INCURSION_EXAMPLES, "risk BETWEEN 0 AND 1"),
+        (models.missing_return_model, RETURN_EXAMPLES, "return_chance BETWEEN 0 AND 1"),
+        (models.next_position_model, NEXT_LEGS, "abs(predicted_lon) <= 180 AND abs(predicted_lat) <= 90"),
+    ],
+    ids=["incursion risk", "missing return", "next position"],
+)
+def test_awkward_rows_are_scored_and_later_reports_teach_nothing(
+    spark, awkward_dir, tmp_path, query, examples_sql, in_range
+):
+    tables = awkward_tables()
+    tables[REPORTS] = [row for row in tables[REPORTS] if row[2] and row[2] < models.MID_WATCH]
+    folders = {"whole": awkward_dir, "cut": data_folder(tmp_path / "tables", tables)}
+    result, _ = concurrently(spark, *(partial(query, spark, folders[n], str(tmp_path / n)) for n in folders))
+    expected = duck(awkward_dir, examples_sql).select(range(3))
+    assert_same_table(result.where(in_range).toArrow().select(range(3)), expected)
+
+    statements = (SQLTransformer.load(str(tmp_path / name / "model")).getStatement() for name in folders)
+    whole, cut = ([float(n) for n in re.findall(r"-?\d\.\d{6}e[-+]\d+", text)] for text in statements)
+    assert len(whole) > 5
+    assert whole == pytest.approx(cut, rel=1e-4, abs=1e-7)
+
+
 def test_a_planted_rogue_stands_out_against_the_saved_norms(spark, sample_dir, tmp_path):
     fleet = models.rogue_drone_scores(spark, sample_dir, str(tmp_path))
     heard = f"WITH {ACCEPTED} SELECT drone_id, count(*) AS reports FROM accepted GROUP BY ALL"

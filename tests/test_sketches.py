@@ -5,8 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from skyvigil.operators import sketches
-from skyvigil.plans import feed
-from skyvigil.plans.common_sql import ACCEPTED, IS_VALID, TRACKS
+from skyvigil.plans import feed, feed_sql
 from tests.support import duck, listed
 
 
@@ -24,14 +23,9 @@ def large_feed(spark):
     )
 
 
-def test_active_drones_on_the_sample(spark, sample_dir):
-    exact = duck(
-        sample_dir,
-        f"""SELECT grain, date_trunc(grain, event_timestamp), count(DISTINCT drone_id)
-            FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain FROM position_reports)
-            WHERE {IS_VALID} GROUP BY ALL""",
-    )
-    estimates = {row[:2]: row[2] for row in listed(feed.approx_active_drones(spark, sample_dir))}
+def test_active_drones_are_within_five_percent(spark, data_dir):
+    exact = duck(data_dir, feed_sql.EXACT_ACTIVE_DRONES)
+    estimates = {row[:2]: row[2] for row in listed(feed.approx_active_drones(spark, data_dir))}
     assert estimates == pytest.approx({row[:2]: row[2] for row in listed(exact)}, rel=0.05, abs=2)
 
 
@@ -42,15 +36,9 @@ def test_sketches_of_a_large_fleet_combine_without_counting_twice(large_feed):
     assert [count for (count,) in listed(longer, "active_drones")] == pytest.approx([exact] * 2, rel=0.05)
 
 
-def test_gap_quantiles_are_real_gaps_of_nearly_the_right_rank(spark, sample_dir):
-    exact = duck(
-        sample_dir,
-        f"""WITH {ACCEPTED}, {TRACKS}
-            SELECT date_trunc('hour', next_time),
-                   list_sort(list(epoch_us(next_time) - epoch_us(event_timestamp)))
-            FROM tracks WHERE next_time IS NOT NULL GROUP BY ALL""",
-    )
-    gaps, result = dict(listed(exact)), listed(feed.approx_gap_quantiles(spark, sample_dir))
+def test_gap_quantiles_are_real_gaps_of_nearly_the_right_rank(spark, data_dir):
+    exact = duck(data_dir, feed_sql.SORTED_GAPS_PER_HOUR)
+    gaps, result = dict(listed(exact)), listed(feed.approx_gap_quantiles(spark, data_dir))
     assert {row[0]: row[1] for row in result} == {hour: len(values) for hour, values in gaps.items()}
     for hour, count, *estimates in result:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -67,13 +55,9 @@ def assert_heavy_reporters_fit(estimates: list[tuple], exact: list[tuple]) -> No
         assert counts[hour, drone] >= 0.001 * total >= abs(estimate - counts[hour, drone])
 
 
-def test_heavy_reporters_on_the_sample(spark, sample_dir):
-    exact = duck(
-        sample_dir,
-        """SELECT date_trunc('hour', received_at), drone_id, count(*)
-           FROM position_reports WHERE drone_id IS NOT NULL GROUP BY ALL""",
-    )
-    assert_heavy_reporters_fit(listed(feed.approx_heavy_reporters(spark, sample_dir)), listed(exact))
+def test_heavy_reporters_per_hour(spark, data_dir):
+    exact = duck(data_dir, feed_sql.ROWS_PER_HOUR_AND_DRONE)
+    assert_heavy_reporters_fit(listed(feed.approx_heavy_reporters(spark, data_dir)), listed(exact))
 
 
 def test_heavy_reporters_among_more_drones_than_counters(large_feed):

@@ -12,8 +12,8 @@ from skyvigil.jobs.lookups import tables_and_views
 from skyvigil.operators.geofence import Geofence
 from skyvigil.operators.reports import valid_positions
 from skyvigil.operators.views import ACTIVITY, LATEST_ACTIVITY, VIEWS
-from skyvigil.plans.common_sql import ACCEPTED, FLAT_POSITION, TRACKS
 from skyvigil.plans.live import stream_missing_wall_clock
+from skyvigil.plans.live_sql import NEWEST_ACCEPTED
 from skyvigil.schemas import (
     ARCHIVE,
     DRONES,
@@ -118,6 +118,12 @@ def test_the_monitor_keeps_outputs_and_tables_current_while_it_runs(spark, site)
     for view in VIEWS:
         assert bag(state.read(view)) == bag(derived[view.name]), view.name
 
+    # The clock alone lets a deadline pass, and adds nothing to the outputs that need reports.
+    site.tick(621)
+    query.processAllAvailable()
+    assert site.sent("missing") == [(1, 200), (2, 0)]
+    assert len(list(Path(site.outputs.incursions.path).iterdir())) == 2
+
 
 def test_the_monitor_survives_stops_on_either_side_of_a_commit(site):
     site.outputs = Outputs.under(str(site.folder), "csv", off=("archive", "rejects"))
@@ -235,6 +241,6 @@ def test_the_wall_clock_alerts_once_per_silence_of_a_stopped_feed(site):
 
 def test_when_the_whole_feed_stops_every_drone_is_alerted_with_its_last_position(spark, awkward_dir):
     alerts = stream_missing_wall_clock(spark, awkward_dir)
-    last = duck(awkward_dir, f"WITH {ACCEPTED}, {TRACKS} SELECT {FLAT_POSITION} FROM tracks WHERE age = 1")
+    last = duck(awkward_dir, NEWEST_ACCEPTED)
     assert_same_table(alerts.select(*last.column_names).toArrow(), last)
     assert alerts.where("alerted_at < deadline").isEmpty()
