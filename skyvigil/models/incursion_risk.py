@@ -63,7 +63,7 @@ def examples(positions: DataFrame, zones: DataFrame) -> DataFrame:
 def fit(labelled: DataFrame, cutoff: datetime) -> SQLTransformer:
     """A model that adds the `risk`, from 0 to 1. It learns from horizons that end before `cutoff`."""
     known = labelled.where(F.col("event_timestamp") < instant(cutoff - HORIZON))
-    return fit_classifier(known, list(FEATURES.values()), "entered", "risk")
+    return fit_classifier(known, FEATURES, "entered", "risk")
 
 
 def _approaches(moving: DataFrame, zones: DataFrame) -> DataFrame:

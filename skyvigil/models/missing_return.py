@@ -46,4 +46,4 @@ def examples(positions: DataFrame, until: datetime) -> DataFrame:
 def fit(labelled: DataFrame, cutoff: datetime) -> SQLTransformer:
     """A model that adds the `return_chance`. It learns from horizons that end before `cutoff`."""
     known = labelled.where(F.col("event_timestamp") < instant(cutoff - HORIZON))
-    return fit_classifier(known, list(FEATURES.values()), "returned", "return_chance")
+    return fit_classifier(known, FEATURES, "returned", "return_chance")

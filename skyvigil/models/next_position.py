@@ -48,7 +48,7 @@ def fit(labelled: DataFrame, cutoff: datetime) -> SQLTransformer:
     known = labelled.where(F.col("next_timestamp") < instant(cutoff))
     flown = known.where(f"hypot(along_mps, across_mps) <= {TOP_SPEED_MPS}")
     predictions = {label: f"predicted_{label}" for label in ("along_mps", "across_mps")}
-    return fit_regressions(flown, list(FEATURES.values()), predictions)
+    return fit_regressions(flown, FEATURES, predictions)
 
 
 def predict(model: SQLTransformer, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ weights. It is saved and loaded like any Spark ML model, can be read by a person
 as an ordinary projection, on a stream too.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
@@ -20,18 +20,18 @@ _MAX_ITERATIONS = 30
 
 
 def fit_classifier(
-    examples: DataFrame, features: Sequence[str], label: str, prediction: str
+    examples: DataFrame, features: Mapping[str, str], label: str, prediction: str
 ) -> SQLTransformer:
-    """A logistic regression of a boolean `label` on SQL terms. It predicts a probability."""
+    """A logistic regression of a boolean `label` on named SQL terms. It predicts a probability."""
     regression = LogisticRegression(family="binomial", regParam=_PENALTY, maxIter=_MAX_ITERATIONS)
     log_odds = _fitted_sum(regression, examples, features, label)
     return _model([f"1 / (1 + exp(-({log_odds}))) AS {prediction}"])
 
 
 def fit_regressions(
-    examples: DataFrame, features: Sequence[str], predictions: Mapping[str, str]
+    examples: DataFrame, features: Mapping[str, str], predictions: Mapping[str, str]
 ) -> SQLTransformer:
-    """Linear regressions on SQL terms. `predictions` names the output column for each label."""
+    """Linear regressions on named SQL terms. `predictions` names the output column for each label."""
     regression = LinearRegression(regParam=_PENALTY)
     return _model(
         [
@@ -44,11 +44,11 @@ def fit_regressions(
 def _fitted_sum(
     estimator: LogisticRegression | LinearRegression,
     examples: DataFrame,
-    features: Sequence[str],
+    features: Mapping[str, str],
     label: str,
 ) -> str:
     """The weighted sum of the features that the estimator learns, as SQL."""
-    terms = [f"double({feature})" for feature in features]
+    terms = [f"double({feature})" for feature in features.values()]
     rows = examples.selectExpr(f"array({', '.join(terms)}) AS features", f"double({label}) AS label")
     # A prior of two featureless examples, labelled 0 and 1, lets even an empty log yield a model.
     prior = examples.sparkSession.range(2, numPartitions=1)

@@ -1,6 +1,7 @@
 """Finding the positions that lie inside exclusion zones."""
 
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -25,11 +26,14 @@ _FEW_SLOTS = 8
 
 
 class Geofence:
-    """Zones prepared for testing positions against them, in a batch or on a stream."""
+    """Zones to test positions against, in a batch or on a stream. They are indexed on first use."""
 
     def __init__(self, zones: DataFrame, broadcast_rows: int = BROADCAST_ROWS):
-        self.zones = zones
-        self._index = CircleIndex(zones, CENTRE, RADIUS, broadcast_rows)
+        self.zones, self._broadcast_rows = zones, broadcast_rows
+
+    @cached_property
+    def _index(self) -> CircleIndex:
+        return CircleIndex(self.zones, CENTRE, RADIUS, self._broadcast_rows)
 
     def hits(self, positions: DataFrame) -> DataFrame:
         """One row per position and zone that holds it, with the floored `distance_from_metres`."""

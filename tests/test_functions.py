@@ -53,6 +53,7 @@ def test_point_text_is_parsed_strictly(spark):
         "  pOiNt  (  -180   90.0  )  ": (-180.0, 90.0),
         "POINT(0." + "0" * 50_000 + "1 007)": (0.0, 7.0),
     }
+    # The broken texts are made up for this test.
     malformed = [
         *("POINT(180.0000001 0)", "POINT(0 -90.1)", "POINT(1e1 2)", "POINT(+1 2)", "POINT(.5 2)"),
         *("POINT(1. 2)", "POINT(1,2)", "POINT(1 2 3)", "POINT(1\t2)", "POINT(1 2)\n", "POINT(NaN NaN)"),

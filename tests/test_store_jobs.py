@@ -138,4 +138,5 @@ def test_sql_parameters_are_values_and_never_text(small_store):
     assert listed(lookups.run_sql(small_store, since, [at(1).replace(tzinfo=None)])) == [(1,)]
     named = "SELECT count(*) FROM important_locations WHERE location_name = ?"
     assert listed(lookups.run_sql(small_store, named, ["zone"])) == [(1,)]
+    # This attempt at injection is made up for the test.
     assert listed(lookups.run_sql(small_store, named, ["' OR '' = '"])) == [(0,)]

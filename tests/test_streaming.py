@@ -204,6 +204,7 @@ def test_a_drone_stops_occupying_a_zone_when_it_leaves(site):
 
 
 def test_invalid_and_untimely_messages_become_dead_letters(spark, site):
+    # Both messages are made up for this test.
     late = '{"drone_id":1,"event_timestamp":"2024-05-17T22:00:00Z","latitude":0,"longitude":0,"speed_mps":1}'
     feed = Feed(site.stream(MESSAGES)).decoded()
     site.deliver((1, at(301), "1", late), (2, at(301), None, "PING"), table=MESSAGES)
