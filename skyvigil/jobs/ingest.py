@@ -17,8 +17,7 @@ from skyvigil.functions.times import HOUR, from_epoch_micros, instant, micros, p
 from skyvigil.jobs.archive import stored_around
 from skyvigil.operators import reports as checks
 from skyvigil.operators.geofence import Geofence
-from skyvigil.operators.history import retained, without
-from skyvigil.operators.joins import skew_join
+from skyvigil.operators.history import of_drones, retained, without
 from skyvigil.operators.registry import upsert_drones
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, INCURSIONS, REFUSED_REPORTS, ZONES
 from skyvigil.session import concurrently
@@ -125,8 +124,9 @@ class Ingest:
                 F.expr("count(*) AS accepted"), F.expr("max(event_timestamp) AS event_timestamp")
             )
         )
-        held = scratch.table(skew_join(before.read(HISTORY), heard, ["drone_id"], "left_semi"))
-        registered = before.read(DRONES).join(heard, "drone_id", "left_semi")
+        touched = partial(of_drones, drones=heard)
+        held = scratch.table(before.read(HISTORY, only=touched))
+        registered = before.read(DRONES, only=touched)
         kept, registry, archive = concurrently(
             self.store.spark,
             lambda: transaction.upsert(HISTORY, retained(held.unionByName(new), self.keep)),

@@ -30,15 +30,17 @@ def decode_reports(messages: DataFrame) -> DataFrame:
     sealed = F.expr("""concat('[', payload, ',{"_seal":', xxhash64(payload), '}]')""")
     values = F.from_json(sealed, f"array<struct<{_PAYLOAD}, _seal: bigint>>", _STRICT_JSON)
     intact = "size(_values) = 2 AND get(_values, 1)._seal = xxhash64(payload)"
+    time = f"""CASE WHEN _report.event_timestamp RLIKE r'{_TIME_PATTERN}'
+               THEN try_cast(_report.event_timestamp AS timestamp) END"""
     return (
         messages.withColumn("_values", evaluated_once(values))
-        .selectExpr("*", f"CASE WHEN {intact} THEN _values[0] END AS _report")
+        .withColumn("_report", evaluated_once(F.expr(f"CASE WHEN {intact} THEN _values[0] END")))
+        .withColumn("event_timestamp", evaluated_once(F.expr(time)))
         .selectExpr(
             *messages.columns,
             "message_id AS report_id",
             "_report.drone_id",
-            f"CASE WHEN _report.event_timestamp RLIKE r'{_TIME_PATTERN}'"
-            " THEN try_cast(_report.event_timestamp AS timestamp) END AS event_timestamp",
+            "event_timestamp",
             "_report.latitude",
             "_report.longitude",
             "_report.speed_mps",

@@ -14,7 +14,7 @@ Nothing is overwritten or deleted. A store has one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -66,8 +66,17 @@ class Snapshot:
         """Whether `table` was ever written, even without rows."""
         return table.name in self._manifest.attached or table.name in self._manifest.parts
 
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
-        """The rows of `table`. A table laid out by day can be cut to `days`, counted from 1970."""
+    def read(
+        self,
+        table: Table,
+        days: Collection[int] | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of `table`. A table laid out by day can be cut to `days`, counted from 1970.
+
+        `only` keeps the rows of some drones. It is applied before the upserts are merged in, so
+        that reading a few drones does not shuffle all the others.
+        """
         pieces = []
         if location := self._manifest.attached.get(table.name):
             attached = self.spark.read.schema(table.ddl).parquet(location)
@@ -79,9 +88,9 @@ class Snapshot:
         rows = reduce(DataFrame.unionByName, pieces)
         if days is not None:
             rows = rows.where(F.unix_date("event_date").isin(list(days)))
-        rows = rows.select(*table.columns)
+        rows = only(rows.select(*table.columns))
         if upserts := self._manifest.upserts.get(table.name):
-            changes = self._read_parts(table, upserts)
+            changes = only(self._read_parts(table, upserts))
             age = F.expr("rank() OVER (PARTITION BY drone_id ORDER BY part DESC)")
             latest = changes.withColumn("_age", age).where("_age = 1").select(*table.columns)
             rows = rows.join(changes, "drone_id", "left_anti").unionByName(latest)

@@ -1,7 +1,7 @@
 """What live jobs do with one micro-batch. Each step writes its own tables and outputs.
 
-Tables with rows per drone are changed by upserts, so a step writes in proportion to its
-micro-batch and not to the fleet.
+Tables with rows per drone are looked up for the drones at hand and changed by upserts. So a step
+shuffles and writes in proportion to the drones that are active, and not to the whole fleet.
 """
 
 from collections.abc import Callable
@@ -32,6 +32,7 @@ from skyvigil.schemas import (
     Table,
 )
 from skyvigil.session import concurrently
+from skyvigil.sources.store import Snapshot, Transaction
 from skyvigil.sources.targets import Target
 from skyvigil.streaming.batches import Batch
 
@@ -134,46 +135,38 @@ def keep_history(batch: Batch, archive: Target, keep: int) -> None:
     """Hold each drone's newest positions, publish the displaced ones, and adjust the activity."""
     transaction = batch.transaction
     new = batch.positions.select(*TRACED_HISTORY.columns)
-    held = transaction.read(TRACED_HISTORY)
+    held = transaction.read(TRACED_HISTORY, only=partial(of_drones, drones=new))
     if transaction.has(HISTORY):
-        held = batch.scratch.table(of_drones(held, new))
+        held = batch.scratch.table(held)
     candidates = held.unionByName(new)
     kept = transaction.upsert(TRACED_HISTORY, retained(candidates, keep))
-    activity = (
-        _previous(batch, views.ACTIVITY)
-        .unionByName(views.drone_activity(kept))
-        .unionByName(views.drone_activity(held).withColumn("how_many", -F.col("how_many")))
-        .groupBy("activity_minute")
-        .agg(F.expr("sum(how_many) AS how_many"))
-        .where("how_many > 0")
-    )
     concurrently(
         transaction.spark,
         lambda: transaction.publish(archive, without(candidates, kept), ARCHIVE),
-        lambda: transaction.replace(views.ACTIVITY, activity),
+        lambda: _adjust_counts(transaction, views.ACTIVITY, removed=held, added=kept),
     )
 
 
 def keep_registry(batch: Batch, timeout: timedelta) -> None:
-    """Re-arm the drones with a newer position, clear passed deadlines, and renew their views."""
-    transaction = batch.transaction
-    if transaction.base.has(HISTORY) and not transaction.has(views.LATEST_ACTIVITY):
-        transaction.replace(views.LATEST_ACTIVITY, _previous(batch, views.LATEST_ACTIVITY))
-    known = transaction.read(views.LATEST_ACTIVITY).toDF("drone_id", "known_until")
-    heard = views.latest_drone_activity(batch.positions).join(known, "drone_id", "left")
-    advanced = transaction.upsert(views.LATEST_ACTIVITY, heard.where(_IS_NEWER))
-    expired = (
-        transaction.read(DRONES)
-        .where(F.col("declare_missing_date") < instant(batch.settled_before))
-        .join(advanced, "drone_id", "left_anti")
-        .selectExpr("drone_id", "timestamp(NULL) AS declare_missing_date")
-    )
-    transaction.upsert(DRONES, registry_at(advanced, batch.settled_before, timeout).unionByName(expired))
-    drones = transaction.read(DRONES)
+    """Re-arm the drones with a newer position, clear passed deadlines, and adjust their views."""
+    transaction, before = batch.transaction, batch.transaction.base
+    if before.has(HISTORY) and not before.has(views.LATEST_ACTIVITY):
+        transaction.replace(views.LATEST_ACTIVITY, _view(before, views.LATEST_ACTIVITY))
+    known = transaction.read(views.LATEST_ACTIVITY, only=partial(of_drones, drones=batch.positions))
+    heard = views.latest_drone_activity(batch.positions)
+    newer = heard.join(known.toDF("drone_id", "known_until"), "drone_id", "left").where(_IS_NEWER)
+    advanced = transaction.upsert(views.LATEST_ACTIVITY, newer)
+
+    has_passed = F.col("declare_missing_date") < instant(batch.settled_before)
+    expired = before.read(DRONES).where(has_passed).join(advanced, "drone_id", "left_anti")
+    rearmed = registry_at(advanced, batch.settled_before, timeout)
+    changed = transaction.upsert(DRONES, rearmed.union(expired.selectExpr("drone_id", "NULL")))
+    replaced = before.read(DRONES, only=partial(of_drones, drones=changed))
+    armed = transaction.read(DRONES).where(~has_passed)
     concurrently(
         transaction.spark,
-        partial(transaction.replace, views.DEADLINE_STATS, views.missing_drone_stats(drones)),
-        partial(transaction.replace, views.LATEST_DEADLINE, views.missing_drone_maxdate(drones)),
+        lambda: _adjust_counts(transaction, views.DEADLINE_STATS, removed=replaced, added=changed),
+        lambda: transaction.replace(views.LATEST_DEADLINE, views.missing_drone_maxdate(armed)),
     )
 
 
@@ -199,8 +192,15 @@ def _to_watch(positions: DataFrame, deadline: Column, from_store: bool) -> DataF
     return positions.withColumns(added).select(*DEADLINE_WATCH.columns)
 
 
-def _previous(batch: Batch, view: Table) -> DataFrame:
-    """A view before this micro-batch. On the very first, it is derived from the inherited tables."""
-    before = batch.transaction.base
+def _adjust_counts(transaction: Transaction, view: Table, removed: DataFrame, added: DataFrame) -> None:
+    """Change a view of counts by the rows that left and joined its table. Empty groups vanish."""
+    group, (_, summarise) = view.columns[0], views.VIEWS[view]
+    changes = summarise(added).union(summarise(removed).selectExpr(group, "-how_many"))
+    totals = _view(transaction.base, view).union(changes).groupBy(group).sum("how_many")
+    transaction.replace(view, totals.toDF(*view.columns).where("how_many > 0"))
+
+
+def _view(snapshot: Snapshot, view: Table) -> DataFrame:
+    """A stored view. Before a job's first micro-batch, it is derived from the inherited tables."""
     source, summarise = views.VIEWS[view]
-    return before.read(view) if before.has(view) else summarise(before.read(source))
+    return snapshot.read(view) if snapshot.has(view) else summarise(snapshot.read(source))

@@ -1,9 +1,11 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
+from skyvigil.operators.history import of_drones
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, MISSING
 from skyvigil.sources import store as store_module
 from skyvigil.sources.scratch import Scratch, materialize_counted, shared_folder
@@ -68,6 +70,17 @@ def test_upserts_replace_whole_drones_and_are_folded_in_time(spark, tmp_path, mo
     assert store.superseded_folders(keep_versions=3) == []
 
 
+def test_some_drones_are_picked_before_upserts_are_merged(spark, tmp_path):
+    store = store_of(spark, tmp_path, {DRONES: [(drone, None) for drone in range(4)]})
+    with store.begin() as transaction:
+        transaction.upsert(DRONES, frame(spark, DRONES, [(1, at(1)), (2, at(2))]))
+    wanted = frame(spark, {"drone_id": "bigint"}, [(0,), (1,), (1,), (9,)])
+    picked = store.snapshot().read(DRONES, only=partial(of_drones, drones=wanted))
+    plan = physical_plan(picked)
+    assert plan.index("LeftAnti") < plan.index("LeftSemi")
+    assert sorted(listed(picked)) == [(0, None), (1, at(1))]
+
+
 def test_the_archive_is_laid_out_and_read_by_utc_day(spark, store):
     with store.begin() as transaction:
         transaction.append(ARCHIVE, frame(spark, ARCHIVE, [position(1, 7199), position(1, 7200)]))

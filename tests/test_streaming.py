@@ -2,6 +2,7 @@ import time
 from collections import Counter
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,8 @@ from skyvigil.jobs.lookups import tables_and_views
 from skyvigil.operators.geofence import Geofence
 from skyvigil.operators.reports import valid_positions
 from skyvigil.operators.views import ACTIVITY, LATEST_ACTIVITY, VIEWS
-from skyvigil.plans.live import stream_missing_wall_clock
-from skyvigil.plans.live_sql import NEWEST_ACCEPTED
+from skyvigil.plans.live import stream_missing_wall_clock, stream_monitor
+from skyvigil.plans.live_sql import NEWEST_ACCEPTED, STREAM_MONITOR, STREAM_REGISTRY
 from skyvigil.schemas import (
     ARCHIVE,
     DRONES,
@@ -33,6 +34,7 @@ from skyvigil.sources.store import Store, Transaction
 from skyvigil.sources.targets import Outputs
 from skyvigil.streaming import jobs, steps, windows
 from skyvigil.streaming.feed import Feed
+from skyvigil.streaming.replay import replay
 from skyvigil.streaming.run import Run
 from tests.support import (
     assert_same_table,
@@ -86,6 +88,12 @@ class Site:
         rows = listed(getattr(self.outputs, output).read(self.spark, table), *POSITION_KEY)
         return sorted((drone, (moment - at(0)).total_seconds()) for drone, moment in rows)
 
+    def assert_views_are_current(self) -> None:
+        state = self.store.snapshot()
+        derived = tables_and_views(state)
+        for view in VIEWS:
+            assert bag(state.read(view)) == bag(derived[view.name]), view.name
+
 
 @pytest.fixture
 def site(spark, tmp_path):
@@ -114,9 +122,7 @@ def test_the_monitor_keeps_outputs_and_tables_current_while_it_runs(spark, site)
     state = site.store.snapshot()
     assert dict(listed(state.read(DRONES))) == {1: at(320), 2: None}
     assert listed(state.read(steps.DEADLINE_WATCH), *POSITION_KEY) == [(1, at(200))]
-    derived = tables_and_views(state)
-    for view in VIEWS:
-        assert bag(state.read(view)) == bag(derived[view.name]), view.name
+    site.assert_views_are_current()
 
     # The clock alone lets a deadline pass, and adds nothing to the outputs that need reports.
     site.tick(621)
@@ -157,6 +163,17 @@ def test_the_monitor_takes_over_an_existing_store(spark, site):
     assert listed(site.outputs.rejects.read(spark, REFUSED_REPORTS), "reason") == [("already_stored",)] * 2
     assert dict(listed(site.store.snapshot().read(DRONES))) == dict.fromkeys(deadlines)
     assert sum(count for _, count in listed(site.store.snapshot().read(ACTIVITY))) == 10
+    site.assert_views_are_current()
+
+
+def test_batch_boundaries_and_folded_upserts_change_nothing(spark, site, awkward_dir, monkeypatch):
+    monkeypatch.setattr("skyvigil.sources.store.MAX_UPSERTS", 2)
+    monkeypatch.setattr("skyvigil.plans.live.replay", partial(replay, instalments=6))
+    sent = stream_monitor(spark, awkward_dir, str(site.folder))
+    assert_same_table(sent.toArrow(), duck(awkward_dir, STREAM_MONITOR))
+    registry = duck(awkward_dir, STREAM_REGISTRY).select(DRONES.columns)
+    assert_same_table(site.store.snapshot().read(DRONES).toArrow(), registry)
+    site.assert_views_are_current()
 
 
 def test_an_old_report_does_not_revive_an_inherited_missing_drone(spark, site):
