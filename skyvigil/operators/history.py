@@ -82,6 +82,11 @@ def of_drones(positions: DataFrame, drones: DataFrame) -> DataFrame:
     return skew_join(positions, drones.select("drone_id").distinct(), ["drone_id"], "left_semi")
 
 
+def of_other_drones(positions: DataFrame, drones: DataFrame) -> DataFrame:
+    """The positions that `of_drones` leaves out."""
+    return skew_join(positions, drones.select("drone_id").distinct(), ["drone_id"], "left_anti")
+
+
 def whole_history(history: DataFrame, archive: DataFrame, drones: DataFrame | None = None) -> DataFrame:
     """Recent history and archive together, each position once, of all drones or only of `drones`.
 

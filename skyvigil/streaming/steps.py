@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyvigil.functions.times import instant, period_start, shifted
 from skyvigil.operators import views
 from skyvigil.operators.geofence import Geofence, hits_on_arrival
-from skyvigil.operators.history import last_positions, of_drones, retained, without
+from skyvigil.operators.history import last_positions, of_drones, of_other_drones, retained, without
 from skyvigil.operators.joins import skew_join
 from skyvigil.operators.registry import registry_at
 from skyvigil.operators.reports import refused_reports
@@ -108,18 +108,9 @@ def watch_deadlines(batch: Batch, target: Target, timeout: timedelta) -> None:
         known = watched.where("from_store").selectExpr("drone_id", "event_timestamp AS known_until")
         new = skew_join(new, known, ["drone_id"], "left").where(_IS_NEWER)
 
-    rows = watched.unionByName(_to_watch(new, shifted("event_timestamp", timeout), False))
-    next_heard = "lead(first_heard) OVER (PARTITION BY drone_id ORDER BY event_timestamp)"
-    judged = batch.scratch.table(
-        rows.groupBy("drone_id", "from_store", period_start("event_timestamp", timeout))
-        .agg(
-            F.expr("min(first_heard) AS first_heard"),
-            F.expr("max(event_timestamp) AS event_timestamp"),
-            newest_values(rows.drop("first_heard")).alias("newest"),
-        )
-        .select(*POSITION_KEY, "first_heard", "newest.*")
-        .withColumn("deadline", F.expr(f"if({next_heard} <= deadline, NULL, deadline)"))
-    )
+    arrived = _to_watch(new, shifted("event_timestamp", timeout), False)
+    heard = batch.scratch.table(_merge_slots(of_drones(watched, batch.positions).union(arrived), timeout))
+    judged = of_other_drones(watched, batch.positions).unionByName(heard)
     deadline = F.col("deadline")
     remaining = judged.withColumn("deadline", F.when(deadline >= settled, deadline)).where(
         deadline.isNotNull() | (F.col("event_timestamp") >= settled)
@@ -135,15 +126,25 @@ def keep_history(batch: Batch, archive: Target, keep: int) -> None:
     """Hold each drone's newest positions, publish the displaced ones, and adjust the activity."""
     transaction = batch.transaction
     new = batch.positions.select(*TRACED_HISTORY.columns)
+    displaced = new.limit(0)
+    if transaction.has(HISTORY) and not transaction.has(views.ACTIVITY):
+        # An inherited history may be overlong. From here on, no drone holds more than `keep` rows.
+        inherited = transaction.read(TRACED_HISTORY)
+        displaced = without(inherited, transaction.replace(TRACED_HISTORY, retained(inherited, keep)))
+
     held = transaction.read(TRACED_HISTORY, only=partial(of_drones, drones=new))
-    if transaction.has(HISTORY):
-        held = batch.scratch.table(held)
-    candidates = held.unionByName(new)
-    kept = transaction.upsert(TRACED_HISTORY, retained(candidates, keep))
+    contenders = held.selectExpr("*", "false AS is_new").union(
+        retained(new, keep).selectExpr(*new.columns, "true")
+    )
+    ranked = batch.scratch.table(retained(contenders, 2 * keep))
+    kept = ranked.where(f"row_no <= {keep}")
+    admitted = kept.where("is_new")
+    displaced = displaced.union(ranked.where(f"row_no > {keep} AND NOT is_new").select(*new.columns))
     concurrently(
         transaction.spark,
-        lambda: transaction.publish(archive, without(candidates, kept), ARCHIVE),
-        lambda: _adjust_counts(transaction, views.ACTIVITY, removed=held, added=kept),
+        lambda: transaction.upsert(TRACED_HISTORY, kept),
+        lambda: transaction.publish(archive, displaced.union(without(new, admitted)), ARCHIVE),
+        lambda: _adjust_counts(transaction, views.ACTIVITY, removed=displaced, added=admitted),
     )
 
 
@@ -192,6 +193,21 @@ def _to_watch(positions: DataFrame, deadline: Column, from_store: bool) -> DataF
     return positions.withColumns(added).select(*DEADLINE_WATCH.columns)
 
 
+def _merge_slots(rows: DataFrame, timeout: timedelta) -> DataFrame:
+    """One watched row per drone and slot, with a null deadline if the drone was heard again in time."""
+    next_heard = "lead(first_heard) OVER (PARTITION BY drone_id ORDER BY event_timestamp)"
+    return (
+        rows.groupBy("drone_id", "from_store", period_start("event_timestamp", timeout))
+        .agg(
+            F.expr("min(first_heard) AS first_heard"),
+            F.expr("max(event_timestamp) AS event_timestamp"),
+            newest_values(rows.drop("first_heard")).alias("newest"),
+        )
+        .select(*POSITION_KEY, "first_heard", "newest.*")
+        .withColumn("deadline", F.expr(f"if({next_heard} <= deadline, NULL, deadline)"))
+    )
+
+
 def _adjust_counts(transaction: Transaction, view: Table, removed: DataFrame, added: DataFrame) -> None:
     """Change a view of counts by the rows that left and joined its table. Empty groups vanish."""
     group, (_, summarise) = view.columns[0], views.VIEWS[view]

@@ -176,6 +176,16 @@ def test_batch_boundaries_and_folded_upserts_change_nothing(spark, site, awkward
     site.assert_views_are_current()
 
 
+def test_an_overlong_inherited_history_is_trimmed_into_the_archive(spark, site):
+    store_of(spark, site.folder, {HISTORY: [position(drone, time) for drone in (1, 2) for time in range(3)]})
+    site.deliver(report(1, 3), report(1, -1, received=3))
+    jobs.start_retention(site.feed, site.outputs.archive, site.store, site.once, keep=2).awaitTermination()
+    assert site.sent("archive") == [(1, -1), (1, 0), (1, 1), (2, 0)]
+    state = site.store.snapshot()
+    assert bag(state.read(HISTORY)) == Counter(position(*row) for row in [(1, 2), (1, 3), (2, 1), (2, 2)])
+    assert listed(state.read(ACTIVITY)) == [(at(0), 4)]
+
+
 def test_an_old_report_does_not_revive_an_inherited_missing_drone(spark, site):
     store_of(spark, site.folder, {DRONES: [(1, None)], HISTORY: [position(1, 0)]})
     query = jobs.start_registry(site.feed, site.store, site.running)
