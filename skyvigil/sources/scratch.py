@@ -48,7 +48,8 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now, and return a DataFrame that reads the written result."""
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        # Ids, times and coordinates rarely repeat, so dictionaries would cost time and save nothing.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
