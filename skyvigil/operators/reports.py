@@ -26,13 +26,13 @@ def with_defect(reports: DataFrame, tolerance: timedelta | None = None) -> DataF
     It is the first that applies of `unreadable`, `null_field` and `bad_coordinate`. With a
     `tolerance`, a report timed further than that from its arrival is `untimely`.
     """
-    failures = (F.when(~passes, reason) for reason, passes in _checks(reports, tolerance).items())
+    failures = (F.when(~passes, reason) for reason, passes in _conditions(reports, tolerance).items())
     return reports.withColumn("reason", F.coalesce(*failures))
 
 
 def valid_reports(reports: DataFrame, tolerance: timedelta | None = None) -> DataFrame:
     """The reports without a defect. The checks are plain filters, so they reach the file scan."""
-    for passes in _checks(reports, tolerance).values():
+    for passes in _conditions(reports, tolerance).values():
         reports = reports.where(passes)
     return reports
 
@@ -130,7 +130,7 @@ def feed_health(reports: DataFrame, late_after: timedelta = rules.CLOCK_TOLERANC
     )
 
 
-def _checks(reports: DataFrame, tolerance: timedelta | None) -> dict[str, Column]:
+def _conditions(reports: DataFrame, tolerance: timedelta | None) -> dict[str, Column]:
     """The conditions that a report must meet, in order, each under the reason for failing it."""
     checks = {"unreadable": F.isnull(UNREADABLE)} if UNREADABLE in reports.columns else {}
     checks["null_field"] = F.expr(f"NOT ({REPORTS.lacks_value})")
