@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyvigil import rules
 from skyvigil.functions.times import instant, utc_date
 from skyvigil.operators.history import plan_move, retained, whole_history
-from skyvigil.operators.joins import BROADCAST_ROWS, is_small
+from skyvigil.operators.joins import broadcast_limit, is_small
 from skyvigil.operators.registry import registry_at
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, POSITION_KEY, Table
 from skyvigil.session import concurrently
@@ -33,8 +33,9 @@ def stored_around(
     counts = dict(per_day.take(_MAX_LISTED_DAYS + 1))
     days = list(counts) if len(counts) <= _MAX_LISTED_DAYS else None
     stored = reduce(DataFrame.union, (snapshot.read(t, days if t.by_day else None) for t in tables))
-    if days is not None and sum(counts.values()) <= BROADCAST_ROWS and not is_small(stored):
-        return stored.join(F.broadcast(positions.select(*POSITION_KEY)), POSITION_KEY, "left_semi")
+    keys = positions.select(*POSITION_KEY)
+    if days is not None and sum(counts.values()) <= broadcast_limit(keys) and not is_small(stored):
+        return stored.join(F.broadcast(keys), POSITION_KEY, "left_semi")
     return stored
 
 

@@ -16,25 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvigil.operators.joins import skew_join
+from skyvigil.settings import FINAL_STEP_LINKS
 from skyvigil.sources.scratch import materialize_counted
 
-# Once no more links than this are left, one task ends the job sooner than a further step could.
-FINAL_STEP_LINKS = 100_000
-
 # The task code travels with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, final_step_links: int = FINAL_STEP_LINKS
-) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each row of `nodes` its `component` and that component's `total_weight`.
 
     `nodes` has one row per `node`, with a `weight`. `links` has two columns of such nodes. A
     component is named after its lowest node, and a node without links is a component of its own.
     """
     links, count = materialize_counted(links.toDF("a", "b").where("a != b"))
-    leaders = _leaders(links, count, final_step_links)
+    leaders = _leaders(links, count, FINAL_STEP_LINKS.of(links.sparkSession))
     members, size = materialize_counted(
         skew_join(nodes, leaders, ["node"], "left", right_rows=2 * count).withColumn(
             "leader", F.coalesce("leader", "node")
@@ -46,6 +42,19 @@ def connected_components(
     return skew_join(members, totals, ["leader"], right_rows=size).drop("leader")
 
 
+def lowest_linked(count: int, ends: np.ndarray) -> np.ndarray:
+    """For each of `count` nodes in one task, the lowest node that the links lead to.
+
+    `ends` has two rows of node numbers. Trees are hooked to their lowest neighbour and flattened.
+    """
+    leader = np.arange(count)
+    while ((roots := leader[ends])[0] != roots[1]).any():
+        np.minimum.at(leader, roots.max(axis=0), roots.min(axis=0))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
 def _leaders(links: DataFrame, count: int, final_step_links: int) -> DataFrame:
     """Each linked `node` with a `leader`, which is one and the same node of its component."""
     merges = []
@@ -80,15 +89,9 @@ def _lowest_hashed_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _final_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label the last few links by hooking trees to their lowest neighbour and flattening them."""
+    """Each node of the last few links with its leader."""
     if not (frames := list(batches)):
         return
     links = pd.concat(frames)
     ends, nodes = pd.factorize(pd.concat([links["a"], links["b"]]))
-    ends = ends.reshape(2, -1)
-    leader = np.arange(len(nodes))
-    while ((roots := leader[ends])[0] != roots[1]).any():
-        np.minimum.at(leader, roots.max(axis=0), roots.min(axis=0))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-    yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+    yield pd.DataFrame({"node": nodes, "leader": nodes[lowest_linked(len(nodes), ends.reshape(2, -1))]})

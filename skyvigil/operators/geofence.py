@@ -11,7 +11,6 @@ from skyvigil import rules
 from skyvigil.functions.evaluation import evaluated_once
 from skyvigil.functions.geo import distance_m, passing_distance_m, within
 from skyvigil.functions.times import EPOCH, as_utc, micros, shifted
-from skyvigil.operators.joins import BROADCAST_ROWS
 from skyvigil.operators.sequences import with_neighbours
 from skyvigil.operators.spatial import CircleIndex
 from skyvigil.operators.zones import CENTRE, RADIUS
@@ -28,7 +27,7 @@ _FEW_SLOTS = 8
 class Geofence:
     """Zones to test positions against, in a batch or on a stream. They are indexed on first use."""
 
-    def __init__(self, zones: DataFrame, broadcast_rows: int = BROADCAST_ROWS):
+    def __init__(self, zones: DataFrame, broadcast_rows: int | None = None):
         self.zones, self._broadcast_rows = zones, broadcast_rows
 
     @cached_property

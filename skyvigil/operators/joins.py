@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows that are broadcast. The tables concerned have rows of 100 bytes or so.
-BROADCAST_ROWS = 1_000_000
+from skyvigil.settings import BROADCAST_BYTES, BROADCAST_ROWS
 
 # A key is split into one share for each so many of its rows.
 ROWS_PER_SHARE = 50_000
@@ -17,10 +16,22 @@ MAX_SPLIT_KEYS = 20_000
 STREAM_SHARES = 16
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of `rows`. For a scan, that is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark puts the size of `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= _spark_threshold(rows)
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """How many rows of this width may be broadcast: -1 if the session has broadcasts switched off."""
+    if _spark_threshold(rows) < 0:
+        return -1
+    width = max(rows._jdf.schema().defaultSize(), 1)
+    return min(BROADCAST_ROWS.of(rows.sparkSession), BROADCAST_BYTES.of(rows.sparkSession) // width)
 
 
 def skew_join(
@@ -37,7 +48,7 @@ def skew_join(
 
     The size is judged by `right_rows` if the caller has that count at hand, or else by `is_small`.
     """
-    small = is_small(right) if right_rows is None else right_rows <= BROADCAST_ROWS
+    small = is_small(right) if right_rows is None else right_rows <= broadcast_limit(right)
     if small:
         return left.join(F.broadcast(right), on, how)
     return salted_join(left, right, on, how, both_skewed=both_skewed, rows_per_share=rows_per_share)
@@ -84,3 +95,7 @@ def _hot_keys(rows: DataFrame, on: list[str], rows_per_share: int) -> DataFrame:
     """At most `MAX_SPLIT_KEYS` keys, each with the number of `_shares` that it needs."""
     shares = rows.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {rows_per_share})) AS _shares"))
     return shares.where("_shares > 1").orderBy(F.desc("_shares"), *on).limit(MAX_SPLIT_KEYS)
+
+
+def _spark_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyvigil.functions import cubes
 from skyvigil.functions.geo import distance_m, north_south_m
-from skyvigil.operators.joins import BROADCAST_ROWS, salted_join
+from skyvigil.operators.joins import broadcast_limit, salted_join
 
 # Circles of up to a kilometre share a level, since each level in use costs every point a lookup.
 _LOWEST_INDEX_LEVEL = 2
@@ -26,17 +26,17 @@ class CircleIndex:
     """Circles prepared for finding the points inside them, once or batch after batch.
 
     Building it counts the entries per level. The smallest levels are broadcast, up to
-    `broadcast_rows` entries in all, and then no point is shuffled. The others are joined by a
-    shuffle in which crowded cubes are split.
+    `broadcast_rows` entries in all or else the session's limit, and then no point is shuffled. The
+    others are joined by a shuffle in which crowded cubes are split.
     """
 
-    def __init__(
-        self, circles: DataFrame, centre: str, radius: str, broadcast_rows: int = BROADCAST_ROWS
-    ):
+    def __init__(self, circles: DataFrame, centre: str, radius: str, broadcast_rows: int | None = None):
         self._centre, self._radius = centre, radius
         level = cubes.level_spanning(radius, lowest=_LOWEST_INDEX_LEVEL)
         levelled = circles.where(f"{radius} > 0").withColumn("_level", level)
         self._entries = with_touched_cubes(levelled, centre, radius, "_level")
+        if broadcast_rows is None:
+            broadcast_rows = broadcast_limit(self._entries)
         self.broadcast_levels: list[int] = []
         self.shuffled_levels: list[int] = []
         sizes = dict(self._entries.groupBy("_level").count().collect()) or {_LOWEST_INDEX_LEVEL: 0}

@@ -3,6 +3,7 @@ from random import Random
 import pytest
 
 from skyvigil.operators.components import connected_components
+from skyvigil.settings import FINAL_STEP_LINKS
 from tests.support import components, frame, listed
 
 
@@ -20,13 +21,14 @@ def graph() -> tuple[list[int], list[tuple[int, int]]]:
     ids=["final step only", "contraction only", "both, on names"],
 )
 def test_components_match_brute_force(spark, kind, name, final_step_links):
+    spark = spark.newSession()
+    spark.conf.set(FINAL_STEP_LINKS.key, final_step_links)
     numbers, pairs = graph()
     weights = {name(n): n % 3 for n in numbers}
     links = [(name(a), name(b)) for a, b in pairs]
     result = connected_components(
         frame(spark, {"node": kind, "weight": "int"}, weights.items()),
         frame(spark, {"x": kind, "y": kind}, links),
-        final_step_links,
     )
     assert sorted(listed(result, "node", "component", "total_weight")) == sorted(
         (node, min(group), sum(map(weights.get, group))) for node, group in components(weights, links).items()

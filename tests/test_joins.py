@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from skyvigil.operators import joins
 from skyvigil.operators.joins import skew_join
+from skyvigil.settings import BROADCAST_BYTES, BROADCAST_ROWS
 from tests.support import bag, frame, physical_plan
 
 LEFT = [(key, n) for n, key in enumerate([1] * 60 + [2] * 25 + [3, 4, 5, None, None])] + [(1, 0)]
@@ -43,11 +44,22 @@ def test_a_hot_key_is_spread_over_tasks(wide_spark):
     assert max(sizes) < 1200
 
 
-def test_only_a_side_known_to_be_small_is_broadcast(sides):
-    left, right = sides
-    small, large = (skew_join(left, right, ["key"], right_rows=n) for n in (45, joins.BROADCAST_ROWS + 1))
-    assert "SortMergeJoin" not in physical_plan(small)
-    assert "SortMergeJoin" in physical_plan(large)
+@pytest.mark.parametrize(
+    ("key", "value", "broadcast"),
+    [
+        (BROADCAST_ROWS.key, 45, True),
+        (BROADCAST_ROWS.key, 44, False),
+        (BROADCAST_BYTES.key, 45 * 8, True),
+        (BROADCAST_BYTES.key, 45 * 8 - 1, False),
+        ("spark.sql.autoBroadcastJoinThreshold", -1, False),
+    ],
+)
+def test_only_a_side_known_to_be_small_is_broadcast(spark, key, value, broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    session.conf.set(key, value)
+    joined = skew_join(session.range(100), session.range(45), ["id"], right_rows=45)
+    assert ("SortMergeJoin" not in physical_plan(joined)) == broadcast
 
 
 def test_joins_that_would_repeat_rows_are_refused(sides):
