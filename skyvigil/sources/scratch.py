@@ -1,12 +1,18 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvigil.sources import files
 
+# Ids, times and coordinates rarely repeat, so dictionaries would cost time and save nothing.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -45,21 +51,47 @@ class Scratch:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Compute `rows` now, and return a DataFrame that reads the written result."""
         path = f"{self.path}/{uuid4().hex}"
-        # Ids, times and coordinates rarely repeat, so dictionaries would cost time and save nothing.
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        rows.write.options(**{**_WRITE_OPTIONS, **(options or {})}).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+_current: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+class Scope:
+    """What a `scratch_scope` block can do to let a table outlive it."""
+
+    def __init__(self, outer: Scratch | None):
+        self._outer = outer
+
+    def keep(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """`materialize`, as if called outside the block."""
+        return (self._outer or Scratch(rows.sparkSession)).table(rows, options)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
+    """A block at whose end all tables that were materialized inside it are removed."""
+    scope = Scope(_current.get())
+    with Scratch(spark) as scratch:
+        token = _current.set(scratch)
+        try:
+            yield scope
+        finally:
+            _current.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once for several uses, and cut their lineage.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once for several uses, and cut their lineage. `options` go to the Parquet writer.
 
-    A written table is preferred to a checkpoint because later steps then read only the columns
-    they need, and Spark knows its size when it plans their joins.
+    The table lasts as long as the enclosing `scratch_scope`, or else the application. It is
+    preferred to a checkpoint because later steps then read only the columns they need, and Spark
+    knows its size when it plans their joins.
     """
-    return Scratch(rows.sparkSession).table(rows)
+    return Scope(_current.get()).keep(rows, options)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
