@@ -47,10 +47,9 @@ _ASSIGNED = (
     r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)"""
     r"""[^\s"'`,;=]{6,}+=*+"""
 )
-_LONG_RUN = (
-    rf"(?={_KEY_CHARACTER}{{16}})(?![A-Z]?[a-z]++(?!{_KEY_CHARACTER})){_KEY_CHARACTER}++(?:==?(?![\w=\"'])|==)?"
-)
-_CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_ASSIGNED}|{_LONG_RUN})"
+_PLAIN_WORD = f"[A-Z]?[a-z]++(?!{_KEY_CHARACTER})"
+_LONG_RUN = rf"""(?=\w{_KEY_CHARACTER}{{15}})(?!{_PLAIN_WORD}){_KEY_CHARACTER}++(?:==|=(?!["']?\w))?"""
+_CANDIDATE = rf"(?<!\w)(?:{_ASSIGNED}|{_LONG_RUN})"
 
 _CONTEXT_CHARS = 32
 
