@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyvigil.llm.batches import offsets_of, owners, ranges, sorted_distinct, text_portions
+from skyvigil.llm.batches import owners, ranges, sorted_distinct, text_portions
 from skyvigil.llm.bm25 import Bm25Index
 from skyvigil.llm.jobs import per_worker, whole_text
 from skyvigil.llm.words import Words, ngram_hashes
@@ -87,7 +87,8 @@ def split_off_answers(items: DataFrame) -> DataFrame:
     """Items that come as one `text`, with its last sentence as the `answer` if it has several."""
     question = F.regexp_extract(whole_text(), r"(?s)^(.*[.?!:]\s)\s*\S", 1)
     question = F.when(question == "", whole_text()).otherwise(question)
-    return items.select("item_id", question.alias("question"), F.substr(whole_text(), F.length(question) + 1).alias("answer"))
+    answer = F.substr(whole_text(), F.length(question) + 1)
+    return items.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 class _Finder:

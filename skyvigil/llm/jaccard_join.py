@@ -238,12 +238,11 @@ def _mean_similarities(members: DataFrame) -> DataFrame:
     agreeing = f"""size(filter(sequence(1, {SKETCH_BYTES}),
         at -> substring(chain[i - 1].sketch, at, 1) = substring(chain[i].sketch, at, 1)))"""
     total = f"aggregate(sequence(1, size(chain) - 1), 0, (total, i) -> total + {agreeing})"
+    drawn = f"if(pmod(lot, size) < {_PROBED_SETS}, struct(lot, sketch), NULL)"
+    mean = f"if(size(chain) < 2, 0, {total} / {SKETCH_BYTES} / (size(chain) - 1))"
     return (
         members.withColumn("lot", F.xxhash64("node", "path"))
         .groupBy("path")
-        .agg(
-            F.min("node").alias("leader"),
-            F.expr(f"array_sort(collect_list(if(pmod(lot, size) < {_PROBED_SETS}, struct(lot, sketch), NULL))) AS chain"),
-        )
-        .selectExpr("path", "leader", f"if(size(chain) < 2, 0, {total} / {SKETCH_BYTES} / (size(chain) - 1)) AS similarity")
+        .agg(F.min("node").alias("leader"), F.expr(f"array_sort(collect_list({drawn})) AS chain"))
+        .selectExpr("path", "leader", f"{mean} AS similarity")
     )

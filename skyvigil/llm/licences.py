@@ -112,6 +112,7 @@ def _stretches(rows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("row_key").orderBy("no")
     opens = F.col("no") - F.lag("no").over(in_order) > _TOLERATED_GAP + 1
     whole = "named_struct('no', int(NULL), 'words', flatten(sentences.words))"
+    stretches = f"if(size(sentences) > 1, array_append(sentences, {whole}), sentences)"
     return (
         rows.where("size(sentences) > 0")
         .dropDuplicates(["row_key"])
@@ -119,7 +120,7 @@ def _stretches(rows: DataFrame) -> DataFrame:
         .withColumn("passage", F.count_if(opens).over(in_order))
         .groupBy("row_key", "passage")
         .agg(F.expr("array_sort(collect_list(struct(no, words))) AS sentences"))
-        .selectExpr("row_key", "passage", f"inline(if(size(sentences) > 1, array_append(sentences, {whole}), sentences))")
+        .selectExpr("row_key", "passage", f"inline({stretches})")
         .select("row_key", "passage", "no", _bigrams(F.col("words")).alias("bigrams"))
     )
 

@@ -39,7 +39,15 @@ _ISSUED_KEYS = [
 ]
 _DIGESTS = ["{hex:16-24}", "{hex:32-64}", "{HEX:16-64}", "{base64:24-86}="]
 _PASSWORDS = ["{base62:10-40}", "{typed:8-20}", "{hex:8-20}", "{Word}{digit:2-4}!"]
-_PLACEHOLDERS = ["YOUR_{WORD}_HERE", "<{word}_{word}>", "${{WORD}_{WORD}}", "{x:8-32}", "{word}.{word}()", "{word}{word}", MASK]
+_PLACEHOLDERS = [
+    "YOUR_{WORD}_HERE",
+    "<{word}_{word}>",
+    "${{WORD}_{WORD}}",
+    "{x:8-32}",
+    "{word}.{word}()",
+    "{word}{word}",
+    MASK,
+]
 _NAMES = [
     "{word}{Word}{Word}{Word}",
     "{WORD}{WORD}{WORD}",
@@ -89,7 +97,8 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str] = (), per_pa
         for shape in shapes
         for before, after in (setting.split("@") for setting in settings)
     ]
-    schema = "array<struct<is_secret: boolean, parts: array<array<struct<kind: string, text: string, low: int, high: int>>>>>"
+    slot = "struct<kind: string, text: string, low: int, high: int>"
+    schema = f"array<struct<is_secret: boolean, parts: array<array<{slot}>>>>"
     lot = "xxhash64(pattern_no, id, part_no, slot_no)"
     word = f"words[pmod({lot}, size(words))]"
     drawn = f"""array_join(transform(sequence(1, slot.low + pmod({lot}, slot.high - slot.low + 1)),
