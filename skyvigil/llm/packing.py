@@ -21,15 +21,19 @@ from skyvigil.llm.tokenizing import Vocabulary
 _BLOCK_COLUMNS = """part int, before bigint, total bigint, ids binary,
     docs array<struct<doc_id: bigint, before: bigint, tokens: bigint>>"""
 
-# The part of each document that lies between the tokens `low` and `high` of its block.
-_PIECES = """transform(
-    filter(docs, d -> d.before < high AND d.before + d.tokens > low),
-    d -> named_struct(
-        'offset', greatest(d.before, low) - opening,
-        'length', least(d.before + d.tokens, high) - greatest(d.before, low),
-        'doc_id', d.doc_id,
-        'start', greatest(low - d.before, 0),
-        'doc_tokens', d.tokens))"""
+# What a block holds of a window `w`, which is its tokens from `w.low` to `w.high`.
+_FRAGMENT = """named_struct(
+    'sequence_id', w.sequence_id,
+    'n_tokens', w.high - w.low,
+    'ids', substring(all_ids, 4 * w.low + 1, 4 * (w.high - w.low)),
+    'pieces', transform(
+        filter(docs, d -> d.before < w.high AND d.before + d.tokens > w.low),
+        d -> named_struct(
+            'offset', greatest(d.before, w.low) - w.opening,
+            'length', least(d.before + d.tokens, w.high) - greatest(d.before, w.low),
+            'doc_id', d.doc_id,
+            'start', greatest(w.low - d.before, 0),
+            'doc_tokens', d.tokens)))"""
 
 
 def pack(
@@ -110,16 +114,15 @@ def _partition_offsets(blocks: DataFrame) -> DataFrame:
 
 
 def _windows(blocks: DataFrame, length: int) -> DataFrame:
-    """What each block holds of each sequence."""
-    return (
-        blocks.withColumn("before", F.expr("earlier + before"))
-        .withColumn("sequence_id", F.expr(f"explode(sequence(before div {length}, (before + total - 1) div {length}))"))
-        .withColumn("opening", F.expr(f"sequence_id * {length} - before"))
-        .selectExpr("*", "greatest(opening, 0) AS low", f"least(opening + {length}, total) AS high")
-        .selectExpr(
-            "sequence_id",
-            "high - low AS n_tokens",
-            "substring(ids, 4 * low + 1, 4 * (high - low)) AS ids",
-            f"{_PIECES} AS pieces",
-        )
-    )
+    """What each block holds of each sequence.
+
+    The block is cut before it is exploded, and its ids are bound to a name. Otherwise Spark would
+    copy all of them for every window.
+    """
+    opening = f"number * {length} - start"
+    windows = f"""transform(
+        sequence(start div {length}, (start + total - 1) div {length}),
+        number -> named_struct('sequence_id', number, 'opening', {opening},
+            'low', greatest({opening}, 0), 'high', least({opening} + {length}, total)))"""
+    fragments = f"transform(array(ids), all_ids -> transform({windows}, w -> {_FRAGMENT}))[0]"
+    return blocks.withColumn("start", F.expr("earlier + before")).selectExpr(f"inline({fragments})")

@@ -9,25 +9,30 @@ import hashlib
 import importlib.metadata
 import os
 import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from skyvigil.llm.batches import as_binary, bytes_of, offsets_of, ranges
+from skyvigil.llm.batches import as_binary, bytes_of
 from skyvigil.llm.jobs import per_worker
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
-# A worker remembers the ids of so many words, of so many bytes each at most: 100 MB or so.
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 40
+# A worker remembers words and their ids up to this size, which is about a million words.
+_REMEMBERED_BYTES = 40 << 20
 
-# A token that spans a cut. Vocabularies write a space as "▁" or "Ġ", and a line break as "Ċ".
-_SPANS_A_CUT = re.compile(r"[^\s▁ĠĊĉč][ ▁Ġ]|[A-Za-z][.,\nĊ]")
+# The libraries' result objects are large, so only so many exist at once.
+_TEXTS_AT_ONCE = 512
+
+# A token that spans a cut. Vocabularies write a space as "▁" or "Ġ", a line break as "Ċ", and other
+# white space as "ĉ", "č" or "Âł".
+_SPANS_A_CUT = re.compile(r"[^\s▁ĠĊĉč](?<!Âł)[ ▁Ġ]|[A-Za-z][.,\nĊ]")
 
 # Spacing and scripts that tokenizers treat specially. Cutting this must not change its ids.
 _PROBE = " It's  a test,of: 1,234.5 e.g. x\n\n y\tz ▁ é é ́ΟΔΟΣ. 漢字 字 <s> <|endoftext|> end. \n  "
@@ -70,7 +75,7 @@ class Encoder:
 
     def __init__(self, library: str, content: bytes):
         self._encode, cuttable = (_sentencepiece if library == "sentencepiece" else _tokenizers)(content)
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         # Some tokenizers mark the start of a text. A later word is then encoded behind a stand-in start.
         self._lead = next((lead for lead in ("", "a") if cuttable and self._keeps_ids(lead)), None)
 
@@ -81,47 +86,54 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and each text's offset in them."""
-        if not self.cuts_texts:
-            return self._whole(texts.to_pylist())
+        packed, firsts = self._by_words(texts) if self.cuts_texts else (self._packed(texts), slice(None))
+        data, offsets = bytes_of(packed)
+        return data.view("<u4"), offsets[firsts] // 4
+
+    def _by_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The packed ids of each word, and where each text's words start."""
         data, bounds = bytes_of(texts)
         cuts, firsts = _cuts(data, bounds)
         words = as_binary(data, cuts)
         distinct = words.dictionary_encode()
-        openings = self._packed(words.take(firsts[:-1]).to_pylist(), "")
-        packed = self._recalled(distinct.dictionary.to_pylist()) + openings
-        choice = distinct.indices.to_numpy().astype(np.int64)
-        choice[firsts[:-1]] = np.arange(len(packed) - len(openings), len(packed))
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = np.frombuffer(b"".join(packed), "<u4")[ranges(offsets_of(sizes)[choice], sizes[choice])]
-        return ids, offsets_of(sizes[choice])[firsts]
-
-    def _whole(self, texts: list[str], skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [ids[skip:] for ids in self._encode(texts)] if texts else []
-        return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets_of([len(ids) for ids in encoded])
-
-    def _packed(self, words: list[bytes], lead: str) -> list[bytes]:
-        """The ids that each word has when it follows `lead`, as bytes."""
-        skip = len(self._encode([lead])[0])
-        return as_binary(*self._whole([lead + word.decode() for word in words], skip)).to_pylist()
-
-    def _recalled(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            # The words that came first tend to be the frequent ones, so the latest half goes.
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        for place, ids in zip(new, self._packed([words[place] for place in new], self._lead)):
-            packed[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
-        return packed
+        choices = pa.concat_arrays([self._recalled(distinct.dictionary), self._packed(words.take(firsts[:-1]))])
+        choice = distinct.indices.to_numpy().copy()
+        choice[firsts[:-1]] = np.arange(len(distinct.dictionary), len(choices))
+        return choices.take(choice), firsts
+
+    def _packed(self, texts: pa.Array, lead: str = "") -> pa.Array:
+        """The ids that the library gives each text when it follows `lead`, as bytes."""
+        ids, offsets, skip = array("I"), [0], len(self._encode([lead])[0])
+        for some in batched(texts.cast(pa.string()).to_numpy(False), _TEXTS_AT_ONCE):
+            for encoded in self._encode([lead + text for text in some]):
+                ids.fromlist(encoded[skip:])
+                offsets.append(len(ids))
+        return as_binary(np.asarray(ids, "<u4"), offsets)
+
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """`_packed` for distinct words inside texts, of which only the unknown ones are encoded."""
+        while self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            # The words that came first tend to be the frequent ones, so the latest go.
+            kept = slice(len(self._known_words) * 3 // 4)
+            self._known_words, self._known_ids = self._known_words[kept], self._known_ids[kept]
+        # Looking the many known words up among the few at hand keeps the hash table small.
+        asked = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        self._known_words, self._known_ids = (
+            pa.concat_arrays([self._known_words, new]),
+            pa.concat_arrays([self._known_ids, self._packed(new, self._lead)]),
+        )
+        return self._known_ids.take(places)
 
     def _keeps_ids(self, lead: str) -> bool:
-        data, bounds = bytes_of(pa.array([_PROBE]))
-        first, *rest = as_binary(data, _cuts(data, bounds)[0]).to_pylist()
-        cut = b"".join(self._packed([first], "") + self._packed(rest, lead))
-        return cut == self._whole([_PROBE])[0].tobytes()
+        probe = pa.array([_PROBE])
+        data, bounds = bytes_of(probe)
+        words = as_binary(data, _cuts(data, bounds)[0])
+        cut = [*self._packed(words[:1]).to_pylist(), *self._packed(words[1:], lead).to_pylist()]
+        return b"".join(cut) == self._packed(probe)[0].as_py()
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +148,8 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     letter = (before | 0x20) - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible & (at == ord(" ")) | letter & ((at == ord(".")) | (at == ord(",")) | (at == ord("\n")))
+    stop = (at == ord(".")) | (at == ord(",")) | (at == ord("\n"))
+    cut[1:-1] = visible & (at == ord(" ")) | letter & stop
     cut[bounds] = False
     inner = np.flatnonzero(cut)
     places = np.searchsorted(inner, bounds)
