@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from skyvigil.session import SINGLE_MACHINE_SETTINGS, get_session
+from skyvigil.settings import BROADCAST_ROWS, FINAL_STEP_LINKS
 from tests.awkward import awkward_tables
 from tests.support import data_folder
 
@@ -33,14 +34,18 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    """A session that takes no table to be small, and so joins the way it would at scale."""
+    """A session that takes no table or graph to be small, and so plans the way it would at scale."""
     session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, 0)
+    session.conf.set(FINAL_STEP_LINKS.key, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -2,10 +2,10 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 from unittest import mock
 from uuid import uuid4
@@ -163,5 +163,46 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that receives the physical plan of everything that the block runs, intermediate writes too."""
+    plans, label = [], uuid4().hex
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        return _each(spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator())
+
+    before = next((execution.executionId() for execution in newest_first()), -1)
+    spark.sparkContext.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    since = takewhile(lambda execution: execution.executionId() > before, newest_first())
+    plans += [execution.physicalPlanDescription() for execution in since if execution.description() == label]
+    assert plans
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """A counter that receives the rows which the block's tasks `read` from files and have `written`."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty(60_000)
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return _each(context.statusStore().stageList(None, False, False, no_quantiles, None).iterator())
+
+    before, moved = next((stage.stageId() for stage in newest_first()), -1), Counter()
+    yield moved
+    for stage in takewhile(lambda stage: stage.stageId() > before, newest_first()):
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
+def _each(java_iterator) -> Iterator:
+    while java_iterator.hasNext():
+        yield java_iterator.next()
+
+
 def _plain(value):
     return tuple(map(_plain, value.values())) if isinstance(value, dict) else value
