@@ -1,5 +1,8 @@
 """The bounded recent history, and what leaves it for the archive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,10 @@ from skyvigil.operators.joins import skew_join
 from skyvigil.operators.sequences import first_per_key, top_per_key
 from skyvigil.schemas import HISTORY, POSITION_KEY
 
+MAX_LISTED_DRONES = 500
+
+_LIST_THRESHOLD = "spark.sql.parquet.pushdown.inFilterThreshold"
+
 
 def append_positions(history: DataFrame, positions: DataFrame) -> DataFrame:
     """The history with those of the positions that it does not have yet."""
@@ -82,9 +89,20 @@ def of_drones(positions: DataFrame, drones: DataFrame) -> DataFrame:
     return skew_join(positions, drones.select("drone_id").distinct(), ["drone_id"], "left_semi")
 
 
-def of_other_drones(positions: DataFrame, drones: DataFrame) -> DataFrame:
-    """The positions that `of_drones` leaves out."""
-    return skew_join(positions, drones.select("drone_id").distinct(), ["drone_id"], "left_anti")
+def picker(drones: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`of_drones` as a function of a stored table, for several lookups of the same drones.
+
+    A few drones are named in the scan's filter. In files sorted by drone it then reads one page for
+    each, however large the fleet. More would touch most pages anyway, and are joined instead.
+    """
+    listed = drones.select("drone_id").distinct().take(MAX_LISTED_DRONES + 1)
+    if len(listed) > MAX_LISTED_DRONES:
+        return partial(of_drones, drones=drones)
+    # Beyond this threshold, Parquet skips pages only by the lowest and highest id of a list.
+    settings = drones.sparkSession.conf
+    settings.set(_LIST_THRESHOLD, max(int(settings.get(_LIST_THRESHOLD)), MAX_LISTED_DRONES))
+    condition = f"drone_id IN ({', '.join(f'{drone}L' for (drone,) in listed)})" if listed else "false"
+    return lambda rows: rows.where(condition)
 
 
 def whole_history(history: DataFrame, archive: DataFrame, drones: DataFrame | None = None) -> DataFrame:

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in a folder. One that does not exist holds nothing."""
+    system, location = locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if exists(spark, folder) else []
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = locate(spark, path)

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -13,6 +13,8 @@ from skyvigil.sources import files
 # Ids, times and coordinates rarely repeat, so dictionaries would cost time and save nothing.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+Options = Mapping[str, str] | None
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -51,11 +53,11 @@ class Scratch:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
-    def table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    def table(self, rows: DataFrame, options: Options = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute `rows` now, and return a DataFrame that reads the written result."""
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.options(**{**_WRITE_OPTIONS, **(options or {})}).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows.write.options(**{**_WRITE_OPTIONS, **(options or {})}).partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 _current: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
@@ -67,9 +69,9 @@ class Scope:
     def __init__(self, outer: Scratch | None):
         self._outer = outer
 
-    def keep(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    def keep(self, rows: DataFrame, options: Options = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """`materialize`, as if called outside the block."""
-        return (self._outer or Scratch(rows.sparkSession)).table(rows, options)
+        return (self._outer or Scratch(rows.sparkSession)).table(rows, options, partition_by)
 
 
 @contextmanager
@@ -84,14 +86,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
             _current.reset(token)
 
 
-def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize(rows: DataFrame, options: Options = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once for several uses, and cut their lineage. `options` go to the Parquet writer.
 
     The table lasts as long as the enclosing `scratch_scope`, or else the application. It is
     preferred to a checkpoint because later steps then read only the columns they need, and Spark
     knows its size when it plans their joins.
     """
-    return Scope(_current.get()).keep(rows, options)
+    return Scope(_current.get()).keep(rows, options, partition_by)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -9,12 +9,13 @@ of these files, and so never see the folders of a job that stopped halfway::
     drones/part=000000000007-5f0c2a9e/
     old_drone_locations/part=000000000007-5f0c2a9e/event_date=2024-05-17/
 
-Nothing is overwritten or deleted. A store has one writer at a time.
+Nothing is overwritten or deleted. Of two jobs that write at once, the slower one has to try again.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -30,14 +31,27 @@ from skyvigil.sources import files
 from skyvigil.sources.tables import no_rows
 from skyvigil.sources.targets import Target
 
-# A table is rewritten once this many upserts lie on top of it, which keeps reading it cheap.
-MAX_UPSERTS = 16
+# So many upserts of a table are folded into one, and so many of those again, which keeps reading it cheap.
+MAX_UPSERTS = 8
+
+# Small pages let a lookup of a few drones skip nearly all of a file.
+_ROWS_PER_PAGE = 256
+
+_ATTEMPTS = 5
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the store first. Nothing of this transaction took effect."""
 
 
+def retried[T](job: Callable[[], T]) -> T:
+    """Run a job that commits one transaction, and again if another writer was first."""
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(ConcurrentWriteError):
+            return job()
+    return job()
+
+
 @dataclass
 class _Manifest:
     """The content of a version file. The first three fields are keyed by table name."""
@@ -77,25 +91,23 @@ class Snapshot:
         `only` keeps the rows of some drones. It is applied before the upserts are merged in, so
         that reading a few drones does not shuffle all the others.
         """
-        pieces = []
-        if location := self._manifest.attached.get(table.name):
-            attached = self.spark.read.schema(table.ddl).parquet(location)
-            pieces.append(_with_day(attached) if table.by_day else attached)
-        if parts := self._manifest.parts.get(table.name):
-            pieces.append(self._read_parts(table, parts).drop("part"))
-        if not pieces:
-            return no_rows(self.spark, table)
-        rows = reduce(DataFrame.unionByName, pieces)
-        if days is not None:
-            rows = rows.where(F.unix_date("event_date").isin(list(days)))
-        rows = only(rows.select(*table.columns))
+        rows = only(self._below_upserts(table, days))
         if upserts := self._manifest.upserts.get(table.name):
             changes = only(self._read_parts(table, upserts))
-            age = F.expr("rank() OVER (PARTITION BY drone_id ORDER BY part DESC)")
-            latest = changes.withColumn("_age", age).where("_age = 1").select(*table.columns)
-            rows = rows.join(changes, "drone_id", "left_anti").unionByName(latest)
+            rows = rows.join(changes, "drone_id", "left_anti").unionByName(_latest(changes, table))
         return rows
 
+    def read_where(self, table: Table, condition: str, pick: Callable) -> DataFrame:
+        """The rows that meet an SQL `condition`, for one that lets the scans skip most files.
+
+        `pick` turns the drones with such a row, superseded or not, into an `only` for `read`.
+        """
+        candidates = self._below_upserts(table).where(condition)
+        if upserts := self._manifest.upserts.get(table.name):
+            candidates = candidates.unionByName(self._read_parts(table, upserts).drop("part").where(condition))
+            return self.read(table, only=pick(candidates)).where(condition)
+        return candidates
+
     def folders(self) -> set[str]:
         """The folders inside the store that this version reads."""
         listed = [*self._manifest.parts.items(), *self._manifest.upserts.items()]
@@ -104,6 +116,20 @@ class Snapshot:
     def _folder(self, table_name: str, part: str) -> str:
         return f"{self.store.path}/{table_name}/part={part}"
 
+    def _below_upserts(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        pieces = []
+        if location := self._manifest.attached.get(table.name):
+            attached = self.spark.read.schema(table.ddl).parquet(location)
+            pieces.append(_with_day(attached) if table.by_day else attached)
+        if parts := self._manifest.parts.get(table.name):
+            pieces.append(self._read_parts(table, parts).drop("part"))
+        if not pieces:
+            return no_rows(self.spark, table)
+        rows = reduce(DataFrame.unionByName, pieces)
+        if days is not None:
+            rows = rows.where(F.unix_date("event_date").isin(list(days)))
+        return rows.select(*table.columns)
+
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         from_folders = "part string, event_date date" if table.by_day else "part string"
         return (
@@ -164,11 +190,15 @@ class Transaction(Snapshot):
         """
         if not self.has(table):
             return self.append(table, rows)
-        if len(self._manifest.upserts.get(table.name, [])) >= MAX_UPSERTS:
-            self.replace(table, self.read(table))
-        part = f"{self._part}-upsert"
-        self._manifest.upserts.setdefault(table.name, []).append(part)
-        return self._write(table, rows, part)
+        upserts = self._manifest.upserts.setdefault(table.name, [])
+        # Folding never touches the table below the upserts. Names keep a fold between its neighbours in age.
+        kind, level = "upsert", 0
+        while len(due := [part for part in upserts if part.endswith(kind)]) >= MAX_UPSERTS:
+            kind, level = f"fold{level}", level + 1
+            self._write(table, _latest(self._read_parts(table, due), table), f"{self._part}-{kind}")
+            upserts[-len(due) :] = [f"{self._part}-{kind}"]
+        upserts.append(f"{self._part}-upsert")
+        return self._write(table, rows, upserts[-1])
 
     def publish(self, target: Target, rows: DataFrame, table: Table) -> Target:
         """Add `rows` to an output outside the store, if and only if this version is committed.
@@ -206,7 +236,10 @@ class Transaction(Snapshot):
         if table.key:
             # Sorted files compress better, and a lookup by key skips most of their pages.
             rows = rows.sortWithinPartitions(*by_day, *table.key)
-        rows.write.partitionBy(*by_day).parquet(self._folder(table.name, part))
+        writer = rows.write.partitionBy(*by_day)
+        if table.key and not by_day:
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(self._folder(table.name, part))
         return self._read_parts(table, [part]).select(*table.columns)
 
 
@@ -231,10 +264,18 @@ class Store:
         return Transaction(latest)
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that only versions before the last `keep_versions` read, for housekeeping."""
-        first_kept = max(self._latest_version() - keep_versions + 1, 0)
-        earlier = set().union(*(self.snapshot(version).folders() for version in range(first_kept)))
-        return sorted(earlier - self.snapshot(first_kept).folders())
+        """Folders that the last `keep_versions` don't read, those of aborted transactions included."""
+        latest = self._latest_version()
+        kept = set().union(*(self.snapshot(n).folders() for n in range(latest + 1)[-keep_versions:]))
+        written = {
+            f"{self.path}/{table}/{part}"
+            for table in files.names_in(self.spark, self.path)
+            if not table.startswith("_")
+            for part in files.names_in(self.spark, f"{self.path}/{table}")
+            # A transaction for the next version may still be running.
+            if part.startswith("part=") and part < f"part={latest + 1:012d}"
+        }
+        return sorted(written - kept)
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:012d}.json"
@@ -253,3 +294,9 @@ class Store:
 
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", utc_date("event_timestamp"))
+
+
+def _latest(changes: DataFrame, table: Table) -> DataFrame:
+    """Each drone's rows from the last of the upserts that has any."""
+    age = F.expr("rank() OVER (PARTITION BY drone_id ORDER BY part DESC)")
+    return changes.withColumn("_age", age).where("_age = 1").select(*table.columns)

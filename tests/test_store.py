@@ -7,8 +7,9 @@ import pytest
 
 from skyvigil.operators.history import of_drones
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, MISSING
+from skyvigil.session import concurrently
 from skyvigil.sources import store as store_module
-from skyvigil.sources.scratch import Scratch, materialize_counted, shared_folder
+from skyvigil.sources.scratch import Scratch, materialize, materialize_counted, scratch_scope, shared_folder
 from skyvigil.sources.store import ConcurrentWriteError, Store
 from skyvigil.sources.targets import Outputs, Target
 from tests.support import Stopped, at, frame, listed, physical_plan, position, store_of
@@ -105,6 +106,21 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert not Path(scratch.path.removeprefix("file:")).exists()
 
 
+def test_a_scope_releases_its_tables_but_those_that_it_keeps(spark):
+    with scratch_scope(spark) as scope:
+        (inner,) = concurrently(spark, lambda: materialize(spark.range(3)))
+        kept = scope.keep(inner)
+    assert not Path(inner.inputFiles()[0].removeprefix("file://")).exists()
+    assert kept.count() == 3
+
+
+def test_folders_of_an_aborted_transaction_are_listed_once_it_cannot_commit(spark, store):
+    store.begin().append(DRONES, frame(spark, DRONES, [(1, None)]))
+    assert store.superseded_folders() == []
+    store.begin().commit()
+    assert len(store.superseded_folders()) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
