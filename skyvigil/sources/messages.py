@@ -1,18 +1,24 @@
 """Queue messages: reports in as JSON payloads, and alerts out as keyed JSON values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyvigil.functions.evaluation import evaluated_once
 from skyvigil.schemas import Table
+from skyvigil.sources.long_json import JVM_JSON_LIMIT, scalar_fields
+from skyvigil.sources.report_files import UNREADABLE
 
 # A published message, in the columns that Spark's Kafka sink expects.
 KEYED_MESSAGES = Table("messages", {"key": "string", "value": "string"})
 
-_PAYLOAD = (
-    "drone_id: bigint, event_timestamp: string, latitude: double, longitude: double, speed_mps: int"
-)
+_FIELDS = {
+    "drone_id": "bigint",
+    "event_timestamp": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "speed_mps": "int",
+}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z\z"
 _VALUE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -21,20 +27,19 @@ _VALUE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZon
 def decode_reports(messages: DataFrame) -> DataFrame:
     """Add the columns of a report to each message. The message's id becomes the `report_id`.
 
-    A field that is absent or of the wrong JSON type is null, and so are all fields of a payload
-    that is not exactly one JSON object. The usual report checks then refuse the message.
+    A field that is absent or of the wrong JSON type is null. A payload that is not exactly one JSON
+    object is marked as unreadable. The usual report checks then refuse the message. Extra fields never
+    matter: a payload that may be beyond the JVM parser's limits is cut down to its fields and parsed again.
     """
-    # Spark's parser stops after the first value and ignores the rest. So the payload is parsed
-    # in an array with a seal after it, which is reached second only if nothing stands between.
-    # The seal is the payload's own hash, which the payload cannot contain.
-    sealed = F.expr("""concat('[', payload, ',{"_seal":', xxhash64(payload), '}]')""")
-    values = F.from_json(sealed, f"array<struct<{_PAYLOAD}, _seal: bigint>>", _STRICT_JSON)
-    intact = "size(_values) = 2 AND get(_values, 1)._seal = xxhash64(payload)"
+    retry = F.expr(f"CASE WHEN _report IS NULL AND length(payload) >= {JVM_JSON_LIMIT} THEN payload END")
     time = f"""CASE WHEN _report.event_timestamp RLIKE r'{_TIME_PATTERN}'
                THEN try_cast(_report.event_timestamp AS timestamp) END"""
     return (
-        messages.withColumn("_values", evaluated_once(values))
-        .withColumn("_report", evaluated_once(F.expr(f"CASE WHEN {intact} THEN _values[0] END")))
+        messages.withColumn("_values", evaluated_once(_sealed_values("payload")))
+        .withColumn("_report", evaluated_once(_if_intact("payload")))
+        .withColumn("_cut_down", evaluated_once(scalar_fields(retry, _FIELDS)))
+        .withColumn("_values", evaluated_once(_sealed_values("_cut_down")))
+        .withColumn("_report", evaluated_once(F.coalesce("_report", _if_intact("_cut_down"))))
         .withColumn("event_timestamp", evaluated_once(F.expr(time)))
         .selectExpr(
             *messages.columns,
@@ -44,6 +49,7 @@ def decode_reports(messages: DataFrame) -> DataFrame:
             "_report.latitude",
             "_report.longitude",
             "_report.speed_mps",
+            f"if(_report IS NULL, '', NULL) AS {UNREADABLE}",
         )
     )
 
@@ -89,3 +95,18 @@ def relay_to_kafka(
     return writer.option("kafka.bootstrap.servers", servers).start(
         topic=topic, checkpointLocation=progress_folder
     )
+
+
+def _sealed_values(text: str) -> Column:
+    """A column of JSON text, parsed in an array with a seal after it.
+
+    Spark's parser stops after the first value and ignores the rest. The seal is reached second only if
+    nothing stands between. It is the text's own hash, which the text cannot contain.
+    """
+    sealed = F.expr(f"""concat('[', {text}, ',{{"_seal":', xxhash64({text}), '}}]')""")
+    fields = ", ".join(f"{name}: {kind}" for name, kind in _FIELDS.items())
+    return F.from_json(sealed, f"array<struct<{fields}, _seal: bigint>>", _STRICT_JSON)
+
+
+def _if_intact(text: str) -> Column:
+    return F.expr(f"CASE WHEN size(_values) = 2 AND get(_values, 1)._seal = xxhash64({text}) THEN _values[0] END")

@@ -71,6 +71,8 @@ def test_a_payload_must_be_exactly_one_object_with_fields_of_the_right_type(spar
         f" \n{payload()}\t",
         payload(latitude="-9e1", longitude="1.8E+2", speed_mps=str(-(2**31))),
         payload(home='{"latitude":999,"label":"}]\\""}', _seal='"x"', notes=json.dumps("long " * 20_000)),
+        payload(deep="[" * 5000 + '{"speed_mps":"]"}' + "]" * 5000),
+        payload(digits="9" * 5000, latitude="2." + "0" * 1500, **{"n" * 60_000: "null"}),
     ]
     invalid = [
         *(None, "", " ", "null", "{}", "PING", payload()[:-1], f"[{payload()}]", payload().replace('"', "'")),
@@ -95,11 +97,14 @@ def test_a_payload_must_be_exactly_one_object_with_fields_of_the_right_type(spar
         payload().replace("drone_id", "DRONE_ID"),
         payload()[:-1] + ",}",
         payload(extra="NaN"),
+        *(payload(deep="[" * 1200 + inner + "]" * 1200) for inner in ("[", "]", "1,", "{]", "NaN", '"', "1 2")),
+        payload(drone_id="9" * 1500),
+        payload(digits="9" * 1500) + "{}",
         payload(extra='{"a":[1,}'),
     ]
     rows = [(n, at(-n if n == 1 else 0), "key", text) for n, text in enumerate(valid + invalid)]
     result = load_messages(frame(spark, MESSAGES, rows), accepted, refused)
-    statuses = ["duplicate", "accepted", "duplicate", "duplicate"] + ["invalid"] * len(invalid)
+    statuses = ["duplicate", "accepted"] + ["duplicate"] * 4 + ["invalid"] * len(invalid)
     found = {rows[n][-1]: status for n, status in listed(result, "message_id", "status")}
     assert found == dict(zip(valid + invalid, statuses))
     assert listed(accepted.read(spark, HISTORY)) == [position(1, 1.000001, (3.5, 2.0), 4)]
