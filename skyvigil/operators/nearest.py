@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyvigil.functions import cubes
 from skyvigil.functions.geo import EARTH_RADIUS_M, distance_m
-from skyvigil.operators.joins import skew_join
+from skyvigil.operators.joins import broadcast_limit, skew_join
 from skyvigil.operators.sequences import first_per_key
 from skyvigil.operators.zones import CENTRE, RADIUS
 from skyvigil.schemas import POSITION_KEY
@@ -57,7 +57,7 @@ def nearest_zones(positions: DataFrame, zones: DataFrame, fan_out: int = FAN_OUT
         candidates = _descend(candidates, summaries.where(f"level = {level}"), cube_counts[level])
 
     leaves = circles.withColumn("cube", cubes.enclosing_cube(bottom)).drop(*cubes.AXES)
-    measured = skew_join(candidates, leaves, ["cube"], right_rows=circle_count).withColumn(
+    measured = _look_up(candidates, leaves, "cube", circle_count).withColumn(
         "clearance", distance_m("drone_location", CENTRE) - F.col(RADIUS)
     )
     nearest = first_per_key(measured, POSITION_KEY, ["clearance", "location_name"])
@@ -88,7 +88,7 @@ def _descend(candidates: DataFrame, summaries: DataFrame, summary_count: int) ->
     to_widest = _arc(f"sqrt({' + '.join(squares)})")
     parents = candidates.withColumnRenamed("cube", "parent")
     return (
-        skew_join(parents, summaries, ["parent"], right_rows=summary_count)
+        _look_up(parents, summaries, "parent", summary_count)
         .selectExpr(
             *candidates.columns,
             f"{to_box} - widest.radius AS at_least",
@@ -100,6 +100,13 @@ def _descend(candidates: DataFrame, summaries: DataFrame, summary_count: int) ->
     )
 
 
+def _look_up(candidates: DataFrame, table: DataFrame, key: str, table_rows: int) -> DataFrame:
+    """Join a table to the candidates. A shuffled join reads them three times, so they are written first."""
+    if table_rows > broadcast_limit(table):
+        candidates = materialize(candidates)
+    return skew_join(candidates, table, [key], right_rows=table_rows)
+
+
 def _arc(chord: str) -> str:
     """The distance along the surface between the ends of a chord."""
     return f"{2 * EARTH_RADIUS_M}D * asin(least({chord} / {2 * EARTH_RADIUS_M}D, 1))"

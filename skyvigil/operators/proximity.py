@@ -158,7 +158,9 @@ def _stands(positions: DataFrame, slot: timedelta) -> DataFrame:
 
 def _close_stands(a: DataFrame, b: DataFrame, close_m: float, condition: str) -> DataFrame:
     """Each stand of `a` with each close stand of `b` for which the SQL `condition` holds."""
-    pairs = skew_join(_looking(a, close_m), _findable(b, close_m), _PLACE, rows_per_share=_STANDS_PER_SHARE)
+    # Spark's own estimate leaves out that a stand is listed under up to eight cubes.
+    limits = {"right_rows": 8 * b.count(), "rows_per_share": _STANDS_PER_SHARE}
+    pairs = skew_join(_looking(a, close_m), _findable(b, close_m), _PLACE, **limits)
     return _if_close(pairs.where(condition), close_m)
 
 

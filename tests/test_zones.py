@@ -8,7 +8,7 @@ from skyvigil.operators import overlaps, zones
 from skyvigil.operators.nearest import nearest_zones
 from skyvigil.schemas import HISTORY, ZONE_UPDATES, ZONES
 from tests.awkward import PLACES
-from tests.support import at, components, frame, haversine, listed, moved, position
+from tests.support import at, components, executed_plans, frame, haversine, land, listed, moved, position
 
 ORIGIN = (0.0, 0.0)
 
@@ -84,9 +84,13 @@ def test_a_heap_of_zones_is_grouped_without_listing_its_pairs(spark):
     assert listed(overlaps.groups(heap).select("group_name", "group_size").distinct()) == [("0", 60_000)]
 
 
-@pytest.mark.parametrize("fan_out", [1000, 2], ids=["no descent", "full descent"])
-def test_nearest_zones_match_brute_force(spark, fan_out):
-    random = Random(4)
+@pytest.mark.parametrize(
+    ("session", "fan_out"),
+    [("spark", 1000), ("spark", 2), ("shuffling_spark", 8)],
+    ids=["no descent", "full descent", "descent without broadcasts"],
+)
+def test_nearest_zones_match_brute_force(request, tmp_path, session, fan_out):
+    spark, random = request.getfixturevalue(session), Random(4)
 
     def somewhere() -> tuple[float, float]:
         return moved(random.choice(PLACES), 10 ** random.uniform(0, 7.3), random.uniform(0, 360))
@@ -94,13 +98,13 @@ def test_nearest_zones_match_brute_force(spark, fan_out):
     circles = [(f"z{n}", somewhere(), random.choice([0, 1, 90, 300, 2000])) for n in range(200)]
     circles += [("wide", (120.0, 30.0), 900_000), ("🛩", (-100.0, 10.0), 50), ("ｚ", (-100.0, 10.0), 50)]
     spots = [somewhere() for _ in range(200)] + [(-100.0, 10.0), (180.0, 0.0)]
-    result = nearest_zones(
-        frame(spark, HISTORY, [position(n, 0, spot) for n, spot in enumerate(spots)]),
-        frame(spark, ZONES, circles),
-        fan_out,
-    )
+    land(tmp_path, HISTORY, [position(n, 0, spot) for n, spot in enumerate(spots)])
+    with executed_plans(spark) as plans:
+        nearest = nearest_zones(spark.read.parquet(str(tmp_path)), frame(spark, ZONES, circles), fan_out)
+        result = listed(nearest, "drone_id", "location_name", "clearance_metres")
+    assert "".join(plans).count(f"{tmp_path}]") == 1
     best = [min((haversine(spot, c) - r, name) for name, c, r in circles if r > 0) for spot in spots]
-    assert sorted(listed(result, "drone_id", "location_name", "clearance_metres")) == [
+    assert sorted(result) == [
         (n, name, math.floor(clearance)) for n, (clearance, name) in enumerate(best)
     ]
 
