@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from skyvigil import rules
 from skyvigil.operators import sweeps
-from skyvigil.operators.registry import mark_missing
+from skyvigil.operators.registry import as_missing
 from skyvigil.schemas import DRONES, HISTORY, MISSING
 from skyvigil.session import concurrently
-from skyvigil.sources.scratch import materialize
+from skyvigil.sources.scratch import scratch_scope
 from skyvigil.sources.store import Store
 from skyvigil.sources.targets import Target
 
@@ -54,12 +54,11 @@ def sweep_until_drained(
 def _declare_missing(
     store: Store, missing: Target, choose: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    with store.begin() as transaction:
-        drones = transaction.read(DRONES)
-        alerts = materialize(choose(drones, transaction.read(HISTORY)))
+    with scratch_scope(store.spark) as scope, store.begin() as transaction:
+        alerts = scope.keep(choose(transaction.read(DRONES), transaction.read(HISTORY)))
         concurrently(
             store.spark,
             lambda: transaction.publish(missing, alerts, MISSING),
-            lambda: transaction.replace(DRONES, mark_missing(drones, alerts)),
+            lambda: transaction.upsert(DRONES, as_missing(alerts)),
         )
     return alerts

@@ -41,12 +41,9 @@ def upsert_drones(
     )
 
 
-def mark_missing(drones: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The registry with a null deadline for the drones in `alerts`, which has a drone once."""
-    alerted = alerts.selectExpr("drone_id", "true AS alerted")
-    return drones.join(alerted, "drone_id", "left").selectExpr(
-        "drone_id", "if(alerted, NULL, declare_missing_date) AS declare_missing_date"
-    )
+def as_missing(alerts: DataFrame) -> DataFrame:
+    """The registry rows that mark the drones in `alerts` as missing."""
+    return alerts.selectExpr("drone_id", "timestamp(NULL) AS declare_missing_date")
 
 
 def registry_at(

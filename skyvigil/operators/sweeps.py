@@ -8,15 +8,15 @@ the lowest ids among the drones in a narrow band below that deadline.
 An alert is the drone's last position, so a drone without history is never alerted.
 """
 
-import heapq
 import sys
-from collections import OrderedDict
+from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import partial
-from itertools import batched, count, groupby
-from operator import attrgetter
+from itertools import groupby
+from operator import itemgetter, neg
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skyvigil import rules
 from skyvigil.functions.times import instant, micros, period_start, shifted
-from skyvigil.operators.history import last_positions
+from skyvigil.operators.history import last_positions, picker
 from skyvigil.operators.joins import skew_join
 from skyvigil.operators.sequences import top_per_key
 from skyvigil.sources.scratch import materialize, materialize_counted
@@ -32,15 +32,17 @@ from skyvigil.sources.scratch import materialize, materialize_counted
 # The `shard` of the row of `gates` that stands for the whole registry.
 ALL_SHARDS = -1
 
-_OUTPUT_BATCH_ROWS = 50_000
-
 # The task code travels with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def locate(selected: DataFrame, history: DataFrame) -> DataFrame:
-    """The selected registry rows that have a history, each with its last position."""
-    return selected.join(last_positions(history), "drone_id")
+    """The selected registry rows that have a history, each with its last position.
+
+    Only their history is aggregated, and with nobody selected none is read.
+    """
+    selected = materialize(selected)
+    return selected.join(last_positions(picker(selected)(history)), "drone_id")
 
 
 def overdue(drones: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
@@ -101,7 +103,8 @@ def drain(
     reaches across a gap in the deadlines that is wider than the band. So the stretches between
     such gaps are worked off side by side, and their pass numbers are then laid end to end. Within
     a stretch each pass depends on the one before. Its ids and deadlines therefore stream through
-    one task, which holds one band of them at a time.
+    one task, which holds one band of them at a time and takes as many passes at once as it can.
+    Choosing the drones and finding their positions needs no such order.
     """
     if cap < 1 or band < timedelta(0):
         raise ValueError("a backlog drains only with a positive cap and a band of zero or more")
@@ -155,32 +158,33 @@ def _stretches(backlog: DataFrame, band: timedelta) -> DataFrame:
 
 
 def _drain_stretches(batches: Iterator[pd.DataFrame], band: int, cap: int) -> Iterator[pd.DataFrame]:
-    rows = (row for batch in batches for row in batch.itertuples(index=False))
-    numbered = (
-        (*stretch, drone_id, pass_no)
-        for stretch, drones in groupby(rows, attrgetter("shard", "stretch"))
-        for drone_id, pass_no in _number_passes(drones, band, cap)
-    )
-    for chunk in batched(numbered, _OUTPUT_BATCH_ROWS):
-        yield pd.DataFrame(chunk, columns=["shard", "stretch", "drone_id", "pass_no"])
-
-
-def _number_passes(drones: Iterator, band: int, cap: int) -> Iterator[tuple[int, int]]:
-    """Each drone id with its pass, for drones that come latest deadline first."""
-    in_band: list[tuple[int, int]] = []
-    waiting_per_deadline: OrderedDict[int, int] = OrderedDict()
-    upcoming = next(drones, None)
-    for pass_no in count(1):
-        if not in_band and upcoming is None:
-            return
-        latest = next(iter(waiting_per_deadline)) if in_band else upcoming.deadline
-        while upcoming is not None and upcoming.deadline >= latest - band:
-            heapq.heappush(in_band, (upcoming.drone_id, upcoming.deadline))
-            waiting_per_deadline[upcoming.deadline] = waiting_per_deadline.get(upcoming.deadline, 0) + 1
-            upcoming = next(drones, None)
-        for _ in range(min(cap, len(in_band))):
-            drone_id, deadline = heapq.heappop(in_band)
-            waiting_per_deadline[deadline] -= 1
-            if not waiting_per_deadline[deadline]:
-                del waiting_per_deadline[deadline]
-            yield drone_id, pass_no
+    pieces = (piece for batch in batches for piece in batch.groupby(["shard", "stretch"], sort=False))
+    for (shard, stretch), of_stretch in groupby(pieces, itemgetter(0)):
+        drones = (rows[["drone_id", "deadline"]].to_numpy() for _, rows in of_stretch)
+        for numbered in _number_passes(drones, band, cap):
+            yield numbered.assign(shard=shard, stretch=stretch)
+
+
+def _number_passes(drones: Iterator[np.ndarray], band: int, cap: int) -> Iterator[pd.DataFrame]:
+    """Each `drone_id` with its `pass_no`, from rows of id and deadline that come latest first.
+
+    The band stays where it is until the last drone with the latest deadline is taken. All passes up to
+    that one just take the band's ids in rising order.
+    """
+    waiting, passes = next(drones), 0
+    while len(waiting):
+        upcoming = next(drones, None)
+        ids, numbers, start = [waiting[:0, 0]], [waiting[:0, 0]], 0
+        while start < len(waiting):
+            end = bisect_right(waiting[:, 1], band - waiting[start, 1], start, key=neg)
+            if end == len(waiting) and upcoming is not None:
+                break
+            in_band, deadlines = waiting[start:end].T
+            ordered = np.sort(in_band)
+            count = np.searchsorted(ordered, in_band[deadlines == deadlines[0]].max()) // cap + 1
+            ids.append(taken := ordered[: count * cap])
+            numbers.append(passes + 1 + np.arange(len(taken)) // cap)
+            waiting[start + len(taken) : end] = waiting[start:end][in_band > taken[-1]]
+            start, passes = start + len(taken), passes + count
+        yield pd.DataFrame({"drone_id": np.concatenate(ids), "pass_no": np.concatenate(numbers)})
+        waiting = waiting[start:] if upcoming is None else np.concatenate((waiting[start:], upcoming))

@@ -9,7 +9,7 @@ from skyvigil.operators import sweeps
 from skyvigil.schemas import DRONES, HISTORY, MISSING
 from skyvigil.sources.store import Transaction
 from skyvigil.sources.targets import Target
-from tests.support import Stopped, at, frame, listed, position, stop_at, store_of
+from tests.support import Stopped, at, frame, listed, position, rows_moved, stop_at, store_of
 
 NOW = at(1000)
 
@@ -50,6 +50,16 @@ def test_a_pass_takes_the_lowest_ids_up_to_the_cap(spark, tmp_path, missing):
     assert passes == [[8 * n for n in range(1, 301)], [8 * 301], []]
 
 
+def test_a_pass_writes_only_its_drones_and_a_closed_gate_reads_no_history(spark, tmp_path, missing):
+    store = fleet(spark, tmp_path, {8 * n: n for n in range(1000)})
+    with rows_moved(spark) as one_alert:
+        assert ids(sweep_once(store, missing, NOW)) == [8 * 999]
+    assert one_alert["written"] < 10
+    # The history is spoilt on purpose, so that reading any of it would fail.
+    (tmp_path / "tables" / f"{HISTORY.name}.parquet").write_bytes(b"spoilt")
+    assert ids(sweep_once(store, missing, at(500))) == []
+
+
 def test_draining_is_not_blocked_by_a_drone_without_history(spark, tmp_path, missing):
     store = fleet(spark, tmp_path, {0: 5000, 8: 100, 16: 50}, without_history=[0])
     alerts = sweep_until_drained(store, missing, NOW)
@@ -60,7 +70,8 @@ def test_draining_is_not_blocked_by_a_drone_without_history(spark, tmp_path, mis
 
 @pytest.mark.parametrize(("band_ms", "cap"), [(500, 4), (0, 2), (2000, 25)])
 def test_drain_numbers_the_passes_as_running_them_one_by_one_would(spark, band_ms, cap):
-    random = Random(band_ms)
+    random, spark = Random(band_ms), spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     deadlines = {
         drone: random.choice([0, 3000, 60_000]) + 250 * random.randrange(12) + random.choice([0, 0, 1])
         for drone in random.sample(range(-2000, 2000), 500)
