@@ -11,14 +11,15 @@ from skyvigil.functions.times import MINUTE, instant, period_start, shifted
 from skyvigil.models.motion import with_motion
 from skyvigil.models.training import fit_classifier
 from skyvigil.operators.spatial import CircleIndex
+from skyvigil.operators.tracks import TOP_SPEED_MPS
 from skyvigil.operators.zones import CENTRE, RADIUS
 from skyvigil.schemas import POSITION_KEY
 from skyvigil.sources.scratch import materialize
 
 HORIZON = MINUTE
 
-# Zones whose edge is further away than this are hardly ever reached within the horizon.
-REACH_M = 1_500
+# No drone can reach a zone within the horizon if its edge is further away than this.
+REACH_M = TOP_SPEED_MPS * HORIZON.total_seconds()
 
 FEATURES = {
     "distance": "log1p(clearance_m)",
@@ -33,12 +34,15 @@ FEATURES = {
 }
 
 
-def examples(positions: DataFrame, zones: DataFrame) -> DataFrame:
-    """The positions outside all zones, with how they approach them and whether they `entered`."""
+def examples(positions: DataFrame, zones: DataFrame, reach_m: float = REACH_M) -> DataFrame:
+    """The positions outside all zones, with how they approach them and whether they `entered`.
+
+    A zone whose edge is further away than `reach_m` counts as that far.
+    """
     moving = materialize(with_motion(positions).drop("previous", "following"))
     placed = materialize(
-        moving.join(_approaches(moving, zones), POSITION_KEY, "left")
-        .fillna(REACH_M, ["clearance_m", "miss_soon_m", "miss_m"])
+        moving.join(_approaches(moving, zones, reach_m), POSITION_KEY, "left")
+        .fillna(reach_m, ["clearance_m", "miss_soon_m", "miss_m"])
         .withColumn("slot", period_start("event_timestamp", HORIZON))
     )
     # The horizon ends within the next slot, so two times per drone and slot decide every label.
@@ -66,14 +70,14 @@ def fit(labelled: DataFrame, cutoff: datetime) -> SQLTransformer:
     return fit_classifier(known, FEATURES, "entered", "risk")
 
 
-def _approaches(moving: DataFrame, zones: DataFrame) -> DataFrame:
+def _approaches(moving: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
     """Per position near zones: its least clearance now, and if it holds its course and speed."""
 
     def least_clearance(seconds: float) -> str:
         flown = f"least(greatest(ahead_m, 0), {seconds} * ifnull(ground_mps, 0))"
         return f"min(hypot(ahead_m - {flown}, aside_m) - {RADIUS})"
 
-    near = CircleIndex(zones.where(f"{RADIUS} > 0"), CENTRE, f"({RADIUS} + {REACH_M}D)")
+    near = CircleIndex(zones.where(f"{RADIUS} > 0"), CENTRE, f"({RADIUS} + {reach_m}D)")
     off_course = bearing("drone_location", CENTRE) - F.coalesce("heading", F.lit(0))
     return (
         near.match(moving, "drone_location")

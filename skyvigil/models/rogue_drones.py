@@ -7,8 +7,11 @@ needs no labels, assumes no shape of distribution, and every score can be explai
 """
 
 import json
+import math
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +19,30 @@ from pyspark.sql import functions as F
 from skyvigil import rules
 from skyvigil.functions.times import instant, shifted
 from skyvigil.models.motion import TIMEOUT_S, with_motion
-from skyvigil.operators.geofence import Geofence
-from skyvigil.operators.zones import RADIUS
+from skyvigil.operators.spatial import CircleIndex
+from skyvigil.operators.zones import CENTRE, RADIUS
+from skyvigil.schemas import POSITION_KEY
+from skyvigil.session import concurrently
 from skyvigil.sources import files
 from skyvigil.sources.scratch import materialize
 
 TRAITS = (
     "top_speed_mps",
     "impossible_share",
-    "silences_in_flight",
+    "silent_share",
+    "near_miss_share",
+    "closeness",
     "zones_entered",
     "deepest_entry",
 )
 
-# The fleet's quantiles are taken at every half bit of rarity, down to one drone in 4,096.
+# A report from outside a zone is a near miss within this distance of its edge.
+NEAR_M = 200
+
+# The fleet's quantiles are taken at every half bit of rarity, down to its one most extreme drone. Each
+# pass over a trait takes so many of them, and the next looks only at the drones beyond the last.
 _BITS_PER_STEP = 0.5
-_STEPS = 24
+_STEPS_PER_PASS = 20
 _RANK_ERROR = 1e-4
 
 # Shares count this many more sound reports, so that one glitch in a short track weighs little.
@@ -57,33 +68,46 @@ class FleetNorms:
 def examples(positions: DataFrame, zones: DataFrame, until: datetime) -> DataFrame:
     """One row per drone, with its number of `reports` and its `TRAITS`.
 
-    `impossible_share` is the share of its reports with a jump or a speed that cannot be real.
+    The shares are of its reports: those with a jump or a speed that cannot be real, those after which
+    it falls silent in flight, and those from just outside a zone. `closeness` follows its least
+    clearance, from 0 at `NEAR_M` or more to 1 at the edge of a zone.
     `deepest_entry` runs from 0 at the edge of a zone to 1 at its centre.
     """
     quiet_until = F.least("following.event_timestamp", instant(until))
     moving = materialize(
         with_motion(positions)
         .withColumn("falls_silent", shifted("event_timestamp", rules.SILENCE_TIMEOUT) < quiet_until)
-        .select("drone_id", "drone_location", "gap_s", "ground_mps", "reported_mps", "falls_silent")
+        .select(*POSITION_KEY, "drone_location", "gap_s", "ground_mps", "reported_mps", "falls_silent")
     )
     impossible = f"reported_mps IS NULL OR (gap_s <= {TIMEOUT_S} AND ground_mps IS NULL)"
     flying = moving.groupBy("drone_id").agg(
         F.expr("count(*) AS reports"),
         F.expr("double(max(least(reported_mps, ground_mps))) AS top_speed_mps"),
         F.expr(f"count_if({impossible}) / (count(*) + {_BENEFIT_OF_DOUBT}) AS impossible_share"),
-        F.expr("count_if(falls_silent AND reported_mps >= 2) AS silences_in_flight"),
+        F.expr(f"count_if(falls_silent AND reported_mps >= 2) / (count(*) + {_BENEFIT_OF_DOUBT}) AS silent_share"),
     )
-    intruding = Geofence(zones).hits(moving).groupBy("drone_id").agg(
-        F.expr("count(DISTINCT location_name) AS zones_entered"),
-        F.expr(f"max(1 - distance_from_metres / {RADIUS}) AS deepest_entry"),
+    near = CircleIndex(zones.where(f"{RADIUS} > 0"), CENTRE, f"({RADIUS} + {NEAR_M}D)")
+    approaching = (
+        near.match(moving, "drone_location")
+        .withColumn("clearance", F.expr(f"distance_m - {RADIUS}"))
+        .groupBy("drone_id")
+        .agg(
+            F.expr("count(DISTINCT if(clearance >= 0, event_timestamp, NULL)) AS near_misses"),
+            F.expr(f"1 - greatest(min(clearance), 0) / {NEAR_M} AS closeness"),
+            F.expr("count(DISTINCT if(clearance < 0, location_name, NULL)) AS zones_entered"),
+            F.expr(f"greatest(max(-clearance / {RADIUS}), 0) AS deepest_entry"),
+        )
     )
-    return materialize(flying.join(intruding, "drone_id", "left").fillna(0))
+    drones = flying.join(approaching, "drone_id", "left").fillna(0)
+    shared = drones.withColumn("near_miss_share", F.expr(f"near_misses / (reports + {_BENEFIT_OF_DOUBT})"))
+    return materialize(shared.select("drone_id", "reports", *TRAITS))
 
 
 def fit(drones: DataFrame) -> FleetNorms:
     """Learn what is normal for these drones."""
-    quantiles = [1 - 2 ** (-step * _BITS_PER_STEP) for step in range(1, _STEPS + 1)]
-    return FleetNorms(dict(zip(TRAITS, drones.approxQuantile(list(TRAITS), quantiles, _RANK_ERROR))))
+    fleet = drones.count()
+    learnt = concurrently(drones.sparkSession, *(partial(_thresholds, drones, trait, fleet) for trait in TRAITS))
+    return FleetNorms(dict(zip(TRAITS, learnt)))
 
 
 def score(norms: FleetNorms, drones: DataFrame) -> DataFrame:
@@ -98,3 +122,18 @@ def score(norms: FleetNorms, drones: DataFrame) -> DataFrame:
         .withColumn("score", _BITS_PER_STEP * sum(F.col(f"_{trait}") for trait in steps))
         .selectExpr(*drones.columns, "score", f"if(score > 0, greatest({rarest}).trait, NULL) AS main_trait")
     )
+
+
+def _thresholds(drones: DataFrame, trait: str, fleet: int) -> list[float]:
+    """The values of a trait that ever fewer drones exceed. The last is the fleet's highest."""
+    steps = range(1, int(math.log2(max(fleet, 1)) / _BITS_PER_STEP) + 2)
+    thresholds, size = [], fleet
+    for exceeding in batched((fleet * 2 ** (-step * _BITS_PER_STEP) for step in steps), _STEPS_PER_PASS):
+        if thresholds:
+            drones = drones.where(F.col(trait) > thresholds[-1])
+            size = drones.count()
+        quantiles = [1 - count / size for count in exceeding if count < size]
+        # Where many drones tie, fewer exceed a threshold than the next few steps ask for.
+        thresholds += thresholds[-1:] * (len(exceeding) - len(quantiles))
+        thresholds += drones.approxQuantile(trait, quantiles, _RANK_ERROR) if quantiles else []
+    return thresholds

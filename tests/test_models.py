@@ -122,3 +122,22 @@ def test_a_planted_rogue_stands_out_against_the_saved_norms(spark, sample_dir, t
     rogue, ordinary = listed(rogue_drones.score(norms, planted).orderBy("drone_id"), "score", "main_trait")
     assert rogue[0] > max(score for (score,) in listed(fleet, "score"))
     assert ordinary == (0, None)
+
+
+def test_near_misses_count_and_the_most_extreme_drones_do_not_tie(spark):
+    zones = frame(spark, ZONES, [("zone", (0.0, 0.0), 100)])
+    tracks = frame(spark, HISTORY, [position(1, 0, moved((0.0, 0.0), 101)), position(2, 0, (9.0, 9.0))])
+    near, far = listed(rogue_drones.examples(tracks, zones, at(9)).orderBy("drone_id"), "closeness", "near_miss_share")
+    assert (near, far) == (pytest.approx((0.995, 1 / 11)), (0, 0))
+
+    traits = dict.fromkeys(rogue_drones.TRAITS, F.lit(0.0)) | {"top_speed_mps": F.col("id") / 1000}
+    fleet = spark.range(100_000).withColumns(traits)
+    ranked = rogue_drones.score(rogue_drones.fit(fleet), fleet).orderBy(F.desc("id")).limit(3)
+    first, second, third = listed(ranked, "score")
+    assert first > second > third
+
+
+def test_a_zone_counts_as_far_as_a_drone_can_fly_within_the_horizon(spark):
+    zones, start = frame(spark, ZONES, [("zone", (0.0, 0.0), 100)]), position(1, 0, moved((0.0, 0.0), 5900))
+    examples = incursion_risk.examples(frame(spark, HISTORY, [start, position(1, 60)]), zones)
+    assert listed(examples, "clearance_m", "entered") == [(pytest.approx(5800), True)]
