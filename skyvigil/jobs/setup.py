@@ -1,4 +1,4 @@
-"""Creating a store from copies of its tables, and keeping its zones up to date."""
+"""Creating a store from copies of its tables."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvigil import rules
-from skyvigil.operators.zones import refused_updates, upsert_zones
-from skyvigil.schemas import ARCHIVE, REFUSED_UPDATES, STORE_TABLES, ZONES, Table
+from skyvigil.schemas import ARCHIVE, STORE_TABLES, Table
 from skyvigil.session import concurrently
 from skyvigil.sources.store import Store, Transaction
 from skyvigil.sources.tables import DataFolder
-from skyvigil.sources.targets import Target
 
 
 class ConstraintError(ValueError):
@@ -47,17 +45,6 @@ def attach(copies: DataFolder, store_folder: str, tables: Sequence[Table] = STOR
     return store
 
 
-def apply_zone_updates(store: Store, updates: DataFrame, rejects: Target) -> None:
-    """Add or replace zones by name, and send invalid updates to `rejects` with their reason."""
-    with store.begin() as transaction:
-        zones = upsert_zones(transaction.read(ZONES), updates)
-        concurrently(
-            store.spark,
-            lambda: transaction.replace(ZONES, zones),
-            lambda: transaction.publish(rejects, refused_updates(updates), REFUSED_UPDATES),
-        )
-
-
 def check_constraints(rows: DataFrame, table: Table) -> None:
     """Raise `ConstraintError`, with a count per kind of breach, unless `rows` fit `table`."""
     breaches = {"rows with a null": table.lacks_value}

@@ -1,13 +1,17 @@
 """Exclusion zones, and the updates that add or replace them by name."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvigil import rules
 from skyvigil.functions.evaluation import evaluated_once
+from skyvigil.functions.times import instant
 from skyvigil.functions.wkt import point_from_wkt
-from skyvigil.operators.sequences import first_per_key, with_neighbours
+from skyvigil.operators.sequences import first_per_key, with_neighbours, with_row_number
 from skyvigil.schemas import ZONE_UPDATES, ZONES
+from skyvigil.sources.scratch import materialize
 
 CENTRE = "location_latlong"
 RADIUS = "location_exclusion_zone_radius_m"
@@ -31,18 +35,29 @@ def upsert_zones(zones: DataFrame, updates: DataFrame) -> DataFrame:
     return first_per_key(versions, ["location_name"], order).select(*ZONES.columns)
 
 
-def zone_versions(zones: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every version of every zone, in force from `valid_from` until just before `valid_to`.
+def log_entries(zones: DataFrame, updates: DataFrame) -> DataFrame:
+    """Stored zones and updates in one layout. Zones have no `update_id`, and invalid updates no name."""
+    parsed = _checked(updates).withColumn("location_name", F.expr("if(reason IS NULL, location_name, NULL)"))
+    entries = parsed.withColumnRenamed("radius_m", RADIUS).select(*ZONES.columns, "updated_at", "update_id")
+    return entries.unionByName(zones, allowMissingColumns=True)
+
 
-    A stored zone has no `valid_from`, and a zone's last version has no `valid_to`.
+def zone_versions(entries: DataFrame) -> DataFrame:
+    """From `log_entries`, every version of every zone, in force from `valid_from` until before `valid_to`.
+
+    A stored zone has no `valid_from`, and a zone's last version has no `valid_to`. Of the updates at one
+    time the highest id counts, and one that changes nothing starts no version.
     """
-    effective = first_per_key(_valid(updates), ["location_name", "updated_at"], ["update_id DESC"])
-    versions = effective.unionByName(zones, allowMissingColumns=True)
-    linked = with_neighbours(
-        versions, following=["updated_at"], key=["location_name"], time="updated_at"
-    )
-    return linked.selectExpr(
-        *ZONES.columns, "updated_at AS valid_from", "following.updated_at AS valid_to"
+    in_order = {"key": ["location_name"], "time": "since"}
+    since = F.coalesce("updated_at", instant(datetime.min))
+    named = entries.where("location_name IS NOT NULL")
+    effective = first_per_key(named, ["location_name", "updated_at"], ["update_id DESC"])
+    same = " AND ".join(f"previous.{value} = {value}" for value in (f"{CENTRE}.lon", f"{CENTRE}.lat", RADIUS))
+    linked = with_neighbours(effective.withColumn("since", since), previous=[CENTRE, RADIUS], **in_order)
+    changes = materialize(linked.where(f"({same}) IS NOT TRUE").select(*entries.columns))
+    numbered = with_row_number(changes.withColumn("since", since), "version_no", **in_order)
+    return with_neighbours(numbered, following=["updated_at"], **in_order).selectExpr(
+        *ZONES.columns, "version_no", "update_id", "updated_at AS valid_from", "following.updated_at AS valid_to"
     )
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyvigil.jobs.setup import apply_zone_updates, attach
+from skyvigil.jobs.setup import attach
+from skyvigil.jobs.zones import ZONE_VERSIONS, apply_zone_updates
 from skyvigil.operators import overlaps, zones
 from skyvigil.operators.history import last_positions
 from skyvigil.operators.nearest import nearest_zones
@@ -22,6 +23,16 @@ def zone_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return stored.selectExpr("location_name", f"{zones.CENTRE}.*", f"{zones.RADIUS} AS radius_m")
 
 
+def zone_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge the zone updates into a store's versions, and return each version with its period in force."""
+    data, folder = DataFolder(spark, data_dir), work_folder(spark, work_dir, "zone-history")
+    store = attach(data, f"{folder}/store", [ZONES])
+    apply_zone_updates(store, data.read(ZONE_UPDATES), Target(f"{folder}/rejects"), keep_versions=True)
+    shape = [f"{zones.CENTRE}.*", f"{zones.RADIUS} AS radius_m"]
+    versions = store.snapshot().read(ZONE_VERSIONS)
+    return versions.selectExpr("location_name", "version_no", *shape, "update_id", "valid_from", "valid_to")
+
+
 def zone_update_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the invalid zone updates to a rejects table, and list them with their reason."""
     rejects = Target(f"{work_folder(spark, work_dir, 'zone-update-check')}/rejects")

@@ -43,3 +43,18 @@ FROM last_seen p LEFT JOIN current_zones z ON radius_m > 0
 QUALIFY row_number() OVER (
     PARTITION BY drone_id ORDER BY {distance("p", "z")} - radius_m, location_name) = 1
 """
+
+ZONE_HISTORY = f"""
+WITH {CURRENT_ZONES},
+effective AS (
+    FROM stored_zones
+    UNION ALL BY NAME
+    FROM valid_updates QUALIFY update_id = max(update_id) OVER (PARTITION BY location_name, updated_at)),
+changes AS (
+    FROM effective
+    QUALIFY (lon, lat, radius_m) IS DISTINCT FROM
+        lag((lon, lat, radius_m)) OVER (PARTITION BY location_name ORDER BY updated_at NULLS FIRST))
+SELECT location_name, row_number() OVER in_order AS version_no, lon, lat, radius_m, update_id,
+       updated_at AS valid_from, lead(updated_at) OVER in_order AS valid_to
+FROM changes WINDOW in_order AS (PARTITION BY location_name ORDER BY updated_at NULLS FIRST)
+"""

@@ -8,7 +8,7 @@ from skyvigil.operators import geofence, incidents
 from skyvigil.operators.geofence import Geofence
 from skyvigil.operators.reports import accepted_positions
 from skyvigil.operators.spatial import CircleIndex
-from skyvigil.operators.zones import CENTRE, RADIUS, zone_versions
+from skyvigil.operators.zones import CENTRE, RADIUS, log_entries, zone_versions
 from skyvigil.schemas import HISTORY, REPORTS, ZONE_UPDATES, ZONES
 from tests.awkward import PLACES
 from tests.support import at, bag, frame, haversine, listed, moved, physical_plan, position, report
@@ -75,7 +75,7 @@ def test_a_report_meets_the_version_in_force_when_it_arrives(spark):
         (5, at(5000), "zone", "POINT(0 0)", 0),
     ]
     stored = frame(spark, ZONES, [("zone", ORIGIN, 100)])
-    versions = zone_versions(stored, frame(spark, ZONE_UPDATES, updates))
+    versions = zone_versions(log_entries(stored, frame(spark, ZONE_UPDATES, updates)))
     arrivals = [0, 9.999999, 10, 10.000001, 4999, 5000]
     reports = frame(spark, REPORTS, [report(n, 0, received=time) for n, time in enumerate(arrivals)])
     hits = geofence.hits_on_arrival(accepted_positions(reports), versions, at(0), at(5000))
