@@ -6,26 +6,38 @@ store has already is refused, so sending a batch again raises no alert twice.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvigil import rules
-from skyvigil.functions.times import HOUR, from_epoch_micros, instant, micros, period_start
+from skyvigil.functions.times import HOUR, micros
 from skyvigil.jobs.archive import stored_around
+from skyvigil.jobs.sweeps import sweep_overdue
 from skyvigil.operators import reports as checks
 from skyvigil.operators.geofence import Geofence
-from skyvigil.operators.history import of_drones, retained, without
+from skyvigil.operators.history import picker, retained, without
 from skyvigil.operators.registry import upsert_drones
-from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, INCURSIONS, REFUSED_REPORTS, ZONES
+from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, INCURSIONS, REFUSED_REPORTS, ZONES, Table
 from skyvigil.session import concurrently
 from skyvigil.sources.report_files import read_reports
-from skyvigil.sources.scratch import Scratch
+from skyvigil.sources.scratch import materialize, scratch_scope
 from skyvigil.sources.store import Store, Transaction
 from skyvigil.sources.targets import Outputs, Target
 
+# A hash of each row of a growing feed that was applied, by its hour of arrival counted from 1970.
+SEEN_ROWS = Table("ingested_rows", {"hour": "bigint", "digest": "bigint"})
+
+
+@dataclass(frozen=True)
+class Pending:
+    """Rows of a growing feed that the store lacks, and their hours' `marks`: row count and checksum."""
+
+    reports: DataFrame
+    marks: dict[str, list[int]]
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -62,7 +74,7 @@ class Ingested:
 
 @dataclass(frozen=True)
 class Ingest:
-    """The ingest job of one store. It writes to the `incursions` and `rejects` of `outputs`."""
+    """The ingest job of one store. It writes to the `incursions`, `archive` and `rejects` of `outputs`."""
 
     store: Store
     outputs: Outputs
@@ -70,9 +82,9 @@ class Ingest:
     keep: int = rules.RETAINED_REPORTS
 
     def apply(self, reports: DataFrame) -> Ingested:
-        """Apply one batch."""
+        """Apply one batch. The result's tables last as long as the enclosing `scratch_scope`."""
         with self.store.begin() as transaction:
-            return self.stage(transaction, reports, Scratch(self.store.spark))
+            return self.stage(transaction, reports)
 
     def apply_once(self, batch_no: int, reports: DataFrame) -> bool:
         """Apply a batch of a series with rising numbers, unless the store is past it already.
@@ -83,23 +95,57 @@ class Ingest:
         finished = transaction.progress.get("ingest")
         if finished is not None and batch_no <= finished:
             return False
-        with Scratch(self.store.spark) as scratch, transaction:
-            self.stage(transaction, reports, scratch)
+        with scratch_scope(self.store.spark), transaction:
+            self.stage(transaction, reports)
             transaction.progress["ingest"] = batch_no
         return True
 
-    def catch_up(self, feed: DataFrame) -> list[int]:
-        """Apply the hours of arrival that the store lacks, in order, and return their numbers.
+    def catch_up(self, feed: DataFrame, hourly: bool = True) -> list[int]:
+        """Apply what a growing feed has gained, and return the hours of arrival that were new or changed.
 
-        An hour counts as done once it is applied, so `feed` must hold whole hours only.
+        Each such hour is a batch of its own, unless `hourly` is off. Other hours have no effect.
         """
-        return [hour for hour, batch in hourly_batches(feed).items() if self.apply_once(hour, batch)]
+        with scratch_scope(self.store.spark):
+            batches = self.pending(feed, hourly)
+            for batch in batches:
+                with scratch_scope(self.store.spark), self.store.begin() as transaction:
+                    self.stage_pending(transaction, batch)
+        return [int(hour) for batch in batches for hour in batch.marks]
+
+    def pending(self, feed: DataFrame, hourly: bool = True) -> list[Pending]:
+        """The batches that `catch_up` would apply, in order. The feed is scanned twice for all of them."""
+        state = self.store.begin().base
+        applied = state.progress.get(SEEN_ROWS.name, {})
+        # Records too broken to have an arrival time go with an hour of their own, to be refused there.
+        hour = F.expr(f"ifnull(unix_micros(received_at) div {micros(HOUR)}, -1)")
+        keyed = feed.withColumns({"hour": hour, "digest": F.xxhash64(*feed.columns)})
+        marks = sorted(keyed.groupBy("hour").agg(F.count("*"), F.bit_xor("digest")).collect())
+        changed = {str(hour): mark for hour, *mark in marks if applied.get(str(hour)) != mark}
+        if not changed:
+            return []
+        unseen = keyed.where(f"hour IN ({', '.join(changed)})")
+        if grown := changed.keys() & applied.keys():
+            seen = state.read(SEEN_ROWS).where(f"hour IN ({', '.join(grown)})")
+            unseen = unseen.distinct().join(seen, SEEN_ROWS.columns, "left_anti")
+        rows = materialize(unseen, partition_by=["hour"])
+        if not hourly:
+            return [Pending(rows, changed)]
+        return [Pending(rows.where(f"hour = {hour}"), {hour: mark}) for hour, mark in changed.items()]
+
+    def stage_pending(self, transaction: Transaction, batch: Pending) -> None:
+        """`stage` a batch of a growing feed, together with the record of its rows."""
+        concurrently(
+            self.store.spark,
+            lambda: self.stage(transaction, batch.reports.drop(*SEEN_ROWS.columns)),
+            lambda: transaction.append(SEEN_ROWS, batch.reports),
+        )
+        transaction.progress.setdefault(SEEN_ROWS.name, {}).update(batch.marks)
 
-    def stage(self, transaction: Transaction, reports: DataFrame, scratch: Scratch) -> Ingested:
+    def stage(self, transaction: Transaction, reports: DataFrame) -> Ingested:
         """Write all effects of a batch into `transaction`, and leave the commit to the caller."""
         before = transaction.base
         stored = stored_around(before, checks.valid_reports(reports), [HISTORY, ARCHIVE])
-        firsts = scratch.table(checks.with_stored_flag(checks.first_arrivals(reports), stored))
+        firsts = materialize(checks.with_stored_flag(checks.first_arrivals(reports), stored))
         accepted = checks.to_positions(firsts.where("NOT already_stored"))
 
         def raise_alerts() -> Target:
@@ -110,22 +156,22 @@ class Ingest:
             refused = checks.refused_reports(reports, firsts)
             transaction.publish(self.outputs.rejects, refused, REFUSED_REPORTS)
 
-        update = partial(self._update_drones, transaction, accepted.select(*HISTORY.columns), scratch)
+        update = partial(self._update_drones, transaction, accepted.select(*HISTORY.columns))
         changes, alerts, _ = concurrently(self.store.spark, update, raise_alerts, set_aside_rejects)
         return Ingested(*changes, alerts)
 
     def _update_drones(
-        self, transaction: Transaction, new: DataFrame, scratch: Scratch
+        self, transaction: Transaction, new: DataFrame
     ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """Change registry, history and archive for the drones with `new` positions, and no others."""
         before = transaction.base
-        heard = scratch.table(
+        heard = materialize(
             new.groupBy("drone_id").agg(
                 F.expr("count(*) AS accepted"), F.expr("max(event_timestamp) AS event_timestamp")
             )
         )
-        touched = partial(of_drones, drones=heard)
-        held = scratch.table(before.read(HISTORY, only=touched))
+        touched = picker(heard)
+        held = materialize(before.read(HISTORY, only=touched))
         registered = before.read(DRONES, only=touched)
         kept, registry, archive = concurrently(
             self.store.spark,
@@ -133,7 +179,8 @@ class Ingest:
             lambda: transaction.upsert(DRONES, upsert_drones(registered, held, heard, self.timeout)),
             lambda: stored_around(before, held),
         )
-        transaction.append(ARCHIVE, without(without(held, archive).unionByName(new), kept))
+        moved = transaction.append(ARCHIVE, without(without(held, archive).unionByName(new), kept))
+        transaction.publish(self.outputs.archive, moved, ARCHIVE)
         return heard, held, kept, registry
 
 
@@ -149,14 +196,11 @@ def ingest_files(
     return job.apply(read_reports(spark, report_folder, file_format))
 
 
-def hourly_batches(feed: DataFrame) -> dict[int, DataFrame]:
-    """The feed's reports per hour of arrival, in order. Hours are numbered from 1970."""
-    starts = feed.select(F.unix_micros(period_start("received_at", HOUR))).dropna().distinct()
-    arrival = F.col("received_at")
-    batches = {}
-    for (start,) in sorted(starts.collect()):
-        hour = from_epoch_micros(start)
-        in_hour = (arrival >= instant(hour)) & (arrival < instant(hour + HOUR))
-        # Records too broken to have an arrival time go with the first batch, to be refused there.
-        batches[start // micros(HOUR)] = feed.where(in_hour if batches else in_hour | arrival.isNull())
-    return batches
+def run_cycle(store: Store, reports: DataFrame, as_of: datetime, outputs: Outputs) -> None:
+    """Ingest the reports that are new as one batch, and then alert the drones overdue at `as_of`.
+
+    Running it again, also after a stop at any point, loses and repeats nothing in any output.
+    """
+    with scratch_scope(store.spark):
+        Ingest(store, outputs).catch_up(reports, hourly=False)
+        sweep_overdue(store, outputs.missing, as_of)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvigil.jobs import exports
+from skyvigil.jobs.ingest import run_cycle
+from skyvigil.jobs.setup import attach
 from skyvigil.plans.common import FLAT_POSITION, WATCH_END, work_folder
 from skyvigil.schemas import ARCHIVE, EXPORT_LINES, INCURSIONS, MISSING, REPORTS, ZONES
 from skyvigil.sources.csv_lines import read_lines
@@ -37,6 +39,23 @@ def export_archive(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return read_lines(spark, ARCHIVE, target.path)
 
 
+def ingest_sweep_export(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime = WATCH_END
+) -> DataFrame:
+    """Run one cycle of ingest and sweep on a store, and return the records in its three CSV targets."""
+    data, folder = DataFolder(spark, data_dir), work_folder(spark, work_dir, "cycle")
+    outputs = Outputs.under(folder, "csv")
+    run_cycle(attach(data, f"{folder}/store"), data.read(REPORTS), as_of, outputs)
+    layouts = {"incursions": INCURSIONS, "missing": MISSING, "archive": ARCHIVE}
+    records = (
+        getattr(outputs, name).read(spark, table).withColumn("export_target", F.lit(name))
+        for name, table in layouts.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), records).select(
+        "export_target", *FLAT_POSITION, "location_name", "distance_from_metres"
+    )
+
+
 def export_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load earlier exports into typed tables, and return each good line once."""
     lines = DataFolder(spark, data_dir).read(EXPORT_LINES)

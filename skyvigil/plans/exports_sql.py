@@ -1,6 +1,16 @@
 """The results of `plans.exports` in DuckDB SQL."""
 
-from skyvigil.plans.common_sql import ACCEPTED, HITS, SILENCES, TRACKS, coordinate
+from skyvigil.plans.common_sql import (
+    ACCEPTED,
+    FLAT_POSITION,
+    HITS,
+    RECENT,
+    SILENCES,
+    TRACKS,
+    WATCH_END,
+    coordinate,
+)
+from skyvigil.plans.store_sql import INGESTED
 
 
 def _line(lon: str, lat: str, *last_fields: str) -> str:
@@ -52,3 +62,23 @@ WHERE drone_id IS NOT NULL AND event_timestamp IS NOT NULL AND abs(lon) <= 180 A
            WHEN export_target IN ('missing', 'archive')
            THEN location_name IS NULL AND (f.stale = '' OR location_is_stale IS NOT NULL) END
 """
+
+INGEST_SWEEP_EXPORT = f"""
+WITH {INGESTED}, {RECENT},
+newest AS (
+    FROM merged WHERE age = 1
+    UNION ALL BY NAME
+    SELECT {FLAT_POSITION} FROM last_seen ANTI JOIN accepted USING (drone_id)),
+heard AS (SELECT drone_id, max(event_timestamp) + INTERVAL 2 MINUTE AS armed FROM accepted GROUP BY ALL),
+records AS (
+    SELECT 'incursions' AS export_target, * REPLACE (zone_lon AS lon, zone_lat AS lat) FROM hits
+    UNION ALL BY NAME SELECT 'archive' AS export_target, {FLAT_POSITION} FROM moved
+    UNION ALL BY NAME
+    SELECT 'missing' AS export_target, {FLAT_POSITION}
+    FROM newest LEFT JOIN heard USING (drone_id) LEFT JOIN drones d USING (drone_id)
+    WHERE if(is_new OR d.drone_id IS NULL, armed, declare_missing_date) < {WATCH_END})
+SELECT export_target, drone_id, date_trunc('millisecond', event_timestamp) AS event_timestamp,
+       printf('%.12f', lon)::DOUBLE AS lon, printf('%.12f', lat)::DOUBLE AS lat, drone_speed_mps,
+       location_name, distance_from_metres
+FROM records
+"""

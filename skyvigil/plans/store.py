@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyvigil import rules
 from skyvigil.jobs import lookups
-from skyvigil.jobs.ingest import Ingest, hourly_batches, ingest_files
+from skyvigil.jobs.ingest import Ingest, ingest_files
 from skyvigil.jobs.setup import attach, bootstrap
 from skyvigil.operators.history import whole_history
 from skyvigil.plans.common import WATCH_START, work_folder
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, INCURSIONS, POSITION_KEY, REPORTS, ZONES
-from skyvigil.sources.scratch import Scratch
+from skyvigil.sources.scratch import scratch_scope
 from skyvigil.sources.tables import DataFolder
 from skyvigil.sources.targets import Outputs
 
 QUIET_SINCE = WATCH_START - rules.SILENCE_TIMEOUT
 
+# Two views have one row per minute, so the calendar bounds them. Joined by a shuffle, all missing drones
+# would meet on the null minute.
 FLEET_OVERVIEW = """
-SELECT drone_id,
+SELECT /*+ BROADCAST(activity, peers) */ drone_id,
        latest.event_timestamp AS latest_report,
        latest.event_timestamp < ? AS quiet,
        activity.how_many AS minute_reports,
@@ -64,11 +66,12 @@ def report_ingest_resumable(
     data, folder = DataFolder(spark, data_dir), work_folder(spark, work_dir, "hourly-ingest")
     job = Ingest(attach(data, f"{folder}/store"), Outputs.under(f"{folder}/outputs"))
     feed = data.read(REPORTS)
-    if len(batches := hourly_batches(feed)) > 1:
-        first, second, *_ = batches
-        job.apply_once(first, batches[first])
-        with Scratch(spark) as scratch:
-            job.stage(job.store.begin(), batches[second], scratch)
+    with scratch_scope(spark):
+        for batch, finished in zip(job.pending(feed), (True, False)):
+            transaction = job.store.begin()
+            job.stage_pending(transaction, batch)
+            if finished:
+                transaction.commit()
     job.catch_up(feed)
 
     final = job.store.snapshot()

@@ -1,6 +1,6 @@
 """The results of `plans.store` in DuckDB SQL."""
 
-from skyvigil.plans.common_sql import HITS, RECENT, WHOLE_HISTORY, first_arrivals
+from skyvigil.plans.common_sql import FLAT_POSITION, HITS, RECENT, WHOLE_HISTORY, first_arrivals
 
 STORE_BOOTSTRAP = """
 SELECT 'important_locations' AS object_name, count(*) AS row_count FROM important_locations
@@ -15,19 +15,21 @@ UNION ALL SELECT 'missing_drone_maxdate', 1
 UNION ALL SELECT 'latest_drone_activity', count(DISTINCT drone_id) FROM drone_locations
 """
 
-_UNSTORED = "position_reports ANTI JOIN whole_history USING (drone_id, event_timestamp)"
+UNSTORED = "position_reports ANTI JOIN whole_history USING (drone_id, event_timestamp)"
 
 # `merged` holds the new and the recent positions of each drone with an accepted report.
-_INGESTED = f"""{WHOLE_HISTORY}, {first_arrivals(_UNSTORED)}, {HITS},
-merged AS (
+MERGED = f"""merged AS (
     SELECT *, row_number() OVER (PARTITION BY drone_id ORDER BY event_timestamp DESC) AS age
-    FROM (SELECT drone_id, event_timestamp, true AS is_new FROM accepted
+    FROM (SELECT {FLAT_POSITION}, true AS is_new FROM accepted
           UNION ALL
-          SELECT drone_id, event_timestamp, false
-          FROM drone_locations SEMI JOIN accepted USING (drone_id)))"""
+          SELECT drone_id, event_timestamp, drone_location.lon, drone_location.lat, drone_speed_mps, false
+          FROM drone_locations SEMI JOIN accepted USING (drone_id))),
+moved AS (FROM merged ANTI JOIN old_drone_locations USING (drone_id, event_timestamp) WHERE age > 10)"""
+
+INGESTED = f"{WHOLE_HISTORY}, {first_arrivals(UNSTORED)}, {HITS}, {MERGED}"
 
 REPORT_INGEST = f"""
-WITH {_INGESTED},
+WITH {INGESTED},
 per_drone AS (
     SELECT drone_id, count(*) FILTER (is_new) AS accepted,
            min(event_timestamp) FILTER (age <= 10) AS oldest_kept,
@@ -42,7 +44,7 @@ FROM per_drone p LEFT JOIN drones d USING (drone_id)
 """
 
 REPORT_INGEST_RESUMABLE = f"""
-WITH {_INGESTED},
+WITH {INGESTED},
 final AS (
     SELECT drone_id, event_timestamp, if(age <= 10, 'hot', 'archive') AS tier FROM merged
     UNION ALL

@@ -2,13 +2,14 @@ from pathlib import Path
 
 import pytest
 
-from skyvigil.jobs import archive, lookups, setup
-from skyvigil.jobs.ingest import Ingest
+from skyvigil.jobs import archive, lookups, setup, zones
+from skyvigil.jobs.ingest import Ingest, run_cycle
 from skyvigil.schemas import (
     ARCHIVE,
     DRONES,
     HISTORY,
     INCURSIONS,
+    MISSING,
     REFUSED_REPORTS,
     REFUSED_UPDATES,
     REPORTS,
@@ -57,7 +58,7 @@ def test_copies_that_break_a_constraint_give_no_store(spark, tmp_path):
 def test_zone_updates_are_stored_and_bad_ones_kept_whole(spark, tmp_path):
     store, rejects = store_of(spark, tmp_path, {ZONES: [ZONE]}), Target(str(tmp_path / "rejects"))
     good, bad = (1, at(0), "new", "POINT(5 5)", 7), (2, at(0), "zone", "POINT(5)", 7)
-    setup.apply_zone_updates(store, frame(spark, ZONE_UPDATES, [good, bad]), rejects)
+    zones.apply_zone_updates(store, frame(spark, ZONE_UPDATES, [good, bad]), rejects)
     assert contents(store, ZONES) == [[("new", OUTSIDE, 7), ZONE]]
     assert listed(rejects.read(spark, REFUSED_UPDATES)) == [(*bad, "bad_point")]
 
@@ -88,6 +89,49 @@ def test_a_batch_takes_effect_once_and_all_at_once(spark, tmp_path):
     assert listed(job.outputs.incursions.read(spark, INCURSIONS)) == [(1, at(20), (0, 0), 5, "zone", 0)]
 
 
+def test_rows_added_to_an_applied_hour_are_ingested_and_unchanged_hours_have_no_effect(spark, tmp_path):
+    job = Ingest(store_of(spark, tmp_path, {ZONES: [ZONE]}), Outputs.under(str(tmp_path)))
+    feed = [report(1, 0), report(None, 1), report(1, 3600)]
+    first_hour, _ = job.catch_up(frame(spark, REPORTS, feed))
+    feed += [report(2, 5), report(1, 0, received=6)]
+    assert job.catch_up(frame(spark, REPORTS, feed)) == [first_hour]
+    version = job.store.snapshot().version
+    assert (job.catch_up(frame(spark, REPORTS, feed)), job.store.snapshot().version) == ([], version)
+    alerts = listed(job.outputs.incursions.read(spark, INCURSIONS), "drone_id", "event_timestamp")
+    assert sorted(alerts) == [(1, at(0)), (1, at(3600)), (2, at(5))]
+    reasons = listed(job.outputs.rejects.read(spark, REFUSED_REPORTS), "reason")
+    assert sorted(reasons) == [("already_stored",), ("null_field",)]
+
+
+def test_a_cycle_that_is_stopped_and_run_again_sends_each_record_once(spark, tmp_path):
+    store, outputs = store_of(spark, tmp_path, {ZONES: [ZONE]}), Outputs.under(str(tmp_path), "csv")
+    reports = frame(spark, REPORTS, [report(None, 0), *(report(1, time) for time in range(12))])
+    with stop_at(Transaction, "_deliver"), pytest.raises(Stopped):
+        run_cycle(store, reports, at(500), outputs)
+    for _ in range(2):
+        run_cycle(store, reports, at(500), outputs)
+    assert [sorted(listed(outputs.archive.read(spark, ARCHIVE)))] == contents(store, ARCHIVE)
+    assert contents(store, ARCHIVE, DRONES) == [[position(1, 0), position(1, 1)], [(1, None)]]
+    assert listed(outputs.missing.read(spark, MISSING)) == [position(1, 11)]
+    assert outputs.incursions.read(spark, INCURSIONS).count() == 12
+    assert outputs.rejects.read(spark, REFUSED_REPORTS).count() == 1
+
+
+def test_late_and_repeated_zone_updates_give_the_versions_of_timely_ones(spark, tmp_path):
+    store, rejects = store_of(spark, tmp_path, {ZONES: [ZONE]}), Target(str(tmp_path / "rejects"))
+    same, wider, other = (1, at(9), "zone", "POINT(0 0)", 100), (2, at(5), "zone", "POINT(0 0)", 200), "POINT(5 5)"
+    for batch in ([same, (3, at(0), "new", other, 7), (4, at(0), None, other, 7)], [wider, same], [wider]):
+        zones.apply_zone_updates(store, frame(spark, ZONE_UPDATES, batch), rejects, keep_versions=True)
+    assert sorted(listed(store.snapshot().read(zones.ZONE_VERSIONS))) == [
+        ("new", OUTSIDE, 7, 1, 3, at(0), None),
+        (*ZONE, 1, None, None, at(5)),
+        (*ZONE, 3, 1, at(9), None),
+        ("zone", (0, 0), 200, 2, 2, at(5), at(9)),
+    ]
+    assert contents(store, ZONES) == [[("new", OUTSIDE, 7), ZONE]]
+    assert listed(rejects.read(spark, REFUSED_UPDATES), "update_id") == [(4,)]
+
+
 def test_a_stopped_move_loses_nothing_and_a_second_move_moves_nothing(spark, tmp_path):
     track = [position(1, time) for time in range(13)]
     store = store_of(spark, tmp_path, {HISTORY: track, ARCHIVE: track[:1]})
