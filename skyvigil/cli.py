@@ -4,14 +4,13 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvigil import rules
-from skyvigil.jobs import archive, exports, ingest, lookups, setup, sweeps
+from skyvigil.jobs import archive, exports, ingest, lookups, setup, sweeps, zones
 from skyvigil.plans.catalog import all_queries
-from skyvigil.schemas import ZONE_UPDATES, ZONES, Table
+from skyvigil.schemas import MESSAGES, ZONE_UPDATES, ZONES, Table
 from skyvigil.session import get_session
 from skyvigil.sources.report_files import FILE_FORMATS, read_reports
 from skyvigil.sources.store import Store
@@ -42,21 +41,24 @@ def _bootstrap(spark: SparkSession, args: Arguments) -> None:
 def _update_zones(spark: SparkSession, args: Arguments) -> None:
     """Add or replace zones from a Parquet table of updates."""
     updates = _read(spark, ZONE_UPDATES, args.updates)
-    setup.apply_zone_updates(Store(spark, args.store), updates, Target(args.rejects))
+    zones.apply_zone_updates(Store(spark, args.store), updates, Target(args.rejects), args.keep_versions)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Apply a folder of reports to the store."""
-    if args.hourly:
-        job = ingest.Ingest(Store(spark, args.store), Outputs.under(args.outputs))
-        job.catch_up(read_reports(spark, args.reports, args.format))
-    else:
-        ingest.ingest_files(spark, args.reports, args.store, args.outputs, args.format)
+    job = ingest.Ingest(Store(spark, args.store), _outputs(args))
+    (job.catch_up if args.hourly else job.apply)(read_reports(spark, args.reports, args.format))
+
+
+def _cycle(spark: SparkSession, args: Arguments) -> None:
+    """Ingest what is new in a folder of reports, and then alert the overdue drones."""
+    reports = read_reports(spark, args.reports, args.format)
+    ingest.run_cycle(Store(spark, args.store), reports, args.at, _outputs(args))
 
 
 def _sweep(spark: SparkSession, args: Arguments) -> None:
     """Alert overdue drones and mark them missing."""
-    store, missing = Store(spark, args.store), Outputs.under(args.outputs).missing
+    store, missing = Store(spark, args.store), _outputs(args).missing
     if args.mode == "overdue":
         sweeps.sweep_overdue(store, missing, args.at)
     else:
@@ -82,17 +84,15 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
-    """Run the live monitor on the report files that land in a folder."""
-    reports = read_reports(spark, args.reports, args.format, streaming=True)
-    feed = Feed(reports, ticks=wall_clock(spark) if args.wall_clock else None)
-    start_monitor(
-        feed.on_arrival_clock() if args.arrival_clock else feed,
-        _read(spark, ZONES, args.zones),
-        Outputs.under(args.outputs, args.output_format, tuple(args.off)),
-        Store(spark, args.store),
-        Run(args.progress, args.every),
-        partial(_read, spark, ZONE_UPDATES, args.zone_updates) if args.zone_updates else None,
-    ).awaitTermination()
+    """Run the live monitor on the report files or queue messages that land in a folder."""
+    ticks = wall_clock(spark) if args.wall_clock else None
+    if args.messages:
+        feed = Feed(spark.readStream.schema(MESSAGES.ddl).parquet(args.reports), ticks).decoded()
+    else:
+        feed = Feed(read_reports(spark, args.reports, args.format, streaming=True), ticks)
+    if args.arrival_clock:
+        feed = feed.on_arrival_clock()
+    start_monitor(feed, _outputs(args), Store(spark, args.store), Run(args.progress, args.every)).awaitTermination()
 
 
 def _drone(spark: SparkSession, args: Arguments) -> None:
@@ -129,23 +129,25 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_bootstrap, "tables", "store")
-    command(_update_zones, "updates", "store", "rejects")
+    cycle = command(_cycle, "reports", "store", "outputs")
     command(_tidy, "store")
     export = command(_export, "reports", "zones", "outputs")
     status = command(_status, "store")
 
+    update = command(_update_zones, "updates", "store", "rejects")
+    update.add_argument("--keep-versions", action="store_true", help="keep every version from now on")
+
     batch = command(_ingest, "reports", "store", "outputs")
-    batch.add_argument("--hourly", action="store_true", help="one batch per hour, skipping finished hours")
+    batch.add_argument("--hourly", action="store_true", help="one batch per hour, skipping rows seen before")
 
     sweep = command(_sweep, "store", "outputs")
     sweep.add_argument("--mode", choices=["overdue", "once", "drain"], default="overdue")
     sweep.add_argument("--band", type=_seconds, default=rules.SWEEP_BAND, help="of a pass, in seconds")
     sweep.add_argument("--cap", type=int, default=rules.SWEEP_CAP, help="drones per pass and shard")
 
-    live = command(_monitor, "reports", "zones", "store", "outputs", "progress")
+    live = command(_monitor, "reports", "store", "outputs", "progress")
     live.add_argument("--every", type=_seconds, help="seconds between micro-batches; else catch up and stop")
-    live.add_argument("--zone-updates", help="a folder of zone updates to follow")
-    live.add_argument("--output-format", choices=TARGET_FORMATS, default="parquet")
+    live.add_argument("--messages", action="store_true", help="the files hold queue messages")
     live.add_argument("--arrival-clock", action="store_true", help="time reports by their arrival")
     live.add_argument("--wall-clock", action="store_true", help="let deadlines pass while no report comes")
 
@@ -159,11 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "tables")
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s")
 
-    for reading in (batch, export, live):
+    for reading in (batch, cycle, export, live):
         reading.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the reports")
-    for timed in (sweep, export):
+    for timed in (sweep, cycle, export):
         timed.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(UTC), help="else now")
-    for writing in (export, live):
+    for sending in (batch, sweep, cycle, live):
+        sending.add_argument("--output-format", choices=TARGET_FORMATS, default="parquet")
+    for writing in (batch, sweep, cycle, export, live):
         writing.add_argument("--off", nargs="+", default=[], metavar="OUTPUT", help="outputs to switch off")
     for asking in (drone, status, sql, query):
         asking.add_argument("--save", help="write the whole result to this new Parquet folder")
@@ -174,6 +178,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _outputs(args: Arguments) -> Outputs:
+    return Outputs.under(args.outputs, args.output_format, tuple(args.off))
+
+
 def _read(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path)
 

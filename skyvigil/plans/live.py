@@ -5,15 +5,18 @@ The feed arrives in instalments, and the job is stopped and restarted between th
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
+from itertools import pairwise
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyvigil import rules
 from skyvigil.jobs.setup import attach
 from skyvigil.operators.views import ACTIVITY, LATEST_ACTIVITY
 from skyvigil.plans.common import FLAT_POSITION, WATCH_END, work_folder
@@ -25,27 +28,28 @@ from skyvigil.schemas import (
     MESSAGES,
     MISSING,
     POSITION_KEY,
+    REFUSED_MESSAGES,
+    REFUSED_REPORTS,
     REPORTS,
+    STORE_TABLES,
     ZONE_UPDATES,
     ZONES,
+    Table,
 )
 from skyvigil.sources import files
 from skyvigil.sources.messages import KEYED_MESSAGES, from_messages
-from skyvigil.sources.report_files import read_reports
 from skyvigil.sources.scratch import Scratch
-from skyvigil.sources.store import Store
 from skyvigil.sources.tables import DataFolder
 from skyvigil.sources.targets import Outputs, Target
 from skyvigil.streaming import jobs, steps, windows
+from skyvigil.streaming.batches import Progress
 from skyvigil.streaming.feed import Feed
-from skyvigil.streaming.replay import replay
+from skyvigil.streaming.replay import INSTALMENTS, Instalments, replay
 from skyvigil.streaming.run import Run
 
 log = logging.getLogger(__name__)
 
-# Nobody wants to wait out the real timeout at the end of a replay.
-REPLAY_TIMEOUT = timedelta(seconds=2)
-
+_SENT = ["kind", *POSITION_KEY, "location_name", "distance_from_metres"]
 _FLAT_INCURSION = [*FLAT_POSITION, "location_name", "distance_from_metres"]
 
 
@@ -54,8 +58,34 @@ def stream_monitor(
 ) -> DataFrame:
     """Everything that the whole monitor sends out, by `kind`: incursion, missing or archived."""
     site = _Site(spark, data_dir, work_dir, "monitor")
-    site.replay(lambda feed: jobs.start_monitor(feed, site.zones, site.outputs, site.store, site.run), until)
-    return _sent(spark, site.outputs).select("kind", *POSITION_KEY, "location_name", "distance_from_metres")
+    site.replay(lambda feed: jobs.start_monitor(feed, site.outputs, site.store, site.run), until)
+    return _sent(spark, site.outputs).select(*_SENT)
+
+
+def stream_monitor_from_store(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
+) -> DataFrame:
+    """`stream_monitor` on top of the stored tables, and each report that it `refused`."""
+    site = _Site(spark, data_dir, work_dir, "monitor", STORE_TABLES)
+    site.replay(lambda feed: jobs.start_monitor(feed, site.outputs, site.store, site.run), until)
+    refused = site.outputs.rejects.read(spark, REFUSED_REPORTS)
+    listed = refused.selectExpr("'refused' AS kind", *POSITION_KEY, "report_id")
+    return _sent(spark, site.outputs).select(*_SENT).unionByName(listed, allowMissingColumns=True)
+
+
+def queue_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
+) -> DataFrame:
+    """`stream_monitor` on the queue's messages, and each message that it `refused` as a dead letter."""
+    site = _Site(spark, data_dir, work_dir, "queue-monitor")
+
+    def start(feed: Feed) -> StreamingQuery:
+        return jobs.start_monitor(feed.decoded(), site.outputs, site.store, site.run)
+
+    replay(site.data.read(MESSAGES), start, until)
+    refused = site.outputs.rejects.read(spark, REFUSED_MESSAGES).selectExpr("'refused' AS kind", "message_id")
+    sent = _sent(spark, site.outputs).selectExpr("kind", "report_id AS message_id", *_SENT[1:])
+    return sent.unionByName(refused, allowMissingColumns=True)
 
 
 def stream_monitor_arrival_clock(
@@ -65,7 +95,7 @@ def stream_monitor_arrival_clock(
     site = _Site(spark, data_dir, work_dir, "monitor")
 
     def start(feed: Feed) -> StreamingQuery:
-        return jobs.start_monitor(feed.on_arrival_clock(), site.zones, site.outputs, site.store, site.run)
+        return jobs.start_monitor(feed.on_arrival_clock(), site.outputs, site.store, site.run)
 
     site.replay(start, until)
     return _sent(spark, site.outputs).selectExpr(
@@ -77,7 +107,7 @@ def stream_incursions(spark: SparkSession, data_dir: str, work_dir: str | None =
     """The live zone alerts."""
     site = _Site(spark, data_dir, work_dir, "zone-alerts")
     alerts = site.outputs.incursions
-    site.replay(lambda feed: jobs.start_zone_alerts(feed, site.zones, alerts, site.store, site.run))
+    site.replay(lambda feed: jobs.start_zone_alerts(feed, alerts, site.store, site.run))
     return alerts.read(spark, INCURSIONS).select(*_FLAT_INCURSION)
 
 
@@ -87,7 +117,7 @@ def stream_incursions_changing_zones(
     """The live zone alerts, each by the zones that were in force when its report arrived."""
     site = _Site(spark, data_dir, work_dir, "zone-alerts")
     alerts, updates = site.outputs.incursions, partial(site.data.read, ZONE_UPDATES)
-    site.replay(lambda feed: jobs.start_zone_alerts(feed, site.zones, alerts, site.store, site.run, updates))
+    site.replay(lambda feed: jobs.start_zone_alerts(feed, alerts, site.store, site.run, updates))
     written = alerts.read(spark, steps.VERSIONED_INCURSIONS)
     return written.select(*POSITION_KEY, "location_name", "radius_m", "distance_from_metres")
 
@@ -98,7 +128,7 @@ def queue_incursion_alerts(spark: SparkSession, data_dir: str, work_dir: str | N
     queue, dead_letters = Target(f"{site.folder}/alerts", "messages"), Target(f"{site.folder}/dead_letters")
 
     def start(feed: Feed) -> StreamingQuery:
-        return jobs.start_queue_alerts(feed.decoded(), site.zones, queue, dead_letters, site.store, site.run)
+        return jobs.start_queue_alerts(feed.decoded(), queue, dead_letters, site.store, site.run)
 
     replay(site.data.read(MESSAGES), start)
     # A queue may deliver a message more than once, so its readers drop repeats.
@@ -109,12 +139,10 @@ def queue_incursion_alerts(spark: SparkSession, data_dir: str, work_dir: str | N
 def stream_missing(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
-    """The live silence alerts. The number of untimely rows is logged, and saved as `intake.json`."""
-    site = _Site(spark, data_dir, work_dir, "silence-alerts")
-    runs = site.replay(lambda feed: windows.start_silence_alerts(feed, site.outputs.missing, site.run), until)
-    untimely = sum(map(windows.untimely_rows, runs))
-    log.warning("%d reports were dropped as untimely", untimely)
-    files.create_text(spark, f"{site.folder}/intake.json", json.dumps({"untimely": untimely}))
+    """The live silence alerts. How many rows were dropped, and why, is logged and saved as `intake.json`."""
+    site = _Site(spark, data_dir, work_dir, "silence-alerts", [])
+    site.replay(lambda feed: jobs.start_silence_alerts(feed, site.outputs.missing, site.store, site.run), until)
+    site.report("intake", Progress.of("silence_alerts", site.store.snapshot()).intake)
     return site.outputs.missing.read(spark, MISSING).select(*FLAT_POSITION)
 
 
@@ -122,43 +150,48 @@ def stream_missing_from_store(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
     """The live silence alerts of a job that takes over the stored registry's open deadlines."""
-    site = _Site(spark, data_dir, work_dir, "takeover")
-    store, alerts = attach(site.data, site.store.path, [DRONES, HISTORY]), site.outputs.missing
-    site.replay(lambda feed: jobs.start_silence_alerts_from_store(feed, alerts, store, site.run), until)
+    site = _Site(spark, data_dir, work_dir, "takeover", [DRONES, HISTORY])
+    alerts = site.outputs.missing
+    site.replay(lambda feed: jobs.start_silence_alerts(feed, alerts, site.store, site.run), until)
     return alerts.read(spark, steps.SILENCE_ALERTS).select(*FLAT_POSITION, "from_store")
 
 
 def stream_missing_wall_clock(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, timeout: timedelta = REPLAY_TIMEOUT
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, timeout: timedelta = rules.SILENCE_TIMEOUT
 ) -> DataFrame:
-    """The alerts that the wall clock raises when the whole feed is delivered and then stops.
+    """The alerts that the wall clock raises when the feed comes in instalments and then stops.
 
-    Each drone comes once, with its last position, its deadline and the time of the alert.
+    Each instalment re-arms the drones in it. The query then waits out the real timeout, so it takes over
+    two minutes. An alert has the drone's last position, its deadline and the time of the alert. How often
+    the job checked is logged and saved as `cadence.json`.
     """
-    site = _Site(spark, data_dir, work_dir, "wall-clock")
-    alerts = site.outputs.missing
+    site = _Site(spark, data_dir, work_dir, "wall-clock", [])
+    alerts, checks = site.outputs.missing, {}
     with Scratch(spark) as scratch:
-        inbox = f"{scratch.path}/inbox"
-        site.data.read(REPORTS).write.parquet(inbox)
-        reports = read_reports(spark, inbox, streaming=True)
-        query = windows.start_wall_clock_alerts(reports, alerts, site.run.progress_folder, timeout)
+        reports = Instalments(site.data.read(REPORTS), INSTALMENTS, scratch)
+        query = windows.start_wall_clock_alerts(reports.stream, alerts, site.run.progress_folder, timeout)
         try:
-            _wait_out(query, timeout)
+            while reports.waiting:
+                reports.deliver_next()
+                checks.update(_checks_until(query, datetime.now(UTC)))
+            checks.update(_checks_until(query, datetime.now(UTC) + timeout))
         finally:
             query.stop()
+    gaps = [(checks[b] - checks[a]).total_seconds() / (b - a) for a, b in pairwise(sorted(checks))]
+    site.report("cadence", {"median_seconds": median(gaps), "longest_seconds": max(gaps)})
     return alerts.read(spark, windows.WALL_CLOCK_ALERTS).select(*FLAT_POSITION, "deadline", "alerted_at")
 
 
 def stream_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The reports that newer ones displace from their drone's ten on a live feed."""
-    site = _Site(spark, data_dir, work_dir, "retention")
+    site = _Site(spark, data_dir, work_dir, "retention", [])
     site.replay(lambda feed: jobs.start_retention(feed, site.outputs.archive, site.store, site.run))
     return site.outputs.archive.read(spark, ARCHIVE).select(*FLAT_POSITION)
 
 
 def stream_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The live view of retained reports per minute."""
-    site = _Site(spark, data_dir, work_dir, "activity")
+    site = _Site(spark, data_dir, work_dir, "activity", [])
     no_archive = replace(site.outputs.archive, enabled=False)
     site.replay(lambda feed: jobs.start_retention(feed, no_archive, site.store, site.run))
     return site.store.snapshot().read(ACTIVITY)
@@ -168,7 +201,7 @@ def stream_registry(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = WATCH_END
 ) -> DataFrame:
     """The live registry: each drone's latest report and its deadline, null once that has passed."""
-    site = _Site(spark, data_dir, work_dir, "registry")
+    site = _Site(spark, data_dir, work_dir, "registry", [])
     site.replay(lambda feed: jobs.start_registry(feed, site.store, site.run), until)
     final = site.store.snapshot()
     latest = final.read(LATEST_ACTIVITY).toDF("drone_id", "latest_report")
@@ -188,28 +221,37 @@ def stream_zone_alert_rates(spark: SparkSession, data_dir: str, work_dir: str |
     """Alerts and intruders per zone over five-minute windows that start every minute."""
     site = _Site(spark, data_dir, work_dir, "alert-rates")
     rates = Target(f"{site.folder}/rates")
-    site.replay(lambda feed: windows.start_alert_rates(feed, site.zones, rates, site.run))
+    site.replay(lambda feed: windows.start_alert_rates(feed, site.zones, rates, site.store, site.run))
     return rates.read(spark, windows.ALERT_RATES)
 
 
 class _Site:
     """The recorded input of one live job, and its outputs, store and progress in a work folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None, purpose: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None,
+        purpose: str,
+        stored: Sequence[Table] = (ZONES,),
+    ):
         self.data = DataFolder(spark, data_dir)
         self.folder = work_folder(spark, work_dir, purpose)
         self.outputs = Outputs.under(self.folder)
-        self.store = Store(spark, f"{self.folder}/store")
+        self.store = attach(self.data, f"{self.folder}/store", stored)
         self.run = Run(f"{self.folder}/progress")
 
     @property
     def zones(self) -> DataFrame:
         return self.data.read(ZONES)
 
-    def replay(
-        self, start: Callable[[Feed], StreamingQuery], until: datetime | None = None
-    ) -> list[StreamingQuery]:
-        return replay(self.data.read(REPORTS), start, until)
+    def replay(self, start: Callable[[Feed], StreamingQuery], until: datetime | None = None) -> None:
+        replay(self.data.read(REPORTS), start, until)
+
+    def report(self, name: str, figures: dict) -> None:
+        log.warning("%s: %s", name, figures)
+        files.create_text(self.data.spark, f"{self.folder}/{name}.json", json.dumps(figures))
 
 
 def _sent(spark: SparkSession, outputs: Outputs) -> DataFrame:
@@ -226,11 +268,10 @@ def _sent(spark: SparkSession, outputs: Outputs) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _wait_out(query: StreamingQuery, timeout: timedelta) -> None:
-    """Wait until the job has checked for silences `timeout` after its first micro-batch."""
-    heard_by = None
+def _checks_until(query: StreamingQuery, moment: datetime) -> Iterator[tuple[int, datetime]]:
+    """The number and start of the job's micro-batches, until one has checked for silences at `moment`."""
     while not query.awaitTermination(0.1):
         if progress := query.lastProgress:
-            heard_by = heard_by or datetime.fromisoformat(progress.eventTime["max"])
-            if datetime.fromisoformat(progress.eventTime["watermark"]) >= heard_by + timeout:
+            yield progress.batchId, datetime.fromisoformat(progress.timestamp)
+            if datetime.fromisoformat(progress.eventTime["watermark"]) > moment:
                 return

@@ -12,10 +12,12 @@ from skyvigil.plans.common_sql import (
     SILENCES,
     TRACKS,
     WATCH_END,
+    WHOLE_HISTORY,
     distance,
     first_arrivals,
 )
 from skyvigil.plans.feed_sql import DECODED_MESSAGES
+from skyvigil.plans.store_sql import MERGED, UNSTORED
 
 _SENT = f"""{HITS}, {SILENCES},
 sent AS (
@@ -59,18 +61,36 @@ SELECT drone_id::VARCHAR AS message_key, {_ALERT} FROM hits
 
 STREAM_MISSING = f"WITH {ACCEPTED_LIVE}, {SILENCES} SELECT {FLAT_POSITION} FROM silences"
 
-STREAM_MISSING_FROM_STORE = f"""
-WITH {ACCEPTED_LIVE}, {RECENT},
+_SILENCES_AFTER_STORE = f"""{RECENT},
 armed AS (
     SELECT {FLAT_POSITION}, true AS from_store, declare_missing_date AS deadline
     FROM last_seen LEFT JOIN drones USING (drone_id)
     UNION ALL
     SELECT {FLAT_POSITION}, false, {DEADLINE}
     FROM accepted a ANTI JOIN last_seen s
-      ON a.drone_id = s.drone_id AND a.event_timestamp <= s.event_timestamp)
-SELECT * EXCLUDE (deadline) FROM armed
-QUALIFY deadline < least(
-    lead(event_timestamp) OVER (PARTITION BY drone_id ORDER BY event_timestamp), {WATCH_END})
+      ON a.drone_id = s.drone_id AND a.event_timestamp <= s.event_timestamp),
+silences AS (
+    SELECT * EXCLUDE (deadline) FROM armed
+    QUALIFY deadline < least(
+        lead(event_timestamp) OVER (PARTITION BY drone_id ORDER BY event_timestamp), {WATCH_END}))"""
+
+STREAM_MISSING_FROM_STORE = f"WITH {ACCEPTED_LIVE}, {_SILENCES_AFTER_STORE} FROM silences"
+
+STREAM_MONITOR_FROM_STORE = f"""
+WITH {WHOLE_HISTORY}, {first_arrivals(UNSTORED, IS_TIMELY)}, {HITS}, {MERGED}, {_SILENCES_AFTER_STORE}
+SELECT 'incursion' AS kind, drone_id, event_timestamp, location_name, distance_from_metres FROM hits
+UNION ALL BY NAME SELECT 'missing' AS kind, drone_id, event_timestamp FROM silences
+UNION ALL BY NAME SELECT 'archived' AS kind, drone_id, event_timestamp FROM moved
+UNION ALL BY NAME
+SELECT DISTINCT 'refused' AS kind, drone_id, event_timestamp, report_id
+FROM position_reports ANTI JOIN accepted USING (report_id)
+"""
+
+QUEUE_MONITOR = f"""
+WITH {DECODED_MESSAGES}, {first_arrivals("decoded", IS_TIMELY)}, {_SENT}
+SELECT kind, report_id AS message_id, drone_id, event_timestamp, location_name, distance_from_metres FROM sent
+UNION ALL BY NAME
+SELECT 'refused' AS kind, report_id AS message_id FROM decoded ANTI JOIN accepted USING (report_id)
 """
 
 STREAM_ARCHIVE = f"WITH {ACCEPTED_LIVE}, {TRACKS} SELECT {FLAT_POSITION} FROM tracks WHERE age > 10"

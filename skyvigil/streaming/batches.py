@@ -1,7 +1,7 @@
 """Committing a live job's micro-batches to the store, each exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -9,15 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyvigil.functions.times import from_epoch_micros, micros
-from skyvigil.operators.reports import to_positions, with_stored_flag
-from skyvigil.schemas import ARCHIVE, HISTORY
+from skyvigil.functions.times import EPOCH, from_epoch_micros, micros
+from skyvigil.operators.history import picker
+from skyvigil.operators.reports import to_positions, with_defect, with_stored_flag
+from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, POSITION_KEY, REPORTS, Table
 from skyvigil.session import concurrently
-from skyvigil.sources.scratch import Scratch
-from skyvigil.sources.store import Snapshot, Store, Transaction
+from skyvigil.sources.scratch import materialize, scratch_scope
+from skyvigil.sources.store import Snapshot, Store, Transaction, retried
 from skyvigil.streaming.feed import Feed
 from skyvigil.streaming.run import Run
 
+# The reason for a valid and timely report that was delivered too far out of order to be judged.
+BEHIND_WATERMARK = "behind_watermark"
+
+# Every live job keeps those reports in this table of its store. Batch ingest can still apply them.
+LATE_REPORTS = replace(REPORTS, name="late_reports")
+
+# The positions that the store had before a job's first report, as far as a report could repeat them.
+INHERITED_KEYS = Table(
+    "inherited_positions", {"drone_id": "bigint", "event_timestamp": "timestamp"}, key=tuple(POSITION_KEY)
+)
+
+_NEVER = -(2**62)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -25,16 +39,21 @@ class Batch:
 
     # The first arrivals as positions. While `overlaps_inherited`, they are flagged `already_stored`.
     firsts: DataFrame
-    # The raw rows that the job asked to see beside them.
+    # Keeps the rows of the drones among them.
+    of_heard: Callable[[DataFrame], DataFrame]
+    # The raw rows, with the `reason` of those that are invalid, untimely or behind the watermark.
     deliveries: DataFrame
+    # The rows of the job's windows that have closed, if it has any.
+    closed_windows: DataFrame
     first_arrival: datetime
     last_arrival: datetime
     # No report timed before this can come any more.
     settled_before: datetime
+    # The same as of the previous micro-batch, in microseconds since the epoch.
+    judged_before: int
     # Whether a report could be as old as a position that the store had before the job's first start.
     overlaps_inherited: bool
     transaction: Transaction
-    scratch: Scratch
 
     @property
     def positions(self) -> DataFrame:
@@ -45,14 +64,25 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class _Progress:
-    """What a live job notes in the store. Times are microseconds since the epoch."""
+class Progress:
+    """What a live job notes in the store with each commit. Times are microseconds since the epoch."""
 
-    # The version that the job found on its first start, and the newest position in that.
-    inherited_version: int
-    inherited_until: int | None
     batch_no: int = -1
     clock: int = 0
+    settled: int = _NEVER
+    # The latest time that the watermark had seen before the last micro-batch, and with it.
+    newest_before: int = _NEVER
+    newest: int = _NEVER
+    # The version that the job found on its first start, and the newest position in that.
+    inherited_version: int = 0
+    inherited_until: int = _NEVER
+    # Over the job's whole life: the rows `received`, and those `invalid`, `untimely` or `behind_watermark`.
+    intake: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, name: str, snapshot: Snapshot) -> "Progress":
+        """The progress of the job with this name."""
+        return cls(**snapshot.progress.get(name, {}))
 
 
 Step = Callable[[Batch], None]
@@ -63,7 +93,7 @@ class StoreJob:
     """A live job whose steps run side by side on each micro-batch, and are committed together.
 
     The commit records the micro-batch's number under `name`, so a micro-batch that Spark repeats
-    after a failure is recognised and skipped.
+    after a failure is recognised and skipped. If another job commits first, the steps are run again.
     """
 
     name: str
@@ -72,69 +102,129 @@ class StoreJob:
     # Steps that have work only when reports arrive, and steps that also follow the clock.
     on_reports: Sequence[Step] = ()
     on_clock: Sequence[Step] = ()
-
-    def start(self, run: Run, counted: DataFrame, deliveries: DataFrame | None = None) -> StreamingQuery:
-        """Start or resume the job on `counted`, which is one of the feed's update-mode streams."""
-        rows = counted.withColumn("role", F.lit("counted"))
-        for role, others in {"delivery": deliveries, "tick": self.feed.ticks}.items():
+    # What prepares the drones of an existing store for those steps, once, before the first micro-batch.
+    take_over: Sequence[Callable[[Transaction], None]] = ()
+    # Windows over `Feed.accepted_when_settled`. Without them, the steps get `Feed.accepted_at_once`.
+    windows: DataFrame | None = None
+
+    def start(self, run: Run) -> StreamingQuery:
+        """Start or resume the job."""
+        retried(self._take_over)
+        windowed = self.windows is not None
+        stateful = {"window": self.windows} if windowed else {"first": self.feed.accepted_at_once()}
+        rows = with_defect(self.feed.reports, self.feed.tolerance).withColumn("role", F.lit("delivery"))
+        for role, others in {**stateful, "tick": self.feed.ticks}.items():
             if others is not None:
                 rows = rows.unionByName(others.withColumn("role", F.lit(role)), allowMissingColumns=True)
-        writer = rows.writeStream.outputMode("update").foreachBatch(self._commit)
-        # A micro-batch without input would only evict state, which the next real one does as well.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        writer = rows.writeStream.outputMode("append" if windowed else "update").foreachBatch(self._receive)
+        # A micro-batch without input closes windows. Otherwise it would only evict state a little sooner.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(windowed)}
         return run.start(rows.sparkSession, writer, settings)
 
-    def _commit(self, rows: DataFrame, batch_no: int) -> None:
-        with Scratch(self.store.spark) as scratch:
+    def _take_over(self) -> None:
+        transaction = self.store.begin()
+        before, spark = transaction.base, self.store.spark
+        if self.name in before.progress or not any(map(before.has, (DRONES, HISTORY, ARCHIVE))):
+            return
+        newest = _stored_positions(before).selectExpr(f"ifnull(max(unix_micros(event_timestamp)), {_NEVER})")
+        with scratch_scope(spark):
+            (until,), *_ = concurrently(spark, newest.first, *(partial(f, transaction) for f in self.take_over))
+        transaction.progress[self.name] = asdict(Progress(inherited_version=before.version, inherited_until=until))
+        transaction.commit()
+
+    def _receive(self, rows: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.store.spark):
             # Even a repeated micro-batch is computed, since that is what restores Spark's own state.
-            rows = scratch.table(rows)
-            transaction = self.store.begin()
-            last = _progress(self.name, transaction)
-            if batch_no < last.batch_no:
-                raise RuntimeError(f"{self.store.path} is ahead of this job: is its progress folder right?")
-            if batch_no == last.batch_no:
-                return
-
-            first_arrival, last_arrival, has_reports = rows.selectExpr(
-                f"ifnull(min(unix_micros(received_at)), {last.clock})",
-                f"ifnull(max(unix_micros(received_at)), {last.clock})",
-                "bool_or(role != 'tick')",
-            ).first()
-            clock = max(last.clock, last_arrival)
-            firsts = to_positions(rows.where("role = 'counted'"))
-            inherited = self._inherited_positions(last, first_arrival)
-            batch = Batch(
-                firsts=firsts if inherited is None else scratch.table(with_stored_flag(firsts, inherited)),
-                deliveries=rows.where("role = 'delivery'").drop("role"),
-                first_arrival=from_epoch_micros(first_arrival),
-                last_arrival=from_epoch_micros(last_arrival),
-                settled_before=self.feed.settled_before(from_epoch_micros(clock)),
-                overlaps_inherited=inherited is not None,
-                transaction=transaction,
-                scratch=scratch,
-            )
-            steps = [*self.on_reports, *self.on_clock] if has_reports else self.on_clock
-            concurrently(self.store.spark, *(partial(step, batch) for step in steps))
-            transaction.progress[self.name] = asdict(replace(last, batch_no=batch_no, clock=clock))
-            transaction.commit()
-
-    def _inherited_positions(self, progress: _Progress, first_arrival: int) -> DataFrame | None:
-        """The inherited positions that a timely report could still repeat, unless none is that new."""
-        earliest = first_arrival - micros(self.feed.tolerance)
-        if progress.inherited_until is None or progress.inherited_until < earliest:
-            return None
-        snapshot = self.store.snapshot(progress.inherited_version)
-        stored = snapshot.read(HISTORY).unionByName(snapshot.read(ARCHIVE))
-        return stored.where(f"event_timestamp >= timestamp_micros({earliest})")
-
-
-def _progress(name: str, transaction: Transaction) -> _Progress:
-    if name in transaction.progress:
-        return _Progress(**transaction.progress[name])
-    newest = transaction.read(HISTORY).selectExpr("max(unix_micros(event_timestamp))")
-    return _Progress(transaction.base.version, newest.first()[0] if transaction.has(HISTORY) else None)
-
-
-def _positions_since(snapshot: Snapshot, earliest: int) -> DataFrame:
-    stored = snapshot.read(HISTORY).unionByName(snapshot.read(ARCHIVE))
-    return stored.where(f"event_timestamp >= timestamp_micros({earliest})")
+            retried(partial(self._commit, materialize(rows), batch_no))
+
+    def _commit(self, rows: DataFrame, batch_no: int) -> None:
+        transaction = self.store.begin()
+        last = Progress.of(self.name, transaction)
+        if batch_no < last.batch_no:
+            raise RuntimeError(f"{self.store.path} is ahead of this job: is its progress folder right?")
+        if batch_no == last.batch_no:
+            return
+
+        rows = self._with_late_reports_marked(rows, last)
+        times, intake = _summary(rows, last.clock)
+        clock, newest = max(last.clock, times["last_arrival"]), max(last.newest, times["newest"])
+        if self.windows is not None:
+            newest = max(newest, times["last_tick"] + micros(self.feed.tolerance))
+        firsts = to_positions(rows.where("role = 'first'"))
+        of_heard, overlaps_inherited = picker(firsts), times["oldest"] <= last.inherited_until
+        if overlaps_inherited:
+            inherited = self._inherited_keys(transaction, last, times["oldest"])
+            firsts = materialize(with_stored_flag(firsts, of_heard(inherited)))
+        batch = Batch(
+            firsts=firsts,
+            of_heard=of_heard,
+            deliveries=rows.where("role = 'delivery'").drop("role"),
+            closed_windows=rows.where("role = 'window'"),
+            first_arrival=from_epoch_micros(times["first_arrival"]),
+            last_arrival=from_epoch_micros(times["last_arrival"]),
+            settled_before=self.feed.settled_before(from_epoch_micros(clock)),
+            judged_before=last.settled,
+            overlaps_inherited=overlaps_inherited,
+            transaction=transaction,
+        )
+        steps = [*self.on_reports, *self.on_clock] if intake["received"] else [*self.on_clock]
+        if intake[BEHIND_WATERMARK]:
+            steps.append(_keep_late_reports)
+        concurrently(self.store.spark, *(partial(step, batch) for step in steps))
+        progress = replace(
+            last,
+            batch_no=batch_no,
+            clock=clock,
+            settled=micros(batch.settled_before - EPOCH),
+            newest_before=last.newest,
+            newest=newest,
+            intake={kind: last.intake.get(kind, 0) + count for kind, count in intake.items()},
+        )
+        transaction.progress[self.name] = asdict(progress)
+        transaction.commit()
+
+    def _with_late_reports_marked(self, rows: DataFrame, last: Progress) -> DataFrame:
+        """Give a reason to the deliveries that Spark drops without a trace.
+
+        It judges lateness by the watermark that the previous micro-batch ran with, in milliseconds.
+        """
+        watermark = (last.newest_before // 1000 - micros(self.feed.watermark_delay) // 1000) * 1000
+        late = f"role = 'delivery' AND unix_micros(event_timestamp) <= {watermark}"
+        return rows.withColumn("reason", F.expr(f"ifnull(reason, if({late}, '{BEHIND_WATERMARK}', NULL))"))
+
+    def _inherited_keys(self, transaction: Transaction, last: Progress, oldest: int) -> DataFrame:
+        """The inherited positions from `oldest` on. They are listed once, with room for later stragglers."""
+        if oldest < transaction.progress.get(INHERITED_KEYS.name, -_NEVER):
+            since = transaction.progress[INHERITED_KEYS.name] = oldest - micros(self.feed.watermark_delay)
+            stored = _stored_positions(self.store.snapshot(last.inherited_version))
+            recent = stored.where(f"event_timestamp >= timestamp_micros({since})")
+            transaction.replace(INHERITED_KEYS, recent.repartitionByRange(*POSITION_KEY))
+        return transaction.read(INHERITED_KEYS)
+
+
+def _summary(rows: DataFrame, clock: int) -> tuple[dict[str, int], dict[str, int]]:
+    """The times that a micro-batch spans, and its `Progress.intake`."""
+    arrival, own_time = "unix_micros(received_at)", "unix_micros(event_timestamp)"
+    times = {
+        "first_arrival": f"ifnull(min({arrival}), {clock})",
+        "last_arrival": f"ifnull(max({arrival}), {clock})",
+        "last_tick": f"ifnull(max({arrival}) FILTER (WHERE role = 'tick'), {_NEVER})",
+        "oldest": f"ifnull(min({own_time}) FILTER (WHERE role = 'first'), {-_NEVER})",
+        "newest": f"ifnull(max({own_time}) FILTER (WHERE reason IS NULL), {_NEVER})",
+    }
+    intake = {
+        "received": "count_if(role = 'delivery')",
+        "invalid": f"count_if(reason NOT IN ('untimely', '{BEHIND_WATERMARK}'))",
+        "untimely": "count_if(reason = 'untimely')",
+        BEHIND_WATERMARK: f"count_if(reason = '{BEHIND_WATERMARK}')",
+    }
+    found = rows.selectExpr(*(f"{sql} AS {name}" for name, sql in (times | intake).items())).first()
+    return {name: found[name] for name in times}, {name: found[name] for name in intake}
+
+
+def _keep_late_reports(batch: Batch) -> None:
+    batch.transaction.append(LATE_REPORTS, batch.deliveries.where(F.col("reason") == BEHIND_WATERMARK))
+
+
+def _stored_positions(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read(HISTORY).unionByName(snapshot.read(ARCHIVE))

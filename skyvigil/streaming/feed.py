@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from skyvigil import rules
 from skyvigil.functions.times import END_OF_TIME, SECOND, as_interval, as_utc, shifted
 from skyvigil.operators.reports import valid_reports
-from skyvigil.operators.silences import newest_values
 from skyvigil.schemas import POSITION_KEY, REPORTS
 from skyvigil.sources.messages import decode_reports
 
@@ -26,6 +25,9 @@ class Feed:
 
     `ticks` is an optional stream with only a `received_at` column. It moves the clock on while no
     report arrives. No deadline at or after `until` is ever taken to have passed.
+
+    Some disorder does no harm. But once the feed has gone `watermark_delay` beyond a report's time,
+    a job may no longer know whether it is a repeat, and sets it aside as `behind_watermark`.
     """
 
     reports: DataFrame
@@ -46,18 +48,21 @@ class Feed:
         """The time before which deadlines can be judged, once the feed's clock shows `clock`."""
         return min(clock - self.tolerance, as_utc(self.until))
 
+    @property
+    def watermark_delay(self) -> timedelta:
+        """Twice the tolerance, plus a margin because Spark also drops rows that are exactly on it."""
+        return 2 * self.tolerance + SECOND
+
     def watermarked(self) -> DataFrame:
         """The valid and timely reports, with a watermark that never passes an unsettled time.
 
-        A tick comes as a row without a drone, timed as late as a report arriving with it could
-        be. The watermark trails such a time by twice the tolerance, plus a margin because Spark
-        also drops rows that are exactly on it.
+        A tick comes as a row without a drone, timed as late as a report arriving with it could be.
         """
         rows = valid_reports(self.reports, self.tolerance).select(*REPORTS.columns)
         if self.ticks is not None:
             ticks = self.ticks.withColumn("event_timestamp", shifted("received_at", self.tolerance))
             rows = rows.unionByName(ticks, allowMissingColumns=True)
-        return rows.withWatermark("event_timestamp", as_interval(2 * self.tolerance + SECOND))
+        return rows.withWatermark("event_timestamp", as_interval(self.watermark_delay))
 
     def accepted_at_once(self) -> DataFrame:
         """In update mode: each accepted report, in the micro-batch in which it arrives.
@@ -82,21 +87,6 @@ class Feed:
         firsts = self.watermarked().groupBy(*POSITION_KEY).agg(F.expr(_FIRST_TO_ARRIVE))
         return firsts.select(*POSITION_KEY, "first.*").where("report_id IS NOT NULL")
 
-    def latest_per_drone(self) -> DataFrame:
-        """In update mode: the newest accepted report so far of each drone that is heard.
-
-        Its `received_at` is when the drone was last heard, which may be by an older report.
-        """
-        timely = valid_reports(self.reports, self.tolerance).select(*REPORTS.columns)
-        return (
-            timely.groupBy("drone_id")
-            .agg(
-                F.expr("max(event_timestamp) AS event_timestamp"),
-                newest_values(timely).withField("received_at", F.max("received_at")).alias("newest"),
-            )
-            .select(*POSITION_KEY, "newest.*")
-        )
-
 
 def wall_clock(spark: SparkSession) -> DataFrame:
     """Ticks from the wall clock: one per trigger, so that a micro-batch runs even without reports.

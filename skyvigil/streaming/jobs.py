@@ -1,7 +1,8 @@
 """Live jobs that commit to a store: the whole monitor, and its parts on their own.
 
-Each takes a `Feed`, a `Store` of its own and a `Run`, and returns the running query. The store
-holds the job's tables, if it keeps any, and the record of which micro-batches are done.
+Each takes a `Feed`, a `Store` of its own and a `Run`, and returns the running query. The store holds
+the job's tables and zones, the reports that came too late, and the record of which micro-batches are
+done and what they received (`batches.Progress`).
 """
 
 from collections.abc import Callable
@@ -13,11 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyvigil import rules
 from skyvigil.operators.geofence import Geofence
-from skyvigil.operators.reports import with_defect
 from skyvigil.sources.store import Store
 from skyvigil.sources.targets import Outputs, Target
 from skyvigil.streaming import steps
-from skyvigil.streaming.batches import Step, StoreJob
+from skyvigil.streaming.batches import StoreJob
 from skyvigil.streaming.feed import Feed
 from skyvigil.streaming.run import Run
 
@@ -29,26 +29,25 @@ ReadUpdates = Callable[[], DataFrame]
 
 def start_monitor(
     feed: Feed,
-    zones: DataFrame,
     outputs: Outputs,
     store: Store,
     run: Run,
-    read_updates: ReadUpdates | None = None,
     timeout: timedelta = rules.SILENCE_TIMEOUT,
     keep: int = rules.RETAINED_REPORTS,
 ) -> StreamingQuery:
-    """Zone alerts, silence alerts, archive and rejects from one feed.
+    """Zone alerts, silence alerts, archive and rejects from one feed, which may be a `decoded` queue.
 
-    The store's registry, recent history and four summary views stay current, and always agree
-    with what the outputs have been sent. If the store has drones already, the first start takes
-    them over. From then on, no other job may change its registry or history.
+    The store's registry, recent history, archive and four summary views stay current, and always
+    agree with what the outputs have been sent. Another job's change to its zones acts from the next
+    micro-batch on. If the store has drones already, the first start takes them over. While the
+    monitor is in use, no other job may change its registry or history.
     """
-    job = StoreJob(
+    return StoreJob(
         "monitor",
         feed,
         store,
         on_reports=[
-            _zone_step(zones, read_updates, outputs.incursions),
+            steps.ZoneAlerts(outputs.incursions),
             partial(steps.keep_history, archive=outputs.archive, keep=keep),
             partial(steps.set_aside_rejects, target=outputs.rejects, tolerance=feed.tolerance),
         ],
@@ -56,44 +55,36 @@ def start_monitor(
             partial(steps.watch_deadlines, target=outputs.missing, timeout=timeout),
             partial(steps.keep_registry, timeout=timeout),
         ],
-    )
-    return job.start(run, feed.accepted_at_once(), feed.reports if outputs.rejects.enabled else None)
+        take_over=[steps.take_over_history, steps.take_over_deadlines, steps.take_over_registry],
+    ).start(run)
 
 
 def start_zone_alerts(
-    feed: Feed,
-    zones: DataFrame,
-    alerts: Target,
-    store: Store,
-    run: Run,
-    read_updates: ReadUpdates | None = None,
+    feed: Feed, alerts: Target, store: Store, run: Run, read_updates: ReadUpdates | None = None
 ) -> StreamingQuery:
-    """An alert for each report inside a zone, in the micro-batch in which the report arrives."""
-    work = [_zone_step(zones, read_updates, alerts)]
-    return StoreJob("zone_alerts", feed, store, on_reports=work).start(run, feed.accepted_at_once())
+    """An alert for each report inside a zone of the store, in the micro-batch in which it arrives."""
+    step = steps.ZoneAlerts(alerts)
+    if read_updates:
+        step = partial(steps.raise_changing_zone_alerts, read_updates=read_updates, target=alerts)
+    return StoreJob("zone_alerts", feed, store, on_reports=[step]).start(run)
 
 
-def start_queue_alerts(
-    feed: Feed, zones: DataFrame, alerts: Target, dead_letters: Target, store: Store, run: Run
-) -> StreamingQuery:
-    """Zone alerts for a `decoded` feed. Invalid and untimely messages are dead letters."""
-    work = [
-        partial(steps.raise_zone_alerts, fence=Geofence(zones), target=alerts),
-        partial(steps.set_aside_dead_letters, target=dead_letters),
-    ]
-    refused = with_defect(feed.reports, feed.tolerance).where("reason IS NOT NULL")
-    return StoreJob("queue_alerts", feed, store, on_reports=work).start(run, feed.accepted_at_once(), refused)
+def start_queue_alerts(feed: Feed, alerts: Target, dead_letters: Target, store: Store, run: Run) -> StreamingQuery:
+    """Zone alerts for a `decoded` feed. Messages that cannot be judged are dead letters."""
+    work = [steps.ZoneAlerts(alerts), partial(steps.set_aside_dead_letters, target=dead_letters)]
+    return StoreJob("queue_alerts", feed, store, on_reports=work).start(run)
 
 
-def start_silence_alerts_from_store(
+def start_silence_alerts(
     feed: Feed, alerts: Target, store: Store, run: Run, timeout: timedelta = rules.SILENCE_TIMEOUT
 ) -> StreamingQuery:
-    """Silence alerts that take over from the store's registry and history on the first start.
+    """One alert per silence, with the position before it, once no late report can fill it.
 
-    Open deadlines are honoured, and a drone that is missing already is not alerted again.
+    If the store has a registry and a history, the first start takes them over: open deadlines are
+    honoured, and a drone that is missing already is not alerted again.
     """
     work = [partial(steps.watch_deadlines, target=alerts, timeout=timeout)]
-    return StoreJob("silence_alerts", feed, store, on_clock=work).start(run, feed.accepted_at_once())
+    return StoreJob("silence_alerts", feed, store, on_clock=work, take_over=[steps.take_over_deadlines]).start(run)
 
 
 def start_retention(
@@ -101,7 +92,7 @@ def start_retention(
 ) -> StreamingQuery:
     """Keep the recent history and its activity view current, and archive displaced positions."""
     work = [partial(steps.keep_history, archive=archive, keep=keep)]
-    return StoreJob("retention", feed, store, on_reports=work).start(run, feed.accepted_at_once())
+    return StoreJob("retention", feed, store, on_reports=work, take_over=[steps.take_over_history]).start(run)
 
 
 def start_registry(
@@ -109,7 +100,7 @@ def start_registry(
 ) -> StreamingQuery:
     """Keep the registry, its two deadline views and each drone's latest report time current."""
     work = [partial(steps.keep_registry, timeout=timeout)]
-    return StoreJob("registry", feed, store, on_clock=work).start(run, feed.latest_per_drone())
+    return StoreJob("registry", feed, store, on_clock=work, take_over=[steps.take_over_registry]).start(run)
 
 
 def start_occupancy(
@@ -117,12 +108,4 @@ def start_occupancy(
 ) -> StreamingQuery:
     """Keep the table `steps.OCCUPANCY` current: per zone, the live and the missing drones in it."""
     work = [partial(steps.keep_occupancy, fence=Geofence(zones), timeout=timeout)]
-    return StoreJob("occupancy", feed, store, on_clock=work).start(run, feed.latest_per_drone())
-
-
-def _zone_step(zones: DataFrame, read_updates: ReadUpdates | None, alerts: Target) -> Step:
-    if read_updates is None:
-        return partial(steps.raise_zone_alerts, fence=Geofence(zones), target=alerts)
-    return partial(
-        steps.raise_changing_zone_alerts, zones=zones, read_updates=read_updates, target=alerts
-    )
+    return StoreJob("occupancy", feed, store, on_clock=work).start(run)

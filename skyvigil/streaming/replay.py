@@ -12,42 +12,51 @@ from skyvigil.sources import files
 from skyvigil.sources.scratch import Scratch
 from skyvigil.streaming.feed import Feed
 
+INSTALMENTS = 3
+
+
+class Instalments:
+    """A recorded feed, cut into equal spans of `received_at` that wait to be moved into an inbox."""
+
+    def __init__(self, recorded: DataFrame, count: int, scratch: Scratch):
+        self._spark, self._inbox = recorded.sparkSession, f"{scratch.path}/inbox"
+        arrival, waiting = "unix_micros(received_at)", f"{scratch.path}/waiting"
+        first, last = recorded.selectExpr(f"ifnull(min({arrival}), 0)", f"ifnull(max({arrival}), 0)").first()
+        instalment = F.expr(f"ifnull(({arrival} - {first}) div {(last - first) // count + 1}, 0)")
+        recorded.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(waiting)
+        self.waiting = [f"{waiting}/instalment={number}" for number in range(count)]
+        for folder in (self._inbox, *self.waiting):
+            files.make_folder(self._spark, folder)
+        self.ended_at = from_epoch_micros(last)
+        self.stream = self._spark.readStream.schema(recorded.schema).parquet(self._inbox, recursiveFileLookup=True)
+
+    def deliver_next(self) -> None:
+        """Let the next instalment appear in the `stream`, all at once."""
+        files.rename(self._spark, self.waiting.pop(0), f"{self._inbox}/{len(self.waiting)}")
+
 
 def replay(
     recorded: DataFrame,
     start: Callable[[Feed], StreamingQuery],
     until: datetime | None = None,
-    instalments: int = 3,
-) -> list[StreamingQuery]:
-    """Deliver the `recorded` rows in equal spans of `received_at`, and return the finished runs.
+    instalments: int = INSTALMENTS,
+) -> None:
+    """Deliver the `recorded` rows to a live job in `Instalments`, and wait until it has worked them off.
 
     The job is started anew for each instalment, with a `Run` that has no interval, and resumes
     from its progress folder. So every replay also goes through the job's recovery, and a
     micro-batch never sees half an instalment, which would break the order of arrival. With the
     last instalment the clock moves past the end of the recording, which settles all that is open.
     """
-    spark, arrival = recorded.sparkSession, "unix_micros(received_at)"
-    first, last = recorded.selectExpr(f"ifnull(min({arrival}), 0)", f"ifnull(max({arrival}), 0)").first()
-    instalment = F.expr(f"ifnull(({arrival} - {first}) div {(last - first) // instalments + 1}, 0)")
-    ended_at = from_epoch_micros(last)
-    closing_time = max(ended_at, as_utc(until or ended_at)) + DAY
-
+    spark = recorded.sparkSession
     with Scratch(spark) as scratch:
-        waiting, inbox, clock = (f"{scratch.path}/{name}" for name in ("waiting", "inbox", "clock"))
-        recorded.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(waiting)
-        due = [f"{waiting}/instalment={number}" for number in range(instalments)]
-        for folder in (inbox, clock, *due):
-            files.make_folder(spark, folder)
-        feed = Feed(
-            reports=spark.readStream.schema(recorded.schema).parquet(inbox, recursiveFileLookup=True),
-            ticks=spark.readStream.schema("received_at timestamp").csv(clock),
-            until=until or END_OF_TIME,
-        )
-        runs = []
-        for number, folder in enumerate(due):
-            files.rename(spark, folder, f"{inbox}/{number}")
-            if folder == due[-1]:
+        rows, clock = Instalments(recorded, instalments, scratch), f"{scratch.path}/clock"
+        files.make_folder(spark, clock)
+        ticks = spark.readStream.schema("received_at timestamp").csv(clock)
+        feed = Feed(rows.stream, ticks, until=until or END_OF_TIME)
+        closing_time = max(rows.ended_at, as_utc(until or rows.ended_at)) + DAY
+        while rows.waiting:
+            rows.deliver_next()
+            if not rows.waiting:
                 files.create_text(spark, f"{clock}/closing.csv", closing_time.isoformat())
-            runs.append(start(feed))
-            runs[-1].awaitTermination()
-    return runs
+            start(feed).awaitTermination()

@@ -1,43 +1,51 @@
 """What live jobs do with one micro-batch. Each step writes its own tables and outputs.
 
-Tables with rows per drone are looked up for the drones at hand and changed by upserts. So a step
-shuffles and writes in proportion to the drones that are active, and not to the whole fleet.
+Tables with rows per drone are sorted by drone, looked up for the drones at hand and changed by upserts.
+Rows that wait for a time have it as the number `due`, by whose statistics a scan skips the files with
+nothing due. So a step's work follows its reports and the deadlines that pass, and not the fleet.
 """
 
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyvigil.functions.times import instant, period_start, shifted
+from skyvigil.functions.times import EPOCH, instant, micros, period_start, shifted
+from skyvigil.jobs.zones import ZONE_VERSIONS, stage_zone_updates
 from skyvigil.operators import views
 from skyvigil.operators.geofence import Geofence, hits_on_arrival
-from skyvigil.operators.history import last_positions, of_drones, of_other_drones, retained, without
+from skyvigil.operators.history import last_positions, picker, retained, without
 from skyvigil.operators.joins import skew_join
-from skyvigil.operators.registry import registry_at
-from skyvigil.operators.reports import refused_reports
+from skyvigil.operators.registry import as_missing, registry_at
+from skyvigil.operators.reports import refused_reports, with_stored_flag
 from skyvigil.operators.silences import newest_values
-from skyvigil.operators.zones import zone_versions
 from skyvigil.schemas import (
     ARCHIVE,
     DRONES,
     HISTORY,
     INCURSIONS,
+    MESSAGES,
     MISSING,
     POSITION_KEY,
     REFUSED_MESSAGES,
     REFUSED_REPORTS,
+    ZONES,
     Table,
 )
 from skyvigil.session import concurrently
-from skyvigil.sources.store import Snapshot, Transaction
+from skyvigil.sources.scratch import materialize
+from skyvigil.sources.store import Transaction
 from skyvigil.sources.targets import Target
-from skyvigil.streaming.batches import Batch
+from skyvigil.streaming.batches import BEHIND_WATERMARK, Batch
 
-# The recent history, with the report that each position came from.
-TRACED_HISTORY = HISTORY.with_extras(report_id="bigint")
+# The recent history, with the report that each position came from, and whether an unfinished move had
+# put it in the archive already.
+TRACED_HISTORY = HISTORY.with_extras(report_id="bigint", already_stored="boolean")
+TRACED_ARCHIVE = ARCHIVE.with_extras(report_id="bigint")
+
+TIMED_DRONES = DRONES.with_extras(due="bigint")
 
 # A silence alert also tells whether its position was in the store before the job first started.
 SILENCE_ALERTS = MISSING.with_extras(from_store="boolean")
@@ -45,14 +53,18 @@ SILENCE_ALERTS = MISSING.with_extras(from_store="boolean")
 # An alert under changing zones also tells the radius that the zone had then.
 VERSIONED_INCURSIONS = INCURSIONS.with_extras(radius_m="int")
 
-# Per drone and slot of time that is not settled yet: when it was first heard, and its last position.
+# Per drone and slot of time that was open when it was last heard: its first time and its last position.
 DEADLINE_WATCH = Table(
     "deadline_watch",
-    {**TRACED_HISTORY.types, "from_store": "boolean", "first_heard": "timestamp", "deadline": "timestamp"},
+    {**SILENCE_ALERTS.types, "report_id": "bigint", "first_heard": "timestamp", "due": "bigint"},
+    key=tuple(POSITION_KEY),
 )
 
+# Per drone, a row for each zone that it was last seen in, and one without a zone.
 OCCUPANTS = Table(
-    "zone_occupants", {"drone_id": "bigint", "location_name": "string", "event_timestamp": "timestamp"}
+    "zone_occupants",
+    {"drone_id": "bigint", "location_name": "string", "event_timestamp": "timestamp", "due": "bigint"},
+    key=("drone_id", "location_name"),
 )
 OCCUPANCY = Table(
     "zone_occupancy", {"location_name": "string", "missing_inside": "bigint", "live_inside": "bigint"}
@@ -61,17 +73,26 @@ OCCUPANCY = Table(
 _IS_NEWER = "known_until IS NULL OR event_timestamp > known_until"
 
 
-def raise_zone_alerts(batch: Batch, fence: Geofence, target: Target) -> None:
-    """Publish an alert per position and zone that holds it."""
-    batch.transaction.publish(target, fence.alerts(batch.positions), INCURSIONS)
+class ZoneAlerts:
+    """A step that publishes an alert per position and zone of the store that holds it.
+
+    The zones are indexed again only after a job has changed them.
+    """
+
+    def __init__(self, target: Target):
+        self._target, self._files, self._fence = target, None, None
+
+    def __call__(self, batch: Batch) -> None:
+        zones = batch.transaction.base.read(ZONES)
+        if (files := sorted(zones.inputFiles())) != self._files:
+            self._files, self._fence = files, Geofence(zones)
+        batch.transaction.publish(self._target, self._fence.alerts(batch.positions), INCURSIONS)
 
 
-def raise_changing_zone_alerts(
-    batch: Batch, zones: DataFrame, read_updates: Callable[[], DataFrame], target: Target
-) -> None:
-    """Read the zone updates afresh, and judge each position by the zones as of its arrival."""
-    updates = read_updates().where(F.col("updated_at") <= instant(batch.last_arrival))
-    versions = batch.scratch.table(zone_versions(zones, updates))
+def raise_changing_zone_alerts(batch: Batch, read_updates: Callable[[], DataFrame], target: Target) -> None:
+    """Merge new updates into the zones' versions, and judge each position by those of its arrival."""
+    stage_zone_updates(batch.transaction, read_updates())
+    versions = batch.transaction.read(ZONE_VERSIONS)
     alerts = (
         hits_on_arrival(batch.positions, versions, batch.first_arrival, batch.last_arrival)
         .withColumn("drone_location", F.col("location_latlong"))
@@ -81,120 +102,159 @@ def raise_changing_zone_alerts(
 
 
 def set_aside_rejects(batch: Batch, target: Target, tolerance: timedelta) -> None:
-    """Publish the invalid, untimely and repeated reports among the deliveries."""
-    refused = refused_reports(batch.deliveries, batch.firsts, tolerance)
-    batch.transaction.publish(target, refused, REFUSED_REPORTS)
+    """Publish each delivery that does not count with its reason. A queue message keeps its payload."""
+    if not target.enabled:
+        return
+    late, table = F.col("reason").eqNullSafe(BEHIND_WATERMARK), REFUSED_REPORTS
+    refused = refused_reports(batch.deliveries.where(~late), batch.firsts, tolerance).unionByName(
+        batch.deliveries.where(late).distinct(), allowMissingColumns=True
+    )
+    if "payload" in batch.deliveries.columns:
+        reasons = refused.selectExpr("report_id AS message_id", "reason")
+        refused, table = batch.deliveries.select(*MESSAGES.columns).join(reasons, "message_id"), REFUSED_MESSAGES
+    batch.transaction.publish(target, refused, table)
 
 
 def set_aside_dead_letters(batch: Batch, target: Target) -> None:
-    """Publish the deliveries, which the job has narrowed down to refused messages."""
-    batch.transaction.publish(target, batch.deliveries, REFUSED_MESSAGES)
+    """Publish the messages that are unreadable, invalid, untimely or behind the watermark."""
+    batch.transaction.publish(target, batch.deliveries.where("reason IS NOT NULL"), REFUSED_MESSAGES)
+
+
+def take_over_deadlines(transaction: Transaction) -> None:
+    """Put each stored drone's last position and deadline on the watch."""
+    before = transaction.base
+    stored = last_positions(before.read(HISTORY)).join(before.read(DRONES), "drone_id", "left")
+    _lay_out(transaction, DEADLINE_WATCH, _to_watch(stored, F.col("declare_missing_date"), True))
 
 
 def watch_deadlines(batch: Batch, target: Target, timeout: timedelta) -> None:
-    """Publish one alert per silence, once no late report can fill it any more.
+    """Publish one alert per silence, in the micro-batch after which no late report can fill it.
 
-    The very first micro-batch takes over each drone's last position and deadline from the store.
-    That deadline is honoured, and reports up to that position are ignored. A row leaves the watch
-    once it is judged and settled, so the watch holds a few rows per active drone at any time.
+    A deadline taken over from the store is honoured, and reports up to its position are ignored. Only
+    the rows of the drones that are heard are written. The others' simply fall due once.
     """
-    transaction, settled = batch.transaction, instant(batch.settled_before)
-    before, new = transaction.base, batch.positions
-    watched = before.read(DEADLINE_WATCH)
-    if before.has(HISTORY) and not before.has(DEADLINE_WATCH):
-        stored = last_positions(before.read(HISTORY)).join(before.read(DRONES), "drone_id", "left")
-        watched = batch.scratch.table(_to_watch(stored, F.col("declare_missing_date"), True))
+    transaction, settled, new = batch.transaction, _settled(batch), batch.positions
+    watched = transaction.base.read(DEADLINE_WATCH, only=batch.of_heard)
     if batch.overlaps_inherited:
         known = watched.where("from_store").selectExpr("drone_id", "event_timestamp AS known_until")
         new = skew_join(new, known, ["drone_id"], "left").where(_IS_NEWER)
-
+    waiting = watched.withColumn("due", F.expr(f"if(due < {batch.judged_before}, NULL, due)"))
     arrived = _to_watch(new, shifted("event_timestamp", timeout), False)
-    heard = batch.scratch.table(_merge_slots(of_drones(watched, batch.positions).union(arrived), timeout))
-    judged = of_other_drones(watched, batch.positions).unionByName(heard)
-    deadline = F.col("deadline")
-    remaining = judged.withColumn("deadline", F.when(deadline >= settled, deadline)).where(
-        deadline.isNotNull() | (F.col("event_timestamp") >= settled)
-    )
-    concurrently(
-        transaction.spark,
-        lambda: transaction.publish(target, judged.where(deadline < settled), SILENCE_ALERTS),
-        lambda: transaction.replace(DEADLINE_WATCH, remaining),
-    )
+    heard = materialize(_merge_slots(waiting.union(arrived), timeout))
+
+    def publish_alerts() -> None:
+        unheard = _falling_due(batch, DEADLINE_WATCH).join(heard, "drone_id", "left_anti")
+        alerts = unheard.unionByName(heard.where(f"due < {settled}").drop("is_last"))
+        transaction.publish(target, alerts, SILENCE_ALERTS)
+
+    still_open = heard.where(f"is_last OR from_store OR greatest(due, unix_micros(event_timestamp)) >= {settled}")
+    concurrently(transaction.spark, publish_alerts, lambda: transaction.upsert(DEADLINE_WATCH, still_open))
+
+
+def take_over_history(transaction: Transaction) -> None:
+    """Sort the stored history, note which of its rows the archive has too, and count its activity."""
+    history, archive = transaction.base.read(HISTORY), transaction.base.read(ARCHIVE)
+    traced = with_stored_flag(history, archive).withColumn("report_id", F.expr("bigint(NULL)"))
+    transaction.replace(views.ACTIVITY, views.drone_activity(_lay_out(transaction, TRACED_HISTORY, traced)))
 
 
 def keep_history(batch: Batch, archive: Target, keep: int) -> None:
-    """Hold each drone's newest positions, publish the displaced ones, and adjust the activity."""
+    """Hold each heard drone's newest positions, and move the rest to the store's archive and to `archive`."""
     transaction = batch.transaction
-    new = batch.positions.select(*TRACED_HISTORY.columns)
-    displaced = new.limit(0)
-    if transaction.has(HISTORY) and not transaction.has(views.ACTIVITY):
-        # An inherited history may be overlong. From here on, no drone holds more than `keep` rows.
-        inherited = transaction.read(TRACED_HISTORY)
-        displaced = without(inherited, transaction.replace(TRACED_HISTORY, retained(inherited, keep)))
-
-    held = transaction.read(TRACED_HISTORY, only=partial(of_drones, drones=new))
-    contenders = held.selectExpr("*", "false AS is_new").union(
-        retained(new, keep).selectExpr(*new.columns, "true")
-    )
-    ranked = batch.scratch.table(retained(contenders, 2 * keep))
-    kept = ranked.where(f"row_no <= {keep}")
-    admitted = kept.where("is_new")
-    displaced = displaced.union(ranked.where(f"row_no > {keep} AND NOT is_new").select(*new.columns))
+    new = batch.positions.withColumn("already_stored", F.lit(False)).select(*TRACED_HISTORY.columns)
+    # A drone whose reports were all replays keeps an overlong history.
+    heard = picker(new) if batch.overlaps_inherited else batch.of_heard
+    held = materialize(transaction.read(TRACED_HISTORY, only=heard))
+    kept = transaction.upsert(TRACED_HISTORY, retained(held.union(new), keep))
+    displaced = without(held.union(new), kept).where("already_stored IS NOT TRUE")
     concurrently(
         transaction.spark,
-        lambda: transaction.upsert(TRACED_HISTORY, kept),
-        lambda: transaction.publish(archive, displaced.union(without(new, admitted)), ARCHIVE),
-        lambda: _adjust_counts(transaction, views.ACTIVITY, removed=displaced, added=admitted),
+        lambda: transaction.publish(archive, transaction.append(TRACED_ARCHIVE, displaced), ARCHIVE),
+        lambda: _adjust_counts(transaction, views.ACTIVITY, removed=held, added=kept),
     )
 
 
+def take_over_registry(transaction: Transaction) -> None:
+    """Sort the stored registry, and derive its views."""
+    before = transaction.base
+    drones = _lay_out(transaction, TIMED_DRONES, _timed(before.read(DRONES)))
+    transaction.replace(views.DEADLINE_STATS, views.missing_drone_stats(drones))
+    transaction.replace(views.LATEST_DEADLINE, views.missing_drone_maxdate(drones))
+    _lay_out(transaction, views.LATEST_ACTIVITY, views.latest_drone_activity(before.read(HISTORY)))
+
+
 def keep_registry(batch: Batch, timeout: timedelta) -> None:
     """Re-arm the drones with a newer position, clear passed deadlines, and adjust their views."""
     transaction, before = batch.transaction, batch.transaction.base
-    if before.has(HISTORY) and not before.has(views.LATEST_ACTIVITY):
-        transaction.replace(views.LATEST_ACTIVITY, _view(before, views.LATEST_ACTIVITY))
-    known = transaction.read(views.LATEST_ACTIVITY, only=partial(of_drones, drones=batch.positions))
-    heard = views.latest_drone_activity(batch.positions)
-    newer = heard.join(known.toDF("drone_id", "known_until"), "drone_id", "left").where(_IS_NEWER)
-    advanced = transaction.upsert(views.LATEST_ACTIVITY, newer)
-
-    has_passed = F.col("declare_missing_date") < instant(batch.settled_before)
-    expired = before.read(DRONES).where(has_passed).join(advanced, "drone_id", "left_anti")
+    known = before.read(views.LATEST_ACTIVITY, only=batch.of_heard)
+    advanced = transaction.upsert(views.LATEST_ACTIVITY, _newer(views.latest_drone_activity(batch.positions), known))
+
+    superseded = before.read(TIMED_DRONES, only=batch.of_heard).join(advanced, "drone_id", "left_semi")
+    passed = _falling_due(batch, TIMED_DRONES).join(advanced, "drone_id", "left_anti")
+    replaced = materialize(superseded.selectExpr("*", "false AS passed").union(passed.selectExpr("*", "true")))
     rearmed = registry_at(advanced, batch.settled_before, timeout)
-    changed = transaction.upsert(DRONES, rearmed.union(expired.selectExpr("drone_id", "NULL")))
-    replaced = before.read(DRONES, only=partial(of_drones, drones=changed))
-    armed = transaction.read(DRONES).where(~has_passed)
+    changed = transaction.upsert(TIMED_DRONES, _timed(rearmed.union(as_missing(replaced.where("passed")))))
     concurrently(
         transaction.spark,
         lambda: _adjust_counts(transaction, views.DEADLINE_STATS, removed=replaced, added=changed),
-        lambda: transaction.replace(views.LATEST_DEADLINE, views.missing_drone_maxdate(armed)),
+        lambda: _adjust_latest_deadline(batch, removed=replaced, added=changed),
     )
 
 
 def keep_occupancy(batch: Batch, fence: Geofence, timeout: timedelta) -> None:
-    """Move the drones that were heard to their latest positions, and count who is in each zone."""
-    transaction = batch.transaction
-    unmoved = transaction.read(OCCUPANTS).join(batch.positions, "drone_id", "left_anti")
-    moved = fence.hits(batch.positions).select(*OCCUPANTS.columns)
-    occupants = transaction.replace(OCCUPANTS, unmoved.unionByName(moved))
-    missing = shifted("event_timestamp", timeout) < instant(batch.settled_before)
+    """Move the drones that were heard to their latest positions, and adjust each zone's counts."""
+    transaction, before = batch.transaction, batch.transaction.base
+    held = materialize(before.read(OCCUPANTS, only=batch.of_heard))
+    moved = materialize(_newer(last_positions(batch.positions), views.latest_drone_activity(held)))
+    standing = fence.hits(moved).unionByName(moved, allowMissingColumns=True)
+    came = transaction.upsert(OCCUPANTS, standing.withColumn("due", F.unix_micros(shifted("event_timestamp", timeout))))
+    left = held.join(moved, "drone_id", "left_semi")
+    lapsed = _falling_due(batch, OCCUPANTS).join(moved, "drone_id", "left_anti")
+
+    def counted(occupants: DataFrame, settled: int, sign: int) -> DataFrame:
+        inside = occupants.where("location_name IS NOT NULL")
+        return inside.selectExpr("location_name", f"{sign} * int(due < {settled})", f"{sign} * int(due >= {settled})")
+
     board = (
-        occupants.unionByName(fence.zones.select("location_name"), allowMissingColumns=True)
-        .groupBy("location_name")
-        .agg(F.count_if(missing).alias("missing_inside"), F.count_if(~missing).alias("live_inside"))
+        before.read(OCCUPANCY)
+        .union(fence.zones.selectExpr("location_name", "0", "0"))
+        .union(counted(left.union(lapsed), batch.judged_before, -1))
+        .union(counted(came.union(lapsed), _settled(batch), 1))
     )
-    transaction.replace(OCCUPANCY, board)
+    transaction.replace(OCCUPANCY, board.groupBy("location_name").sum().toDF(*OCCUPANCY.columns))
+
+
+def _settled(batch: Batch) -> int:
+    return micros(batch.settled_before - EPOCH)
+
+
+def _falling_due(batch: Batch, table: Table) -> DataFrame:
+    """The stored rows whose `due` time this micro-batch settles."""
+    return batch.transaction.base.read_where(table, f"due >= {batch.judged_before} AND due < {_settled(batch)}", picker)
+
+
+def _lay_out(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace a table by files that each hold one range of its key."""
+    return transaction.replace(table, rows.repartitionByRange(*table.key))
+
+
+def _timed(drones: DataFrame) -> DataFrame:
+    return drones.withColumn("due", F.unix_micros("declare_missing_date"))
+
+
+def _newer(rows: DataFrame, latest_activity: DataFrame) -> DataFrame:
+    return rows.join(latest_activity.toDF("drone_id", "known_until"), "drone_id", "left").where(_IS_NEWER)
 
 
 def _to_watch(positions: DataFrame, deadline: Column, from_store: bool) -> DataFrame:
-    added = {"deadline": deadline, "from_store": F.lit(from_store), "first_heard": F.col("event_timestamp")}
+    added = {"due": F.unix_micros(deadline), "from_store": F.lit(from_store), "first_heard": F.col("event_timestamp")}
     if from_store:
         added["report_id"] = F.expr("bigint(NULL)")
     return positions.withColumns(added).select(*DEADLINE_WATCH.columns)
 
 
 def _merge_slots(rows: DataFrame, timeout: timedelta) -> DataFrame:
-    """One watched row per drone and slot, with a null deadline if the drone was heard again in time."""
+    """One watched row per drone and slot, with a null `due` if the drone was heard again in time."""
     next_heard = "lead(first_heard) OVER (PARTITION BY drone_id ORDER BY event_timestamp)"
     return (
         rows.groupBy("drone_id", "from_store", period_start("event_timestamp", timeout))
@@ -204,7 +264,9 @@ def _merge_slots(rows: DataFrame, timeout: timedelta) -> DataFrame:
             newest_values(rows.drop("first_heard")).alias("newest"),
         )
         .select(*POSITION_KEY, "first_heard", "newest.*")
-        .withColumn("deadline", F.expr(f"if({next_heard} <= deadline, NULL, deadline)"))
+        .withColumn("next_heard", F.expr(f"unix_micros({next_heard})"))
+        .withColumns({"due": F.expr("if(next_heard <= due, NULL, due)"), "is_last": F.isnull("next_heard")})
+        .drop("next_heard")
     )
 
 
@@ -212,11 +274,16 @@ def _adjust_counts(transaction: Transaction, view: Table, removed: DataFrame, ad
     """Change a view of counts by the rows that left and joined its table. Empty groups vanish."""
     group, (_, summarise) = view.columns[0], views.VIEWS[view]
     changes = summarise(added).union(summarise(removed).selectExpr(group, "-how_many"))
-    totals = _view(transaction.base, view).union(changes).groupBy(group).sum("how_many")
+    totals = transaction.base.read(view).union(changes).groupBy(group).sum("how_many")
     transaction.replace(view, totals.toDF(*view.columns).where("how_many > 0"))
 
 
-def _view(snapshot: Snapshot, view: Table) -> DataFrame:
-    """A stored view. Before a job's first micro-batch, it is derived from the inherited tables."""
-    source, summarise = views.VIEWS[view]
-    return snapshot.read(view) if snapshot.has(view) else summarise(snapshot.read(source))
+def _adjust_latest_deadline(batch: Batch, removed: DataFrame, added: DataFrame) -> None:
+    """Keep the latest open deadline. The registry is searched only if it was replaced by an earlier one."""
+    transaction, deadline = batch.transaction, F.col("declare_missing_date")
+    so_far = transaction.base.read(views.LATEST_DEADLINE)
+    marked = [rows.select(deadline, F.lit(n).alias("kind")) for n, rows in enumerate((so_far, removed, added))]
+    open_ones = reduce(DataFrame.union, marked).where(deadline >= instant(batch.settled_before))
+    if open_ones.agg(F.max(F.struct(deadline, "kind")).kind).first()[0] == 1:
+        open_ones = transaction.read(DRONES)
+    transaction.replace(views.LATEST_DEADLINE, views.missing_drone_maxdate(open_ones))

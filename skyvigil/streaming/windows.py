@@ -1,6 +1,5 @@
-"""Live jobs with one output, whose whole state is Spark's own windows. They need no store."""
+"""Live jobs with one output, whose whole state is Spark's own windows."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyvigil import rules
-from skyvigil.functions.times import MINUTE, as_interval, instant, micros
+from skyvigil.functions.times import MINUTE, as_interval, micros
 from skyvigil.operators.geofence import Geofence
-from skyvigil.operators.reports import to_positions, valid_positions, with_defect
+from skyvigil.operators.reports import to_positions, valid_positions
 from skyvigil.operators.silences import newest_values
 from skyvigil.schemas import MISSING, POSITION_KEY, Table
+from skyvigil.sources.store import Store
 from skyvigil.sources.targets import Target
+from skyvigil.streaming.batches import Batch, StoreJob
 from skyvigil.streaming.feed import Feed, wall_clock
 from skyvigil.streaming.run import Run
 
@@ -31,28 +32,6 @@ ALERT_RATES = Table(
 )
 
 
-def start_silence_alerts(
-    feed: Feed, alerts: Target, run: Run, timeout: timedelta = rules.SILENCE_TIMEOUT
-) -> StreamingQuery:
-    """One alert per silence, with the position before it, once no late report can fill it.
-
-    The query's progress events carry the metric `intake`; see `untimely_rows`.
-    """
-    checked = with_defect(feed.reports, feed.tolerance).observe(
-        "intake", F.expr("count(*) AS received"), F.expr("count_if(reason = 'untimely') AS untimely")
-    )
-    positions = to_positions(replace(feed, reports=checked).watermarked())
-    ended = _ended_sessions(positions, "event_timestamp", timeout)
-    rows = ended.where(F.col("deadline") < instant(feed.until))
-    return run.start(rows.sparkSession, alerts.stream_writer(rows, MISSING))
-
-
-def untimely_rows(query: StreamingQuery) -> int:
-    """How many rows the recent micro-batches of `start_silence_alerts` dropped as untimely."""
-    intakes = (progress.observedMetrics.get("intake") for progress in query.recentProgress)
-    return sum(intake["untimely"] for intake in intakes if intake)
-
-
 def start_wall_clock_alerts(
     reports: DataFrame,
     alerts: Target,
@@ -82,6 +61,7 @@ def start_alert_rates(
     feed: Feed,
     zones: DataFrame,
     rates: Target,
+    store: Store,
     run: Run,
     length: timedelta = 5 * MINUTE,
     slide: timedelta = MINUTE,
@@ -89,7 +69,7 @@ def start_alert_rates(
     """Alerts and intruders per zone and sliding window, each window once it is settled.
 
     Counting per drone first makes the number of intruders exact, without keeping a busy zone's
-    set of drones in one row of state.
+    set of drones in one row of state. The store only records progress and late reports.
     """
     closest = F.expr("min(closest_metres) AS closest_metres")
     window = F.window("event_timestamp", as_interval(length), as_interval(slide))
@@ -103,7 +83,11 @@ def start_alert_rates(
         .agg(F.expr("sum(alerts) AS alerts"), F.expr("count(*) AS intruders"), closest)
         .withColumn("window_start", F.col("window.start"))
     )
-    return run.start(rows.sparkSession, rates.stream_writer(rows, ALERT_RATES))
+
+    def publish(batch: Batch) -> None:
+        batch.transaction.publish(rates, batch.closed_windows.select(*ALERT_RATES.columns), ALERT_RATES)
+
+    return StoreJob("alert_rates", feed, store, on_clock=[publish], windows=rows).start(run)
 
 
 def _ended_sessions(positions: DataFrame, time: str, timeout: timedelta) -> DataFrame:

@@ -44,9 +44,12 @@ def test_feeds_are_processed_from_the_command_line(spark, tmp_path, run):
     land(tmp_path / "inbox", REPORTS, [report(1, 5)])
     inputs = "@inbox @important_locations.parquet"
     run(f"export {inputs} @exported --off missing archive")
-    run(f"monitor {inputs} @store @live @progress --output-format csv --arrival-clock")
+    run("bootstrap @ @store")
+    run("monitor @inbox @store @live @progress --output-format csv --arrival-clock")
+    run("bootstrap @ @other")
+    run("cycle @inbox @other @cycled --output-format csv --off missing")
     run("query @ incursions --save @result")
     line = '"1","2024-05-17 22:00:05.000","POINT (0.0 0.0)","5","old","0"\n'
-    for folder in ("exported", "live"):
+    for folder in ("exported", "live", "cycled"):
         assert "".join(path.read_text() for path in (tmp_path / folder).rglob("*.csv")) == line
     assert listed(spark.read.parquet(f"{tmp_path}/result"), "location_name") == [("old",)]

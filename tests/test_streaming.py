@@ -1,15 +1,20 @@
+import json
 import time
 from collections import Counter
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from skyvigil.functions.times import instant
+from skyvigil.jobs.ingest import Ingest
 from skyvigil.jobs.lookups import tables_and_views
+from skyvigil.jobs.zones import apply_zone_updates
 from skyvigil.operators.geofence import Geofence
 from skyvigil.operators.reports import valid_positions
 from skyvigil.operators.views import ACTIVITY, LATEST_ACTIVITY, VIEWS
@@ -31,8 +36,9 @@ from skyvigil.schemas import (
     Table,
 )
 from skyvigil.sources.store import Store, Transaction
-from skyvigil.sources.targets import Outputs
+from skyvigil.sources.targets import Outputs, Target
 from skyvigil.streaming import jobs, steps, windows
+from skyvigil.streaming.batches import BEHIND_WATERMARK, LATE_REPORTS, Progress
 from skyvigil.streaming.feed import Feed
 from skyvigil.streaming.replay import replay
 from skyvigil.streaming.run import Run
@@ -46,6 +52,7 @@ from tests.support import (
     listed,
     position,
     report,
+    rows_moved,
     stop_at,
     store_of,
 )
@@ -80,8 +87,13 @@ class Site:
         self.deliver((at(seconds),), table=TICKS)
 
     def monitor(self, run: Run | None = None, **settings):
-        run = run or self.once
-        return jobs.start_monitor(self.feed, self.zones, self.outputs, self.store, run, **settings)
+        return jobs.start_monitor(self.feed, self.outputs, self.zoned_store(), run or self.once, **settings)
+
+    def zoned_store(self) -> Store:
+        if self.store.snapshot().read(ZONES).isEmpty():
+            with self.store.begin() as transaction:
+                transaction.replace(ZONES, self.zones)
+        return self.store
 
     def sent(self, output: str, table: Table = MISSING) -> list[tuple[int, float]]:
         """The drones and seconds in an output."""
@@ -121,7 +133,7 @@ def test_the_monitor_keeps_outputs_and_tables_current_while_it_runs(spark, site)
 
     state = site.store.snapshot()
     assert dict(listed(state.read(DRONES))) == {1: at(320), 2: None}
-    assert listed(state.read(steps.DEADLINE_WATCH), *POSITION_KEY) == [(1, at(200))]
+    assert sorted(listed(state.read(steps.DEADLINE_WATCH), *POSITION_KEY)) == [(1, at(200)), (2, at(0))]
     site.assert_views_are_current()
 
     # The clock alone lets a deadline pass, and adds nothing to the outputs that need reports.
@@ -134,6 +146,7 @@ def test_the_monitor_keeps_outputs_and_tables_current_while_it_runs(spark, site)
 def test_the_monitor_survives_stops_on_either_side_of_a_commit(site):
     site.outputs = Outputs.under(str(site.folder), "csv", off=("archive", "rejects"))
     site.deliver(report(1, 0), report(1, 10))
+    site.zoned_store()
     for step in ("commit", "_deliver"):
         with stop_at(Transaction, step), pytest.raises(StreamingQueryException, match="Stopped"):
             site.monitor(keep=1).awaitTermination()
@@ -176,14 +189,86 @@ def test_batch_boundaries_and_folded_upserts_change_nothing(spark, site, awkward
     site.assert_views_are_current()
 
 
-def test_an_overlong_inherited_history_is_trimmed_into_the_archive(spark, site):
-    store_of(spark, site.folder, {HISTORY: [position(drone, time) for drone in (1, 2) for time in range(3)]})
-    site.deliver(report(1, 3), report(1, -1, received=3))
+def test_an_overlong_inherited_history_is_trimmed_once_its_drone_is_heard(spark, site):
+    tracks = [position(drone, time) for drone in (1, 2) for time in range(3)]
+    store_of(spark, site.folder, {HISTORY: tracks, ARCHIVE: tracks[:1]})
+    site.deliver(report(1, 3), report(1, -1, received=3), report(2, 2, received=3))
     jobs.start_retention(site.feed, site.outputs.archive, site.store, site.once, keep=2).awaitTermination()
-    assert site.sent("archive") == [(1, -1), (1, 0), (1, 1), (2, 0)]
+    assert site.sent("archive") == [(1, -1), (1, 1)]
     state = site.store.snapshot()
-    assert bag(state.read(HISTORY)) == Counter(position(*row) for row in [(1, 2), (1, 3), (2, 1), (2, 2)])
-    assert listed(state.read(ACTIVITY)) == [(at(0), 4)]
+    assert sorted(listed(state.read(HISTORY))) == [position(1, 2), position(1, 3), *tracks[3:]]
+    assert sorted(listed(state.read(ARCHIVE))) == [position(1, time) for time in (-1, 0, 1)]
+    assert listed(state.read(ACTIVITY)) == [(at(0), 5)]
+
+
+def test_ingesting_what_the_monitor_has_seen_adds_no_alert(spark, site):
+    reports = [report(1, time) for time in range(12)]
+    site.deliver(*reports)
+    site.monitor().awaitTermination()
+    Ingest(site.store, site.outputs).apply(frame(spark, REPORTS, reports))
+    assert site.sent("incursions") == [(1, time) for time in range(12)]
+    assert site.sent("archive") == [(1, 0), (1, 1)]
+
+
+def test_the_monitor_follows_the_zones_of_the_store_even_when_they_change_amid_a_batch(spark, site):
+    update = frame(spark, ZONE_UPDATES, [(1, at(0), "zone", "POINT(5 5)", 50)])
+    pending = [partial(apply_zone_updates, site.store, update, Target("unused", enabled=False))]
+    commit = Transaction.commit
+
+    def overtaken(transaction: Transaction) -> None:
+        while pending:
+            pending.pop()()
+        commit(transaction)
+
+    query = site.monitor(site.running)
+    site.deliver(report(1, 0), report(2, 0, OUTSIDE))
+    query.processAllAvailable()
+    with mock.patch.object(Transaction, "commit", overtaken):
+        site.deliver(report(1, 1), report(2, 1, OUTSIDE))
+        query.processAllAvailable()
+    assert site.sent("incursions") == [(1, 0), (2, 1)]
+
+
+@pytest.mark.parametrize("job", ["monitor", "zone_alerts", "alert_rates"])
+def test_every_report_of_a_file_that_comes_late_is_used_or_set_aside(spark, site, job):
+    alerts, store = site.outputs.incursions, site.zoned_store()
+    start = {
+        "monitor": site.monitor,
+        "zone_alerts": partial(jobs.start_zone_alerts, site.feed, alerts, store),
+        "alert_rates": partial(windows.start_alert_rates, site.feed, site.zones, alerts, store),
+    }[job]
+    for times in ([1000], [0, 1000], [100, 399, 399.000001]):
+        site.deliver(*(report(len(times), time) for time in times))
+        start(site.once).awaitTermination()
+    late = listed(store.snapshot().read(LATE_REPORTS), "event_timestamp")
+    assert {(at(100),), (at(399),)} <= set(late) <= {(at(0),), (at(100),), (at(399),)}
+    assert Progress.of(job, store.snapshot()).intake[BEHIND_WATERMARK] == len(late)
+    if job == "alert_rates":
+        site.tick(9000)
+        start(site.once).awaitTermination()
+        assert sum(n for (n,) in listed(alerts.read(spark, windows.ALERT_RATES), "alerts")) == 5 * (6 - len(late))
+    else:
+        assert len(site.sent("incursions")) == 6 - len(late)
+    if job == "monitor":
+        assert listed(site.outputs.rejects.read(spark, REFUSED_REPORTS), "reason") == [(BEHIND_WATERMARK,)] * len(late)
+
+
+def test_a_micro_batch_costs_the_same_in_a_tenfold_fleet(spark, tmp_path):
+    costs = []
+    for fleet in (20_000, 200_000):
+        (tmp_path / str(fleet)).mkdir()
+        site = Site(spark, tmp_path / str(fleet))
+        drones = spark.range(fleet).toDF("drone_id")
+        with site.store.begin() as transaction:
+            transaction.replace(DRONES, drones.withColumn("declare_missing_date", instant(at(5000))))
+            transaction.replace(HISTORY, drones.join(frame(spark, HISTORY, [position(0, -900)]).drop("drone_id")))
+        for time in (0, 10):
+            site.deliver(*(report(drone, time) for drone in range(0, fleet, fleet // 10)))
+            with rows_moved(spark) as cost:
+                site.monitor().awaitTermination()
+        costs.append(cost)
+    assert costs[1]["written"] == costs[0]["written"]
+    assert costs[1]["read"] < 1.2 * costs[0]["read"]
 
 
 def test_an_old_report_does_not_revive_an_inherited_missing_drone(spark, site):
@@ -211,7 +296,7 @@ def test_zone_changes_are_picked_up_without_a_restart(spark, site):
         return spark.read.schema(ZONE_UPDATES.ddl).parquet(str(site.folder / ZONE_UPDATES.name))
 
     alerts = site.outputs.incursions
-    query = jobs.start_zone_alerts(site.feed, site.zones, alerts, site.store, site.running, read_updates)
+    query = jobs.start_zone_alerts(site.feed, alerts, site.zoned_store(), site.running, read_updates)
     site.deliver(report(1, 0), report(2, 0, OUTSIDE))
     query.processAllAvailable()
     site.deliver((1, at(10), "zone", "POINT(5 5)", 50), table=ZONE_UPDATES)
@@ -236,24 +321,24 @@ def test_invalid_and_untimely_messages_become_dead_letters(spark, site):
     feed = Feed(site.stream(MESSAGES)).decoded()
     site.deliver((1, at(301), "1", late), (2, at(301), None, "PING"), table=MESSAGES)
     alerts, dead_letters = site.outputs.incursions, site.outputs.rejects
-    jobs.start_queue_alerts(feed, site.zones, alerts, dead_letters, site.store, site.once).awaitTermination()
+    jobs.start_queue_alerts(feed, alerts, dead_letters, site.zoned_store(), site.once).awaitTermination()
     letters = dict(listed(dead_letters.read(spark, REFUSED_MESSAGES), "payload", "reason"))
-    assert letters == {late: "untimely", "PING": "null_field"}
+    assert letters == {late: "untimely", "PING": "unreadable"}
     assert site.sent("incursions") == []
 
 
-def test_a_silence_is_alerted_once_nothing_can_fill_it(site):
-    query = windows.start_silence_alerts(site.feed, site.outputs.missing, site.running)
+def test_a_silence_is_alerted_after_the_hold_and_untimely_rows_are_counted_across_restarts(site):
+    def alerts_after(*reports: tuple) -> list[tuple[int, float]]:
+        site.deliver(*reports)
+        jobs.start_silence_alerts(site.feed, site.outputs.missing, site.store, site.once).awaitTermination()
+        return site.sent("missing")
+
     # Drone 3's clock runs as far ahead as is allowed, which must not hurry the others.
-    site.deliver(report(1, 0), report(2, 0), report(3, 720, received=420))
-    query.processAllAvailable()
-    assert site.sent("missing") == []
-    site.deliver(report(1, 120, received=420), report(2, 100, received=420))
-    query.processAllAvailable()
-    site.tick(430)
-    query.processAllAvailable()
-    assert site.sent("missing") == [(2, 0)]
-    assert windows.untimely_rows(query) == 1
+    assert alerts_after(report(1, 0), report(2, 0), report(3, 720, received=420), report(4, 0, received=400)) == []
+    assert alerts_after(report(1, 120, received=420), report(2, 100, received=420)) == []
+    assert alerts_after(report(5, 420.001)) == [(2, 0)]
+    intake = Progress.of("silence_alerts", site.store.snapshot()).intake
+    assert intake == {"received": 7, "invalid": 0, "untimely": 2, BEHIND_WATERMARK: 0}
 
 
 def test_the_wall_clock_alerts_once_per_silence_of_a_stopped_feed(site):
@@ -267,8 +352,9 @@ def test_the_wall_clock_alerts_once_per_silence_of_a_stopped_feed(site):
         assert site.sent("missing") == heard
 
 
-def test_when_the_whole_feed_stops_every_drone_is_alerted_with_its_last_position(spark, awkward_dir):
-    alerts = stream_missing_wall_clock(spark, awkward_dir)
+def test_when_the_whole_feed_stops_every_drone_is_alerted_with_its_last_position(spark, awkward_dir, tmp_path):
+    alerts = stream_missing_wall_clock(spark, awkward_dir, str(tmp_path), timedelta(seconds=20))
+    assert 0.2 < json.loads((tmp_path / "cadence.json").read_text())["median_seconds"] < 5
     last = duck(awkward_dir, NEWEST_ACCEPTED)
     assert_same_table(alerts.select(*last.column_names).toArrow(), last)
     assert alerts.where("alerted_at < deadline").isEmpty()
