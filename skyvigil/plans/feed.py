@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyvigil.jobs.loads import load_messages
-from skyvigil.operators import reports, sketches
+from skyvigil.operators import diagnostics, reports, sketches
 from skyvigil.plans.common import work_folder
 from skyvigil.schemas import ARCHIVE, HISTORY, MESSAGES, POSITION_KEY, REFUSED_REPORTS, REPORTS
 from skyvigil.sources.scratch import Scratch
@@ -44,6 +44,16 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feed_health(DataFolder(spark, data_dir).read(REPORTS))
 
 
+def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drone and time that arrives with different positions, which points to spoofing or a shared id."""
+    return diagnostics.conflicts(DataFolder(spark, data_dir).read(REPORTS))
+
+
+def drone_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drone's clock error as its delays show it, and how many untimely reports that explains."""
+    return diagnostics.clock_offsets(DataFolder(spark, data_dir).read(REPORTS))
+
+
 def approx_active_drones(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a sketch of each minute's drones, and estimate minutes, hours and days from those."""
     stored = Target(f"{work_folder(spark, work_dir, 'active-drones')}/sketches")

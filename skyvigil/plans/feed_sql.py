@@ -1,6 +1,6 @@
 """The exact results of `plans.feed` in DuckDB SQL."""
 
-from skyvigil.plans.common_sql import ACCEPTED, IS_VALID, TRACKS, WHOLE_HISTORY
+from skyvigil.plans.common_sql import ACCEPTED, IS_VALID, TRACKS, WHOLE_HISTORY, distance
 
 REPORT_REJECTS = f"""
 WITH {WHOLE_HISTORY},
@@ -66,6 +66,27 @@ SELECT date_trunc('minute', received_at) AS arrival_minute, count(*) AS received
 FROM judged GROUP BY ALL
 """
 
+CONFLICTING_REPORTS = f"""
+WITH {ACCEPTED},
+valid AS (SELECT DISTINCT *, longitude + 0 AS lon, latitude + 0 AS lat FROM position_reports WHERE {IS_VALID})
+SELECT drone_id, event_timestamp, count(*) AS reports, count(DISTINCT (v.lon, v.lat)) AS positions,
+       a.report_id AS accepted_report_id, a.lon, a.lat,
+       floor(max({distance("a", "v")}))::BIGINT AS farthest_metres
+FROM valid v JOIN accepted a USING (drone_id, event_timestamp)
+GROUP BY drone_id, event_timestamp, a.report_id, a.lon, a.lat HAVING positions > 1
+"""
+
+DRONE_CLOCK_OFFSETS = f"""
+WITH {ACCEPTED},
+offsets AS (SELECT drone_id, epoch_us(event_timestamp) - epoch_us(received_at) AS ahead FROM accepted),
+centred AS (SELECT *, quantile_disc(ahead, 0.5) OVER (PARTITION BY drone_id) AS middle FROM offsets)
+SELECT drone_id, count(*) AS reports, middle AS clock_offset_micros, min(ahead) AS min_offset_micros,
+       max(ahead) AS max_offset_micros, count(*) FILTER (ahead > 300000000) AS untimely_ahead,
+       count(*) FILTER (ahead < -300000000) AS untimely_late,
+       count(*) FILTER (abs(ahead) > 300000000 AND abs(ahead - middle) <= 300000000) AS explained_by_clock
+FROM centred GROUP BY drone_id, middle
+"""
+
 # The exact values that the estimates are held against.
 
 EXACT_ACTIVE_DRONES = f"""
