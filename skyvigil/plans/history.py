@@ -9,11 +9,13 @@ from skyvigil.jobs.archive import compact_archive, move_surplus, restore
 from skyvigil.jobs.setup import attach
 from skyvigil.operators import history, tracks, views
 from skyvigil.operators.reports import accepted_positions
+from skyvigil.operators.simplification import simplify
 from skyvigil.plans.common import FLAT_POSITION, WATCH_START, work_folder
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, REPORTS, TRACK_REQUESTS
 from skyvigil.sources.scratch import materialize
 from skyvigil.sources.store import Store
 from skyvigil.sources.tables import DataFolder
+from skyvigil.sources.targets import Target
 
 RESTORE_POINT = WATCH_START - 5 * MINUTE
 
@@ -103,6 +105,14 @@ def position_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", *FLAT_POSITION, "was_silent")
 
 
+def track_simplification(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the stored tracks, thinned, as the table `tracks`. Returns every point and whether it is `kept`."""
+    data, thinned = DataFolder(spark, data_dir), Target(f"{work_folder(spark, work_dir, 'simplification')}/tracks")
+    points = materialize(simplify(history.whole_history(data.read(HISTORY), data.read(ARCHIVE))))
+    thinned.append(points.where("kept"), HISTORY)
+    return points.select(*FLAT_POSITION[:4], "started_at", "kept")
+
+
 def traffic_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where drones flew, per day and map cell, across archive and recent history."""
     data = DataFolder(spark, data_dir)

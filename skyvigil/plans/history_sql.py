@@ -87,3 +87,15 @@ SELECT event_timestamp::DATE AS event_date, floor(lon * 512)::INT AS cell_x,
        count(DISTINCT drone_id) AS distinct_drones, avg(drone_speed_mps) AS mean_speed_mps
 FROM whole_history GROUP BY ALL
 """
+
+# The exact columns of `track_simplification`: all but the choice of points.
+POINTS_BY_FLIGHT = f"""
+WITH {WHOLE_HISTORY},
+linked AS (
+    SELECT *, lag(event_timestamp) OVER (PARTITION BY drone_id ORDER BY event_timestamp) AS before
+    FROM whole_history)
+SELECT drone_id, event_timestamp, lon, lat,
+       max(if(event_timestamp <= before + INTERVAL 2 MINUTE, NULL, event_timestamp))
+           OVER (PARTITION BY drone_id ORDER BY event_timestamp) AS started_at
+FROM linked
+"""

@@ -2,17 +2,19 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import timedelta
 from importlib import import_module, util
 
 import pyarrow as pa
 import pytest
 
 from skyvigil.plans.catalog import Query, all_queries
-from tests.support import assert_same_table, data_folder, duck, physical_plan
+from skyvigil.sources.scratch import scratch_scope
+from tests.support import assert_same_table, data_folder, duck, executed_plans
 
 QUERIES = all_queries()
 
-# Estimates, models and the wall clock have no exact result. Their own test modules cover them.
+# Estimates, models, thinned tracks and the wall clock have no exact result. Their own test modules cover them.
 INEXACT = {
     "approx_active_drones",
     "approx_gap_quantiles",
@@ -22,8 +24,11 @@ INEXACT = {
     "next_position_model",
     "rogue_drone_scores",
     "stream_missing_wall_clock",
+    "track_simplification",
 }
 
+ARGUMENTS = {"stream_missing_wall_clock": {"timeout": timedelta(seconds=1)}}
+
 CASES = [
     (data, name)
     for data in ("sample", "awkward", "empty")
@@ -46,8 +51,10 @@ def runs(request, spark, shuffling_spark, folders) -> Iterator[dict[tuple[str, s
     """The selected cases, running side by side: each alone would leave most cores idle."""
 
     def run(data: str, name: str) -> tuple[str, pa.Table]:
-        result = QUERIES[name](shuffling_spark if data == "awkward" else spark, folders[data])
-        return physical_plan(result), result.toArrow()
+        session = shuffling_spark if data == "awkward" else spark
+        with executed_plans(session) as plans, scratch_scope(session):
+            rows = QUERIES[name](session, folders[data], **ARGUMENTS.get(name, {})).toArrow()
+        return "".join(plans), rows
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
