@@ -9,7 +9,7 @@ and Zhang's "EmbedJoin" (2017), bands of samples propose pairs, and the edit dis
 
 import base64
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from skyvigil.llm.batches import (
 )
 from skyvigil.llm.edit_distance import TOO_FAR, edit_distances
 from skyvigil.llm.jobs import row_key, texts_of, workspace
-from skyvigil.llm.tiles import BLOCK_BYTES, Comparison, Tile, distinct_nodes, overlaps
+from skyvigil.llm.tiles import BLOCK_BYTES, Candidates, Tile, distinct_nodes, overlaps
 from skyvigil.llm.words import code_points, ngram_hashes
 from skyvigil.operators.joins import skew_join
 from skyvigil.sources.scratch import materialize, materialize_counted
@@ -98,27 +98,35 @@ class EditJoin:
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `class_id` (the lowest id that links lead to) and `n_links`."""
+        # Just under half the share, because the text that a core is close to may be the longest of it.
+        close = replace(self._banding, max_share=self.max_share * (1 - self.max_share) / 2)
         with workspace(docs.sparkSession) as scope:
-            return scope.keep(self._comparison(docs).classes().select("doc_id", "class_id", "n_links"))
+            classes = self._candidates(docs).classes(self._banding.compare, close.compare)
+            return scope.keep(classes.select("doc_id", "class_id", "n_links"))
 
     def links(self, docs: DataFrame) -> DataFrame:
         """Each pair of different linked texts: `doc_a` and `doc_b`, their lowest ids, and `edits`."""
         with workspace(docs.sparkSession) as scope:
-            return scope.keep(self._comparison(docs).links("edits").withColumn("edits", F.expr("bigint(edits)")))
+            links = self._candidates(docs).links(self._banding.compare, "edits")
+            return scope.keep(links.withColumn("edits", F.expr("bigint(edits)")))
 
-    def _comparison(self, docs: DataFrame) -> Comparison:
-        texts, banding = texts_of(docs), _Banding(self.max_share, self.bands, self.band_samples)
+    @property
+    def _banding(self) -> "_Banding":
+        return _Banding(self.max_share, self.bands, self.band_samples)
+
+    def _candidates(self, docs: DataFrame) -> Candidates:
+        texts = texts_of(docs)
         rows = materialize(
             texts.withColumn("row_key", row_key()).mapInArrow(
-                banding.banded, "doc_id bigint, row_key string, n_bytes bigint, node binary, bands array<bigint>"
+                self._banding.banded, "doc_id bigint, row_key string, n_bytes bigint, node binary, bands array<bigint>"
             )
         )
         nodes = materialize(distinct_nodes(rows, "bands"))
         members = nodes.selectExpr("node", "explode(bands) AS band")
         buckets = members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
         shared, count = materialize_counted(buckets.where("size > 1").drop("size"))
-        cliques = skew_join(members, shared, ["band"], right_rows=count)
-        return Comparison.of(texts, rows, nodes, cliques, banding.compare, self.block_bytes)
+        cliques = skew_join(members, shared, ["band"], right_rows=count).select("node", "leader")
+        return Candidates(texts, rows, nodes, materialize(cliques.distinct()), self.block_bytes)
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ from skyvigil.llm.batches import (
     whole_groups,
 )
 from skyvigil.llm.jobs import row_key, texts_of, workspace
-from skyvigil.llm.tiles import BLOCK_BYTES, Comparison, Tile, distinct_nodes, overlaps
+from skyvigil.llm.tiles import BLOCK_BYTES, Candidates, Compare, Tile, distinct_nodes, overlaps
 from skyvigil.llm.words import Words, ngram_hashes
 from skyvigil.operators.components import lowest_linked
 from skyvigil.operators.joins import skew_join
@@ -77,16 +77,16 @@ class ChosenPathJoin:
         `class_id` is the lowest id that a chain of links leads to. `n_links` counts the other documents
         that reach the threshold with this one, copies included.
         """
-        return self._classes(docs).select("doc_id", "class_id", "n_links")
+        return self._classes(docs, core_from=(1 + self.threshold) / 2).select("doc_id", "class_id", "n_links")
 
     def links(self, docs: DataFrame) -> DataFrame:
         """Each pair of different linked sets: `doc_a` and `doc_b`, their lowest ids, and `jaccard`."""
         with workspace(docs.sparkSession) as scope:
-            return scope.keep(self._comparison(docs).links("jaccard"))
+            return scope.keep(self._candidates(docs).links(self._reaching(self.threshold), "jaccard"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The first row of each class, with all columns of `docs`."""
-        firsts = self._classes(docs).where("is_first").select("row_key")
+        firsts = self._classes(docs, core_from=self.threshold).where("is_first").select("row_key")
         keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("doc"))
         return keyed.join(firsts, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
@@ -112,11 +112,14 @@ class ChosenPathJoin:
         """The places in which sketches must agree. Half of the allowed misses are spent on this."""
         return max(sum(below <= (1 - self.recall) / 2 for below in accumulate(self._agreement_odds())), 1)
 
-    def _classes(self, docs: DataFrame) -> DataFrame:
+    def _classes(self, docs: DataFrame, core_from: float) -> DataFrame:
         with workspace(docs.sparkSession) as scope:
-            return scope.keep(self._comparison(docs).classes())
+            return scope.keep(self._candidates(docs).classes(self._reaching(self.threshold), self._reaching(core_from)))
 
-    def _comparison(self, docs: DataFrame) -> Comparison:
+    def _reaching(self, threshold: float) -> Compare:
+        return partial(_compare, n=self.n, threshold=threshold)
+
+    def _candidates(self, docs: DataFrame) -> Candidates:
         texts = texts_of(docs)
         rows = materialize(
             texts.withColumn("row_key", row_key()).mapInArrow(
@@ -126,8 +129,7 @@ class ChosenPathJoin:
         )
         nodes = materialize(distinct_nodes(rows, "sketch", "paths"))
         cliques = self._cliques(nodes.selectExpr("node", "sketch", "explode(paths) AS path"))
-        compare = partial(_compare, n=self.n, threshold=self.threshold)
-        return Comparison.of(texts, rows, nodes.drop("sketch", "paths"), cliques, compare, self.block_bytes)
+        return Candidates(texts, rows, nodes.drop("sketch", "paths"), materialize(cliques.distinct()), self.block_bytes)
 
     def _cliques(self, members: DataFrame) -> DataFrame:
         """Follow the paths of all runs side by side, until every bucket is small or will not come apart."""

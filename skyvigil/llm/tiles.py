@@ -5,7 +5,10 @@ group, whose texts are dealt into blocks. A tile is one block or two, and holds
 share a clique across it. Every pair belongs to one tile, so it is compared once however often it was
 proposed, a group of any size spreads over many tasks, and no row is ever made for a candidate pair.
 
-Equal texts are one `node` throughout, so copies cost nothing.
+Equal texts are one `node` throughout, so copies cost nothing. In a group of several blocks, all texts
+are first compared with one of them. Those close to it are the group's core: by the triangle inequality
+they are all linked with each other, and no two of them are compared. So a crowd of slight variations
+takes linear time, and only the texts around its core meet all the others.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -46,81 +49,39 @@ def distinct_nodes(rows: DataFrame, *carried: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Comparison:
-    """Candidates, laid out in tiles. Build it and use it inside one `workspace`.
+class Candidates:
+    """What a search proposes. Use it inside the `workspace` in which its tables were written.
 
-    `rows` has the `doc_id`, `row_key` and `node` of every document.
+    `rows` has the `doc_id`, `row_key` and `node` of each of the `texts`. A `Compare` gets the `text` and
+    all columns of the `distinct_nodes`. `cliques` has each `node` once with the `leader` of each of its
+    cliques, which is a member too.
     """
 
+    texts: DataFrame
     rows: DataFrame
     nodes: DataFrame
-    tiles: DataFrame
-    compare: Compare
-
-    @classmethod
-    def of(
-        cls,
-        texts: DataFrame,
-        rows: DataFrame,
-        nodes: DataFrame,
-        cliques: DataFrame,
-        compare: Compare,
-        block_bytes: int = BLOCK_BYTES,
-    ) -> "Comparison":
-        """Lay out `cliques`: rows of a `node` and the `leader` of a clique, which is a member too.
-
-        `compare` gets the `text` and all columns of the `distinct_nodes`.
-        """
-        cliques = materialize(cliques.select("node", "leader").distinct())
-        candidates = nodes.join(cliques, "node", "left_semi")
-        weighed = candidates.selectExpr("node", f"n_bytes + {_ROW_WEIGHT} AS weight")
-        placed = materialize(
-            connected_components(weighed, cliques).selectExpr(
-                "node",
-                "weight",
-                "component",
-                f"total_weight > {block_bytes} AS split",
-                f"pmod(xxhash64(node), ceil(total_weight / {block_bytes})) AS block",
-            )
-        )
-        wanted, count = materialize_counted(
-            placed.join(_blocks_met(placed, cliques), "node", "left")
-            .selectExpr("node", "weight", "component", "block", "ifnull(others, array(block)) AS others")
-            .join(nodes, "node")
-        )
-        work = wanted.selectExpr("ifnull(sum(weight * size(others)), 0)").first()[0]
-        tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), work // (8 * BLOCK_BYTES))
-        tiles = (
-            skew_join(texts.select(row_key().alias("row_key"), "text"), wanted, ["row_key"], right_rows=count)
-            .dropDuplicates(["row_key"])
-            .withColumn("other", F.explode("others"))
-            .withColumn("tile", F.expr("xxhash64(component, least(block, other), greatest(block, other))"))
-            .select("tile", "block", "text", *nodes.columns)
-            .repartition(tasks, "tile")
-            .sortWithinPartitions("tile", "block", "node")
-        )
-        return cls(rows.select("doc_id", "row_key", "node"), nodes, tiles, compare)
+    cliques: DataFrame
+    block_bytes: int = BLOCK_BYTES
 
-    def links(self, measure: str) -> DataFrame:
+    def links(self, compare: Compare, measure: str) -> DataFrame:
         """One row per linked pair of nodes: `doc_a` and `doc_b`, which hold them, and the `measure`."""
-        compare = self.compare
 
         def pairs(batches: Batches) -> Batches:
             for batch, a, b, values in _compared(batches, compare):
                 ids = batch["doc_id"]
                 yield pa.record_batch({"a": ids.take(a), "b": ids.take(b), measure: values.astype(float)})
 
-        linked = self.tiles.mapInArrow(pairs, f"a bigint, b bigint, {measure} double")
+        linked = self._tiles(self._grouped()).mapInArrow(pairs, f"a bigint, b bigint, {measure} double")
         lower_first = "a IS NULL OR a <= b"
         return linked.selectExpr(f"if({lower_first}, a, b) AS doc_a", f"if({lower_first}, b, a) AS doc_b", measure)
 
-    def classes(self) -> DataFrame:
+    def classes(self, compare: Compare, close: Compare) -> DataFrame:
         """Each of the `rows` with its `class_id`, its `n_links`, and whether it `is_first` of its class.
 
         A class is all that links lead to, and is named after its lowest `doc_id`. `n_links` counts the
-        other rows that are copies of this one or linked with it.
+        other rows that are copies of this one or linked with it. `close` admits texts to a core. Any
+        link will do for the classes, but `n_links` is right only if it allows at most half the distance.
         """
-        compare = self.compare
 
         def summarise(batches: Batches) -> Batches:
             for batch, a, b, _ in _compared(batches, compare):
@@ -130,7 +91,10 @@ class Comparison:
                 summary = {"node": batch["node"], "leader": leaders, "partners": partners.astype(np.int64)}
                 yield pa.record_batch(summary).filter(partners > 0)
 
-        found = materialize(self.tiles.mapInArrow(summarise, "node binary, leader binary, partners bigint"))
+        placed = self._with_cores(self._grouped(), close)
+        in_cores = placed.where("core_partners > 0").select("node", "leader", "core_partners")
+        in_tiles = self._tiles(placed).mapInArrow(summarise, "node binary, leader binary, partners bigint")
+        found = materialize(in_tiles.union(in_cores))
         linked = found.groupBy("node").agg(F.sum("partners").alias("weight"))
         components = connected_components(linked, found.select("node", "leader"))
         # Most documents are alone in their class, and need no row here.
@@ -146,7 +110,7 @@ class Comparison:
         )
         firsts = related.groupBy("component").agg(F.min("first").alias("first"))
         classes = materialize(skew_join(related.drop("first"), firsts, ["component"]).drop("component"))
-        return skew_join(self.rows, classes, ["node"], "left").selectExpr(
+        return skew_join(self.rows.select("doc_id", "row_key", "node"), classes, ["node"], "left").selectExpr(
             "doc_id",
             "row_key",
             "ifnull(first.doc_id, doc_id) AS class_id",
@@ -154,6 +118,66 @@ class Comparison:
             "ifnull(row_key = first.row_key, true) AS is_first",
         )
 
+    def _grouped(self) -> DataFrame:
+        """Each candidate with its group (`component`), the number of `blocks` there, and its own `block`."""
+        candidates = self.nodes.join(self.cliques, "node", "left_semi")
+        weighed = candidates.selectExpr("node", "copies", f"n_bytes + {_ROW_WEIGHT} AS weight")
+        groups = connected_components(weighed, self.cliques)
+        blocks = groups.withColumn("blocks", F.ceil(F.col("total_weight") / self.block_bytes)).drop("total_weight")
+        return materialize(blocks.withColumn("block", F.expr("pmod(xxhash64(node), blocks)")))
+
+    def _with_cores(self, placed: DataFrame, close: Compare) -> DataFrame:
+        """Give each core negative blocks, and its members a `leader` and their number of `core_partners`."""
+        coreless = placed.selectExpr("*", "node AS leader", "0L AS core_partners")
+        crowds = placed.where("blocks > 1")
+        if crowds.isEmpty():
+            return coreless
+
+        def close_ones(batches: Batches) -> Batches:
+            return (batch.select(["node"]).take(b) for batch, _, b, _ in _compared(batches, close))
+
+        # The most copied text of a group is most likely the one that the others vary.
+        pivots = crowds.groupBy("component", "blocks").agg(F.expr("max(struct(copies, node)).node AS node"))
+        beside_each_block = pivots.selectExpr("node", "component", "-1L AS block", "sequence(0, blocks - 1) AS others")
+        against_pivot = crowds.selectExpr("node", "component", "block", "array(-1L) AS others")
+        core = self._laid_out(against_pivot.union(beside_each_block)).mapInArrow(close_ones, "node binary")
+        sided = materialize(crowds.join(core.selectExpr("node", "true AS core"), "node", "left").fillna(False))
+        sides = sided.groupBy("component", "core").agg(
+            F.min("node").alias("leader"), F.sum("copies").alias("rows"), F.sum("weight").alias("bytes")
+        )
+        block = f"pmod(xxhash64(node), ceil(bytes / {self.block_bytes}))"
+        dealt = skew_join(sided, materialize(sides), ["component", "core"]).withColumns(
+            {"block": F.expr(f"if(core, -1 - {block}, {block})"), "core_partners": F.expr("if(core, rows - copies, 0)")}
+        )
+        return materialize(dealt.select(*coreless.columns).union(coreless.where("blocks = 1")))
+
+    def _tiles(self, placed: DataFrame) -> DataFrame:
+        """Set each node against the blocks that its cliques reach, unless both are of a core."""
+        members = materialize(self.cliques.join(placed.where("blocks > 1").select("node", "block"), "node"))
+        reached = members.groupBy("leader").agg(F.collect_set("block").alias("others"))
+        met = skew_join(members, reached, ["leader"]).groupBy("node").agg(
+            F.expr("array_distinct(flatten(collect_list(others))) AS others")
+        )
+        others = "filter(ifnull(others, array(block)), other -> other >= 0 OR block >= 0) AS others"
+        return self._laid_out(placed.join(met, "node", "left").selectExpr("node", "component", "block", others))
+
+    def _laid_out(self, meetings: DataFrame) -> DataFrame:
+        """Fetch each node's text, and send it to the tile of its `block` with each of its `others`."""
+        wanted, count = materialize_counted(meetings.where("size(others) > 0").join(self.nodes, "node"))
+        work = wanted.selectExpr(f"ifnull(sum((n_bytes + {_ROW_WEIGHT}) * size(others)), 0)").first()[0]
+        tasks = max(int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")), work // (8 * BLOCK_BYTES))
+        keyed = self.texts.select(row_key().alias("row_key"), "text")
+        return (
+            skew_join(keyed, wanted.select("row_key"), ["row_key"], "left_semi", right_rows=count)
+            .dropDuplicates(["row_key"])
+            .join(wanted, "row_key")
+            .withColumn("other", F.explode("others"))
+            .withColumn("tile", F.expr("xxhash64(component, least(block, other), greatest(block, other))"))
+            .select("tile", "block", "text", *self.nodes.columns)
+            .repartition(tasks, "tile")
+            .sortWithinPartitions("tile", "block", "node")
+        )
+
 
 def overlaps(sets: Sequence[np.ndarray], tile: Tile) -> np.ndarray:
     """How many values each set of a tile's first block shares with each later set of its second."""
@@ -174,17 +198,6 @@ def overlaps(sets: Sequence[np.ndarray], tile: Tile) -> np.ndarray:
     return np.triu(shared, 1) if left == right else shared
 
 
-def _blocks_met(placed: DataFrame, cliques: DataFrame) -> DataFrame:
-    """For each node of a group with several blocks, the blocks that its cliques reach: `others`."""
-    members = materialize(cliques.join(placed.where("split").select("node", "block"), "node"))
-    reached = members.groupBy("leader").agg(F.collect_set("block").alias("blocks"))
-    return (
-        skew_join(members, reached, ["leader"])
-        .groupBy("node")
-        .agg(F.expr("array_distinct(flatten(collect_list(blocks))) AS others"))
-    )
-
-
 def _compared(batches: Batches, compare: Compare) -> Iterator[tuple]:
     for batch in whole_groups(batches, "tile", "text"):
         blocks, tiles = batch["block"].to_numpy(), []

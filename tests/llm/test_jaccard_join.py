@@ -5,9 +5,11 @@ from unittest import mock
 
 import pytest
 import regex
+from pyspark.sql import DataFrame
 
 from skyvigil.llm import queries, queries_sql
 from skyvigil.llm.jaccard_join import ChosenPathJoin
+from skyvigil.llm.tiles import Candidates
 from tests.llm.support import classes_of, documents, duck_documents, odd_rows, prose, reworded
 from tests.support import assert_same_table, bag, listed
 
@@ -62,6 +64,20 @@ def test_large_buckets_are_split_or_tiled_without_losing_a_link(shuffling_spark,
     assert split.call_count > 1
 
 
+def test_a_crowd_of_slight_variations_is_not_compared_pair_by_pair(spark):
+    text, laid_out, sizes = prose(Random(5), 200), Candidates._laid_out, []
+
+    def measured(candidates: Candidates, meetings: DataFrame) -> DataFrame:
+        sizes.append((tiles := laid_out(candidates, meetings)).count())
+        return tiles
+
+    docs = documents(spark, [(n, f"{text} visitor {n}") for n in range(1500)])
+    with mock.patch.object(Candidates, "_laid_out", measured):
+        found = ChosenPathJoin(block_bytes=100_000).classes(docs)
+    assert bag(found, "class_id", "n_links") == {(0, 1499): 1500}
+    assert sum(sizes) < 1600
+
+
 def test_links_are_listed_once_between_the_first_of_each_set_of_copies(spark, crowded):
     firsts = sorted({text: (doc_id, text) for doc_id, text in sorted(crowded, reverse=True)}.values())
     expected = [(firsts[a][0], firsts[b][0], value) for (a, b), value in similarities(firsts).items()]
