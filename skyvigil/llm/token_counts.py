@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from skyvigil.llm.batches import Batches, sliced
 from skyvigil.llm.jobs import texts_of, whole_text, workspace
 from skyvigil.llm.tokenizing import Vocabulary
-from skyvigil.operators.joins import skew_join
+from skyvigil.operators.joins import broadcast_limit, skew_join
+from skyvigil.operators.sequences import first_per_key
 from skyvigil.sources import files
 from skyvigil.sources.scratch import materialize, materialize_counted
 
@@ -49,16 +50,14 @@ def count_tokens(
     digests = materialize(texts.selectExpr("doc_id", "digest", "bigint(octet_length(text)) AS n_bytes"))
 
     with workspace(spark) as scope:
-        # Only one holder of each missing text is fetched, so a much-copied text is no hot key.
-        wanted = digests.groupBy("digest").agg(F.min(F.xxhash64("doc_id")).alias("holder"))
+        holders = digests.groupBy("digest", F.xxhash64("doc_id").alias("holder")).count()
+        wanted = holders.groupBy("digest").agg(F.expr("min(struct(count, holder)) AS one")).select("digest", "one.*")
         misses, miss_count = materialize_counted(wanted.join(stored(), "digest", "left_anti"))
         if miss_count:
-            held = texts.select("digest", F.xxhash64("doc_id").alias("holder"), "text")
-            fetched = skew_join(held, misses, ["digest", "holder"], "left_semi", right_rows=miss_count)
-            _encoded(fetched, vocabulary).distinct().write.mode("append").parquet(folder)
+            _encoded(_missing_texts(texts, misses, miss_count), vocabulary).write.mode("append").parquet(folder)
         counts = scope.keep(
             stored()
-            .join(wanted, "digest", "left_semi")
+            .join(digests.select("digest").distinct(), "digest", "left_semi")
             .distinct()
             .join(misses, "digest", "left")
             .selectExpr("digest", "n_tokens", "holder IS NULL AS cached")
@@ -67,6 +66,17 @@ def count_tokens(
     return counted.select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
+def _missing_texts(texts: DataFrame, misses: DataFrame, miss_count: int) -> DataFrame:
+    """The text of each miss, once. Neither way makes a hot key of a much-copied text.
+
+    If the misses can be broadcast and each names just one row, that row is picked where it lies.
+    """
+    if miss_count <= broadcast_limit(misses) and misses.where("count > 1").isEmpty():
+        held = texts.withColumn("holder", F.xxhash64("doc_id"))
+        return held.join(F.broadcast(misses), ["digest", "holder"], "left_semi")
+    return first_per_key(texts, ["digest"], ["doc_id"]).join(misses.hint("merge"), "digest")
+
+
 def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoder = vocabulary.encoder(texts.sparkSession)
 
