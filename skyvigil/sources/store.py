@@ -37,7 +37,7 @@ MAX_UPSERTS = 8
 # Small pages let a lookup of a few drones skip nearly all of a file.
 _ROWS_PER_PAGE = 256
 
-_ATTEMPTS = 5
+_ATTEMPTS = 10
 
 
 class ConcurrentWriteError(RuntimeError):
