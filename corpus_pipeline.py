@@ -5,8 +5,12 @@ again. `sf_dir` is the folder of tables that `skyvigil.llm.queries` describes.
 
 In every stage a null text counts as an empty one, long texts are read whole, a row with a null id is a
 document like any other, further columns pass through untouched, and no documents give no rows.
+
+From a shell: `spark-submit corpus_pipeline.py TABLES SEQUENCES`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from skyvigil.llm import queries
 from skyvigil.llm.decontamination import LeakSearch
 from skyvigil.llm.jaccard_join import ChosenPathJoin
 from skyvigil.llm.secret_scan import MASK
+from skyvigil.session import get_session
 from skyvigil.sources.scratch import scratch_scope
 
 
@@ -66,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch_scope(spark) as step:
                 docs = step.keep(stage(spark, docs, sf_dir))
         return job.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark")
+    parser.add_argument("sequences", help="a new folder for the result")
+    folders = parser.parse_args()
+    run(get_session("corpus-pipeline"), folders.tables).write.parquet(folders.sequences)
+
+
+if __name__ == "__main__":
+    main()
