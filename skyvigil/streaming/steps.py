@@ -43,7 +43,6 @@ from skyvigil.streaming.batches import BEHIND_WATERMARK, Batch
 # The recent history, with the report that each position came from, and whether an unfinished move had
 # put it in the archive already.
 TRACED_HISTORY = HISTORY.with_extras(report_id="bigint", already_stored="boolean")
-TRACED_ARCHIVE = ARCHIVE.with_extras(report_id="bigint")
 
 TIMED_DRONES = DRONES.with_extras(due="bigint")
 
@@ -140,15 +139,18 @@ def watch_deadlines(batch: Batch, target: Target, timeout: timedelta) -> None:
         new = skew_join(new, known, ["drone_id"], "left").where(_IS_NEWER)
     waiting = watched.withColumn("due", F.expr(f"if(due < {batch.judged_before}, NULL, due)"))
     arrived = _to_watch(new, shifted("event_timestamp", timeout), False)
-    heard = materialize(_merge_slots(waiting.union(arrived), timeout))
-
-    def publish_alerts() -> None:
-        unheard = _falling_due(batch, DEADLINE_WATCH).join(heard, "drone_id", "left_anti")
-        alerts = unheard.unionByName(heard.where(f"due < {settled}").drop("is_last"))
-        transaction.publish(target, alerts, SILENCE_ALERTS)
-
+    heard, due = concurrently(
+        transaction.spark,
+        lambda: materialize(_merge_slots(waiting.union(arrived), timeout)),
+        lambda: _falling_due(batch, DEADLINE_WATCH),
+    )
+    alerts = due.join(heard, "drone_id", "left_anti").unionByName(heard.where(f"due < {settled}").drop("is_last"))
     still_open = heard.where(f"is_last OR from_store OR greatest(due, unix_micros(event_timestamp)) >= {settled}")
-    concurrently(transaction.spark, publish_alerts, lambda: transaction.upsert(DEADLINE_WATCH, still_open))
+    concurrently(
+        transaction.spark,
+        lambda: transaction.publish(target, alerts, SILENCE_ALERTS),
+        lambda: transaction.upsert(DEADLINE_WATCH, still_open),
+    )
 
 
 def take_over_history(transaction: Transaction) -> None:
@@ -169,7 +171,8 @@ def keep_history(batch: Batch, archive: Target, keep: int) -> None:
     displaced = without(held.union(new), kept).where("already_stored IS NOT TRUE")
     concurrently(
         transaction.spark,
-        lambda: transaction.publish(archive, transaction.append(TRACED_ARCHIVE, displaced), ARCHIVE),
+        lambda: transaction.append(ARCHIVE, displaced),
+        lambda: transaction.publish(archive, displaced, ARCHIVE),
         lambda: _adjust_counts(transaction, views.ACTIVITY, removed=held, added=kept),
     )
 
@@ -187,10 +190,13 @@ def keep_registry(batch: Batch, timeout: timedelta) -> None:
     """Re-arm the drones with a newer position, clear passed deadlines, and adjust their views."""
     transaction, before = batch.transaction, batch.transaction.base
     known = before.read(views.LATEST_ACTIVITY, only=batch.of_heard)
-    advanced = transaction.upsert(views.LATEST_ACTIVITY, _newer(views.latest_drone_activity(batch.positions), known))
-
+    advanced, due = concurrently(
+        transaction.spark,
+        lambda: transaction.upsert(views.LATEST_ACTIVITY, _newer(views.latest_drone_activity(batch.positions), known)),
+        lambda: _falling_due(batch, TIMED_DRONES),
+    )
     superseded = before.read(TIMED_DRONES, only=batch.of_heard).join(advanced, "drone_id", "left_semi")
-    passed = _falling_due(batch, TIMED_DRONES).join(advanced, "drone_id", "left_anti")
+    passed = due.join(advanced, "drone_id", "left_anti")
     replaced = materialize(superseded.selectExpr("*", "false AS passed").union(passed.selectExpr("*", "true")))
     rearmed = registry_at(advanced, batch.settled_before, timeout)
     changed = transaction.upsert(TIMED_DRONES, _timed(rearmed.union(as_missing(replaced.where("passed")))))
