@@ -54,8 +54,7 @@ def fingerprint(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def edit_fingerprint(texts: pa.Array) -> pa.Array:
-        printed = [f"{size}:{base64.b64encode(row).decode()}" for size, row in zip(*embed(texts))]
-        return pa.array(printed, pa.string())
+        return pa.array(fingerprints_of(texts), pa.string())
 
     return edit_fingerprint(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
@@ -70,7 +69,7 @@ def likeness(first: Column, second: Column) -> Column:
     @F.arrow_udf("double")
     def fingerprint_likeness(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         pairs = zip(firsts.to_pylist(), seconds.to_pylist())
-        return pa.array([_likeness(a, b) if a and b else None for a, b in pairs], pa.float64())
+        return pa.array([likeness_of(a, b) if a and b else None for a, b in pairs], pa.float64())
 
     return fingerprint_likeness(first, second)
 
@@ -190,6 +189,24 @@ class _Banding:
         return a[edits != TOO_FAR], b[edits != TOO_FAR], edits[edits != TOO_FAR]
 
 
+def fingerprints_of(texts: pa.Array) -> list[str]:
+    """`fingerprint` for texts inside a task."""
+    return [f"{size}:{base64.b64encode(samples).decode()}" for size, samples in zip(*embed(texts))]
+
+
+def likeness_of(*fingerprints: str) -> float:
+    """`likeness` for two fingerprints inside a task."""
+    (short, fine), (long, coarse) = sorted(
+        (int(size), base64.b64decode(samples)) for size, samples in (text.split(":") for text in fingerprints)
+    )
+    fine_stride, stride = _strides(np.array([short, long]))
+    coarse = np.frombuffer(coarse, np.uint8).reshape(WALKS, SAMPLES)
+    fine = np.frombuffer(fine, np.uint8).reshape(WALKS, SAMPLES)[:, :: stride // fine_stride]
+    beside, beyond = coarse[:, : fine.shape[1]], coarse[:, fine.shape[1] :]
+    written = np.count_nonzero(fine | beside) + np.count_nonzero(beyond)
+    return np.count_nonzero(fine[fine == beside]) / written if written else 1.0
+
+
 def embed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The length of each text, and its `WALKS` by `SAMPLES` samples. All texts walk side by side."""
     symbols, sizes = _symbols(texts)
@@ -238,15 +255,3 @@ def _coins(start: int) -> np.ndarray:
     coins = scrambled(counters).astype("<u8").view(np.uint8).reshape(_STEPS_AT_ONCE, 256)
     coins[:, _PAST_THE_END] = 0
     return coins
-
-
-def _likeness(*fingerprints: str) -> float:
-    (short, fine), (long, coarse) = sorted(
-        (int(size), base64.b64decode(samples)) for size, samples in (text.split(":") for text in fingerprints)
-    )
-    fine_stride, stride = _strides(np.array([short, long]))
-    coarse = np.frombuffer(coarse, np.uint8).reshape(WALKS, SAMPLES)
-    fine = np.frombuffer(fine, np.uint8).reshape(WALKS, SAMPLES)[:, :: stride // fine_stride]
-    beside, beyond = coarse[:, : fine.shape[1]], coarse[:, fine.shape[1] :]
-    written = np.count_nonzero(fine | beside) + np.count_nonzero(beyond)
-    return np.count_nonzero(fine[fine == beside]) / written if written else 1.0
