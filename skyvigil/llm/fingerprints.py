@@ -89,7 +89,8 @@ class EditJoin:
     max_share: float = 0.02
     bands: int = 6
     band_samples: int = 10
-    block_bytes: int = BLOCK_BYTES
+    # Verifying a pair costs far more than moving its texts, so a crowd is cut into small tiles.
+    block_bytes: int = BLOCK_BYTES // 4
 
     def __post_init__(self):
         if not 0 <= self.max_share <= 0.15 or not 1 <= self.band_samples <= SAMPLES // 2:
