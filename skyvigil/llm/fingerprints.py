@@ -38,6 +38,7 @@ WALKS, SAMPLES = 4, 64
 _PAST_THE_END = 0
 
 _STEPS_AT_ONCE = 128
+_FEW_WALKERS = 32
 
 # Texts are banded by length, in classes that are this many to a doubling.
 _CLASSES_PER_OCTAVE = 4
@@ -216,26 +217,39 @@ def embed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     places, strides = np.repeat(offsets_of(sizes + 1)[:-1], WALKS), np.repeat(_strides(sizes), WALKS)
     start = 0
     while len(walkers):
-        coin_bits, finest = (walkers % WALKS).astype(np.uint8), int(strides.min())
-        for step, coins in enumerate(_coins(start), start):
-            written = symbols.take(places)
-            if step % finest == 0:
-                due = np.flatnonzero((step & (strides - 1) == 0) & (strides > step // SAMPLES))
-                samples[walkers[due], step // strides[due]] = written[due]
-            places += coins.take(written) >> coin_bits & 1
+        coins, leg = _coins(start), min(int(strides.min()), _STEPS_AT_ONCE)
+        for step in range(start, start + _STEPS_AT_ONCE, leg):
+            due = np.flatnonzero((step & (strides - 1) == 0) & (strides > step // SAMPLES))
+            samples[walkers[due], step // strides[due]] = symbols[places[due]]
+            _advance(places, walkers % WALKS, symbols, coins[step - start :][:leg])
         start += _STEPS_AT_ONCE
         going = (symbols[places] != _PAST_THE_END) & (start < strides * SAMPLES)
         walkers, places, strides = walkers[going], places[going], strides[going]
     return sizes, samples.reshape(-1, WALKS, SAMPLES)
 
 
+def _advance(places: np.ndarray, walks: np.ndarray, symbols: np.ndarray, coins: np.ndarray) -> None:
+    """Take one step per row of `coins`. The last few walkers, on very long texts, go faster one by one."""
+    if len(places) > _FEW_WALKERS:
+        bits = walks.astype(np.uint8)
+        for row in coins:
+            places += row.take(symbols.take(places)) >> bits & 1
+        return
+    text, tosses = symbols.data, coins.tobytes()
+    for walker, (place, bit) in enumerate(zip(places.tolist(), walks.tolist())):
+        for row in range(0, len(tosses), 256):
+            place += tosses[row + text[place]] >> bit & 1
+        places[walker] = place
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One byte for each character of each text and one for its end, and the texts' lengths."""
     symbols, sizes = [np.empty(0, np.uint8)], []
     for rows in text_portions(texts):
         portion = texts[rows].to_pylist()
         sizes += map(len, portion)
-        symbols.append((code_points(" ".join(portion) + " ") % 255 + 1).astype(np.uint8))
+        points = code_points(" ".join(portion) + " ")
+        symbols.append((points - points // 255 * 255 + 1).astype(np.uint8))
     symbols, sizes = np.concatenate(symbols), np.array(sizes, np.int64)
     symbols[np.cumsum(sizes + 1) - 1] = _PAST_THE_END
     return symbols, sizes
