@@ -99,11 +99,15 @@ class EditJoin:
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `class_id` (the lowest id that links lead to) and `n_links`."""
+        return self.keyed_classes(docs).drop("row_key")
+
+    def keyed_classes(self, docs: DataFrame) -> DataFrame:
+        """`classes`, and each row's `row_key`, which tells apart different texts under one id."""
         # Just under half the share, because the text that a core is close to may be the longest of it.
         close = replace(self._banding, max_share=self.max_share * (1 - self.max_share) / 2)
         with workspace(docs.sparkSession) as scope:
             classes = self._candidates(docs).classes(self._banding.compare, close.compare)
-            return scope.keep(classes.select("doc_id", "class_id", "n_links"))
+            return scope.keep(classes.select("doc_id", "class_id", "n_links", "row_key"))
 
     def links(self, docs: DataFrame) -> DataFrame:
         """Each pair of different linked texts: `doc_a` and `doc_b`, their lowest ids, and `edits`."""
