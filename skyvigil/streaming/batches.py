@@ -146,12 +146,14 @@ class StoreJob:
             return
 
         rows = self._with_late_reports_marked(rows, last)
-        times, intake = _summary(rows, last.clock)
+        firsts = to_positions(rows.where("role = 'first'"))
+        (times, intake), of_heard = concurrently(
+            self.store.spark, partial(_summary, rows, last.clock), partial(picker, firsts)
+        )
         clock, newest = max(last.clock, times["last_arrival"]), max(last.newest, times["newest"])
         if self.windows is not None:
             newest = max(newest, times["last_tick"] + micros(self.feed.tolerance))
-        firsts = to_positions(rows.where("role = 'first'"))
-        of_heard, overlaps_inherited = picker(firsts), times["oldest"] <= last.inherited_until
+        overlaps_inherited = times["oldest"] <= last.inherited_until
         if overlaps_inherited:
             inherited = self._inherited_keys(transaction, last, times["oldest"])
             firsts = materialize(with_stored_flag(firsts, of_heard(inherited)))
