@@ -17,6 +17,7 @@ from skyvigil.sources.store import Store
 from skyvigil.sources.targets import TARGET_FORMATS, Outputs, Target
 from skyvigil.streaming.feed import Feed, wall_clock
 from skyvigil.streaming.jobs import start_monitor
+from skyvigil.streaming.recovery import recover_late_reports
 from skyvigil.streaming.run import Run
 
 Arguments = argparse.Namespace
@@ -95,6 +96,11 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
     start_monitor(feed, _outputs(args), Store(spark, args.store), Run(args.progress, args.every)).awaitTermination()
 
 
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Alert and archive the reports that came too late for the live monitor."""
+    print(recover_late_reports(Store(spark, args.store), _outputs(args)), "late reports were new")
+
+
 def _drone(spark: SparkSession, args: Arguments) -> None:
     """Show one drone's retained positions, newest first."""
     _present(lookups.get_drone(Store(spark, args.store), args.drone_id), args.save)
@@ -132,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     cycle = command(_cycle, "reports", "store", "outputs")
     command(_tidy, "store")
     export = command(_export, "reports", "zones", "outputs")
+    recover = command(_recover, "store", "outputs")
     status = command(_status, "store")
 
     update = command(_update_zones, "updates", "store", "rejects")
@@ -165,9 +172,9 @@ def _parser() -> argparse.ArgumentParser:
         reading.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the reports")
     for timed in (sweep, cycle, export):
         timed.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(UTC), help="else now")
-    for sending in (batch, sweep, cycle, live):
+    for sending in (batch, sweep, cycle, live, recover):
         sending.add_argument("--output-format", choices=TARGET_FORMATS, default="parquet")
-    for writing in (batch, sweep, cycle, export, live):
+    for writing in (batch, sweep, cycle, export, live, recover):
         writing.add_argument("--off", nargs="+", default=[], metavar="OUTPUT", help="outputs to switch off")
     for asking in (drone, status, sql, query):
         asking.add_argument("--save", help="write the whole result to this new Parquet folder")

@@ -21,6 +21,9 @@ from skyvigil.streaming.batches import StoreJob
 from skyvigil.streaming.feed import Feed
 from skyvigil.streaming.run import Run
 
+# The name under which the whole monitor notes its progress in the store.
+MONITOR = "monitor"
+
 # Reads all zone updates so far. A job that is given one calls it for each micro-batch, and so
 # follows zone changes without a restart. An update applies to the reports that arrive from its
 # `updated_at` on, and must be readable by the time that those are processed.
@@ -43,7 +46,7 @@ def start_monitor(
     monitor is in use, no other job may change its registry or history.
     """
     return StoreJob(
-        "monitor",
+        MONITOR,
         feed,
         store,
         on_reports=[

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from skyvigil import cli
 from skyvigil.functions.times import instant
 from skyvigil.jobs.ingest import Ingest
 from skyvigil.jobs.lookups import tables_and_views
@@ -40,6 +41,7 @@ from skyvigil.sources.targets import Outputs, Target
 from skyvigil.streaming import jobs, steps, windows
 from skyvigil.streaming.batches import BEHIND_WATERMARK, LATE_REPORTS, Progress
 from skyvigil.streaming.feed import Feed
+from skyvigil.streaming.recovery import recover_late_reports
 from skyvigil.streaming.replay import replay
 from skyvigil.streaming.run import Run
 from tests.support import (
@@ -251,6 +253,28 @@ def test_every_report_of_a_file_that_comes_late_is_used_or_set_aside(spark, site
         assert len(site.sent("incursions")) == 6 - len(late)
     if job == "monitor":
         assert listed(site.outputs.rejects.read(spark, REFUSED_REPORTS), "reason") == [(BEHIND_WATERMARK,)] * len(late)
+    else:
+        with pytest.raises(ValueError, match="not a monitor's store"):
+            recover_late_reports(store, site.outputs)
+
+
+def test_late_reports_are_alerted_and_archived_once_by_the_recovery(spark, site, capsys):
+    store = site.zoned_store()
+    for times in ([0, 1000], [1001], [0, 100, 100]):
+        site.deliver(*(report(1, time) for time in times))
+        site.monitor().awaitTermination()
+    with mock.patch.object(Transaction, "commit", side_effect=OSError), pytest.raises(OSError):
+        recover_late_reports(store, site.outputs)
+    assert [recover_late_reports(store, site.outputs) for _ in range(2)] == [1, 0]
+
+    site.deliver(report(1, 100), report(1, 200))
+    site.monitor().awaitTermination()
+    cli.main(["recover", store.path, str(site.folder)])
+    assert "1 late reports were new" in capsys.readouterr().out
+    alerts = site.outputs.incursions.read(spark, INCURSIONS)
+    assert bag(alerts, "event_timestamp") == Counter((at(time),) for time in (0, 100, 200, 1000, 1001))
+    for archive in (store.snapshot().read(ARCHIVE), site.outputs.archive.read(spark, ARCHIVE)):
+        assert bag(archive, "event_timestamp") == Counter([(at(100),), (at(200),)])
 
 
 def test_a_micro_batch_costs_the_same_in_a_tenfold_fleet(spark, tmp_path):
