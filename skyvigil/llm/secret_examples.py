@@ -59,7 +59,7 @@ _NAMES = [
     "{hex:8-8}-{hex:4-4}-{hex:4-4}-{hex:4-4}-{hex:12-12}",
 ]
 
-# The text around a value, which stands at the "@".
+# The text around a value, which stands at the first "@".
 _AS_CREDENTIAL = [
     "{word} password=@ {word}",
     '{word} token = "@" {word}',
@@ -68,6 +68,7 @@ _AS_CREDENTIAL = [
     "Authorization: Bearer @\n",
     "{word} the access token is @.",
 ]
+_IN_ADDRESS = ["{word} https://{word}:@@{word}.example/", "{WORD}_URL={word}://{word}:@@{word}:5432\n"]
 _AS_IDENTIFIER = ["commit @\n", "sha256: @ {word}", '"checksum": "@",', "{word}_id = @\n", "ETag: @\n", "md5 @ {word}"]
 _AS_NAME = ["{word} = @({word})", "@ = {word}", "{word}: @\n"]
 _IN_PROSE = ["{word} {word} @ {word}", "{word}. @, {word}", "{WORD} @ {WORD}", "\n@\n"]
@@ -77,9 +78,9 @@ _PATHS = ["", "web", "src/app.py", "config/prod.yaml", ".env", "docs/guide.md",
 # Which shapes are secrets in which surroundings, and which are not.
 _KINDS = [
     (True, _ISSUED_KEYS, _AS_CREDENTIAL + _IN_PROSE * 3 + _AS_IDENTIFIER[3:4]),
-    (True, _DIGESTS + _PASSWORDS, _AS_CREDENTIAL * 2),
+    (True, _DIGESTS + _PASSWORDS, (_AS_CREDENTIAL + _IN_ADDRESS) * 2),
     (False, _DIGESTS, _AS_IDENTIFIER + _IN_PROSE),
-    (False, _PLACEHOLDERS, _AS_CREDENTIAL * 2),
+    (False, _PLACEHOLDERS, (_AS_CREDENTIAL + _IN_ADDRESS) * 2),
     (False, _NAMES, _AS_NAME + _IN_PROSE * 3 + _AS_IDENTIFIER[3:4]),
 ]
 
@@ -95,7 +96,7 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str] = (), per_pa
         {"is_secret": is_secret, "parts": [_slots(part) for part in (before, shape, after)]}
         for is_secret, shapes, settings in _KINDS
         for shape in shapes
-        for before, after in (setting.split("@") for setting in settings)
+        for before, after in (setting.split("@", 1) for setting in settings)
     ]
     slot = "struct<kind: string, text: string, low: int, high: int>"
     schema = f"array<struct<is_secret: boolean, parts: array<array<{slot}>>>>"

@@ -41,7 +41,10 @@ _ISSUER_PREFIX = "^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[s
 _EXAMPLE_PATH = r"(?i)test|example|sample|fixture|mock|docs?/|\.lock$|\.md$"
 _SETTINGS_PATH = r"(?i)\.env|config|settings|secret|credential|deploy|\.ya?ml$|\.ini$"
 
-# A candidate is the value assigned to a credential's name, or a long run that is no plain word.
+# A candidate is the password in an address, the value assigned to a credential's name, or a long run
+# that is no plain word.
+_ADDRESS_USER = r"://[\w.-]{0,24}:"
+_IN_ADDRESS = rf"""(?<=:)(?<={_ADDRESS_USER})[^\s"'`/@]{{4,}}+(?=@)"""
 _KEY_CHARACTER = r"[\w+/-]"
 _ASSIGNED = (
     r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)"""
@@ -49,7 +52,7 @@ _ASSIGNED = (
 )
 _PLAIN_WORD = f"[A-Z]?[a-z]++(?!{_KEY_CHARACTER})"
 _LONG_RUN = rf"""(?=\w{_KEY_CHARACTER}{{15}})(?!{_PLAIN_WORD}){_KEY_CHARACTER}++(?:==|=(?!["']?\w))?"""
-_CANDIDATE = rf"(?<!\w)(?:{_ASSIGNED}|{_LONG_RUN})"
+_CANDIDATE = rf"(?<!\w)(?:{_IN_ADDRESS}|{_ASSIGNED}|{_LONG_RUN})"
 
 _CONTEXT_CHARS = 32
 
@@ -183,6 +186,7 @@ def _features(dictionary: Iterable[str]) -> dict[str, str]:
         "settings_path": has("path", _SETTINGS_PATH),
         "credential_before": has("before", rf"(?i)(?:{_CREDENTIAL})\w*(?:\W+is)?\W*$"),
         "identifier_before": has("before", rf"(?i)(?:{_IDENTIFIER})\W*$"),
+        "user_before": has("before", f"{_ADDRESS_USER}$"),
         "assigned": has("before", r"""[=:]\s*["']?$"""),
         "called_or_assigned_after": has("after", r"^\s?[(=]"),
     }

@@ -64,6 +64,16 @@ def test_only_secrets_are_masked_and_odd_rows_pass_unchanged(spark, scanner):
     assert listed(scanner.findings(documents(spark, []))) == listed(scanner.redact(documents(spark, []))) == []
 
 
+def test_a_password_in_an_address_is_masked_but_no_port_or_placeholder(spark, scanner):
+    random, addresses = Random(4), ["use postgres://app:{}@db.example:5432/shop", "CACHE='redis://:{}@cache.example'"]
+    leaking = [address.format(drawn(random, BASE62, size)) for address in addresses for size in (10, 14, 32)]
+    masked = [address.format(MASK) for address in addresses for _ in range(3)]
+    harmless = [addresses[0].format(value) for value in ("${DB_PASSWORD}", "<your_password>", MASK)]
+    harmless.append("see https://shop.example:8443/team/@anna")
+    redacted = scanner.redact(documents(spark, enumerate(leaking + harmless)))
+    assert sorted(listed(redacted, "doc_id", "text")) == list(enumerate(masked + harmless))
+
+
 def test_reviewed_findings_can_teach_that_a_path_holds_only_examples(spark):
     random, paths = Random(3), {"tests/fixtures.py": 0, "deploy/prod.env": 1}
     reviewed = [("token=", drawn(random, HEX, 32), None, *path) for _ in range(50) for path in paths.items()]
