@@ -84,5 +84,7 @@ def test_a_crowd_in_several_tiles_and_odd_rows(shuffling_spark):
     pairs = combinations(range(len(rows)), 2)
     links = [(a, b) for a, b in pairs if b < 30 or (rows[a][1] or "") == (rows[b][1] or "")] + [(30, 39)]
     join = EditJoin(block_bytes=30_000)
-    assert bag(join.classes(documents(shuffling_spark, rows))) == Counter(classes_of(rows, links))
+    found = join.keyed_classes(documents(shuffling_spark, rows))
+    assert bag(found.drop("row_key")) == Counter(classes_of(rows, links))
+    assert len(bag(found, "row_key")) == len({(doc_id, text or "") for doc_id, text in rows})
     assert listed(join.classes(documents(shuffling_spark, []))) == []
