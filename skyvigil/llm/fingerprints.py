@@ -87,7 +87,7 @@ class EditJoin:
     repeated row is a copy, and a null `doc_id` comes after all others.
     """
 
-    max_share: float = 0.02
+    max_share: float = 0.1
     bands: int = 6
     band_samples: int = 10
     # Verifying a pair costs far more than moving its texts, so a crowd is cut into small tiles.

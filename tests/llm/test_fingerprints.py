@@ -5,6 +5,7 @@ from statistics import mean
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -65,18 +66,28 @@ def test_likeness_falls_as_edits_grow(spark):
     assert 1 == same > one > eight > 0.6 > half > 0.5 > 0.15 > other > empty == 0
 
 
-def test_near_copies_are_linked_by_their_exact_distance(spark):
+@pytest.mark.parametrize("max_share", [0.02, EditJoin.max_share])
+def test_near_copies_are_linked_by_their_exact_distance(spark, max_share):
     random = Random(2)
     originals = [prose(random, 20 + 3 * n) for n in range(40)]
     texts = originals + [edited(random, text, 1 + n % 3) for n, text in enumerate(originals)]
     texts += [text[:-40] + "#" * 40 for text in originals]
-    links = listed(EditJoin().links(documents(spark, enumerate(texts))))
+    links = listed(EditJoin(max_share).links(documents(spark, enumerate(texts))))
     close = [(n, n + 40, levenshtein(texts[n], texts[n + 40])) for n in range(40)]
-    close = {(a, b, edits) for a, b, edits in close if edits <= 0.02 * max(len(texts[a]), len(texts[b]))}
+    close += [(n, n + 80, 40) for n in range(40)]
+    close += [(n, n + 40, levenshtein(texts[n], texts[n + 40])) for n in range(40, 80)]
+    close = {(a, b, edits) for a, b, edits in close if edits <= max_share * max(len(texts[a]), len(texts[b]))}
     assert set(links) <= close
     assert len(links) >= 0.95 * len(close) > 30
 
 
+def test_a_copy_with_a_new_ending_is_linked_by_default(spark):
+    text = prose(Random(4), 300)[:1000]
+    # The blanked-out endings are made up for the test.
+    texts = [text, text[:-90] + "#" * 90, text[:-110] + "%" * 110]
+    assert listed(EditJoin().links(documents(spark, enumerate(texts)))) == [(0, 1, 90)]
+
+
 def test_a_crowd_in_several_tiles_and_odd_rows(shuffling_spark):
     text, odd = prose(Random(3), 200), odd_rows()
     crowd = [(n, f"{text[:n]}#{text[n + 1 :]}") for n in range(30)]
