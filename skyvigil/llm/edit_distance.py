@@ -2,7 +2,8 @@
 
 The method is the diagonal transition of Ukkonen (1985): for each number of edits, how far each
 diagonal of the distance matrix can be followed. Its work grows with the square of the distance found,
-and not with the product of the lengths.
+and not with the product of the lengths. Where many edits make that slow, the band of the matrix that the
+limit allows is filled instead, 64 cells at a time, with the bit vectors of Myers (1999).
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from skyvigil.llm.batches import offsets_of, portions
+from skyvigil.llm.batches import offsets_of, portions, ranges
 from skyvigil.llm.words import code_points
 
 TOO_FAR = -1
@@ -18,9 +19,87 @@ TOO_FAR = -1
 _DIAGONALS_AT_ONCE = 1 << 17
 _LONGEST_LOOK = 256
 
+# Diagonals are tried first up to one in so many of the edits allowed, which settles close pairs cheaply.
+_FIRST_TRY = 12
+# One column of bit vectors has a fixed cost of about so many steps along diagonals.
+_COLUMN_COST = 600
+
+_WORDS_AT_ONCE = 1 << 13
+_MASKS_AT_ONCE = 1 << 23
+
 
 def edit_distances(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """The Levenshtein distance in characters between `texts[a]` and `texts[b]`, or `TOO_FAR` beyond the limit."""
+    sizes = np.array([len(text) for text in texts], np.int64)
+    distances = _by_diagonals(texts, a, b, limits // _FIRST_TRY)
+    waiting, classes = distances == TOO_FAR, np.ceil(2 * np.log2(sizes[a] + 1))
+    for length_class in np.unique(classes[waiting]):
+        pairs = np.flatnonzero(waiting & (classes == length_class))
+        if np.sum(limits[pairs] ** 2.0) > _COLUMN_COST * sizes[a[pairs]].max():
+            # Pairs with a like difference in length need a like band.
+            pairs = pairs[np.argsort(sizes[b[pairs]] - sizes[a[pairs]])]
+            for part in (pairs[part] for part in portions(limits[pairs] // 64 + 2, _WORDS_AT_ONCE)):
+                distances[part], waiting[part] = _by_bit_vectors(texts, a[part], b[part], limits[part]), False
+    distances[waiting] = _by_diagonals(texts, a[waiting], b[waiting], limits[waiting])
+    return distances
+
+
+def _by_bit_vectors(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """`edit_distances` in stripes of 64 rows. Each is one column behind the one above, so all advance at once.
+
+    Both texts of a pair get the same filler at their ends, which leaves their distance as it is.
+    """
+    used, (first, second) = np.unique(np.stack((a, b)), return_inverse=True)
+    sizes = np.array([len(texts[text]) for text in used])
+    points = code_points("".join(texts[text] for text in used))
+    numbers = np.cumsum(np.bincount(points, minlength=1) > 0)
+    letters, stripes, gaps = numbers[-1] + 1, sizes.max() // 64 + 1, sizes[second] - sizes[first]
+    if len(used) * stripes * letters > _MASKS_AT_ONCE:
+        if len(a) == 1:
+            return _by_diagonals(texts, a, b, limits)
+        halves = zip(*(np.array_split(column, 2) for column in (a, b, limits)))
+        return np.concatenate([_by_bit_vectors(texts, *half) for half in halves])
+
+    symbols = np.zeros((len(used), 64 * stripes + max(gaps.max(), 0)), np.min_scalar_type(letters))
+    columns, stripe = symbols.shape[1], np.arange(stripes)
+    symbols.reshape(-1)[ranges(np.arange(len(used)) * columns, sizes)] = numbers[points]
+    # Per text, stripe and letter, the rows that hold the letter.
+    masks = np.zeros(len(used) * stripes * letters, np.uint64)
+    homes = (stripe * len(used) + np.arange(len(used))[:, None]) * letters
+    for row in range(64):
+        masks[homes + symbols[:, row : 64 * stripes : 64]] |= np.uint64(1 << row)
+    homes, across = homes[first].T.copy(), symbols[second].T.copy()
+
+    opens = np.maximum(64 * stripe - max((limits - gaps).max(), 0) // 2 - 1, 0) + stripe
+    closes = np.minimum(64 * stripe + max((limits + gaps).max(), 0) // 2 + 65, columns) + stripe
+    lows, highs = (np.searchsorted(steps, np.arange(closes[-1]), "right").tolist() for steps in (closes, opens))
+    # Where the distance rises and falls down each stripe's column, and along its upper edge.
+    rises, falls = ~np.zeros(homes.shape, np.uint64), np.zeros(homes.shape, np.uint64)
+    edge_rises, edge_falls = np.ones((stripes + 1, len(a)), np.uint64), np.zeros((stripes + 1, len(a)), np.uint64)
+    # The distance at the lower edge of the last open stripe.
+    bottom, opened, distances = np.ones(len(a), np.uint64), 0, limits + 1
+    for step, (low, high) in enumerate(zip(lows, highs)):
+        if high > opened:
+            bottom, opened = bottom + 64 + edge_falls[opened] - edge_rises[opened], high
+        rise, fall, fell = rises[low:high], falls[low:high], edge_falls[low:high]
+        equal = masks.take(homes[low:high] + across[step - high + 1 : step - low + 1][::-1]) | fell
+        level = ((equal & rise) + rise ^ rise) | equal | fall
+        up, down = fall | ~(level | rise), rise & level
+        up_above, down_above = up << 1 | edge_rises[low:high], down << 1 | fell
+        np.right_shift(up, 63, out=edge_rises[low + 1 : high + 1])
+        np.right_shift(down, 63, out=edge_falls[low + 1 : high + 1])
+        np.bitwise_or(down_above, ~(level | up_above), out=rise)
+        np.bitwise_and(up_above, level, out=fall)
+        edge_rises[low], edge_falls[low] = 1, 0
+        bottom += edge_rises[high] - edge_falls[high]
+        if high == stripes:
+            done = 64 * stripes + gaps == step - stripes + 2
+            distances[done] = bottom[done]
+    return np.where(distances <= limits, distances, TOO_FAR)
+
+
+def _by_diagonals(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """`edit_distances` by diagonal transition."""
     points = code_points("".join(texts) + " " * _LONGEST_LOOK)
     offsets = offsets_of([len(text) for text in texts])
     distances = np.full(len(a), TOO_FAR)

@@ -5,11 +5,16 @@ that it stands on, and then a coin, shared by all texts and chosen by the step a
 it to stay or move on. Walks over two texts that an edit has put out of step drift until they fall into
 step again. A fingerprint is evenly spaced samples of a few such walks over the whole text. As in Zhang
 and Zhang's "EmbedJoin" (2017), bands of samples propose pairs, and the edit distance verifies them.
+
+Many edits keep a walk over a whole text out of step for good. So the search also bands short walks that
+start afresh at anchors, places chosen by the characters there. These depend on how dense the edits are,
+and not on how many, so they serve texts of any length alike.
 """
 
 import base64
 import hashlib
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,7 @@ from skyvigil.llm.batches import (
     bytes_of,
     chained,
     offsets_of,
+    owners,
     scrambled,
     sorted_distinct,
     text_portions,
@@ -43,6 +49,10 @@ _FEW_WALKERS = 32
 # Texts are banded by length, in classes that are this many to a doubling.
 _CLASSES_PER_OCTAVE = 4
 
+# A segment is an anchor of so many characters, one 64-bit number, and a walk of so many steps after it.
+_ANCHOR, _SEGMENT_STEPS = 8, 8
+_NO_ANCHOR = np.iinfo(np.uint64).max
+
 # An edit destroys at most this many substrings of this length, which gives a cheap bound on the distance.
 _GRAM = 4
 
@@ -79,9 +89,10 @@ def likeness(first: Column, second: Column) -> Column:
 class EditJoin:
     """A self-join that links texts whose edit distance is at most `max_share` of the longer one's length.
 
-    Each walk gives `bands` bands of `band_samples` samples, and texts that agree in a whole band are
-    verified. So no link is false. A few edits are found almost surely, while many scattered ones can
-    keep all walks out of step, and are then missed.
+    Each walk gives `bands` bands of `band_samples` samples, and the anchored walks give `segment_bands`
+    more, of `band_segments` segments. Texts that agree in a whole band are verified, so no link is false.
+    Replaced words and passages are found almost surely at any length. Single characters changed every
+    few words leave few segments whole, and such a pair can be missed.
 
     Null texts are empty, and copies of each other. Long texts count whole. Every row is a document, so a
     repeated row is a copy, and a null `doc_id` comes after all others.
@@ -92,10 +103,14 @@ class EditJoin:
     band_samples: int = 10
     # Verifying a pair costs far more than moving its texts, so a crowd is cut into small tiles.
     block_bytes: int = BLOCK_BYTES // 4
+    segment_bands: int = 48
+    band_segments: int = 3
 
     def __post_init__(self):
         if not 0 <= self.max_share <= 0.15 or not 1 <= self.band_samples <= SAMPLES // 2:
             raise ValueError(f"max_share must be from 0 to 0.15, and band_samples from 1 to {SAMPLES // 2}")
+        if self.segment_bands < 1 or self.band_segments < 1:
+            raise ValueError("segment_bands and band_segments must be positive")
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `class_id` (the lowest id that links lead to) and `n_links`."""
@@ -117,21 +132,34 @@ class EditJoin:
 
     @property
     def _banding(self) -> "_Banding":
-        return _Banding(self.max_share, self.bands, self.band_samples)
+        return _Banding(self.max_share, self.bands, self.band_samples, self.segment_bands, self.band_segments)
 
     def _candidates(self, docs: DataFrame) -> Candidates:
         texts = texts_of(docs)
-        rows = materialize(
-            texts.withColumn("row_key", row_key()).mapInArrow(
-                self._banding.banded, "doc_id bigint, row_key string, n_bytes bigint, node binary, bands array<bigint>"
+        schema = "doc_id bigint, row_key string, n_bytes bigint, node binary, bands array<bigint>, lengths array<int>"
+        with workspace(docs.sparkSession) as scope:
+            rows = materialize(texts.withColumn("row_key", row_key()).mapInArrow(self._banding.banded, schema))
+            nodes = materialize(distinct_nodes(rows, "bands", "lengths"))
+            members = nodes.selectExpr("node", "lengths", "explode(bands) AS band")
+            # Nearly all bands belong to one text, so they are counted first, without their nodes.
+            shared, count = materialize_counted(members.groupBy("band").count().where("count > 1").select("band"))
+            # Texts without a length class in common are too far apart, whatever band they share.
+            sharing = materialize(
+                skew_join(members, shared, ["band"], "left_semi", right_rows=count).selectExpr(
+                    "node", "explode(transform(array_distinct(lengths), class -> xxhash64(band, class))) AS band"
+                )
+            )
+            buckets = sharing.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+            leaders, count = materialize_counted(buckets.where("size > 1").drop("size"))
+            met = materialize(skew_join(sharing, leaders, ["band"], right_rows=count))
+            bands = met.groupBy("node").agg(F.collect_list("band").alias("bands"))
+            return Candidates(
+                texts,
+                scope.keep(rows.drop("bands", "lengths")),
+                scope.keep(nodes.drop("bands", "lengths").join(bands, "node", "left")),
+                scope.keep(met.select("node", "leader").distinct()),
+                self.block_bytes,
             )
-        )
-        nodes = materialize(distinct_nodes(rows, "bands"))
-        members = nodes.selectExpr("node", "explode(bands) AS band")
-        buckets = members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-        shared, count = materialize_counted(buckets.where("size > 1").drop("size"))
-        cliques = skew_join(members, shared, ["band"], right_rows=count).select("node", "leader")
-        return Candidates(texts, rows, nodes, materialize(cliques.distinct()), self.block_bytes)
 
 
 @dataclass(frozen=True)
@@ -141,13 +169,18 @@ class _Banding:
     max_share: float
     bands: int
     band_samples: int
+    segment_bands: int
+    band_segments: int
 
     def banded(self, batches: Batches) -> Batches:
-        """Each text as a digest and its band keys."""
+        """Each text as a digest, its band keys and its length classes."""
         for batch in batches:
             sizes, samples = embed(batch["text"])
             # A text also takes the bands of the longest text that it could be linked with.
-            own, longest = (self._bands(sizes, samples, reach) for reach in (sizes, sizes / (1 - self.max_share)))
+            lengths = np.ceil(_CLASSES_PER_OCTAVE * np.log2(np.stack((sizes, sizes / (1 - self.max_share))) + 1))
+            own, longest = (self._bands(sizes, samples, classes) for classes in lengths)
+            local = (keys for rows in text_portions(batch["text"]) for keys in self._segment_bands(batch["text"][rows]))
+            bands = [sorted_distinct(np.concatenate(keys)) for keys in zip(own, longest, local)]
             data, offsets = bytes_of(batch["text"])
             yield pa.record_batch(
                 {
@@ -155,13 +188,13 @@ class _Banding:
                     "row_key": batch["row_key"],
                     "n_bytes": np.diff(offsets),
                     "node": [hashlib.sha256(text).digest()[:16] for text in np.split(data, offsets[1:-1])],
-                    "bands": pa.array([np.union1d(*keys) for keys in zip(own, longest)], pa.list_(pa.int64())),
+                    "bands": pa.array(bands, pa.list_(pa.int64())),
+                    "lengths": pa.array(lengths.T.astype(int).tolist(), pa.list_(pa.int32())),
                 }
             )
 
-    def _bands(self, sizes: np.ndarray, samples: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """Each text's band keys in the length class of `reach`. All texts of a class sample the same steps."""
-        classes = np.ceil(_CLASSES_PER_OCTAVE * np.log2(reach + 1))
+    def _bands(self, sizes: np.ndarray, samples: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Each text's band keys in the given length class. All texts of a class sample the same steps."""
         keys = np.empty((len(sizes), WALKS * self.bands), np.uint64)
         walks = np.arange(WALKS * self.bands) // self.bands
         for length_class in np.unique(classes):
@@ -177,6 +210,12 @@ class _Banding:
             keys[members] = key
         return keys.view(np.int64)
 
+    def _segment_bands(self, texts: pa.Array) -> np.ndarray:
+        """Each text's band keys from segments. A band's segments lie apart, so a common line seldom fills one."""
+        segments = _segments(texts, self.segment_bands * self.band_segments)
+        keys = scrambled(~np.arange(self.segment_bands, dtype=np.uint64))
+        return reduce(chained, np.hsplit(segments, self.band_segments), np.tile(keys, (len(texts), 1))).view(np.int64)
+
     def compare(self, batch: pa.RecordBatch, tiles: list[Tile]) -> tuple[np.ndarray, ...]:
         """Verify the pairs of each tile that share a band, unless lengths or substrings rule them out."""
         texts = batch["text"].to_pylist()
@@ -232,6 +271,39 @@ def embed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return sizes, samples.reshape(-1, WALKS, SAMPLES)
 
 
+def _segments(texts: pa.Array, count: int) -> np.ndarray:
+    """A hash of each of `count` segments of each text: its anchor, and samples of the walk from there."""
+    symbols, sizes = _symbols(texts)
+    ends = np.cumsum(sizes + 1) - 1
+    grams = np.ndarray(len(symbols), "<u8", np.pad(symbols, (0, _ANCHOR)), strides=1).copy()
+    # Near its end, a text must not see the next one.
+    for left in range(_ANCHOR):
+        grams[ends[sizes >= left] - left] &= np.uint64((1 << 8 * left) - 1)
+    lots = scrambled(~grams)
+    anchors = _anchors(lots, sizes + 1, count)
+    hashes, places = lots[anchors], np.minimum(anchors + _ANCHOR, ends[:, None])
+    for step, coins in enumerate(_coins(0)[:_SEGMENT_STEPS]):
+        places += coins.take(symbols.take(places)) & 1
+        if step % 2:
+            hashes = chained(hashes, symbols.take(places))
+    return hashes
+
+
+def _anchors(lots: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """Deal each text's places into `count` bins by their `lots`, and give the place of each bin's lowest.
+
+    An empty bin borrows from the others, in an order of its own that is the same for all texts.
+    """
+    bins = ((lots & 0xFFFFFFFF) * count >> 32).view(np.int64) + owners(sizes) * count
+    lowest = np.full((len(sizes), count), _NO_ANCHOR, np.uint64)
+    np.minimum.at(lowest.reshape(-1), bins, lots >> 32 << 32 | np.arange(len(lots), dtype=np.uint64))
+    anchors, (rows, empty) = lowest.copy(), np.nonzero(lowest == _NO_ANCHOR)
+    for lenders in scrambled(np.arange(1, count * count + 1, dtype=np.uint64)).reshape(count, count).argsort(axis=0):
+        anchors[rows, empty] = lent = lowest[rows, lenders[empty]]
+        rows, empty = rows[lent == _NO_ANCHOR], empty[lent == _NO_ANCHOR]
+    return (anchors & 0xFFFFFFFF).view(np.int64)
+
+
 def _advance(places: np.ndarray, walks: np.ndarray, symbols: np.ndarray, coins: np.ndarray) -> None:
     """Take one step per row of `coins`. The last few walkers, on very long texts, go faster one by one."""
     if len(places) > _FEW_WALKERS:

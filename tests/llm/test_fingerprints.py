@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyvigil.llm import fingerprints
+from skyvigil.llm import edit_distance, fingerprints
 from skyvigil.llm.edit_distance import TOO_FAR, edit_distances
 from skyvigil.llm.fingerprints import SAMPLES, WALKS, EditJoin, embed, fingerprint, likeness
-from tests.llm.support import ODD_TEXTS, classes_of, documents, levenshtein, odd_rows, prose
+from tests.llm.support import ODD_TEXTS, classes_of, documents, levenshtein, odd_rows, prose, reworded
 from tests.support import bag, frame, listed
 
 
@@ -46,6 +46,23 @@ def test_edit_distances_are_exact_up_to_the_limit(texts, limit, padding):
     assert found.tolist() == [d if d <= most else TOO_FAR for d, most in zip(exact, limits)]
 
 
+@pytest.mark.parametrize("size", [0, 1, 63, 64, 65, 200, 700])
+def test_bit_vectors_and_diagonals_give_the_same_distances(size):
+    random = Random(size)
+    text = "".join(random.choices("ab 🙂", k=size))
+    # The damaged and rotated copies are made up for the test.
+    texts = [text, "", text[::-1], text[size // 9 :] + text[: size // 9], text[size // 7 :]]
+    texts += [edited(random, text, size // share) for share in (3, 10, 30)]
+    a, b = np.indices((len(texts), len(texts))).reshape(2, -1)
+    exact = edit_distance._by_diagonals(texts, a, b, np.full(len(a), 2 * size))
+    for limits in (exact, np.maximum(exact - 1, 0), np.full(len(a), size // 8)):
+        expected = np.where(exact <= limits, exact, TOO_FAR).tolist()
+        assert edit_distances(texts, a, b, limits).tolist() == expected
+        assert edit_distance._by_bit_vectors(texts, a, b, limits).tolist() == expected
+        for pair in range(0, len(a), 3):
+            assert edit_distance._by_bit_vectors(texts, a[[pair]], b[[pair]], limits[[pair]]) == expected[pair]
+
+
 def test_texts_that_walk_side_by_side_get_the_samples_of_their_own_walks():
     texts = [text or "" for text in ODD_TEXTS] + [prose(Random(n), n * n) for n in range(1, 25, 3)]
     sizes, samples = embed(pa.array(texts))
@@ -88,6 +105,20 @@ def test_a_copy_with_a_new_ending_is_linked_by_default(spark):
     assert listed(EditJoin().links(documents(spark, enumerate(texts)))) == [(0, 1, 90)]
 
 
+def test_reworded_copies_are_linked_at_any_length(spark):
+    random = Random(5)
+    originals = [prose(random, words) for words in (200, 1000, 5000, 20_000) for _ in range(4)]
+    copies = [reworded(random, text, len(text.split()) // 100) for text in originals]
+    links = EditJoin().links(documents(spark, enumerate(originals + copies)))
+    assert sorted(listed(links, "doc_a", "doc_b")) == [(n, n + 16) for n in range(16)]
+
+
+def test_the_segments_of_a_text_do_not_depend_on_its_neighbours():
+    texts = [text or "" for text in ODD_TEXTS] + [prose(Random(n), n**3) for n in range(1, 9)]
+    alone = [fingerprints._segments(pa.array([text]), 24)[0].tolist() for text in texts]
+    assert fingerprints._segments(pa.array(texts), 24).tolist() == alone
+
+
 def test_a_crowd_in_several_tiles_and_odd_rows(shuffling_spark):
     text, odd = prose(Random(3), 200), odd_rows()
     crowd = [(n, f"{text[:n]}#{text[n + 1 :]}") for n in range(30)]
