@@ -2,11 +2,14 @@
 
 A notice is a small part of a document, so it is not the whole text that is compared with the
 templates. Every sentence is read. Those made mostly of the templates' bigrams are compared, each alone
-and together with their neighbours of that kind, which is how a licence of many lines is found.
+and in every run with their neighbours of that kind, which is how a licence of many lines is found.
+
+A notice can also lie inside other text, so runs of words are compared too, with the templates that end
+as they do. A notice ends in the licence's name, and its opening phrase alone would fit any licence.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ _TOLERATED_GAP = 2
 # Sizes are looked up in classes, each this much wider than the one before.
 _SIZE_STEP = 1.25
 
+# A stretch of a text's words beside a template.
+_COMPARED = ("row_key", "start", "stop", "bigrams", "licence", "expected")
+
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
@@ -33,7 +39,8 @@ def scan_licences(
     """One row per row of `docs`: `doc_id`, its main `licence`, that match's `dice`, and all `licences`.
 
     `templates` are pairs of a licence and a wording, by default the `standard_templates`. A stretch of
-    text states the licence whose template is closest to it, if that reaches `threshold`. The main
+    text states the licence whose template is closest to it, if that reaches `threshold`. Of stretches that
+    overlap, the one with the greatest product of shared bigrams and `dice` counts. The main
     licence is the one matched at the greatest length. Ties go to the higher `dice`, then the lower name.
 
     Case, punctuation, comment marks and line wrapping don't matter. A null or empty text, like any
@@ -42,15 +49,22 @@ def scan_licences(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    known = _template_table(docs.sparkSession, standard_templates() if templates is None else templates)
-    rows = materialize(
-        texts_of(docs).select("doc_id", row_key().alias("row_key"), _telling_sentences(known).alias("sentences"))
-    )
-    matches = _closest_templates(_stretches(rows), known, threshold)
-    # Where a passage matches as a whole, its single sentences say nothing more.
-    stated = matches.withColumn("matched_whole", F.expr("max(no IS NULL) OVER (PARTITION BY row_key, passage)"))
+    ratio = (2 - threshold) / threshold * (1 + 1e-9)
+    known = _template_table(docs.sparkSession, standard_templates() if templates is None else templates, ratio)
+    reaches = dict(known.groupBy("ending").agg(F.max("reach")).collect())
+    sentences = F.filter(F.transform(F.split("text", _SENTENCE_BREAK), _words), lambda words: F.size(words) > 0)
+
+    def excerpts(sentences: Column) -> Column:
+        tails = _let(F.flatten(sentences), lambda words: _tails(words, reaches))
+        return F.struct(_telling_sentences(sentences, known).alias("sentences"), tails.alias("tails"))
+
+    read = _let(sentences, excerpts).alias("read")
+    rows = materialize(texts_of(docs).select("doc_id", row_key().alias("row_key"), read))
+    telling = rows.select("row_key", "read.*").where("size(sentences) + size(tails) > 0").dropDuplicates(["row_key"])
+    runs = _sentence_runs(telling, max(reaches.values(), default=0))
+    compared = _with_fitting_templates(runs, known, ratio).unionByName(_word_runs(telling, known, ratio))
     found = (
-        stated.where("no IS NULL OR NOT matched_whole")
+        _best_apart(_closest_templates(compared, threshold))
         .groupBy("row_key")
         .agg(
             F.expr("min(struct(-shared, -dice, licence, dice)) AS main"),
@@ -62,6 +76,11 @@ def scan_licences(
     )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a `value` that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _words(text: Column) -> Column:
     """The runs of letters and digits in a text, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -73,8 +92,8 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.array_compact(pairs))
 
 
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each template's `licence` and `expected` bigrams."""
+def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], ratio: float) -> DataFrame:
+    """Each template's `licence`, `expected` bigrams, last bigram (`ending`) and longest run of words (`reach`)."""
     listed = json.dumps([{"licence": licence, "text": text} for licence, text in templates])
     if len(listed) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
@@ -82,11 +101,32 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
         F.inline(F.from_json(F.lit(listed), "array<struct<licence: string, text: string>>"))
     )
     worded = table.select("licence", _words(F.col("text")).alias("words"))
-    return materialize(worded.select("licence", _bigrams(F.col("words")).alias("expected")))
+    return materialize(
+        worded.where("size(words) > 1").select(
+            "licence",
+            _bigrams(F.col("words")).alias("expected"),
+            F.expr("array_join(slice(words, -2, 2), ' ') AS ending"),
+            F.expr(f"int(least((size(words) - 1) * {ratio}D, 1e9)) + 1 AS reach"),
+        )
+    )
+
+
+def _tails(words: Column, reaches: dict[str, int]) -> Column:
+    """Wherever a template's ending stands, the `words` within its reach and the number at which they `stop`."""
+    last_words = sorted({ending.split(" ")[1] for ending in reaches})
+    reach_of = F.from_json(F.lit(json.dumps(reaches)), "map<string, int>")
+
+    def tail(word: Column, at: Column) -> Column:
+        ending = F.concat(F.get(words, at - 1), F.lit(" "), word)
+        size = F.least(reach_of[ending], at + 1)
+        found = F.struct((at + 1).alias("stop"), F.slice(words, at + 2 - size, size).alias("words"))
+        return F.when(word.isin(last_words) & ending.isin(list(reaches)), found)
 
+    return F.array_compact(F.transform(words, tail))
 
-def _telling_sentences(templates: DataFrame) -> Column:
-    """The `no` and `words` of each sentence in which half of the bigrams or more are some template's."""
+
+def _telling_sentences(sentences: Column, templates: DataFrame) -> Column:
+    """The `no`, `start` and `words` of each sentence in which half of the bigrams or more are some template's."""
     bigrams = sorted(row[0] for row in templates.select(F.explode("expected")).distinct().collect())
     vocabulary = sorted({word for bigram in bigrams for word in bigram.split(" ")})
 
@@ -102,49 +142,79 @@ def _telling_sentences(templates: DataFrame) -> Column:
             & (2 * count_among(_bigrams(words), bigrams) >= F.size(words) - 1)
         )
 
-    sentences = F.filter(F.transform(F.split("text", _SENTENCE_BREAK), _words), lambda words: F.size(words) > 0)
+    def placed(sentence: Column) -> Column:
+        earlier = F.slice(sentences, 1, sentence.no)
+        return sentence.withField("start", F.aggregate(earlier, F.lit(0), lambda count, words: count + F.size(words)))
+
     numbered = F.transform(sentences, lambda words, no: F.struct(no.alias("no"), words.alias("words")))
-    return F.filter(numbered, telling)
+    return F.transform(F.filter(numbered, telling), placed)
 
 
-def _stretches(rows: DataFrame) -> DataFrame:
-    """The `bigrams` of each telling sentence, and with a null `no` those of each `passage` of several."""
+def _sentence_runs(rows: DataFrame, reach: int) -> DataFrame:
+    """The `start`, `stop` and `bigrams` of each telling sentence, and of each run in a passage within `reach`."""
     in_order = Window.partitionBy("row_key").orderBy("no")
     opens = F.col("no") - F.lag("no").over(in_order) > _TOLERATED_GAP + 1
-    whole = "named_struct('no', int(NULL), 'words', flatten(sentences.words))"
-    stretches = f"if(size(sentences) > 1, array_append(sentences, {whole}), sentences)"
+    ahead = Window.partitionBy("row_key", "passage").orderBy("words_so_far").rangeBetween(0, reach)
     return (
-        rows.where("size(sentences) > 0")
-        .dropDuplicates(["row_key"])
-        .select("row_key", F.inline("sentences"))
+        rows.select("row_key", F.inline("sentences"))
         .withColumn("passage", F.count_if(opens).over(in_order))
-        .groupBy("row_key", "passage")
-        .agg(F.expr("array_sort(collect_list(struct(no, words))) AS sentences"))
-        .selectExpr("row_key", "passage", f"inline({stretches})")
-        .select("row_key", "passage", "no", _bigrams(F.col("words")).alias("bigrams"))
+        .withColumn("words_so_far", F.sum(F.size("words")).over(in_order))
+        .withColumn("ahead", F.expr("collect_list(struct(start + size(words) AS stop, words))").over(ahead))
+        .selectExpr("row_key", "start", "ahead", "posexplode(ahead.stop) AS (further, stop)")
+        .withColumn("words", F.expr("flatten(slice(ahead.words, 1, further + 1))"))
+        .where(f"further = 0 OR size(words) <= {reach}")
+        .select("row_key", "start", "stop", _let(F.col("words"), _bigrams).alias("bigrams"))
+    )
+
+
+def _word_runs(rows: DataFrame, templates: DataFrame, ratio: float) -> DataFrame:
+    """Each run of words beside each template that ends as it does, if enough of that template is in reach."""
+    return (
+        rows.select("row_key", F.inline("tails"))
+        .withColumn("ending", F.expr("array_join(slice(words, -2, 2), ' ')"))
+        .join(F.broadcast(templates), "ending")
+        .where(F.size(F.array_intersect(_bigrams(F.col("words")), "expected")) * ratio >= F.size("expected"))
+        .withColumn("size", F.expr("explode(sequence(2, least(reach, size(words))))"))
+        .withColumns({"start": F.expr("stop - size"), "bigrams": _let(F.expr("slice(words, -size, size)"), _bigrams)})
+        .select(*_COMPARED)
     )
 
 
-def _closest_templates(stretches: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """For each stretch the `licence` of its closest template, the bigrams `shared` with it, and `dice`.
+def _with_fitting_templates(stretches: DataFrame, templates: DataFrame, ratio: float) -> DataFrame:
+    """Each stretch beside each template whose size is within `ratio` of its own.
 
     Sets share no more than the smaller has, so their sizes must be within (2 - t) / t of each other to
-    reach a coefficient of t. Only templates within these bounds are joined to a stretch.
+    reach a coefficient of t.
     """
-    ratio = f"{(2 - threshold) / threshold * (1 + 1e-9)}D"
 
     def size_class(size: str) -> str:
         return f"floor(log({_SIZE_STEP}, greatest({size}, 1)))"
 
-    fitting = f"sequence({size_class(f'size(expected) / {ratio}')}, {size_class(f'size(expected) * {ratio}')})"
+    fitting = f"sequence({size_class(f'size(expected) / {ratio}D')}, {size_class(f'size(expected) * {ratio}D')})"
     return (
         stretches.withColumn("size_class", F.expr(size_class("size(bigrams)")))
         .join(F.broadcast(templates.withColumn("size_class", F.expr(f"explode({fitting})"))), "size_class")
-        .where(f"size(bigrams) BETWEEN size(expected) / {ratio} AND size(expected) * {ratio}")
-        .withColumn("shared", F.size(F.array_intersect("bigrams", "expected")))
+        .where(f"size(bigrams) BETWEEN size(expected) / {ratio}D AND size(expected) * {ratio}D")
+        .select(*_COMPARED)
+    )
+
+
+def _closest_templates(compared: DataFrame, threshold: float) -> DataFrame:
+    """For each stretch the `licence` of its closest template, the bigrams `shared` with it, and `dice`."""
+    return (
+        compared.withColumn("shared", F.size(F.array_intersect("bigrams", "expected")))
         .withColumn("dice", F.expr("2 * shared / (size(bigrams) + size(expected))"))
-        .groupBy("row_key", "passage", "no")
+        .groupBy("row_key", "start", "stop")
         .agg(F.expr("min(struct(-dice, licence, dice, shared)) AS closest"))
-        .select("row_key", "passage", "no", "closest.licence", "closest.dice", "closest.shared")
+        .select("row_key", "start", "stop", "closest.licence", "closest.dice", "closest.shared")
         .where(F.col("dice") >= threshold)
     )
+
+
+def _best_apart(matches: DataFrame) -> DataFrame:
+    """Take each text's matches best first, and leave out those that overlap one already taken."""
+    match = F.expr("struct(-shared * dice AS rank, stop - start AS size, start, licence, dice, shared)")
+    ranked = matches.groupBy("row_key").agg(F.sort_array(F.collect_list(match)).alias("ranked"))
+    clash = "exists(taken, other -> other.start < one.start + one.size AND one.start < other.start + other.size)"
+    apart = f"aggregate(ranked, slice(ranked, 1, 0), (taken, one) -> if({clash}, taken, concat(taken, array(one))))"
+    return ranked.selectExpr("row_key", f"inline({apart})")

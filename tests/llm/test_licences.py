@@ -18,6 +18,40 @@ def dice(*texts: str) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def main_licence(sentence: str, templates: list[tuple[str, str]], threshold: float) -> tuple:
+    """By brute force, for a sentence without repeated words: whole, and in all runs that end as a template does."""
+    words, closest = sentence.split(), {}
+    for name, wording in templates:
+        known = wording.split()
+        stops = [stop for stop in range(2, len(words) + 1) if words[stop - 2 : stop] == known[-2:]]
+        for start, stop in [(0, len(words)), *((start, stop) for stop in stops for start in range(stop - 1))]:
+            run = words[start:stop]
+            match = (-dice(" ".join(run), wording), name, len(set(pairwise(run)) & set(pairwise(known))))
+            closest[start, stop] = min(match, closest.get((start, stop), match))
+    ranked = sorted((low * shared, b - a, a, name, low, shared) for (a, b), (low, name, shared) in closest.items())
+    free, taken = set(range(len(words))), []
+    for _, size, start, name, low, shared in ranked:
+        if -low >= threshold and free >= (places := set(range(start, start + size))):
+            free -= places
+            taken.append((-shared, low, name, -low))
+    return min(taken)[2:] if taken else (None, None)
+
+
+def test_licences_side_by_side_and_notices_inside_sentences(spark):
+    full = dict(sorted(standard_templates(), key=lambda template: len(template[1])))
+    pairs = [("MIT", "BSD-3-Clause"), ("MIT", "ISC"), ("MIT", "Apache-2.0"), ("BSD-2-Clause", "BSD-3-Clause")]
+    cases = {f"{full[a]}\n\n{full[b]}": sorted((a, b)) for a, b in pairs}
+    # The cut-off licences and the notices are made up for the test.
+    cases |= {
+        f"{full['MIT'][:-40]}\n{full['Zlib'][:-40]}": ["MIT", "Zlib"],
+        "Copyright 2020 Acme Inc, licensed under the MIT License": ["MIT"],
+        f"{prose(Random(1), 50)} licensed under\nthe ISC License {prose(Random(2), 50)}": ["ISC"],
+        "This project is licensed under the rules that our lawyers will send on request": [],
+    }
+    found = sorted(listed(scan_licences(documents(spark, enumerate(cases))), "doc_id", "licences"))
+    assert found == list(enumerate(cases.values()))
+
+
 def test_every_template_is_found_as_a_wrapped_comment_amid_other_text(spark):
     templates = standard_templates()
     comments = [textwrap.indent(textwrap.fill(text, 120), " * ") for _, text in templates]
@@ -31,8 +65,7 @@ def test_size_bounds_prune_no_template_that_reaches_the_threshold(spark, thresho
     random, words = Random(1), [f"w{n}" for n in range(120)]
     templates = [(f"L{size:03d}", " ".join(words[size // 4 : size // 4 + size])) for size in range(3, 90, 11)]
     texts = [" ".join(words[start : start + random.randint(2, 100)]) for start in random.choices(range(20), k=300)]
-    closest = [min((-dice(text, wording), name) for name, wording in templates) for text in texts]
-    expected = [(n, *((name, -low) if -low >= threshold else (None, None))) for n, (low, name) in enumerate(closest)]
+    expected = [(n, *main_licence(text, templates, threshold)) for n, text in enumerate(texts)]
     found = scan_licences(documents(spark, enumerate(texts)), templates, threshold)
     assert sorted(listed(found, "doc_id", "licence", "dice")) == expected
 
