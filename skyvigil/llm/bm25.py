@@ -55,6 +55,12 @@ class Bm25Index:
         """The index's number for each word, or -1 if no entry has it."""
         return self._vocabulary.get_indexer(hashes)
 
+    def best_score(self, hashes: np.ndarray, entries: np.ndarray) -> float:
+        """The highest score of these entries for one query of words, however low it is."""
+        wanted = np.unique(self.terms(hashes)) * self._size + entries[:, None]
+        at = np.minimum(np.searchsorted(self._postings, wanted), len(self._postings) - 1)
+        return min((self._impacts[at] * (self._postings[at] == wanted)).sum(axis=1).max() / _FULL_SCORE, 1.0)
+
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
         """Every query and entry with a score of `threshold` or more, and that score.
 

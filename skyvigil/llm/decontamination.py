@@ -1,20 +1,23 @@
 """Finding the training documents that give away a benchmark's test items.
 
 The items are put in a BM25 index, and every passage of every document is a query to it. All items
-above a threshold are retrieved. Each is then verified: how much of its question, and of its answer,
-lies in runs of words that those passages have too. The documents are never shuffled.
+above a threshold are retrieved. An excerpt or an answer can be too small a part of its item for that, so
+these are also looked up word for word. Each item is then verified: how much of its question, and of its
+answer, lies in runs of words that those passages have too. The documents are never shuffled.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyvigil.llm.batches import owners, ranges, sorted_distinct, text_portions
+from skyvigil.llm.batches import offsets_of, owners, ranges, sorted_distinct, text_portions
 from skyvigil.llm.bm25 import Bm25Index
 from skyvigil.llm.jobs import per_worker, whole_text
 from skyvigil.llm.words import Words, ngram_hashes
@@ -35,6 +38,8 @@ class LeakSearch:
     An item is retrieved at `min_bm25` of its own score. A word of it is covered if it lies in a run of
     `run_words` that a retrieved passage has too. It is leaked if `min_overlap` of its words are covered.
     A question of `telling_question` words or more also leaks alone, if `min_question_overlap` of it is.
+    So does an answer of `telling_answer` words at `min_answer_overlap`, and so do any `telling_run` words
+    in a row, however long their item is.
     Items are broadcast in indexes of about `index_bytes` of text, as many as they need.
 
     Case and punctuation don't matter. Null questions and answers are empty, and an item of fewer than
@@ -49,6 +54,13 @@ class LeakSearch:
     min_question_overlap: float = 0.8
     min_item_words: int = 8
     index_bytes: int = 4 << 20
+    telling_answer: int = 8
+    min_answer_overlap: float = 0.8
+    telling_run: int = 13
+
+    def __post_init__(self):
+        if not 1 <= self.run_words <= self.telling_run <= STRIDE or self.telling_answer < 1:
+            raise ValueError(f"telling_run must be from run_words to {STRIDE}, and all counts of words positive")
 
     def leaks(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """One row per row of `docs` and item that it leaks.
@@ -91,6 +103,25 @@ def split_off_answers(items: DataFrame) -> DataFrame:
     return items.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
+class _Runs:
+    """All runs of `size` words in some numbered texts."""
+
+    def __init__(self, texts: dict[int, np.ndarray], size: int):
+        runs = [np.unique(ngram_hashes(words, size)) for words in texts.values()]
+        codes, distinct = pd.factorize(np.concatenate([np.empty(0, np.uint64), *runs]))
+        self._size, self._runs, self._offsets = size, pd.Index(distinct), offsets_of(np.bincount(codes))
+        self._holders = np.repeat(np.array(list(texts), int), np.array(list(map(len, runs)), int))[codes.argsort()]
+
+    def find(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each such run in other texts: its text there, its first word, and a number that holds it."""
+        codes = self._runs.get_indexer(ngram_hashes(hashes, self._size))
+        places = np.flatnonzero(codes >= 0)
+        rows = np.searchsorted(offsets, places, "right") - 1
+        firsts = self._offsets[codes[places]]
+        counts = (self._offsets[codes[places] + 1] - firsts) * (places + self._size <= offsets[rows + 1])
+        return rows.repeat(counts), places.repeat(counts), self._holders[ranges(firsts, counts)]
+
+
 class _Finder:
     """One index of items, inside a task."""
 
@@ -103,6 +134,10 @@ class _Finder:
         entries = [(number, entry) for number in range(len(items)) for entry in self._entries(number)]
         self._entry_items = [number for number, _ in entries]
         self._index = Bm25Index([entry for _, entry in entries]) if entries else None
+        indexed = {number: self._items[number] for number in self._entry_items}
+        answers = {number: item[self._question_words[number] :] for number, item in indexed.items()}
+        answers = {number: answer for number, answer in answers.items() if len(answer) >= self._rules.telling_answer}
+        self._excerpts = [_Runs(indexed, self._rules.telling_run), _Runs(answers, self._rules.run_words)]
 
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the items that it leaks."""
@@ -115,10 +150,14 @@ class _Finder:
         for row, start, entry, score in zip(*self._retrieve(hashes, words.offsets)):
             passages = retrieved[row, self._entry_items[entry]]
             passages[start] = max(score, passages.get(start, 0))
+        for row, start, item in self._excerpted(hashes, words.offsets):
+            retrieved[row, item].setdefault(start, 0)
         for (row, item), scores in sorted(retrieved.items()):
             passages = [hashes[start : min(start + 2 * STRIDE, words.offsets[row + 1])] for start in scores]
             if shares := self._verify(item, passages):
-                leaked[row].append((self._ids[item], max(scores.values()), *shares))
+                entries = np.arange(bisect_left(self._entry_items, item), bisect_right(self._entry_items, item))
+                score = max(scores.values()) or max(self._index.best_score(passage, entries) for passage in passages)
+                leaked[row].append((self._ids[item], score, *shares))
         return leaked
 
     def _entries(self, number: int) -> list[np.ndarray]:
@@ -142,15 +181,28 @@ class _Finder:
         passages, entries, scores = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._rules.min_bm25)
         return [column.tolist() for column in (rows[passages], starts[passages], entries, scores)]
 
+    def _excerpted(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple]:
+        """For each excerpt its text, the first word of a passage that holds it, and its item."""
+        rows, places, items = map(np.concatenate, zip(*(runs.find(hashes, offsets) for runs in self._excerpts)))
+        last = np.maximum(-(-np.diff(offsets) // STRIDE) - 2, 0)
+        starts = offsets[rows] + STRIDE * np.minimum((places - offsets[rows]) // STRIDE, last[rows])
+        return set(zip(rows.tolist(), starts.tolist(), items.tolist()))
+
     def _verify(self, number: int, passages: list[np.ndarray]) -> tuple | None:
         """The covered shares of an item, its question and its answer, if they make a leak."""
         rules, asked = self._rules, self._question_words[number]
-        present = {run for passage in passages for run in ngram_hashes(passage, rules.run_words).tolist()}
-        shared = [run in present for run in ngram_hashes(self._items[number], rules.run_words).tolist()]
+
+        def shared_runs(size: int) -> list[bool]:
+            present = {run for passage in passages for run in ngram_hashes(passage, size).tolist()}
+            return [run in present for run in ngram_hashes(self._items[number], size).tolist()]
+
+        shared = shared_runs(rules.run_words)
         if not any(shared):
             return None
         covered = np.convolve(shared, np.ones(rules.run_words)) > 0
         whole, question, answer = (p.mean() if len(p) else None for p in (covered, covered[:asked], covered[asked:]))
         question_leaks = asked >= rules.telling_question and question >= rules.min_question_overlap
         enough = covered.sum() >= rules.min_item_words and whole >= rules.min_overlap
-        return (whole, question, answer) if enough or question_leaks else None
+        answer_leaks = len(covered) - asked >= rules.telling_answer and answer >= rules.min_answer_overlap
+        quoted = covered.sum() >= rules.telling_run and any(shared_runs(rules.telling_run))
+        return (whole, question, answer) if enough or question_leaks or answer_leaks or quoted else None

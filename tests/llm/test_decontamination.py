@@ -53,9 +53,10 @@ def test_planted_items_are_found_wherever_they_lie_and_nothing_else_is(spark, in
         202: (3, f"{prose(random, 30_000)} {whole[3]}"),
         203: (40, f"{prose(random, 50)} {whole[40]}"),
         204: (40, f"{items[40][1]} {prose(random, 50)}"),
+        301: (5, items[5][2]),
         None: (41, whole[41]),
     }
-    clean = [*odd_rows(), (300, " ".join(sorted(whole[4].split()))), (301, items[5][2]), (302, "ka lo")]
+    clean = [*odd_rows(), (300, " ".join(sorted(whole[4].split()))), (302, "ka lo")]
     docs = documents(spark, [(doc_id, text) for doc_id, (_, text) in leaking.items()] + clean)
     benchmark = frame(spark, ITEMS, [*items, items[0], (None, None, None)])
 
@@ -66,6 +67,18 @@ def test_planted_items_are_found_wherever_they_lie_and_nothing_else_is(spark, in
     assert bag(search.without_leaks(docs, benchmark)) == bag(documents(spark, clean))
 
 
+def test_a_long_verbatim_run_or_an_answer_leaks_alone(spark):
+    random, words = Random(3), [f"w{n}" for n in range(355)]
+    items = [(1, " ".join(words[:47]), " ".join(words[47:55])), (2, " ".join(words[55:]), None)]
+    cuts = [(1, 5, 25), (1, 47, 8), (2, 100, 100), *((2, start, 13) for start in range(55, 343, 3))]
+    cuts += [(None, 100, 12), (None, 50, 5)]
+    excerpts = [" ".join(words[start : start + size]) for _, start, size in cuts]
+    texts = [f"{prose(random, n)} {excerpt} {prose(random, 70)}" for n, excerpt in enumerate(excerpts)]
+    found = sorted(listed(LeakSearch().leaks(documents(spark, enumerate(texts)), frame(spark, ITEMS, items))))
+    assert [row[:2] for row in found] == [(n, item) for n, (item, _, _) in enumerate(cuts) if item]
+    assert [row[2] for row in found[:2]] == pytest.approx([25 / 55, 8 / 55], abs=1e-5)
+
+
 def test_no_items_or_no_documents(spark):
     items = frame(spark, ITEMS, [(1, prose(Random(1), 20), "")])
     assert listed(LeakSearch().leaks(documents(spark, []), items)) == []
