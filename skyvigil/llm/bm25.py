@@ -6,6 +6,7 @@ threshold is skipped without reading a posting. In the others, cursors leap from
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,14 +24,23 @@ _BOUNDS_AT_ONCE = 1 << 18
 _NO_PIVOT = np.iinfo(np.int32).max
 
 
+class Collection(NamedTuple):
+    """The number of entries, their mean length, and by word hash how many of them hold the word."""
+
+    size: int
+    mean_length: float
+    holders: pd.Series
+
+
 class Bm25Index:
     """An index of entries, each a non-empty array of word hashes.
 
     A score is the entry's BM25 for the query's distinct words, as a share of its BM25 for its own.
     So one threshold suits long entries and short ones, and a query that holds an entry whole scores 1.
+    Entries that are part of a larger `collection` score as they would in an index of all of it.
     """
 
-    def __init__(self, entries: Sequence[np.ndarray], block_entries: int = 8):
+    def __init__(self, entries: Sequence[np.ndarray], block_entries: int = 8, collection: Collection | None = None):
         self._size, self._block_count = len(entries), -(-len(entries) // block_entries)
         lengths = np.array([len(entry) for entry in entries])
         terms, vocabulary = pd.factorize(np.concatenate(entries))
@@ -38,9 +48,10 @@ class Bm25Index:
         self._postings, frequency = np.unique(terms * self._size + owners(lengths), return_counts=True)
         terms, self._entries = np.divmod(self._postings, self._size)
 
-        holders = np.bincount(terms)[terms]
-        rarity = np.log(1 + (self._size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[self._entries] / lengths.mean())
+        size, mean_length, holders = collection or (self._size, lengths.mean(), None)
+        holders = (np.bincount(terms) if holders is None else holders.loc[vocabulary].to_numpy())[terms]
+        rarity = np.log(1 + (size - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * lengths[self._entries] / mean_length)
         weights = rarity * frequency * (K1 + 1) / (frequency + damping)
         shares = weights / np.bincount(self._entries, weights)[self._entries]
         self._impacts = np.ceil(shares * _FULL_SCORE).astype(np.int64)

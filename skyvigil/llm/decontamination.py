@@ -3,12 +3,16 @@
 The items are put in a BM25 index, and every passage of every document is a query to it. All items
 above a threshold are retrieved. An excerpt or an answer can be too small a part of its item for that, so
 these are also looked up word for word. Each item is then verified: how much of its question, and of its
-answer, lies in runs of words that those passages have too. The documents are never shuffled.
+answer, lies in runs of words that those passages have too.
+
+While the items fit one index, it is broadcast and the documents are never shuffled.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,15 +21,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyvigil.llm.batches import offsets_of, owners, ranges, sorted_distinct, text_portions
-from skyvigil.llm.bm25 import Bm25Index
-from skyvigil.llm.jobs import per_worker, whole_text
+from skyvigil.llm.batches import Batches, offsets_of, owners, ranges, sliced, sorted_distinct, text_portions
+from skyvigil.llm.bm25 import Bm25Index, Collection
+from skyvigil.llm.jobs import per_worker, whole_text, workspace
 from skyvigil.llm.words import Words, ngram_hashes
+from skyvigil.operators.joins import skew_join
+from skyvigil.sources.scratch import materialize, materialize_counted
 
 # Passages start this many words apart and are twice as long. Items are indexed in entries of at most
 # this length, so wherever an entry is copied, one passage holds all of it.
 STRIDE = 64
 
+# An index that is not broadcast meets the texts in chunks of about this size.
+_CHUNK_BYTES = 32 << 20
+
 _LEAK_FIELDS = ("item_id", "bm25", "overlap", "question_overlap", "answer_overlap")
 _LEAKS = pa.list_(pa.struct([(name, pa.int64() if name == "item_id" else pa.float64()) for name in _LEAK_FIELDS]))
 _LEAKS_DDL = f"array<struct<item_id: bigint, {', '.join(f'{name}: double' for name in _LEAK_FIELDS[1:])}>>"
@@ -40,7 +49,9 @@ class LeakSearch:
     A question of `telling_question` words or more also leaks alone, if `min_question_overlap` of it is.
     So does an answer of `telling_answer` words at `min_answer_overlap`, and so do any `telling_run` words
     in a row, however long their item is.
-    Items are broadcast in indexes of about `index_bytes` of text, as many as they need.
+
+    Up to `index_bytes` of items are broadcast. More stay in a table, cut into indexes of about that size,
+    and each is joined to the texts in turn. The results, scores included, do not depend on that cut.
 
     Case and punctuation don't matter. Null questions and answers are empty, and an item of fewer than
     `min_item_words` is too short to tell from chance. Repeated items count once. Null and empty texts
@@ -68,24 +79,77 @@ class LeakSearch:
         The columns are `doc_id`, `item_id`, the best passage's `bm25`, and the covered share of the
         item (`overlap`) and of its parts (`question_overlap`, `answer_overlap`: null for an empty part).
         """
-        return docs.select("doc_id", F.inline(self._leaks_in_text(items)))
+        searched, leaks = self._searched(docs, items)
+        return searched.select("doc_id", F.inline(leaks))
 
     def without_leaks(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """The rows of `docs` that leak nothing, with all their columns."""
-        return docs.where(F.size(self._leaks_in_text(items)) == 0)
+        searched, leaks = self._searched(docs, items)
+        return searched.where(F.size(leaks) == 0).drop("_digest", "_leaks")
 
-    def _leaks_in_text(self, items: DataFrame) -> Column:
+    def _searched(self, docs: DataFrame, items: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows of `docs`, and a column over them that lists each one's leaks."""
         parts = [whole_text(name).alias(name) for name in ("question", "answer")]
         items = items.select(F.col("item_id").cast("bigint").alias("item_id"), *parts).distinct()
         size = items.selectExpr("ifnull(sum(octet_length(question) + octet_length(answer) + 32), 0)").first()[0]
         indexes = size // self.index_bytes + 1
-        index_no = F.pmod(F.xxhash64(*items.columns), F.lit(indexes))
-        return F.concat(*(self._searcher(items.where(index_no == number)) for number in range(indexes)))
+        if indexes == 1:
+            return docs, self._searcher(items)
+        keyed = docs.withColumn("_digest", F.sha2(whole_text(), 256))
+        with workspace(docs.sparkSession) as scope:
+            items = materialize(items.withColumn("index_no", F.pmod(F.xxhash64(*items.columns), F.lit(indexes))))
+            texts = materialize(keyed.select("_digest", whole_text().alias("text")).distinct())
+            found = scope.keep(self._joined(texts, items, indexes))
+        searched = skew_join(keyed, found, ["_digest"], "left")
+        return searched, F.coalesce("_leaks", F.array().cast(_LEAKS_DDL))
+
+    def _joined(self, texts: DataFrame, items: DataFrame, indexes: int) -> DataFrame:
+        """The `_digest` and `_leaks` of each text that has any. Only one index's shuffle is on disk at a time."""
+        vocabulary, size, mean_length = self._statistics(items)
+        chunks = texts.selectExpr("ifnull(sum(octet_length(text) + 64), 0)").first()[0] // _CHUNK_BYTES + 1
+        chunked = texts.withColumn("chunk", F.expr(f"int(pmod(xxhash64(_digest), {chunks}))")).groupBy("chunk")
+
+        def search(chunk: pa.Table, index: pa.Table) -> pa.Table:
+            rows = index.filter(index["word"].is_null()).select(["item_id", "question", "answer"])
+            words, holders = (index[name].drop_null().to_numpy() for name in ("word", "holders"))
+            collection = Collection(size, mean_length, pd.Series(holders, words.view(np.uint64)))
+            finder = _Finder(_by_length(zip(*rows.to_pydict().values())), asdict(self), collection)
+            found = (finder.leaks(batch["text"].to_pylist()) for batch in sliced(chunk.to_batches(), "text"))
+            leaks = pa.array([of_text for portion in found for of_text in portion], _LEAKS)
+            return pa.table({"_digest": chunk["_digest"], "_leaks": leaks})
+
+        def searched(number: int) -> DataFrame:
+            index = items.unionByName(vocabulary, allowMissingColumns=True).where(f"index_no = {number}")
+            beside_each = index.withColumn("chunk", F.expr(f"explode(sequence(0, {chunks - 1}))")).groupBy("chunk")
+            found = chunked.cogroup(beside_each).applyInArrow(search, f"_digest string, _leaks {_LEAKS_DDL}")
+            return materialize(found.where("size(_leaks) > 0"))
+
+        found = reduce(DataFrame.union, map(searched, range(indexes)))
+        return found.groupBy("_digest").agg(F.flatten(F.collect_list("_leaks")).alias("_leaks"))
+
+    def _statistics(self, items: DataFrame) -> tuple[DataFrame, int, float]:
+        """Over all entries: the `holders` of each `word` of each `index_no`, their number and their mean length."""
+
+        def measured(batches: Batches) -> Batches:
+            for item in (item for batch in batches for item in batch.to_pylist()):
+                words = Words([item["question"], item["answer"]])
+                if entries := _entries(self, words.hashes(), words.offsets[1]):
+                    yield pa.record_batch(
+                        {
+                            "index_no": [item["index_no"]] * len(entries),
+                            "length": [len(entry) for entry in entries],
+                            "words": [np.unique(entry).view(np.int64) for entry in entries],
+                        }
+                    )
+
+        schema = "index_no bigint, length bigint, words array<bigint>"
+        entries, size = materialize_counted(items.mapInArrow(measured, schema))
+        counts = entries.selectExpr("index_no", "explode(words) AS word").groupBy("index_no", "word").count()
+        vocabulary = counts.selectExpr("index_no", "word", "sum(count) OVER (PARTITION BY word) AS holders")
+        return materialize(vocabulary), size, entries.agg(F.avg("length")).first()[0]
 
     def _searcher(self, items: DataFrame) -> Column:
-        # Items of a like length have like weights, which keeps the maxima of a block of them low.
-        rows = sorted(map(tuple, items.collect()), key=lambda item: (len(item[1]) + len(item[2]), str(item)))
-        finder = per_worker(items.sparkSession, _Finder, rows, asdict(self))
+        finder = per_worker(items.sparkSession, _Finder, _by_length(map(tuple, items.collect())), asdict(self))
 
         @F.arrow_udf(_LEAKS_DDL)
         def leaks(texts: pa.Array) -> pa.Array:
@@ -103,6 +167,19 @@ def split_off_answers(items: DataFrame) -> DataFrame:
     return items.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
+def _by_length(items: Iterable[tuple]) -> list[tuple]:
+    """Items of a like length have like weights, which keeps the maxima of a block of them low."""
+    return sorted(items, key=lambda item: (len(item[1]) + len(item[2]), str(item)))
+
+
+def _entries(rules: LeakSearch, item: np.ndarray, asked: int) -> list[np.ndarray]:
+    """An item in equal entries. A question too small a part to retrieve it is indexed again, alone."""
+    if len(item) < max(rules.min_item_words, rules.run_words):
+        return []
+    wholes = [item, item[:asked]] if rules.telling_question <= asked < 2 * len(item) / 3 else [item]
+    return [entry for whole in wholes for entry in np.array_split(whole, -(-len(whole) // STRIDE))]
+
+
 class _Runs:
     """All runs of `size` words in some numbered texts."""
 
@@ -125,15 +202,16 @@ class _Runs:
 class _Finder:
     """One index of items, inside a task."""
 
-    def __init__(self, items: list[tuple], rules: dict):
+    def __init__(self, items: list[tuple], rules: dict, collection: Collection | None = None):
         self._rules = LeakSearch(**rules)
         words = Words([part for _, question, answer in items for part in (question, answer)])
         hashes, self._question_words = words.hashes(), np.diff(words.offsets)[::2]
         self._ids = [item_id for item_id, _, _ in items]
         self._items = [hashes[low:high] for low, high in pairwise(words.offsets[::2])]
-        entries = [(number, entry) for number in range(len(items)) for entry in self._entries(number)]
+        parts = enumerate(zip(self._items, self._question_words))
+        entries = [(number, entry) for number, (item, asked) in parts for entry in _entries(self._rules, item, asked)]
         self._entry_items = [number for number, _ in entries]
-        self._index = Bm25Index([entry for _, entry in entries]) if entries else None
+        self._index = Bm25Index([entry for _, entry in entries], collection=collection) if entries else None
         indexed = {number: self._items[number] for number in self._entry_items}
         answers = {number: item[self._question_words[number] :] for number, item in indexed.items()}
         answers = {number: answer for number, answer in answers.items() if len(answer) >= self._rules.telling_answer}
@@ -160,14 +238,6 @@ class _Finder:
                 leaked[row].append((self._ids[item], score, *shares))
         return leaked
 
-    def _entries(self, number: int) -> list[np.ndarray]:
-        """An item in equal entries. A question too small a part to retrieve it is indexed again, alone."""
-        item, asked = self._items[number], self._question_words[number]
-        if len(item) < max(self._rules.min_item_words, self._rules.run_words):
-            return []
-        wholes = [item, item[:asked]] if self._rules.telling_question <= asked < 2 * len(item) / 3 else [item]
-        return [entry for whole in wholes for entry in np.array_split(whole, -(-len(whole) // STRIDE))]
-
     def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> list[list]:
         """For each hit its text, the first word of its passage, its entry and its score."""
         sizes = np.diff(offsets)

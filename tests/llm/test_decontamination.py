@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from skyvigil.llm import queries
+from skyvigil.llm import decontamination, queries
 from skyvigil.llm.bm25 import K1, B, Bm25Index
 from skyvigil.llm.decontamination import LeakSearch, split_off_answers
 from tests.llm.support import documents, odd_rows, prose, reworded
@@ -79,6 +79,18 @@ def test_a_long_verbatim_run_or_an_answer_leaks_alone(spark):
     assert [row[2] for row in found[:2]] == pytest.approx([25 / 55, 8 / 55], abs=1e-5)
 
 
+def test_several_indexes_score_as_one_and_are_not_broadcast(spark, monkeypatch):
+    random = Random(4)
+    items = [(n, prose(random, 20 + n), prose(random, 10)) for n in range(30)]
+    docs = documents(spark, [(n, reworded(random, f"{question} {answer}", 3)) for n, question, answer in items] * 2)
+    benchmark = frame(spark, ITEMS, items)
+    in_one = sorted(listed(LeakSearch().leaks(docs, benchmark)))
+    monkeypatch.delattr(decontamination, "per_worker")
+    in_several = sorted(listed(LeakSearch(index_bytes=4000).leaks(docs, benchmark)))
+    assert len(in_one) == 60
+    assert np.array(in_several) == pytest.approx(np.array(in_one), abs=1e-6)
+
+
 def test_no_items_or_no_documents(spark):
     items = frame(spark, ITEMS, [(1, prose(Random(1), 20), "")])
     assert listed(LeakSearch().leaks(documents(spark, []), items)) == []
