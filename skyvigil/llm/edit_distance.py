@@ -12,7 +12,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from skyvigil.llm.batches import offsets_of, portions, ranges
-from skyvigil.llm.words import code_points
+from skyvigil.llm.words import code_points, ngram_hashes
 
 TOO_FAR = -1
 
@@ -27,6 +27,12 @@ _COLUMN_COST = 600
 _WORDS_AT_ONCE = 1 << 13
 _MASKS_AT_ONCE = 1 << 23
 
+# After a difference, two texts are in step again where so many characters agree. That place is sought
+# within each of these distances in turn.
+_IN_STEP = 7
+_SEARCHES = (32, 128, 512)
+_CELLS_AT_ONCE = 1 << 21
+
 
 def edit_distances(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """The Levenshtein distance in characters between `texts[a]` and `texts[b]`, or `TOO_FAR` beyond the limit."""
@@ -44,6 +50,79 @@ def edit_distances(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: n
     return distances
 
 
+def edit_bounds(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """`TOO_FAR` for the same pairs as `edit_distances`. The others get a number from their distance to their limit.
+
+    Any alignment within the limit proves a pair close, and a greedy one takes a step per edited passage.
+    Only the pairs that it leaves open need their exact distance.
+    """
+    bounds = np.full(len(a), TOO_FAR)
+    points = code_points("".join(texts) + " " * (_SEARCHES[-1] + _LONGEST_LOOK))
+    grams = ngram_hashes(points.astype(np.uint64), _IN_STEP).astype(np.uint32)
+    offsets = offsets_of([len(text) for text in texts])
+    for part in portions(limits + 1, _CELLS_AT_ONCE):
+        pairs = np.stack((a[part], b[part]))
+        bounds[part] = _greedy_costs(points, grams, offsets[pairs], offsets[pairs + 1], limits[part])
+    waiting = bounds > limits
+    bounds[waiting] = edit_distances(texts, a[waiting], b[waiting], limits[waiting])
+    return bounds
+
+
+def _greedy_costs(
+    points: np.ndarray, grams: np.ndarray, places: np.ndarray, ends: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """The edits of one alignment of each pair, or else more than its limit. Pairs are columns of `places` to `ends`."""
+    costs, pairs, gaps = np.zeros(len(limits), np.int64), np.arange(len(limits)), []
+    # A gap first counts as wholly rewritten. Aligning its characters seldom saves a third of that.
+    hopeful = limits + limits // 2
+    while len(pairs):
+        places = places + _common_prefixes(points, *places, (ends[:, pairs] - places).min(axis=0))
+        rooms = ends[:, pairs] - places
+        skips, lost = rooms.copy(), np.flatnonzero(rooms.min(axis=0) > 0)
+        for width in _SEARCHES:
+            for part in (lost[part] for part in portions(np.full(len(lost), width**2), _CELLS_AT_ONCE)):
+                skips[:, part] = np.minimum(_skips(grams, places[:, part], width), rooms[:, part])
+            lost = lost[(skips[:, lost].max(axis=0) == width) & ((hopeful - costs)[pairs[lost]] >= width)]
+            if not len(lost):
+                break
+        costs[pairs] += skips.max(axis=0)
+        gaps.append(np.vstack((pairs, places, skips)))
+        going = (skips < rooms).any(axis=0) & (costs[pairs] <= hopeful[pairs])
+        pairs, places = pairs[going], (places + skips)[:, going]
+
+    gaps = np.hstack(gaps)
+    gaps = gaps[:, ((limits < costs) & (costs <= hopeful))[gaps[0]] & (gaps[3:].max(axis=0) <= _SEARCHES[0])]
+    for part in portions(np.full(gaps.shape[1], _SEARCHES[0]), _DIAGONALS_AT_ONCE):
+        np.subtract.at(costs, gaps[0, part], gaps[3:, part].max(axis=0) - _short_distances(points, *gaps[1:, part]))
+    return costs
+
+
+def _skips(grams: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """How far each of two places is from the nearest gram that both have ahead, or `width` if there is none."""
+    first, second = sliding_window_view(grams, width)[places]
+    equal = first[:, :, None] == second[:, None, :]
+    equal[:, 0, 0] = False
+    down, across = np.arange(width), equal.argmax(axis=2)
+    found = (across > 0) | equal[:, :, 0]
+    best = np.where(found, down + across + np.maximum(down, across), 3 * width).argmin(axis=1)
+    return np.where(found.any(axis=1), (best, across[np.arange(len(best)), best]), width)
+
+
+def _short_distances(
+    points: np.ndarray, first: np.ndarray, second: np.ndarray, heights: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
+    """The edit distances of short runs of points, given by their starts and lengths, a row of all at a time."""
+    columns = np.arange(widths.max() + 1, dtype=np.int16)[:, None]
+    across, row, distances = points[second + columns[:-1]], np.tile(columns, len(first)), widths.copy()
+    for height in range(1, heights.max() + 1):
+        row[1:] = np.minimum(row[1:] + 1, row[:-1] + (across != points[first + height - 1]))
+        row[0] = height
+        row = np.minimum.accumulate(row - columns) + columns
+        done = np.flatnonzero(heights == height)
+        distances[done] = row[widths[done], done]
+    return distances
+
+
 def _by_bit_vectors(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """`edit_distances` in stripes of 64 rows. Each is one column behind the one above, so all advance at once.
 

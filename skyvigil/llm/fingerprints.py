@@ -31,11 +31,11 @@ from skyvigil.llm.batches import (
     sorted_distinct,
     text_portions,
 )
-from skyvigil.llm.edit_distance import TOO_FAR, edit_distances
+from skyvigil.llm.edit_distance import TOO_FAR, edit_bounds, edit_distances
 from skyvigil.llm.jobs import row_key, texts_of, workspace
 from skyvigil.llm.tiles import BLOCK_BYTES, Candidates, Tile, distinct_nodes, overlaps
 from skyvigil.llm.words import code_points, ngram_hashes
-from skyvigil.operators.joins import skew_join
+from skyvigil.operators.joins import broadcast_limit, skew_join
 from skyvigil.sources.scratch import materialize, materialize_counted
 
 WALKS, SAMPLES = 4, 64
@@ -56,6 +56,9 @@ _NO_ANCHOR = np.iinfo(np.uint64).max
 # An edit destroys at most this many substrings of this length, which gives a cheap bound on the distance.
 _GRAM = 4
 
+# A row for each band of each text outweighs the texts, so such rows are shuffled in this many turns.
+_BAND_WAVES = 6
+
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text: its length in characters, a colon, and its samples in Base64.
@@ -118,10 +121,11 @@ class EditJoin:
 
     def keyed_classes(self, docs: DataFrame) -> DataFrame:
         """`classes`, and each row's `row_key`, which tells apart different texts under one id."""
+        linked = replace(self._banding, counts_edits=False)
         # Just under half the share, because the text that a core is close to may be the longest of it.
-        close = replace(self._banding, max_share=self.max_share * (1 - self.max_share) / 2)
+        close = replace(linked, max_share=self.max_share * (1 - self.max_share) / 2)
         with workspace(docs.sparkSession) as scope:
-            classes = self._candidates(docs).classes(self._banding.compare, close.compare)
+            classes = self._candidates(docs).classes(linked.compare, close.compare)
             return scope.keep(classes.select("doc_id", "class_id", "n_links", "row_key"))
 
     def links(self, docs: DataFrame) -> DataFrame:
@@ -138,30 +142,41 @@ class EditJoin:
         texts = texts_of(docs)
         schema = "doc_id bigint, row_key string, n_bytes bigint, node binary, bands array<bigint>, lengths array<int>"
         with workspace(docs.sparkSession) as scope:
-            rows = materialize(texts.withColumn("row_key", row_key()).mapInArrow(self._banding.banded, schema))
-            nodes = materialize(distinct_nodes(rows, "bands", "lengths"))
-            members = nodes.selectExpr("node", "lengths", "explode(bands) AS band")
-            # Nearly all bands belong to one text, so they are counted first, without their nodes.
-            shared, count = materialize_counted(members.groupBy("band").count().where("count > 1").select("band"))
-            # Texts without a length class in common are too far apart, whatever band they share.
-            sharing = materialize(
-                skew_join(members, shared, ["band"], "left_semi", right_rows=count).selectExpr(
-                    "node", "explode(transform(array_distinct(lengths), class -> xxhash64(band, class))) AS band"
-                )
-            )
+            with workspace(docs.sparkSession) as banding:
+                banded = materialize(texts.withColumn("row_key", row_key()).mapInArrow(self._banding.banded, schema))
+                nodes = banding.keep(distinct_nodes(banded, "bands", "lengths"))
+                rows = scope.keep(banded.drop("bands", "lengths"))
+            sharing = _sharing(nodes)
             buckets = sharing.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
             leaders, count = materialize_counted(buckets.where("size > 1").drop("size"))
             met = materialize(skew_join(sharing, leaders, ["band"], right_rows=count))
             bands = met.groupBy("node").agg(F.collect_list("band").alias("bands"))
             return Candidates(
                 texts,
-                scope.keep(rows.drop("bands", "lengths")),
+                rows,
                 scope.keep(nodes.drop("bands", "lengths").join(bands, "node", "left")),
                 scope.keep(met.select("node", "leader").distinct()),
                 self.block_bytes,
             )
 
 
+def _sharing(nodes: DataFrame) -> DataFrame:
+    """Each `node` with each `band` that another has too, once for each of its length classes."""
+    members = nodes.selectExpr("node", "lengths", "explode(bands) AS band")
+    # Nearly all bands belong to one text, so they are counted first, without their nodes.
+    shared, count = materialize_counted(members.groupBy("band").count().where("count > 1").select("band"))
+    waves = 1 if count <= max(broadcast_limit(shared), 0) else _BAND_WAVES
+    # Texts without a length class in common are too far apart, whatever band they share.
+    by_length = "explode(transform(array_distinct(lengths), class -> xxhash64(band, class))) AS band"
+
+    def in_wave(wave: int) -> DataFrame:
+        due = f"pmod(band, {waves}) = {wave}"
+        found = skew_join(members.where(due), shared.where(due), ["band"], "left_semi", right_rows=count // waves)
+        return materialize(found.selectExpr("node", by_length))
+
+    return reduce(DataFrame.union, map(in_wave, range(waves)))
+
+
 @dataclass(frozen=True)
 class _Banding:
     """What the tasks of an `EditJoin` do."""
@@ -171,6 +186,8 @@ class _Banding:
     band_samples: int
     segment_bands: int
     band_segments: int
+    # Without it the links are the same, but their edits are only an upper bound.
+    counts_edits: bool = True
 
     def banded(self, batches: Batches) -> Batches:
         """Each text as a digest, its band keys and its length classes."""
@@ -230,7 +247,7 @@ class _Banding:
             a, b = np.nonzero(possible & (overlaps(bands, (left, right)) > 0))
             proposed.append((a + left.start, b + right.start, limits[a, b]))
         a, b, limits = map(np.concatenate, zip(*proposed))
-        edits = edit_distances(texts, a, b, limits)
+        edits = (edit_distances if self.counts_edits else edit_bounds)(texts, a, b, limits)
         return a[edits != TOO_FAR], b[edits != TOO_FAR], edits[edits != TOO_FAR]
 
 

@@ -5,14 +5,19 @@ group, whose texts are dealt into blocks. A tile is one block or two, and holds
 share a clique across it. Every pair belongs to one tile, so it is compared once however often it was
 proposed, a group of any size spreads over many tasks, and no row is ever made for a candidate pair.
 
-Equal texts are one `node` throughout, so copies cost nothing. In a group of several blocks, all texts
-are first compared with one of them. Those close to it are the group's core: by the triangle inequality
+A text's `home` is its largest clique. The texts of a home are dealt into the same blocks, so a text goes
+to as many tiles as its cliques need, however large the group that they are chained into. Where texts
+still go to many tiles, these are worked off in waves, and the disk holds one wave at a time.
+
+Equal texts are one `node` throughout, so copies cost nothing. In a home of several blocks, all texts
+are first compared with one of them. Those close to it are the home's core: by the triangle inequality
 they are all linked with each other, and no two of them are compared. So a crowd of slight variations
 takes linear time, and only the texts around its core meet all the others.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +36,9 @@ BLOCK_BYTES = 2 << 20
 # Each text weighs this much more than its bytes, which also bounds the number of texts in a block.
 _ROW_WEIGHT = 2048
 
+# A wave weighs half as much as its texts do once, or this much if that is more.
+_WAVE_BYTES = 512 << 20
+
 # The most cells of a matrix that `overlaps` holds at once.
 _MATRIX_CELLS = 4 << 20
 
@@ -71,7 +79,8 @@ class Candidates:
                 ids = batch["doc_id"]
                 yield pa.record_batch({"a": ids.take(a), "b": ids.take(b), measure: values.astype(float)})
 
-        linked = self._tiles(self._grouped()).mapInArrow(pairs, f"a bigint, b bigint, {measure} double")
+        meetings = self._meetings(self._dealt(self._grouped()))
+        linked = self._in_tiles(meetings, pairs, f"a bigint, b bigint, {measure} double")
         lower_first = "a IS NULL OR a <= b"
         return linked.selectExpr(f"if({lower_first}, a, b) AS doc_a", f"if({lower_first}, b, a) AS doc_b", measure)
 
@@ -91,9 +100,9 @@ class Candidates:
                 summary = {"node": batch["node"], "leader": leaders, "partners": partners.astype(np.int64)}
                 yield pa.record_batch(summary).filter(partners > 0)
 
-        placed = self._with_cores(self._grouped(), close)
+        placed = self._dealt(self._with_cores(self._grouped(), close))
         in_cores = placed.where("core_partners > 0").select("node", "leader", "core_partners")
-        in_tiles = self._tiles(placed).mapInArrow(summarise, "node binary, leader binary, partners bigint")
+        in_tiles = self._in_tiles(self._meetings(placed), summarise, "node binary, leader binary, partners bigint")
         found = materialize(in_tiles.union(in_cores))
         linked = found.groupBy("node").agg(F.sum("partners").alias("weight"))
         components = connected_components(linked, found.select("node", "leader"))
@@ -119,63 +128,107 @@ class Candidates:
         )
 
     def _grouped(self) -> DataFrame:
-        """Each candidate with its group (`component`), the number of `blocks` there, and its own `block`."""
-        candidates = self.nodes.join(self.cliques, "node", "left_semi")
-        weighed = candidates.selectExpr("node", "copies", f"n_bytes + {_ROW_WEIGHT} AS weight")
+        """Each candidate with its `home`, its group (`component`) and the number of `blocks` that this fills."""
+        sizes, count = materialize_counted(self.cliques.groupBy("leader").agg(F.count("*").alias("size")))
+        sized = skew_join(self.cliques, sizes, ["leader"], right_rows=count)
+        homes = sized.groupBy("node").agg(F.expr("max(struct(size, leader)).leader AS home"))
+        weighed = self.nodes.join(homes, "node").selectExpr(
+            "node", "copies", "home", f"n_bytes + {_ROW_WEIGHT} AS weight", "false AS core"
+        )
         groups = connected_components(weighed, self.cliques)
-        blocks = groups.withColumn("blocks", F.ceil(F.col("total_weight") / self.block_bytes)).drop("total_weight")
-        return materialize(blocks.withColumn("block", F.expr("pmod(xxhash64(node), blocks)")))
-
-    def _with_cores(self, placed: DataFrame, close: Compare) -> DataFrame:
-        """Give each core negative blocks, and its members a `leader` and their number of `core_partners`."""
-        coreless = placed.selectExpr("*", "node AS leader", "0L AS core_partners")
-        crowds = placed.where("blocks > 1")
-        if crowds.isEmpty():
-            return coreless
+        blocks = F.ceil(F.col("total_weight") / self.block_bytes)
+        return materialize(groups.withColumn("blocks", blocks).drop("total_weight"))
+
+    def _with_cores(self, grouped: DataFrame, close: Compare) -> DataFrame:
+        """Mark the `core` of each home that fills several blocks."""
+        # The most copied text of a home is most likely the one that the others vary.
+        homes = grouped.where("blocks > 1").groupBy("home").agg(
+            F.expr("max(struct(copies, node)).node AS node"), F.ceil(F.sum("weight") / self.block_bytes).alias("shares")
+        )
+        pivots, count = materialize_counted(homes.where("shares > 1"))
+        if not count:
+            return grouped
 
         def close_ones(batches: Batches) -> Batches:
             return (batch.select(["node"]).take(b) for batch, _, b, _ in _compared(batches, close))
 
-        # The most copied text of a group is most likely the one that the others vary.
-        pivots = crowds.groupBy("component", "blocks").agg(F.expr("max(struct(copies, node)).node AS node"))
-        beside_each_block = pivots.selectExpr("node", "component", "-1L AS block", "sequence(0, blocks - 1) AS others")
-        against_pivot = crowds.selectExpr("node", "component", "block", "array(-1L) AS others")
-        core = self._laid_out(against_pivot.union(beside_each_block)).mapInArrow(close_ones, "node binary")
-        sided = materialize(crowds.join(core.selectExpr("node", "true AS core"), "node", "left").fillna(False))
-        sides = sided.groupBy("component", "core").agg(
-            F.min("node").alias("leader"), F.sum("copies").alias("rows"), F.sum("weight").alias("bytes")
+        against_pivot = skew_join(grouped, pivots.drop("node"), ["home"], right_rows=count).selectExpr(
+            "node", "home AS component", "pmod(xxhash64(node), shares) AS block", "array(-1L) AS others"
+        )
+        beside_each_block = pivots.selectExpr("node", "home", "-1L", "sequence(0, shares - 1)")
+        core = self._in_tiles(against_pivot.union(beside_each_block), close_ones, "node binary")
+        sided = grouped.drop("core").join(core.selectExpr("node", "true AS core"), "node", "left")
+        return materialize(sided.fillna(False))
+
+    def _dealt(self, grouped: DataFrame) -> DataFrame:
+        """Give each node its `block`, and the members of a core a `leader` and their number of `core_partners`."""
+        whole = grouped.where("blocks = 1").selectExpr("*", "0L AS block", "node AS leader", "0L AS core_partners")
+        large = grouped.where("blocks > 1")
+        if large.isEmpty():
+            return whole
+        sides, count = materialize_counted(
+            large.groupBy("home", "core").agg(
+                F.min("node").alias("leader"), F.sum("copies").alias("rows"), F.sum("weight").alias("bytes")
+            )
         )
-        block = f"pmod(xxhash64(node), ceil(bytes / {self.block_bytes}))"
-        dealt = skew_join(sided, materialize(sides), ["component", "core"]).withColumns(
-            {"block": F.expr(f"if(core, -1 - {block}, {block})"), "core_partners": F.expr("if(core, rows - copies, 0)")}
+        # Cores and large homes have blocks of their own, with negative numbers. Small homes share the others.
+        own = f"xxhash64(leader, pmod(xxhash64(node), ceil(bytes / {self.block_bytes}))) | shiftleft(1L, 63)"
+        block = f"if(core OR 2 * bytes > {self.block_bytes}, {own}, pmod(xxhash64(home), blocks))"
+        dealt = skew_join(large, sides, ["home", "core"], right_rows=count).withColumns(
+            {"block": F.expr(block), "core_partners": F.expr("if(core, rows - copies, 0)")}
         )
-        return materialize(dealt.select(*coreless.columns).union(coreless.where("blocks = 1")))
-
-    def _tiles(self, placed: DataFrame) -> DataFrame:
-        """Set each node against the blocks that its cliques reach, unless both are of a core."""
-        members = materialize(self.cliques.join(placed.where("blocks > 1").select("node", "block"), "node"))
-        reached = members.groupBy("leader").agg(F.collect_set("block").alias("others"))
-        met = skew_join(members, reached, ["leader"]).groupBy("node").agg(
-            F.expr("array_distinct(flatten(collect_list(others))) AS others")
+        return materialize(dealt.select(*whole.columns).union(whole))
+
+    def _meetings(self, placed: DataFrame) -> DataFrame:
+        """Set each node against the `others`, the blocks that its cliques reach, except those of its own core."""
+        placed = placed.selectExpr("node", "component", "blocks", "block", "if(core, leader, NULL) AS core")
+        members = materialize(self.cliques.join(placed.where("blocks > 1").select("node", "block", "core"), "node"))
+        reached = members.groupBy("leader").agg(F.collect_set(F.struct("block", "core")).alias("reached"))
+        outside = "filter(reached, other -> (other.core = core) IS NOT TRUE).block AS others"
+        sides = members.select("leader", "core").distinct().join(reached, "leader")
+        side = "ifnull(core, X'') AS side"
+        met = (
+            skew_join(
+                members.selectExpr("node", "leader", side),
+                materialize(sides.selectExpr("leader", side, outside)),
+                ["leader", "side"],
+            )
+            .groupBy("node")
+            .agg(F.expr("array_distinct(flatten(collect_list(others))) AS others"))
         )
-        others = "filter(ifnull(others, array(block)), other -> other >= 0 OR block >= 0) AS others"
-        return self._laid_out(placed.join(met, "node", "left").selectExpr("node", "component", "block", others))
+        others = "ifnull(others, array(block)) AS others"
+        return placed.join(met, "node", "left").selectExpr("node", "component", "block", others)
 
-    def _laid_out(self, meetings: DataFrame) -> DataFrame:
-        """Fetch each node's text, and send it to the tile of its `block` with each of its `others`."""
+    def _in_tiles(self, meetings: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        """Fetch each node's text, and run `task` on the tiles in which the `meetings` take place."""
         wanted, count = materialize_counted(meetings.where("size(others) > 0").join(self.nodes, "node"))
-        work = wanted.selectExpr(f"ifnull(sum((n_bytes + {_ROW_WEIGHT}) * size(others)), 0)").first()[0]
-        tasks = max(int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")), work // (8 * BLOCK_BYTES))
+        weights = (f"ifnull(sum((n_bytes + {_ROW_WEIGHT}) * {times}), 0)" for times in ("1", "size(others)"))
+        once, work = wanted.selectExpr(*weights).first()
+        waves = work // max(once // 2, _WAVE_BYTES) + 1
+        partitions = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keyed = self.texts.select(row_key().alias("row_key"), "text")
-        return (
+        fetched = (
             skew_join(keyed, wanted.select("row_key"), ["row_key"], "left_semi", right_rows=count)
             .dropDuplicates(["row_key"])
             .join(wanted, "row_key")
-            .withColumn("other", F.explode("others"))
+        )
+        sent = self._laid_out(fetched if waves == 1 else materialize(fetched))
+
+        def worked_off(rows: DataFrame) -> DataFrame:
+            dealt = rows.repartition(max(partitions, work // waves // (8 * BLOCK_BYTES)), "tile")
+            return dealt.sortWithinPartitions("tile", "block", "node").mapInArrow(task, schema)
+
+        if waves == 1:
+            return worked_off(sent)
+        results = (materialize(worked_off(sent.where(f"pmod(tile, {waves}) = {wave}"))) for wave in range(waves))
+        return reduce(DataFrame.union, results)
+
+    def _laid_out(self, meetings: DataFrame) -> DataFrame:
+        """A row of each node for the `tile` of its `block` with each of its `others`."""
+        return (
+            meetings.withColumn("other", F.explode("others"))
             .withColumn("tile", F.expr("xxhash64(component, least(block, other), greatest(block, other))"))
             .select("tile", "block", "text", *self.nodes.columns)
-            .repartition(tasks, "tile")
-            .sortWithinPartitions("tile", "block", "node")
         )
 
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyvigil.llm import edit_distance, fingerprints
+from skyvigil.llm import edit_distance, fingerprints, tiles
 from skyvigil.llm.edit_distance import TOO_FAR, edit_distances
 from skyvigil.llm.fingerprints import SAMPLES, WALKS, EditJoin, embed, fingerprint, likeness
 from tests.llm.support import ODD_TEXTS, classes_of, documents, levenshtein, odd_rows, prose, reworded
@@ -130,3 +130,47 @@ def test_a_crowd_in_several_tiles_and_odd_rows(shuffling_spark):
     assert bag(found.drop("row_key")) == Counter(classes_of(rows, links))
     assert len(bag(found, "row_key")) == len({(doc_id, text or "") for doc_id, text in rows})
     assert listed(join.classes(documents(shuffling_spark, []))) == []
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("ab 🙂", max_size=60), min_size=2, max_size=5), st.integers(0, 40))
+def test_edit_bounds_refuse_the_same_pairs_as_edit_distances(texts, limit):
+    a, b = np.array(list(combinations(range(len(texts)), 2))).T
+    limits = np.full(len(a), limit)
+    exact, bounds = edit_distances(texts, a, b, limits), edit_distance.edit_bounds(texts, a, b, limits)
+    assert (bounds == TOO_FAR).tolist() == (exact == TOO_FAR).tolist()
+    assert ((exact <= bounds) & (bounds <= limits)).all()
+
+
+def test_reworded_copies_are_proved_close_without_their_exact_distance(monkeypatch):
+    random = Random(6)
+    text = prose(random, 600)
+    texts = [reworded(random, text, 12) for _ in range(6)]
+    a, b = np.array(list(combinations(range(len(texts)), 2))).T
+    limits = np.full(len(a), len(text) // 10)
+    exact = edit_distances(texts, a, b, limits)
+    monkeypatch.setattr(edit_distance, "edit_distances", lambda *_: TOO_FAR)
+    assert (exact > 0).all() and (exact <= edit_distance.edit_bounds(texts, a, b, limits)).all()
+
+
+def test_texts_of_chained_families_go_to_few_tiles_and_waves_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_WAVE_BYTES", 1)
+    texts = documents(spark, [(n, f"text {n}") for n in range(300)])
+    rows = texts.select("doc_id", tiles.row_key().alias("row_key")).withColumns(
+        {"node": F.expr("binary(string(1000 + doc_id))"), "n_bytes": F.lit(8)}
+    )
+    # Families of ten, each of which also holds the first of the next.
+    members = [(n, first) for first in range(0, 300, 10) for n in range(first, min(first + 11, 300))]
+    named = [tuple(str(1000 + n).encode() for n in member) for member in members]
+    cliques = frame(spark, {"node": "binary", "leader": "binary"}, named)
+    candidates = tiles.Candidates(texts, rows, tiles.distinct_nodes(rows), cliques, block_bytes=25_000)
+
+    def every_pair_and_every_row(batch, sides):
+        numbers = range(len(batch))
+        pairs = [(a, b) for left, right in sides for a in numbers[left] for b in numbers[right] if a < b]
+        a, b = np.array(pairs + list(zip(numbers, numbers))).T
+        return a, b, a
+
+    met = bag(candidates.links(every_pair_and_every_row, "row_no"), "doc_a", "doc_b")
+    assert {met[a, b] for (a, one), (b, other) in combinations(members, 2) if one == other} == {1}
+    assert sum(met[n, n] for n in range(300)) < 4 * 300
