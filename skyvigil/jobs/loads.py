@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyvigil.operators.reports import first_arrivals, refused_reports, to_positions, with_defect
+from skyvigil.operators.reports import first_arrivals, refused_reports, split_doubtful, to_positions, with_defect
 from skyvigil.schemas import HISTORY, REFUSED_MESSAGES, REFUSED_REPORTS, REPORTS
 from skyvigil.session import concurrently
 from skyvigil.sources.messages import decode_reports
 from skyvigil.sources.report_files import read_reports
-from skyvigil.sources.scratch import Scratch, materialize
+from skyvigil.sources.scratch import materialize, materialize_packed, scratch_scope
 from skyvigil.sources.targets import Target
 
 
@@ -17,15 +17,16 @@ def load_report_files(
 ) -> None:
     """Load a folder of report files. Unreadable, invalid and repeated records go to `rejects`."""
     reports = read_reports(spark, landing_folder, file_format)
-    with Scratch(spark) as scratch:
+    with scratch_scope(spark):
         if file_format != "parquet":
-            # The reports are needed three times, and parsing text is the costly part.
-            reports = scratch.table(reports)
-        firsts = scratch.table(first_arrivals(reports))
+            # The reports are needed several times, and parsing text is the costly part.
+            reports = materialize_packed(reports)
+        doubtful, certain = split_doubtful(reports)
+        firsts = materialize_packed(first_arrivals(doubtful))
         concurrently(
             spark,
-            lambda: accepted.append(to_positions(firsts).select(*HISTORY.columns), HISTORY),
-            lambda: rejects.append(refused_reports(reports, firsts), REFUSED_REPORTS),
+            lambda: accepted.append(to_positions(certain.unionByName(firsts)).select(*HISTORY.columns), HISTORY),
+            lambda: rejects.append(refused_reports(doubtful, firsts), REFUSED_REPORTS),
         )
 
 

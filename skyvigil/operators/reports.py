@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from skyvigil import rules
 from skyvigil.functions.geo import on_earth, point
 from skyvigil.functions.times import MINUTE, micros, micros_between, period_start
-from skyvigil.operators.joins import skew_join
+from skyvigil.operators.joins import is_small, skew_join
 from skyvigil.operators.sequences import first_per_key
+from skyvigil.operators.sieve import Sieve
 from skyvigil.schemas import ARRIVAL_ORDER, POSITION_KEY, REPORTS
 from skyvigil.sources.report_files import UNREADABLE
-from skyvigil.sources.scratch import materialize
+from skyvigil.sources.scratch import materialize, materialize_counted, materialize_packed
 
 
 def with_defect(reports: DataFrame, tolerance: timedelta | None = None) -> DataFrame:
@@ -43,6 +44,26 @@ def first_arrivals(reports: DataFrame) -> DataFrame:
     return first_per_key(valid_reports(reports), ["event_timestamp", "drone_id"], ARRIVAL_ORDER)
 
 
+def split_doubtful(reports: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The reports in two parts: those that have to be judged, and those that count for certain.
+
+    The latter are valid, and share their position with no other report and with nothing `stored`. In a
+    large feed that is nearly all, and only a hash of each is shuffled. A small feed is judged whole.
+    """
+    if is_small(reports):
+        return reports, reports.where("false")
+    valid = valid_reports(reports)
+    position = F.xxhash64(F.col("drone_id").cast("bigint"), "event_timestamp")
+    claims = valid.select(position.alias("position"), F.lit(True).alias("reported"))
+    if stored is not None:
+        claims = claims.union(stored.select(position, F.lit(False)))
+    counted = claims.groupBy("position").agg(F.expr("count(*) > 1 AND any(reported) AS contested"))
+    contested, count = materialize_counted(counted.where("contested").select("position"))
+    doubtful, certain = Sieve(contested, F.col("position"), count).split(valid, position)
+    invalid = with_defect(reports).where("reason IS NOT NULL").select(*reports.columns)
+    return materialize_packed(doubtful.union(invalid)), certain
+
+
 def to_positions(reports: DataFrame) -> DataFrame:
     """Reports in the layout of the history. `received_at` and `report_id` are carried along."""
     return reports.select(

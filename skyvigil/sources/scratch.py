@@ -7,12 +7,18 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyvigil.sources import files
 
 # Ids, times and coordinates rarely repeat, so dictionaries would cost time and save nothing.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+# Parquet options for tables with a row per report. Only Spark reads the second kind, whose whole numbers
+# are stored as differences.
+COMPRESSED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+PACKED = {**_WRITE_OPTIONS, **COMPRESSED, "parquet.writer.version": "v2"}
+
 Options = Mapping[str, str] | None
 
 
@@ -100,3 +106,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, and also the number of rows, which the written files' footers tell."""
     table = materialize(rows)
     return table, table.count()
+
+
+def materialize_packed(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """`materialize` in less space, for long tables of ids, times and labels. Times are stored as numbers."""
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    labels = {f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind == "string"}
+    table = materialize(rows.withColumns({name: F.unix_micros(name) for name in times}), PACKED | labels, partition_by)
+    return table.withColumns({name: F.timestamp_micros(name) for name in times})

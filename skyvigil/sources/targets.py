@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyvigil.schemas import Table
 from skyvigil.sources import csv_lines, files
 from skyvigil.sources.messages import KEYED_MESSAGES, from_messages, to_messages
+from skyvigil.sources.scratch import COMPRESSED
 from skyvigil.sources.tables import no_rows
 
 TARGET_FORMATS = ("parquet", "csv", "messages")
@@ -62,7 +63,7 @@ class Target:
             return to_messages(rows, table), "parquet", {}
         # Parquet can also tell which report a row came from, without disturbing its readers.
         traced = table.with_extras(report_id="bigint") if "report_id" in rows.columns else table
-        return rows.select(*traced.columns), "parquet", {}
+        return rows.select(*traced.columns), "parquet", COMPRESSED
 
 
 @dataclass(frozen=True)

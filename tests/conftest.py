@@ -42,6 +42,15 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def sieving_spark(spark: SparkSession) -> SparkSession:
+    """A session that takes no file to be small, but still broadcasts up to 1,000 counted rows."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, 1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -76,6 +76,21 @@ def report(drone, seconds, where=(0.0, 0.0), *, speed=5, received=None, report_i
     return report_id or next(_report_ids), drone, at(seconds), where[1], where[0], speed, arrival
 
 
+def long_feed(spark: SparkSession, folder: Path, size: int = 20_000) -> DataFrame:
+    """Made-up reports of 50 drones all over the Earth, ten a second. One in 100 repeats an earlier position."""
+    time = f"timestamp_millis({int(START.timestamp()) * 1000} + 100 * {{}})"
+    spark.range(size).selectExpr(
+        "id AS report_id",
+        "id % 50 AS drone_id",
+        f"{time.format('if(id % 100 = 99, id - 50, id)')} AS event_timestamp",
+        "rand(1) * 180 - 90 AS latitude",
+        "rand(5000) * 360 - 180 AS longitude",
+        "5 AS speed_mps",
+        f"{time.format('id')} AS received_at",
+    ).write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
 def position(drone, seconds, where=(0.0, 0.0), speed=5) -> tuple:
     """A row of the history."""
     return drone, at(seconds), where, speed, None
@@ -185,7 +200,10 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """A counter that receives the rows which the block's tasks `read` from files and have `written`."""
+    """A counter that receives the rows which the block's tasks `read` from files and have `written`.
+
+    It also receives the `shuffled_bytes`.
+    """
     context = spark.sparkContext._jsc.sc()
 
     def newest_first() -> Iterator:
@@ -196,7 +214,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     before, moved = next((stage.stageId() for stage in newest_first()), -1), Counter()
     yield moved
     for stage in takewhile(lambda stage: stage.stageId() > before, newest_first()):
-        moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled_bytes=stage.shuffleWriteBytes())
 
 
 def _each(java_iterator) -> Iterator:

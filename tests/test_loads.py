@@ -11,7 +11,7 @@ from skyvigil.sources import messages
 from skyvigil.sources.report_files import read_reports
 from skyvigil.sources.targets import Target
 from tests.awkward import NAMES
-from tests.support import at, bag, frame, listed, position
+from tests.support import at, bag, frame, listed, long_feed, position, rows_moved
 
 TIME = "2024-05-17T22:00:01.000001Z"
 
@@ -55,6 +55,17 @@ def test_text_files_load_exactly_and_bad_records_are_quarantined(
     )
 
 
+def test_a_long_feed_is_loaded_without_shuffling_its_undisputed_reports(sieving_spark, tmp_path, accepted, refused):
+    feed = long_feed(sieving_spark, tmp_path / "feed")
+    with rows_moved(sieving_spark) as cost:
+        load_report_files(sieving_spark, str(tmp_path / "feed"), "parquet", accepted, refused)
+    loaded = bag(accepted.read(sieving_spark, HISTORY), "drone_id", "event_timestamp", "drone_location.lat")
+    assert loaded == bag(feed.where("report_id % 100 < 99"), "drone_id", "event_timestamp", "latitude")
+    reasons = listed(refused.read(sieving_spark, REFUSED_REPORTS), "report_id", "reason")
+    assert sorted(reasons) == [(n, "duplicate_key") for n in range(99, feed.count(), 100)]
+    assert cost["shuffled_bytes"] < 25 * feed.count()
+
+
 def test_an_unknown_file_format_is_refused(spark):
     with pytest.raises(ValueError, match="xml"):
         read_reports(spark, "anywhere", "xml")
