@@ -12,6 +12,7 @@ from skyvigil.functions.times import instant, utc_date
 from skyvigil.operators.history import plan_move, retained, whole_history
 from skyvigil.operators.joins import broadcast_limit, is_small
 from skyvigil.operators.registry import registry_at
+from skyvigil.operators.sieve import Sieve
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, POSITION_KEY, Table
 from skyvigil.session import concurrently
 from skyvigil.sources.scratch import materialize
@@ -26,17 +27,20 @@ def stored_around(
 ) -> DataFrame:
     """A part of the stored `tables` that has all of `positions` that they have.
 
-    The archive is read for the days of the positions alone. If those are few and the tables large,
-    they are also looked up during the scan, so that a small batch does not shuffle a large store.
+    The archive is read for the days of the positions alone. If the tables are large, the positions are also
+    looked up during the scan, through a `Sieve` if they are many, so that a batch does not shuffle the store.
     """
     per_day = positions.groupBy(F.unix_date(utc_date("event_timestamp"))).count()
     counts = dict(per_day.take(_MAX_LISTED_DAYS + 1))
     days = list(counts) if len(counts) <= _MAX_LISTED_DAYS else None
     stored = reduce(DataFrame.union, (snapshot.read(t, days if t.by_day else None) for t in tables))
-    keys = positions.select(*POSITION_KEY)
-    if days is not None and sum(counts.values()) <= broadcast_limit(keys) and not is_small(stored):
+    if days is None or is_small(stored):
+        return stored
+    keys, count = positions.select(*POSITION_KEY), sum(counts.values())
+    if count <= broadcast_limit(keys):
         return stored.join(F.broadcast(keys), POSITION_KEY, "left_semi")
-    return stored
+    key = F.xxhash64(F.col("drone_id").cast("bigint"), "event_timestamp")
+    return Sieve(keys, key, count).split(stored, key)[0]
 
 
 def move_surplus(store: Store, keep: int = rules.RETAINED_REPORTS) -> DataFrame:

@@ -18,12 +18,12 @@ from skyvigil.jobs.archive import stored_around
 from skyvigil.jobs.sweeps import sweep_overdue
 from skyvigil.operators import reports as checks
 from skyvigil.operators.geofence import Geofence
-from skyvigil.operators.history import picker, retained, without
+from skyvigil.operators.history import displaced, picker, retained, without
 from skyvigil.operators.registry import upsert_drones
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, INCURSIONS, REFUSED_REPORTS, ZONES, Table
 from skyvigil.session import concurrently
 from skyvigil.sources.report_files import read_reports
-from skyvigil.sources.scratch import materialize, scratch_scope
+from skyvigil.sources.scratch import materialize, materialize_packed, scratch_scope
 from skyvigil.sources.store import Store, Transaction
 from skyvigil.sources.targets import Outputs, Target
 
@@ -118,7 +118,8 @@ class Ingest:
         applied = state.progress.get(SEEN_ROWS.name, {})
         # Records too broken to have an arrival time go with an hour of their own, to be refused there.
         hour = F.expr(f"ifnull(unix_micros(received_at) div {micros(HOUR)}, -1)")
-        keyed = feed.withColumns({"hour": hour, "digest": F.xxhash64(*feed.columns)})
+        digest = F.xxhash64(*feed.columns)
+        keyed = feed.withColumns({"hour": hour, "digest": digest})
         marks = sorted(keyed.groupBy("hour").agg(F.count("*"), F.bit_xor("digest")).collect())
         changed = {str(hour): mark for hour, *mark in marks if applied.get(str(hour)) != mark}
         if not changed:
@@ -127,7 +128,7 @@ class Ingest:
         if grown := changed.keys() & applied.keys():
             seen = state.read(SEEN_ROWS).where(f"hour IN ({', '.join(grown)})")
             unseen = unseen.distinct().join(seen, SEEN_ROWS.columns, "left_anti")
-        rows = materialize(unseen, partition_by=["hour"])
+        rows = materialize_packed(unseen.drop("digest"), partition_by=["hour"]).withColumn("digest", digest)
         if not hourly:
             return [Pending(rows, changed)]
         return [Pending(rows.where(f"hour = {hour}"), {hour: mark}) for hour, mark in changed.items()]
@@ -145,15 +146,18 @@ class Ingest:
         """Write all effects of a batch into `transaction`, and leave the commit to the caller."""
         before = transaction.base
         stored = stored_around(before, checks.valid_reports(reports), [HISTORY, ARCHIVE])
-        firsts = materialize(checks.with_stored_flag(checks.first_arrivals(reports), stored))
-        accepted = checks.to_positions(firsts.where("NOT already_stored"))
+        doubtful, certain = checks.split_doubtful(reports, stored)
+        if doubtful is not reports:
+            stored = stored_around(before, checks.valid_reports(doubtful), [HISTORY, ARCHIVE])
+        firsts = materialize_packed(checks.with_stored_flag(checks.first_arrivals(doubtful), stored))
+        accepted = checks.to_positions(firsts.where("NOT already_stored")).union(checks.to_positions(certain))
 
         def raise_alerts() -> Target:
             alerts = Geofence(before.read(ZONES)).alerts(accepted)
             return transaction.publish(self.outputs.incursions, alerts, INCURSIONS)
 
         def set_aside_rejects() -> None:
-            refused = checks.refused_reports(reports, firsts)
+            refused = checks.refused_reports(doubtful, firsts)
             transaction.publish(self.outputs.rejects, refused, REFUSED_REPORTS)
 
         update = partial(self._update_drones, transaction, accepted.select(*HISTORY.columns))
@@ -179,7 +183,7 @@ class Ingest:
             lambda: transaction.upsert(DRONES, upsert_drones(registered, held, heard, self.timeout)),
             lambda: stored_around(before, held),
         )
-        moved = transaction.append(ARCHIVE, without(without(held, archive).unionByName(new), kept))
+        moved = transaction.append(ARCHIVE, displaced(without(held, archive).unionByName(new), kept, self.keep))
         transaction.publish(self.outputs.archive, moved, ARCHIVE)
         return heard, held, kept, registry
 

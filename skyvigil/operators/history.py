@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from skyvigil import rules
 from skyvigil.functions.geo import point
-from skyvigil.operators.joins import skew_join
+from skyvigil.operators.joins import broadcast_limit, is_small, salted_join, skew_join
 from skyvigil.operators.sequences import first_per_key, top_per_key
+from skyvigil.operators.sieve import Sieve
 from skyvigil.schemas import HISTORY, POSITION_KEY
+from skyvigil.sources.scratch import materialize_counted
 
 MAX_LISTED_DRONES = 500
 
@@ -41,6 +43,24 @@ def surplus(positions: DataFrame, keep: int = rules.RETAINED_REPORTS) -> DataFra
     return without(positions, retained(positions, keep))
 
 
+def displaced(positions: DataFrame, kept: DataFrame, keep: int) -> DataFrame:
+    """The `surplus` of positions whose `retained` ones, `kept`, are written already.
+
+    Where those are many, one time per drone with a full history stands for them. That is broadcast for
+    far larger fleets, and then no position is shuffled. Beyond those, only what a `Sieve` takes for kept is.
+    """
+    if is_small(kept):
+        return without(positions, kept)
+    spans = kept.groupBy("drone_id").agg(F.expr("min(event_timestamp) AS _oldest"), F.expr("count(*) AS held"))
+    full, count = materialize_counted(spans.where(f"held = {keep}").drop("held"))
+    if count > broadcast_limit(full):
+        key = F.xxhash64(F.col("drone_id").cast("bigint"), "event_timestamp")
+        doubtful, leaving = Sieve(kept, key, kept.count()).split(positions, key)
+        return leaving.unionByName(without(doubtful, kept))
+    leaves = f"event_timestamp < _oldest OR event_timestamp IS NULL OR drone_id IS NULL OR {keep} < 1"
+    return positions.join(F.broadcast(full), "drone_id", "left").where(leaves).drop("_oldest")
+
+
 def retention_cutoffs(history: DataFrame, keep: int = rules.RETAINED_REPORTS) -> DataFrame:
     """Per drone with a surplus, the `cutoff` at and before which its positions must leave."""
     first_beyond = retained(history, keep + 1).where(f"row_no = {keep + 1}")
@@ -97,7 +117,7 @@ def picker(drones: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """
     listed = drones.select("drone_id").distinct().take(MAX_LISTED_DRONES + 1)
     if len(listed) > MAX_LISTED_DRONES:
-        return partial(of_drones, drones=drones)
+        return partial(of_drones, drones=drones) if is_small(drones) else _fleet_picker(drones)
     # Beyond this threshold, Parquet skips pages only by the lowest and highest id of a list.
     settings = drones.sparkSession.conf
     settings.set(_LIST_THRESHOLD, max(int(settings.get(_LIST_THRESHOLD)), MAX_LISTED_DRONES))
@@ -113,3 +133,13 @@ def whole_history(history: DataFrame, archive: DataFrame, drones: DataFrame | No
     """
     both = history.withColumn("tier", F.lit("hot")).unionByName(archive.withColumn("tier", F.lit("archive")))
     return first_per_key(both if drones is None else of_drones(both, drones), POSITION_KEY, ["tier DESC"])
+
+
+def _fleet_picker(drones: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`picker` for a long table of drones. Their ids are listed once, and others' rows stay in the scan."""
+    ids, count = materialize_counted(drones.select("drone_id").distinct())
+    if count <= broadcast_limit(ids):
+        return lambda rows: rows.join(F.broadcast(ids), "drone_id", "left_semi")
+    key = F.col("drone_id").cast("bigint")
+    sieve = Sieve(ids, key, count)
+    return lambda rows: salted_join(sieve.split(rows, key)[0], ids, ["drone_id"], "left_semi")

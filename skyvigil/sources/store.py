@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from skyvigil.functions.times import utc_date
 from skyvigil.schemas import Table
 from skyvigil.sources import files
+from skyvigil.sources.scratch import COMPRESSED
 from skyvigil.sources.tables import no_rows
 from skyvigil.sources.targets import Target
 
@@ -239,6 +240,8 @@ class Transaction(Snapshot):
         writer = rows.write.partitionBy(*by_day)
         if table.key and not by_day:
             writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        else:
+            writer = writer.options(**COMPRESSED)
         writer.parquet(self._folder(table.name, part))
         return self._read_parts(table, [part]).select(*table.columns)
 

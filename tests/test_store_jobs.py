@@ -10,23 +10,28 @@ from skyvigil.schemas import (
     HISTORY,
     INCURSIONS,
     MISSING,
+    POSITION_KEY,
     REFUSED_REPORTS,
     REFUSED_UPDATES,
     REPORTS,
     ZONE_UPDATES,
     ZONES,
 )
+from skyvigil.settings import BROADCAST_ROWS
 from skyvigil.sources.store import Store, Transaction
 from skyvigil.sources.targets import Outputs, Target
 from tests.support import (
     Stopped,
     at,
+    bag,
     data_folder,
     frame,
     listed,
+    long_feed,
     physical_plan,
     position,
     report,
+    rows_moved,
     stop_at,
     store_of,
 )
@@ -103,6 +108,22 @@ def test_rows_added_to_an_applied_hour_are_ingested_and_unchanged_hours_have_no_
     assert sorted(reasons) == [("already_stored",), ("null_field",)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [49, 1000])
+def test_a_long_batch_is_ingested_without_shuffling_most_of_its_reports(sieving_spark, tmp_path, broadcast_rows):
+    sieving_spark.conf.set(BROADCAST_ROWS.key, broadcast_rows)
+    feed = long_feed(sieving_spark, tmp_path / "feed")
+    job = Ingest(store_of(sieving_spark, tmp_path, {ARCHIVE: [position(0, 0)]}), Outputs.under(str(tmp_path)))
+    with rows_moved(sieving_spark) as cost:
+        job.catch_up(feed)
+    keys, state = sorted(bag(feed, *POSITION_KEY)), job.store.snapshot()
+    surplus = [key for key, later in zip(keys, keys[10:]) if key[0] == later[0]]
+    assert sorted(listed(state.read(ARCHIVE), *POSITION_KEY)) == surplus
+    assert sorted(surplus + listed(state.read(HISTORY), *POSITION_KEY)) == keys
+    reasons = bag(job.outputs.rejects.read(sieving_spark, REFUSED_REPORTS), "reason")
+    assert reasons == {("already_stored",): 1, ("duplicate_key",): feed.count() // 100}
+    assert cost["shuffled_bytes"] < 60 * feed.count()
+
+
 def test_a_cycle_that_is_stopped_and_run_again_sends_each_record_once(spark, tmp_path):
     store, outputs = store_of(spark, tmp_path, {ZONES: [ZONE]}), Outputs.under(str(tmp_path), "csv")
     reports = frame(spark, REPORTS, [report(None, 0), *(report(1, time) for time in range(12))])
