@@ -7,6 +7,7 @@ null. Times are UTC to the millisecond, and points are `POINT (lon lat)`.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyvigil.functions.evaluation import evaluated_once
 from skyvigil.functions.wkt import point_from_wkt, point_to_wkt
 from skyvigil.schemas import POINT, Table
 
@@ -60,13 +61,7 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     forgiving for this: it reads a cut-off line as a shorter, valid one.
     """
     layout = r"\A" + ",".join([_FIELD_PATTERN] * len(table.columns)) + r"\z"
-    split = lines.withColumn(
-        "_fields",
-        F.expr(
-            f"CASE WHEN csv_line RLIKE r'{layout}'"
-            f" THEN regexp_extract_all(csv_line, r'{_FIELD_PATTERN}', 1) END"
-        ),
-    )
+    fields = f"CASE WHEN csv_line RLIKE r'{layout}' THEN regexp_extract_all(csv_line, r'{_FIELD_PATTERN}', 1) END"
     texts = {name: f"_fields[{index}]" for index, name in enumerate(table.columns)}
     checks = " ".join(
         f"WHEN {name} IS NULL AND {text} != '' THEN 'bad_{name}'"
@@ -74,10 +69,13 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
         else f"WHEN {name} IS NULL THEN 'bad_{name}'"
         for name, text in texts.items()
     )
+    values = F.struct(*(_typed(text, table.types[name]).alias(name) for name, text in texts.items()))
     return (
-        split.withColumns({name: _typed(text, table.types[name]) for name, text in texts.items()})
+        lines.withColumn("_fields", evaluated_once(F.expr(fields)))
+        .withColumn("_values", evaluated_once(values))
+        .withColumns({name: F.col("_values")[name] for name in table.columns})
         .withColumn("reason", F.expr(f"CASE WHEN _fields IS NULL THEN 'bad_layout' {checks} END"))
-        .drop("_fields")
+        .drop("_fields", "_values")
     )
 
 

@@ -10,7 +10,7 @@ from skyvigil.schemas import ARCHIVE, EXPORT_LINES, INCURSIONS, REFUSED_LINES, R
 from skyvigil.sources.csv_lines import read_lines
 from skyvigil.sources.targets import Target
 from tests.awkward import NAMES
-from tests.support import at, bag, frame, listed, position, report
+from tests.support import at, bag, frame, listed, physical_plan, position, report
 
 # Three zones in central London: name, centre and radius.
 LONDON_ZONES = [
@@ -75,6 +75,14 @@ def test_extra_columns_stay_out_of_csv_and_a_wrong_layout_fails_loudly(spark, tm
         target.read(spark, INCURSIONS).collect()
 
 
+def test_reading_an_export_splits_each_line_once(spark, tmp_path):
+    target = Target(str(tmp_path), "csv")
+    target.append(frame(spark, ARCHIVE, [position(1, 0)]), ARCHIVE)
+    rows = target.read(spark, ARCHIVE)
+    assert physical_plan(rows).count("regexp_extract_all") == 1
+    assert listed(rows) == [position(1, 0)]
+
+
 def test_loading_merges_repeats_and_quarantines_bad_lines(spark, tmp_path):
     # The broken lines are made up for this test.
     good = '"7","2024-02-29 01:02:03.004","POINT (1.5 -2.0)","3",""'
