@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyvigil.functions import cubes
 from skyvigil.functions.geo import distance_m, north_south_m
 from skyvigil.operators.joins import broadcast_limit, salted_join
+from skyvigil.operators.sieve import Sieve
 
 # Circles of up to a kilometre share a level, since each level in use costs every point a lookup.
 _LOWEST_INDEX_LEVEL = 2
@@ -27,7 +28,8 @@ class CircleIndex:
 
     Building it counts the entries per level. The smallest levels are broadcast, up to
     `broadcast_rows` entries in all or else the session's limit, and then no point is shuffled. The
-    others are joined by a shuffle in which crowded cubes are split.
+    others are joined by a shuffle in which crowded cubes are split. In a batch, a `Sieve` first drops
+    the lookups that would find nothing there.
     """
 
     def __init__(self, circles: DataFrame, centre: str, radius: str, broadcast_rows: int | None = None):
@@ -43,6 +45,7 @@ class CircleIndex:
         for level in sorted(sizes, key=sizes.get):
             broadcast_rows -= sizes[level]
             (self.broadcast_levels if broadcast_rows >= 0 else self.shuffled_levels).append(level)
+        self._shuffled_entries = sum(sizes[level] for level in self.shuffled_levels)
 
     def match(self, points: DataFrame, position: str, on: Sequence[str] = ()) -> DataFrame:
         """One row per point and circle that holds it, with both rows' columns and `distance_m`.
@@ -55,9 +58,13 @@ class CircleIndex:
             entries = F.broadcast(self._entries_of(levels))
             candidates.append(with_enclosing_cubes(points, position, levels).join(entries, key))
         if levels := self.shuffled_levels:
-            lookups = with_enclosing_cubes(points, position, levels)
+            lookups, entries = with_enclosing_cubes(points, position, levels), self._entries_of(levels)
+            # Equal values of different types have different hashes.
+            if not points.isStreaming and lookups.select(*key).dtypes == entries.select(*key).dtypes:
+                hashed = F.xxhash64(*key)
+                lookups, _ = Sieve(entries, hashed, self._shuffled_entries).split(lookups, hashed)
             # Spark's own estimate leaves out that a circle has many entries, and might broadcast them.
-            candidates.append(salted_join(lookups, self._entries_of(levels).hint("merge"), key))
+            candidates.append(salted_join(lookups, entries.hint("merge"), key))
         return (
             reduce(DataFrame.unionByName, candidates)
             .drop("_cube")
