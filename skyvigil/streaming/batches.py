@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyvigil.functions.times import EPOCH, from_epoch_micros, micros
 from skyvigil.operators.history import picker
+from skyvigil.operators.joins import broadcast_limit
 from skyvigil.operators.reports import to_positions, with_defect, with_stored_flag
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, POSITION_KEY, REPORTS, Table
 from skyvigil.session import concurrently
-from skyvigil.sources.scratch import materialize, scratch_scope
+from skyvigil.sources.scratch import materialize, materialize_counted, materialize_packed, scratch_scope
 from skyvigil.sources.store import Snapshot, Store, Transaction, retried
 from skyvigil.streaming.feed import Feed
 from skyvigil.streaming.run import Run
@@ -53,6 +54,8 @@ class Batch:
     judged_before: int
     # Whether a report could be as old as a position that the store had before the job's first start.
     overlaps_inherited: bool
+    # The time of the newest such position, in microseconds since the epoch.
+    inherited_until: int
     transaction: Transaction
 
     @property
@@ -156,7 +159,7 @@ class StoreJob:
         overlaps_inherited = times["oldest"] <= last.inherited_until
         if overlaps_inherited:
             inherited = self._inherited_keys(transaction, last, times["oldest"])
-            firsts = materialize(with_stored_flag(firsts, of_heard(inherited)))
+            firsts = _with_replays_flagged(firsts, of_heard(inherited))
         batch = Batch(
             firsts=firsts,
             of_heard=of_heard,
@@ -167,6 +170,7 @@ class StoreJob:
             settled_before=self.feed.settled_before(from_epoch_micros(clock)),
             judged_before=last.settled,
             overlaps_inherited=overlaps_inherited,
+            inherited_until=last.inherited_until,
             transaction=transaction,
         )
         steps = [*self.on_reports, *self.on_clock] if intake["received"] else [*self.on_clock]
@@ -224,6 +228,14 @@ def _summary(rows: DataFrame, clock: int) -> tuple[dict[str, int], dict[str, int
     return {name: found[name] for name in times}, {name: found[name] for name in intake}
 
 
+def _with_replays_flagged(firsts: DataFrame, inherited: DataFrame) -> DataFrame:
+    """`with_stored_flag`. The replays are found by keys alone, and unless they are many, no report moves."""
+    replays, count = materialize_counted(inherited.join(firsts, POSITION_KEY, "left_semi"))
+    if count <= broadcast_limit(replays):
+        return with_stored_flag(firsts, F.broadcast(replays))
+    return materialize_packed(with_stored_flag(firsts, replays))
+
+
 def _keep_late_reports(batch: Batch) -> None:
     batch.transaction.append(LATE_REPORTS, batch.deliveries.where(F.col("reason") == BEHIND_WATERMARK))
 

@@ -136,7 +136,9 @@ def watch_deadlines(batch: Batch, target: Target, timeout: timedelta) -> None:
     watched = transaction.base.read(DEADLINE_WATCH, only=batch.of_heard)
     if batch.overlaps_inherited:
         known = watched.where("from_store").selectExpr("drone_id", "event_timestamp AS known_until")
-        new = skew_join(new, known, ["drone_id"], "left").where(_IS_NEWER)
+        early = F.unix_micros("event_timestamp") <= batch.inherited_until
+        newer = skew_join(new.where(early), known, ["drone_id"], "left").where(_IS_NEWER)
+        new = new.where(~early).unionByName(newer.drop("known_until"))
     waiting = watched.withColumn("due", F.expr(f"if(due < {batch.judged_before}, NULL, due)"))
     arrived = _to_watch(new, shifted("event_timestamp", timeout), False)
     heard, due = concurrently(

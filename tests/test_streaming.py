@@ -38,7 +38,7 @@ from skyvigil.schemas import (
 )
 from skyvigil.sources.store import Store, Transaction
 from skyvigil.sources.targets import Outputs, Target
-from skyvigil.streaming import jobs, steps, windows
+from skyvigil.streaming import batches, jobs, steps, windows
 from skyvigil.streaming.batches import BEHIND_WATERMARK, LATE_REPORTS, Progress
 from skyvigil.streaming.feed import Feed
 from skyvigil.streaming.recovery import recover_late_reports
@@ -52,6 +52,7 @@ from tests.support import (
     frame,
     land,
     listed,
+    long_feed,
     position,
     report,
     rows_moved,
@@ -181,6 +182,15 @@ def test_the_monitor_takes_over_an_existing_store(spark, site):
     site.assert_views_are_current()
 
 
+def test_replays_of_inherited_positions_are_flagged_by_their_keys_alone(sieving_spark, tmp_path):
+    feed = long_feed(sieving_spark, tmp_path / "feed")
+    inherited = frame(sieving_spark, batches.INHERITED_KEYS, [(0, at(5)), (0, at(5)), (1, at(5))])
+    with rows_moved(sieving_spark) as cost:
+        flagged = listed(batches._with_replays_flagged(valid_positions(feed), inherited))
+    assert (len(flagged), [row[:2] for row in flagged if row[-1]]) == (feed.count(), [(0, at(5))])
+    assert cost["shuffled_bytes"] < 20 * feed.count()
+
+
 def test_batch_boundaries_and_folded_upserts_change_nothing(spark, site, awkward_dir, monkeypatch):
     monkeypatch.setattr("skyvigil.sources.store.MAX_UPSERTS", 2)
     monkeypatch.setattr("skyvigil.plans.live.replay", partial(replay, instalments=6))
