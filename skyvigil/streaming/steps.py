@@ -16,7 +16,7 @@ from skyvigil.functions.times import EPOCH, instant, micros, period_start, shift
 from skyvigil.jobs.zones import ZONE_VERSIONS, stage_zone_updates
 from skyvigil.operators import views
 from skyvigil.operators.geofence import Geofence, hits_on_arrival
-from skyvigil.operators.history import last_positions, picker, retained, without
+from skyvigil.operators.history import displaced, last_positions, picker, retained
 from skyvigil.operators.joins import skew_join
 from skyvigil.operators.registry import as_missing, registry_at
 from skyvigil.operators.reports import refused_reports, with_stored_flag
@@ -44,6 +44,8 @@ from skyvigil.streaming.batches import BEHIND_WATERMARK, Batch
 # put it in the archive already.
 TRACED_HISTORY = HISTORY.with_extras(report_id="bigint", already_stored="boolean")
 
+TRACED_ARCHIVE = ARCHIVE.with_extras(report_id="bigint")
+
 TIMED_DRONES = DRONES.with_extras(due="bigint")
 
 # A silence alert also tells whether its position was in the store before the job first started.
@@ -170,11 +172,14 @@ def keep_history(batch: Batch, archive: Target, keep: int) -> None:
     heard = picker(new) if batch.overlaps_inherited else batch.of_heard
     held = materialize(transaction.read(TRACED_HISTORY, only=heard))
     kept = transaction.upsert(TRACED_HISTORY, retained(held.union(new), keep))
-    displaced = without(held.union(new), kept).where("already_stored IS NOT TRUE")
+
+    def move() -> None:
+        leaving = displaced(held.union(new), kept, keep).where("already_stored IS NOT TRUE")
+        transaction.publish(archive, transaction.append(TRACED_ARCHIVE, leaving), ARCHIVE)
+
     concurrently(
         transaction.spark,
-        lambda: transaction.append(ARCHIVE, displaced),
-        lambda: transaction.publish(archive, displaced, ARCHIVE),
+        move,
         lambda: _adjust_counts(transaction, views.ACTIVITY, removed=held, added=kept),
     )
 

@@ -213,6 +213,19 @@ def test_an_overlong_inherited_history_is_trimmed_once_its_drone_is_heard(spark,
     assert listed(state.read(ACTIVITY)) == [(at(0), 5)]
 
 
+def test_displaced_positions_reach_both_archives_without_a_shuffle(sieving_spark, tmp_path):
+    positions = valid_positions(long_feed(sieving_spark, tmp_path / "feed")).where("drone_id < 49")
+    store, archive = Store(sieving_spark, str(tmp_path / "store")), Target(str(tmp_path / "archive"))
+    with rows_moved(sieving_spark) as cost, store.begin() as transaction:
+        batch = mock.Mock(positions=positions, transaction=transaction, overlaps_inherited=False)
+        batch.of_heard = lambda rows: rows
+        steps.keep_history(batch, archive, keep=2)
+    older = bag(positions.where("report_id < 19900"), *steps.TRACED_ARCHIVE.columns)
+    assert bag(archive.read(sieving_spark, steps.TRACED_ARCHIVE)) == older
+    assert bag(store.snapshot().read(ARCHIVE)) == Counter(row[:-1] for row in older)
+    assert cost["shuffled_bytes"] < 10 * len(older)
+
+
 def test_ingesting_what_the_monitor_has_seen_adds_no_alert(spark, site):
     reports = [report(1, time) for time in range(12)]
     site.deliver(*reports)
