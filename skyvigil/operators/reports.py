@@ -104,14 +104,13 @@ def refused_reports(
     not a first arrival is a `duplicate_key`.
     """
     invalid = with_defect(reports, tolerance).where("reason IS NOT NULL").distinct()
-    # Copies are merged before the shuffle, so every id that reaches a join comes once.
-    valid = valid_reports(reports, tolerance).select(*REPORTS.columns).dropDuplicates(["report_id"])
+    valid = valid_reports(reports, tolerance).select(*REPORTS.columns)
     if "already_stored" in firsts.columns:
-        losers = materialize(valid.join(firsts.where("NOT already_stored"), "report_id", "left_anti"))
+        losers = materialize(_other_reports(valid, firsts.where("NOT already_stored")))
         replayed = firsts.where("already_stored").selectExpr(*POSITION_KEY, "'already_stored' AS reason")
         repeated = skew_join(losers, replayed, POSITION_KEY, "left").fillna({"reason": "duplicate_key"})
     else:
-        repeated = valid.join(firsts, "report_id", "left_anti").withColumn("reason", F.lit("duplicate_key"))
+        repeated = _other_reports(valid, firsts).withColumn("reason", F.lit("duplicate_key"))
     readable = repeated.withColumn(UNREADABLE, F.expr("string(NULL)"))
     return invalid.unionByName(readable, allowMissingColumns=True)
 
@@ -151,6 +150,19 @@ def feed_health(reports: DataFrame, late_after: timedelta = rules.CLOCK_TOLERANC
     )
 
 
+def _other_reports(reports: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each report that is not among `winners`, once. Of a large feed, only the ids are shuffled to find them."""
+    if is_small(reports):
+        return reports.dropDuplicates(["report_id"]).join(winners, "report_id", "left_anti")
+    # Copies are merged before each shuffle, so every id that reaches a join comes once.
+    marks = reports.selectExpr("report_id", "false AS won").union(winners.selectExpr("report_id", "true"))
+    outcomes = marks.groupBy("report_id").agg(F.expr("any(won) AS won"))
+    ids, count = materialize_counted(outcomes.where("NOT won").select("report_id"))
+    key = F.col("report_id").cast("bigint")
+    suspects, _ = Sieve(ids, key, count).split(reports, key)
+    return suspects.dropDuplicates(["report_id"]).join(ids, "report_id")
+
+
 def _conditions(reports: DataFrame, tolerance: timedelta | None) -> dict[str, Column]:
     """The conditions that a report must meet, in order, each under the reason for failing it."""
     checks = {"unreadable": F.isnull(UNREADABLE)} if UNREADABLE in reports.columns else {}

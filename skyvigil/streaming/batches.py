@@ -15,7 +15,7 @@ from skyvigil.operators.joins import broadcast_limit
 from skyvigil.operators.reports import to_positions, with_defect, with_stored_flag
 from skyvigil.schemas import ARCHIVE, DRONES, HISTORY, POSITION_KEY, REPORTS, Table
 from skyvigil.session import concurrently
-from skyvigil.sources.scratch import materialize, materialize_counted, materialize_packed, scratch_scope
+from skyvigil.sources.scratch import materialize_counted, materialize_packed, scratch_scope
 from skyvigil.sources.store import Snapshot, Store, Transaction, retried
 from skyvigil.streaming.feed import Feed
 from skyvigil.streaming.run import Run
@@ -138,7 +138,7 @@ class StoreJob:
     def _receive(self, rows: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.store.spark):
             # Even a repeated micro-batch is computed, since that is what restores Spark's own state.
-            retried(partial(self._commit, materialize(rows), batch_no))
+            retried(partial(self._commit, materialize_packed(rows), batch_no))
 
     def _commit(self, rows: DataFrame, batch_no: int) -> None:
         transaction = self.store.begin()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyvigil.functions.times import DAY, END_OF_TIME, as_utc, from_epoch_micros
 from skyvigil.sources import files
-from skyvigil.sources.scratch import Scratch
+from skyvigil.sources.scratch import PACKED, Scratch
 from skyvigil.streaming.feed import Feed
 
 INSTALMENTS = 3
@@ -23,7 +23,7 @@ class Instalments:
         arrival, waiting = "unix_micros(received_at)", f"{scratch.path}/waiting"
         first, last = recorded.selectExpr(f"ifnull(min({arrival}), 0)", f"ifnull(max({arrival}), 0)").first()
         instalment = F.expr(f"ifnull(({arrival} - {first}) div {(last - first) // count + 1}, 0)")
-        recorded.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(waiting)
+        recorded.withColumn("instalment", instalment).write.options(**PACKED).partitionBy("instalment").parquet(waiting)
         self.waiting = [f"{waiting}/instalment={number}" for number in range(count)]
         for folder in (self._inbox, *self.waiting):
             files.make_folder(self._spark, folder)

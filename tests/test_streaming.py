@@ -17,7 +17,7 @@ from skyvigil.jobs.ingest import Ingest
 from skyvigil.jobs.lookups import tables_and_views
 from skyvigil.jobs.zones import apply_zone_updates
 from skyvigil.operators.geofence import Geofence
-from skyvigil.operators.reports import valid_positions
+from skyvigil.operators.reports import refused_reports, valid_positions
 from skyvigil.operators.views import ACTIVITY, LATEST_ACTIVITY, VIEWS
 from skyvigil.plans.live import stream_missing_wall_clock, stream_monitor
 from skyvigil.plans.live_sql import NEWEST_ACCEPTED, STREAM_MONITOR, STREAM_REGISTRY
@@ -318,6 +318,14 @@ def test_a_micro_batch_costs_the_same_in_a_tenfold_fleet(spark, tmp_path):
     assert costs[1]["read"] < 1.2 * costs[0]["read"]
 
 
+def test_the_rejects_of_a_long_micro_batch_are_found_by_their_ids_alone(sieving_spark, tmp_path):
+    feed = long_feed(sieving_spark, tmp_path / "feed")
+    with rows_moved(sieving_spark) as cost:
+        refused = listed(refused_reports(feed, feed.where("report_id % 100 < 99")))
+    assert sorted(row[:7] for row in refused) == sorted(listed(feed.where("report_id % 100 = 99")))
+    assert cost["shuffled_bytes"] < 25 * feed.count()
+
+
 def test_an_old_report_does_not_revive_an_inherited_missing_drone(spark, site):
     store_of(spark, site.folder, {DRONES: [(1, None)], HISTORY: [position(1, 0)]})
     query = jobs.start_registry(site.feed, site.store, site.running)
