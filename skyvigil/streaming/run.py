@@ -22,6 +22,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _settings_lock = Lock()
 
 
@@ -29,11 +31,13 @@ _settings_lock = Lock()
 class Run:
     """Where a live job keeps its progress, and how often it looks for input.
 
-    Without an `interval`, the job works off the input that is there and then stops.
+    Without an `interval`, the job works off the input that is there and then stops. Its state is cut into
+    the session's number of shuffle partitions, or `max_partitions` if that is less, when it first starts.
     """
 
     progress_folder: str
     interval: timedelta | None = None
+    max_partitions: int | None = None
 
     def start(
         self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
@@ -42,7 +46,7 @@ class Run:
         wanted = {**STREAM_SETTINGS, **(settings or {})}
         if spark.sparkContext.master.startswith("local"):
             # Each partition is a state store that commits per micro-batch, and the default is 200.
-            wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+            wanted[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -50,7 +54,7 @@ class Run:
             # Uploading only the changes to the state makes micro-batches quick, but restarts slow.
             wanted["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
         # A query copies the session's settings when it starts, so they are needed only until then.
-        with _defaults(spark, wanted):
+        with _defaults(spark, wanted), _partitions_up_to(spark, self.max_partitions):
             return writer.start(checkpointLocation=self.progress_folder)
 
 
@@ -66,3 +70,21 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
         finally:
             for name in unset:
                 spark.conf.unset(name)
+
+
+@contextmanager
+def _partitions_up_to(spark: SparkSession, most: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions to `most`, for the length of a block."""
+    configured = int(spark.conf.get(_PARTITIONS))
+    if most is None or configured <= most:
+        yield
+        return
+    explicit = spark.conf.get(_PARTITIONS, None)
+    spark.conf.set(_PARTITIONS, most)
+    try:
+        yield
+    finally:
+        if explicit is None:
+            spark.conf.unset(_PARTITIONS)
+        else:
+            spark.conf.set(_PARTITIONS, explicit)

@@ -38,12 +38,16 @@ def start_wall_clock_alerts(
     progress_folder: str,
     timeout: timedelta = rules.SILENCE_TIMEOUT,
     interval: timedelta = rules.SWEEP_INTERVAL,
+    max_partitions: int | None = None,
 ) -> StreamingQuery:
     """Alert a drone once this job has not heard from it for `timeout`, by the wall clock.
 
     The check runs every `interval`, or as soon as the previous one is done, so alerts still come
     when the whole feed stops. The times in the reports only decide which is the last position.
     While the job is down it hears nobody, so a long stop alerts every drone once.
+
+    Every check runs a task for each partition of the state, even when nobody was heard. So the state
+    has at most `max_partitions`, by default one for each core that the cluster has at the first start.
     """
     ticks = wall_clock(reports.sparkSession)
     heard = (
@@ -53,7 +57,7 @@ def start_wall_clock_alerts(
         .withWatermark("heard_at", "0 seconds")
     )
     rows = _ended_sessions(heard, "heard_at", timeout).withColumn("alerted_at", F.current_timestamp())
-    run = Run(progress_folder, interval)
+    run = Run(progress_folder, interval, max_partitions or rows.sparkSession.sparkContext.defaultParallelism)
     return run.start(rows.sparkSession, alerts.stream_writer(rows, WALL_CLOCK_ALERTS))
 
 

@@ -407,6 +407,19 @@ def test_the_wall_clock_alerts_once_per_silence_of_a_stopped_feed(site):
         assert site.sent("missing") == heard
 
 
+def test_the_wall_clock_keeps_no_more_state_partitions_than_there_are_cores(wide_spark, tmp_path):
+    site = Site(wide_spark, tmp_path)
+    query = windows.start_wall_clock_alerts(site.feed.reports, site.outputs.missing, site.once.progress_folder)
+    try:
+        assert wide_spark.conf.get("spark.sql.shuffle.partitions") == "16"
+        give_up = time.monotonic() + 120
+        while not query.lastProgress and time.monotonic() < give_up:
+            query.awaitTermination(0.1)
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == wide_spark.sparkContext.defaultParallelism
+    finally:
+        query.stop()
+
+
 def test_when_the_whole_feed_stops_every_drone_is_alerted_with_its_last_position(spark, awkward_dir, tmp_path):
     alerts = stream_missing_wall_clock(spark, awkward_dir, str(tmp_path), timedelta(seconds=20))
     assert 0.2 < json.loads((tmp_path / "cadence.json").read_text())["median_seconds"] < 5
