@@ -51,6 +51,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def runs_at(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The `width` values of a contiguous array from each start on, along a new last axis. Each is copied whole."""
+    runs = np.ndarray(len(values) - width + 1, f"V{width * values.itemsize}", values, strides=values.strides)
+    return runs[starts.ravel()].view(values.dtype).reshape(*starts.shape, width)
+
+
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """Where each run of rows with equal `keys` starts, and where the last one ends."""
     changed = np.ones(len(keys[0]) + 1, bool)

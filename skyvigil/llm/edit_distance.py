@@ -3,50 +3,51 @@
 The method is the diagonal transition of Ukkonen (1985): for each number of edits, how far each
 diagonal of the distance matrix can be followed. Its work grows with the square of the distance found,
 and not with the product of the lengths. Where many edits make that slow, the band of the matrix that the
-limit allows is filled instead, 64 cells at a time, with the bit vectors of Myers (1999).
+limit allows is filled instead, 64 cells at a time, with the bit vectors of Myers (1999). The band narrows
+as edits are used up, and a pair is given up as soon as none are left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from math import ceil
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from skyvigil.llm.batches import offsets_of, portions, ranges
-from skyvigil.llm.words import code_points, ngram_hashes
+from skyvigil.llm.batches import offsets_of, owners, portions, ranges, runs_at
+from skyvigil.llm.words import code_points
 
 TOO_FAR = -1
 
 _DIAGONALS_AT_ONCE = 1 << 17
 _LONGEST_LOOK = 256
 
-# Diagonals are tried first up to one in so many of the edits allowed, which settles close pairs cheaply.
-_FIRST_TRY = 12
-# One column of bit vectors has a fixed cost of about so many steps along diagonals.
-_COLUMN_COST = 600
-
 _WORDS_AT_ONCE = 1 << 13
-_MASKS_AT_ONCE = 1 << 23
+_MASKS_AT_ONCE = 1 << 22
+# Bit vectors advance by so many columns before their bands are drawn again.
+_LEG = 32
+# A stripe's vectors: where the distance rises and falls down its column, along its upper edge and along its lower.
+_UNTOUCHED = np.array([2**64 - 1, 0, 0, 0, 0, 0], np.uint64)[:, None]
 
 # After a difference, two texts are in step again where so many characters agree. That place is sought
 # within each of these distances in turn.
 _IN_STEP = 7
-_SEARCHES = (32, 128, 512)
+_SEARCHES = (12, 32, 128, 512)
+_SHORT_GAP = 32
 _CELLS_AT_ONCE = 1 << 21
 
 
 def edit_distances(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """The Levenshtein distance in characters between `texts[a]` and `texts[b]`, or `TOO_FAR` beyond the limit."""
+    texts, a, b = _in_use(texts, a, b)
     sizes = np.array([len(text) for text in texts], np.int64)
-    distances = _by_diagonals(texts, a, b, limits // _FIRST_TRY)
-    waiting, classes = distances == TOO_FAR, np.ceil(2 * np.log2(sizes[a] + 1))
-    for length_class in np.unique(classes[waiting]):
-        pairs = np.flatnonzero(waiting & (classes == length_class))
-        if np.sum(limits[pairs] ** 2.0) > _COLUMN_COST * sizes[a[pairs]].max():
-            # Pairs with a like difference in length need a like band.
-            pairs = pairs[np.argsort(sizes[b[pairs]] - sizes[a[pairs]])]
-            for part in (pairs[part] for part in portions(limits[pairs] // 64 + 2, _WORDS_AT_ONCE)):
-                distances[part], waiting[part] = _by_bit_vectors(texts, a[part], b[part], limits[part]), False
-    distances[waiting] = _by_diagonals(texts, a[waiting], b[waiting], limits[waiting])
+    distances, gaps = np.full(len(a), TOO_FAR), np.abs(sizes[a] - sizes[b])
+    # Diagonals settle close pairs, and are tried for as long as they cost far less than a pass over the text.
+    tried = np.minimum(limits, np.sqrt(sizes[a]).astype(np.int64) // 4)
+    pairs = np.flatnonzero(gaps <= tried)
+    distances[pairs] = _by_diagonals(texts, a[pairs], b[pairs], tried[pairs])
+    pairs = np.flatnonzero((distances == TOO_FAR) & (tried < limits) & (gaps <= limits))
+    for part in (pairs[part] for part in portions(limits[pairs] // 64 + 2, _WORDS_AT_ONCE)):
+        distances[part] = _by_bit_vectors(texts, a[part], b[part], limits[part])
     return distances
 
 
@@ -56,15 +57,37 @@ def edit_bounds(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.n
     Any alignment within the limit proves a pair close, and a greedy one takes a step per edited passage.
     Only the pairs that it leaves open need their exact distance.
     """
-    bounds = np.full(len(a), TOO_FAR)
+    texts, a, b = _in_use(texts, a, b)
+    bounds = _greedy_bounds(texts, a, b, limits)
+    waiting = bounds > limits
+    bounds[waiting] = edit_distances(texts, a[waiting], b[waiting], limits[waiting])
+    return bounds
+
+
+def gram_hashes(points: np.ndarray, n: int) -> np.ndarray:
+    """A 32-bit hash of each run of `n` characters."""
+    hashes = points[: max(len(points) - n + 1, 0)].copy()
+    for shift in range(1, n):
+        hashes *= np.uint32(0x9E3779B1)
+        hashes += points[shift : shift + len(hashes)]
+    return hashes
+
+
+def _in_use(texts: Sequence[str], a: np.ndarray, b: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Only the texts that are in a pair, and the pairs by their places among these."""
+    used, (first, second) = np.unique(np.stack((a, b)), return_inverse=True)
+    return [texts[text] for text in used], first, second
+
+
+def _greedy_bounds(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """`_greedy_costs` for any number of pairs of texts."""
+    bounds = np.empty(len(a), np.int64)
     points = code_points("".join(texts) + " " * (_SEARCHES[-1] + _LONGEST_LOOK))
-    grams = ngram_hashes(points.astype(np.uint64), _IN_STEP).astype(np.uint32)
+    grams = gram_hashes(points, _IN_STEP)
     offsets = offsets_of([len(text) for text in texts])
     for part in portions(limits + 1, _CELLS_AT_ONCE):
         pairs = np.stack((a[part], b[part]))
         bounds[part] = _greedy_costs(points, grams, offsets[pairs], offsets[pairs + 1], limits[part])
-    waiting = bounds > limits
-    bounds[waiting] = edit_distances(texts, a[waiting], b[waiting], limits[waiting])
     return bounds
 
 
@@ -80,7 +103,7 @@ def _greedy_costs(
         rooms = ends[:, pairs] - places
         skips, lost = rooms.copy(), np.flatnonzero(rooms.min(axis=0) > 0)
         for width in _SEARCHES:
-            for part in (lost[part] for part in portions(np.full(len(lost), width**2), _CELLS_AT_ONCE)):
+            for part in (lost[part] for part in portions(np.full(len(lost), 4 * width), _DIAGONALS_AT_ONCE)):
                 skips[:, part] = np.minimum(_skips(grams, places[:, part], width), rooms[:, part])
             lost = lost[(skips[:, lost].max(axis=0) == width) & ((hopeful - costs)[pairs[lost]] >= width)]
             if not len(lost):
@@ -91,21 +114,30 @@ def _greedy_costs(
         pairs, places = pairs[going], (places + skips)[:, going]
 
     gaps = np.hstack(gaps)
-    gaps = gaps[:, ((limits < costs) & (costs <= hopeful))[gaps[0]] & (gaps[3:].max(axis=0) <= _SEARCHES[0])]
-    for part in portions(np.full(gaps.shape[1], _SEARCHES[0]), _DIAGONALS_AT_ONCE):
+    gaps = gaps[:, ((limits < costs) & (costs <= hopeful))[gaps[0]] & (gaps[3:].max(axis=0) <= _SHORT_GAP)]
+    # Gaps that are aligned together all take as long as the largest of them.
+    gaps = gaps[:, gaps[3:].max(axis=0).argsort()]
+    for part in portions(np.full(gaps.shape[1], _SHORT_GAP), _DIAGONALS_AT_ONCE):
         np.subtract.at(costs, gaps[0, part], gaps[3:, part].max(axis=0) - _short_distances(points, *gaps[1:, part]))
     return costs
 
 
 def _skips(grams: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
     """How far each of two places is from the nearest gram that both have ahead, or `width` if there is none."""
-    first, second = sliding_window_view(grams, width)[places]
-    equal = first[:, :, None] == second[:, None, :]
-    equal[:, 0, 0] = False
-    down, across = np.arange(width), equal.argmax(axis=2)
-    found = (across > 0) | equal[:, :, 0]
-    best = np.where(found, down + across + np.maximum(down, across), 3 * width).argmin(axis=1)
-    return np.where(found.any(axis=1), (best, across[np.arange(len(best)), best]), width)
+    first, second = runs_at(grams, places, width)
+    # In this order, a gram's nearest place in the first text comes just before its nearest in the second.
+    keys = np.hstack((first[:, ::-1], second), dtype=np.int64) << 16 | np.arange(2 * width)
+    keys.sort()
+    keys = keys.ravel()
+    ahead = keys.astype(np.int16) - width
+    shared = (ahead[:-1] < 0) & (ahead[1:] >= 0) & (keys[:-1] ^ keys[1:] < 1 << 16)
+    shared[2 * width - 1 :: 2 * width] = False
+    at = np.flatnonzero(shared)
+    down, across = ~ahead[at].astype(np.int64), ahead[at + 1]
+    ranks = ((down + across + np.maximum(down, across)) * width + down) * width + across
+    best = np.full(len(first), 3 * width**3)
+    np.minimum.at(best, at[ranks > 0] // (2 * width), ranks[ranks > 0])
+    return np.where(best < 3 * width**3, np.divmod(best % width**2, width), width)
 
 
 def _short_distances(
@@ -126,55 +158,142 @@ def _short_distances(
 def _by_bit_vectors(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """`edit_distances` in stripes of 64 rows. Each is one column behind the one above, so all advance at once.
 
-    Both texts of a pair get the same filler at their ends, which leaves their distance as it is.
+    After `step` steps, stripe `s` thus holds the 65 diagonals (row less column) from `65 * s - step` on.
+    A pair has only the stripes of its band: the diagonals from which its `goal`, that of the last cell,
+    is still within the limit. Distances never fall along a diagonal, so a band never widens.
     """
-    used, (first, second) = np.unique(np.stack((a, b)), return_inverse=True)
-    sizes = np.array([len(texts[text]) for text in used])
-    points = code_points("".join(texts[text] for text in used))
-    numbers = np.cumsum(np.bincount(points, minlength=1) > 0)
-    letters, stripes, gaps = numbers[-1] + 1, sizes.max() // 64 + 1, sizes[second] - sizes[first]
-    if len(used) * stripes * letters > _MASKS_AT_ONCE:
-        if len(a) == 1:
-            return _by_diagonals(texts, a, b, limits)
+    texts, a, b = _in_use(texts, a, b)
+    sizes = np.array([len(text) for text in texts], np.int64)
+    matches = _Matches(texts)
+    if matches.mask_count > _MASKS_AT_ONCE and len(a) > 1:
+        del matches
         halves = zip(*(np.array_split(column, 2) for column in (a, b, limits)))
         return np.concatenate([_by_bit_vectors(texts, *half) for half in halves])
 
-    symbols = np.zeros((len(used), 64 * stripes + max(gaps.max(), 0)), np.min_scalar_type(letters))
-    columns, stripe = symbols.shape[1], np.arange(stripes)
-    symbols.reshape(-1)[ranges(np.arange(len(used)) * columns, sizes)] = numbers[points]
-    # Per text, stripe and letter, the rows that hold the letter.
-    masks = np.zeros(len(used) * stripes * letters, np.uint64)
-    homes = (stripe * len(used) + np.arange(len(used))[:, None]) * letters
-    for row in range(64):
-        masks[homes + symbols[:, row : 64 * stripes : 64]] |= np.uint64(1 << row)
-    homes, across = homes[first].T.copy(), symbols[second].T.copy()
-
-    opens = np.maximum(64 * stripe - max((limits - gaps).max(), 0) // 2 - 1, 0) + stripe
-    closes = np.minimum(64 * stripe + max((limits + gaps).max(), 0) // 2 + 65, columns) + stripe
-    lows, highs = (np.searchsorted(steps, np.arange(closes[-1]), "right").tolist() for steps in (closes, opens))
-    # Where the distance rises and falls down each stripe's column, and along its upper edge.
-    rises, falls = ~np.zeros(homes.shape, np.uint64), np.zeros(homes.shape, np.uint64)
-    edge_rises, edge_falls = np.ones((stripes + 1, len(a)), np.uint64), np.zeros((stripes + 1, len(a)), np.uint64)
-    # The distance at the lower edge of the last open stripe.
-    bottom, opened, distances = np.ones(len(a), np.uint64), 0, limits + 1
-    for step, (low, high) in enumerate(zip(lows, highs)):
-        if high > opened:
-            bottom, opened = bottom + 64 + edge_falls[opened] - edge_rises[opened], high
-        rise, fall, fell = rises[low:high], falls[low:high], edge_falls[low:high]
-        equal = masks.take(homes[low:high] + across[step - high + 1 : step - low + 1][::-1]) | fell
-        level = ((equal & rise) + rise ^ rise) | equal | fall
-        up, down = fall | ~(level | rise), rise & level
-        up_above, down_above = up << 1 | edge_rises[low:high], down << 1 | fell
-        np.right_shift(up, 63, out=edge_rises[low + 1 : high + 1])
-        np.right_shift(down, 63, out=edge_falls[low + 1 : high + 1])
-        np.bitwise_or(down_above, ~(level | up_above), out=rise)
-        np.bitwise_and(up_above, level, out=fall)
-        edge_rises[low], edge_falls[low] = 1, 0
-        bottom += edge_rises[high] - edge_falls[high]
-        if high == stripes:
-            done = 64 * stripes + gaps == step - stripes + 2
-            distances[done] = bottom[done]
-    return np.where(distances <= limits, distances, TOO_FAR)
+    distances, goals = np.full(len(a), TOO_FAR), sizes[a] - sizes[b]
+    lows, highs = (goals - limits + 1) // 2, (goals + limits) // 2
+    pairs, step = np.flatnonzero(np.abs(goals) <= limits), 0
+    # Per stripe, its vectors and the distance in its last row.
+    vectors, bottoms = np.tile(_UNTOUCHED, len(pairs)), np.full(len(pairs), 64)
+    vectors[2] = 1
+    # Per pair, its last stripe, and the place that its stripe 0 would have in the vectors.
+    lasts, origins = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
+    while len(pairs):
+        firsts = np.maximum(step + lows[pairs], 0) // 65
+        counts = np.maximum(step + _LEG + highs[pairs], 0) // 65 + 1 - firsts
+        stripes, owner, tops = ranges(firsts, counts), owners(counts), offsets_of(counts)[:-1]
+        beyond = np.maximum(stripes - lasts[owner], 0)
+        vectors, bottoms = _continued(vectors, bottoms, origins[owner] + stripes - beyond, beyond)
+        lasts, origins, pair = firsts + counts - 1, tops - firsts, pairs[owner]
+        bottoms += _advance(vectors, matches.masks(a[pair], stripes, b[pair], step - stripes), tops)
+        step += _LEG
+
+        aside = 65 * stripes + 64 - step - goals[pair]
+        # One diagonal nearer to the goal saves two edits at most.
+        excess = (bottoms + np.abs(aside) - limits[pair] + 1) // 2
+        spent = (excess > 0) & (stripes <= step)
+        below, above = spent & (aside > 0), spent & (aside < 0)
+        np.minimum.at(highs, pair[below], (goals[pair] + aside - excess)[below])
+        np.maximum.at(lows, pair[above], (goals[pair] + aside + excess)[above])
+
+        stripe, row = np.divmod(np.maximum(goals[pairs] + step, 0), 65)
+        rises, falls = np.bitwise_count(vectors[:2, origins + stripe] >> row.astype(np.uint64))
+        begun = (goals[pairs] + step >= 0) & (stripe <= step)
+        edits = np.where(begun, bottoms[origins + stripe] - rises + falls, 0)
+        alive = (edits <= limits[pairs]) & (lows[pairs] <= goals[pairs]) & (goals[pairs] <= highs[pairs])
+        done = alive & begun & (step - stripe >= sizes[b[pairs]])
+        distances[pairs[done]] = edits[done]
+        pairs, lasts, origins = (column[alive & ~done] for column in (pairs, lasts, origins))
+    return distances
+
+
+class _Matches:
+    """Which rows of a text's stripe hold the characters of another text.
+
+    All texts go on with the same filler after their ends, which leaves their distances as they are.
+    Characters are looked up digit by digit, so the tables stay small with an alphabet of any size.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        points, self._sizes = code_points("".join(texts)), np.array([len(text) for text in texts], np.int64)
+        # The filler is 0. The stripe before each text is of 1s, which match nothing.
+        numbers = np.zeros(points.max(initial=0) + 1, np.uint32)
+        numbers[points] = 1
+        numbers = numbers.cumsum(dtype=np.uint32) + 1
+        offsets = 64 * offsets_of(self._sizes // 64 + 3)
+        symbols, self._starts = np.zeros(offsets[-1], np.uint32), offsets[:-1] + 64
+        for start, text in zip(self._starts.tolist(), np.split(points, self._sizes.cumsum()[:-1])):
+            symbols[start - 64 : start], symbols[start : start + len(text)] = 1, numbers.take(text)
+        bits = int(numbers[-1]).bit_length()
+        width = ceil(bits / ceil(bits / 7))
+        self._base = 1 << width
+        self._digits = [(symbols >> shift).astype(np.uint8) & self._base - 1 for shift in range(0, bits, width)]
+        self.mask_count = len(self._digits) * len(symbols) // 64 * self._base
+
+    @cached_property
+    def _tables(self) -> np.ndarray:
+        """Per digit, stripe and value of the digit, the rows that have it."""
+        tables = np.zeros(self.mask_count, np.uint64).reshape(len(self._digits), -1)
+        homes = np.arange(0, tables.shape[1], self._base)
+        for table, digits in zip(tables, self._digits):
+            for row in range(64):
+                table[homes + digits[row::64]] |= np.uint64(1 << row)
+        return tables
+
+    def masks(self, a: np.ndarray, stripes: np.ndarray, b: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """For `_LEG` characters of each `b` from its column on, the rows in the stripe of its `a` that equal them."""
+        homes = (self._starts[a] // 64 + np.minimum(stripes, self._sizes[a] // 64 + 1)) * self._base
+        places = self._starts[b] + np.clip(columns, -_LEG, self._sizes[b])
+        (table, *others), digits = self._tables, [runs_at(digits, places, _LEG).T for digits in self._digits]
+        at_once = _WORDS_AT_ONCE // len(homes) + 1
+        for start in range(0, _LEG, at_once):
+            first, *rest = (np.add(digit[start : start + at_once], homes, order="C") for digit in digits)
+            equal = table.take(first, mode="clip")
+            for other, entries in zip(others, rest):
+                equal &= other.take(entries, mode="clip")
+            yield from equal
+
+
+def _continued(
+    vectors: np.ndarray, bottoms: np.ndarray, sources: np.ndarray, beyond: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The stripes at the `sources`, or new ones so many stripes `beyond` them, reached by deleting every row."""
+    vectors, bottoms, new = vectors.take(sources, axis=1), bottoms[sources], np.flatnonzero(beyond)
+    edges = vectors[4:, new]
+    bottoms[new] += 64 * beyond[new] - (edges[0] - edges[1]).view(np.int64)
+    vectors[:, new] = _UNTOUCHED
+    vectors[2:4, new] = edges * (beyond[new] == 1)
+    return vectors, bottoms
+
+
+def _advance(vectors: np.ndarray, masks: Iterator[np.ndarray], tops: np.ndarray) -> np.ndarray:
+    """Move the stripes on by a column per mask, and tell how much the distance in each one's last row has grown.
+
+    Each stripe hands its lower edge to the next. Above the `tops`, the distance rises with every column.
+    """
+    (rise, fall, rose, fell), upper, lower = vectors[:4], vectors[2:4], vectors[4:]
+    across, grown, level = np.empty_like(upper), np.zeros_like(upper), np.empty_like(rise)
+    (up, down), one, last = across, np.array(1, np.uint64), np.array(63, np.uint64)
+    handed, taken = lower[:, :-1], upper[:, 1:]
+    for equal in masks:
+        equal |= fell
+        equal |= fall
+        np.bitwise_and(equal, rise, level)
+        level += rise
+        level ^= rise
+        level |= equal
+        np.bitwise_and(level, rise, down)
+        np.invert(np.bitwise_or(level, rise, up), up)
+        up |= fall
+        grown += np.right_shift(across, last, lower)
+        across <<= one
+        across |= upper
+        np.bitwise_and(level, up, fall)
+        np.invert(np.bitwise_or(level, up, rise), rise)
+        rise |= down
+        taken[...] = handed
+        rose[tops], fell[tops] = 1, 0
+    return (grown[0] - grown[1]).view(np.int64)
 
 
 def _by_diagonals(texts: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -212,8 +331,7 @@ def _common_prefixes(points: np.ndarray, first: np.ndarray, second: np.ndarray,
     lengths, going, look = agree.astype(np.int64).ravel(), np.flatnonzero(agree), 4
     first, second = first.ravel(), second.ravel()
     while len(going):
-        windows = sliding_window_view(points, look)
-        differ = windows[first[going] + lengths[going]] != windows[second[going] + lengths[going]]
+        differ = np.not_equal(*runs_at(points, np.stack((first[going], second[going])) + lengths[going], look))
         stopped = differ.any(axis=1)
         lengths[going] += np.where(stopped, differ.argmax(axis=1), look)
         going = going[~stopped & (lengths[going] < room.ravel()[going])]

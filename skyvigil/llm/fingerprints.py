@@ -13,8 +13,10 @@ and not on how many, so they serve texts of any length alike.
 
 import base64
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,15 @@ from skyvigil.llm.batches import (
     chained,
     offsets_of,
     owners,
+    runs_at,
     scrambled,
     sorted_distinct,
     text_portions,
 )
-from skyvigil.llm.edit_distance import TOO_FAR, edit_bounds, edit_distances
+from skyvigil.llm.edit_distance import TOO_FAR, edit_bounds, edit_distances, gram_hashes
 from skyvigil.llm.jobs import row_key, texts_of, workspace
 from skyvigil.llm.tiles import BLOCK_BYTES, Candidates, Tile, distinct_nodes, overlaps
-from skyvigil.llm.words import code_points, ngram_hashes
+from skyvigil.llm.words import code_points
 from skyvigil.operators.joins import broadcast_limit, skew_join
 from skyvigil.sources.scratch import materialize, materialize_counted
 
@@ -45,6 +48,8 @@ _PAST_THE_END = 0
 
 _STEPS_AT_ONCE = 128
 _FEW_WALKERS = 32
+_SHORTEST_LEAP, _LONGEST_LEAP = 32, 64
+_WALKERS_AT_ONCE = 8192
 
 # Texts are banded by length, in classes that are this many to a doubling.
 _CLASSES_PER_OCTAVE = 4
@@ -59,6 +64,9 @@ _GRAM = 4
 # A row for each band of each text outweighs the texts, so such rows are shuffled in this many turns.
 _BAND_WAVES = 6
 
+# Pairs that are verified together share the fixed cost of each step, so a batch has this many bytes of text.
+_VERIFIED_AT_ONCE = 8 << 20
+
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text: its length in characters, a colon, and its samples in Base64.
@@ -82,8 +90,10 @@ def likeness(first: Column, second: Column) -> Column:
 
     @F.arrow_udf("double")
     def fingerprint_likeness(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = zip(firsts.to_pylist(), seconds.to_pylist())
-        return pa.array([likeness_of(a, b) if a and b else None for a, b in pairs], pa.float64())
+        known = np.array([bool(a and b) for a, b in zip(firsts.to_pylist(), seconds.to_pylist())], bool)
+        shares = np.zeros(len(known))
+        shares[known] = likenesses_of(firsts.filter(known).to_pylist(), seconds.filter(known).to_pylist())
+        return pa.array(shares, mask=~known)
 
     return fingerprint_likeness(first, second)
 
@@ -157,6 +167,7 @@ class EditJoin:
                 scope.keep(nodes.drop("bands", "lengths").join(bands, "node", "left")),
                 scope.keep(met.select("node", "leader").distinct()),
                 self.block_bytes,
+                _VERIFIED_AT_ONCE,
             )
 
 
@@ -196,16 +207,17 @@ class _Banding:
             # A text also takes the bands of the longest text that it could be linked with.
             lengths = np.ceil(_CLASSES_PER_OCTAVE * np.log2(np.stack((sizes, sizes / (1 - self.max_share))) + 1))
             own, longest = (self._bands(sizes, samples, classes) for classes in lengths)
-            local = (keys for rows in text_portions(batch["text"]) for keys in self._segment_bands(batch["text"][rows]))
-            bands = [sorted_distinct(np.concatenate(keys)) for keys in zip(own, longest, local)]
+            local = np.empty((len(sizes), self.segment_bands), np.int64)
+            for rows in text_portions(batch["text"]):
+                local[rows] = self._segment_bands(batch["text"][rows])
             data, offsets = bytes_of(batch["text"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "row_key": batch["row_key"],
                     "n_bytes": np.diff(offsets),
-                    "node": [hashlib.sha256(text).digest()[:16] for text in np.split(data, offsets[1:-1])],
-                    "bands": pa.array(bands, pa.list_(pa.int64())),
+                    "node": [hashlib.sha256(data[low:high]).digest()[:16] for low, high in pairwise(offsets.tolist())],
+                    "bands": _distinct_lists(np.hstack((own, longest, local))),
                     "lengths": pa.array(lengths.T.astype(int).tolist(), pa.list_(pa.int32())),
                 }
             )
@@ -237,7 +249,7 @@ class _Banding:
         """Verify the pairs of each tile that share a band, unless lengths or substrings rule them out."""
         texts = batch["text"].to_pylist()
         bands = [keys.values.to_numpy() for keys in batch["bands"]]
-        grams = [sorted_distinct(ngram_hashes(code_points(text).astype(np.uint64), _GRAM)) for text in texts]
+        grams = [sorted_distinct(gram_hashes(code_points(text), _GRAM)) for text in texts]
         sizes, gram_counts = (np.array([len(item) for item in items]) for items in (texts, grams))
         proposed = []
         for left, right in tiles:
@@ -251,37 +263,54 @@ class _Banding:
         return a[edits != TOO_FAR], b[edits != TOO_FAR], edits[edits != TOO_FAR]
 
 
+def _distinct_lists(keys: np.ndarray) -> pa.Array:
+    """For each row of `keys`, a list of its values, each once and ascending."""
+    keys, new = np.sort(keys), np.ones(keys.shape, bool)
+    new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+    return pa.ListArray.from_arrays(offsets_of(new.sum(axis=1)).astype(np.int32), keys[new])
+
+
 def fingerprints_of(texts: pa.Array) -> list[str]:
     """`fingerprint` for texts inside a task."""
     return [f"{size}:{base64.b64encode(samples).decode()}" for size, samples in zip(*embed(texts))]
 
 
-def likeness_of(*fingerprints: str) -> float:
+def likeness_of(first: str, second: str) -> float:
     """`likeness` for two fingerprints inside a task."""
-    (short, fine), (long, coarse) = sorted(
-        (int(size), base64.b64decode(samples)) for size, samples in (text.split(":") for text in fingerprints)
-    )
-    fine_stride, stride = _strides(np.array([short, long]))
-    coarse = np.frombuffer(coarse, np.uint8).reshape(WALKS, SAMPLES)
-    fine = np.frombuffer(fine, np.uint8).reshape(WALKS, SAMPLES)[:, :: stride // fine_stride]
-    beside, beyond = coarse[:, : fine.shape[1]], coarse[:, fine.shape[1] :]
-    written = np.count_nonzero(fine | beside) + np.count_nonzero(beyond)
-    return np.count_nonzero(fine[fine == beside]) / written if written else 1.0
+    return likenesses_of([first], [second]).item()
+
+
+def likenesses_of(firsts: Sequence[str], seconds: Sequence[str]) -> np.ndarray:
+    """`likeness_of` for many pairs at once."""
+    parts = [text.split(":") for text in (*firsts, *seconds)]
+    strides = _strides(np.array([int(size) for size, _ in parts])).reshape(2, -1)
+    samples = np.frombuffer(b"".join(base64.b64decode(text) for _, text in parts), np.uint8)
+    samples = samples.reshape(2, len(firsts), WALKS, SAMPLES)
+    finer, ratios, shares = strides.argmin(axis=0), strides.max(axis=0) // strides.min(axis=0), np.ones(len(firsts))
+    for ratio in np.unique(ratios):
+        pairs = np.flatnonzero(ratios == ratio)
+        fine, coarse = samples[finer[pairs], pairs, :, ::ratio], samples[1 - finer[pairs], pairs]
+        beside, beyond = np.split(coarse, [fine.shape[2]], axis=2)
+        written = np.count_nonzero(fine | beside, axis=(1, 2)) + np.count_nonzero(beyond, axis=(1, 2))
+        agreed = np.count_nonzero((fine == beside) & (fine != _PAST_THE_END), axis=(1, 2))
+        shares[pairs[written > 0]] = agreed[written > 0] / written[written > 0]
+    return shares
 
 
 def embed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The length of each text, and its `WALKS` by `SAMPLES` samples. All texts walk side by side."""
     symbols, sizes = _symbols(texts)
+    symbols = np.pad(symbols, (0, _LONGEST_LEAP))
     samples = np.full((len(sizes) * WALKS, SAMPLES), _PAST_THE_END, np.uint8)
     walkers = np.arange(len(samples))
     places, strides = np.repeat(offsets_of(sizes + 1)[:-1], WALKS), np.repeat(_strides(sizes), WALKS)
     start = 0
     while len(walkers):
-        coins, leg = _coins(start), min(int(strides.min()), _STEPS_AT_ONCE)
+        coins, leg, walks = _coins(start), min(int(strides.min()), _STEPS_AT_ONCE), walkers % WALKS
         for step in range(start, start + _STEPS_AT_ONCE, leg):
             due = np.flatnonzero((step & (strides - 1) == 0) & (strides > step // SAMPLES))
             samples[walkers[due], step // strides[due]] = symbols[places[due]]
-            _advance(places, walkers % WALKS, symbols, coins[step - start :][:leg])
+            _advance(places, walks, symbols, coins[step - start :][:leg])
         start += _STEPS_AT_ONCE
         going = (symbols[places] != _PAST_THE_END) & (start < strides * SAMPLES)
         walkers, places, strides = walkers[going], places[going], strides[going]
@@ -318,32 +347,68 @@ def _anchors(lots: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
     for lenders in scrambled(np.arange(1, count * count + 1, dtype=np.uint64)).reshape(count, count).argsort(axis=0):
         anchors[rows, empty] = lent = lowest[rows, lenders[empty]]
         rows, empty = rows[lent == _NO_ANCHOR], empty[lent == _NO_ANCHOR]
+        if not len(rows):
+            break
     return (anchors & 0xFFFFFFFF).view(np.int64)
 
 
 def _advance(places: np.ndarray, walks: np.ndarray, symbols: np.ndarray, coins: np.ndarray) -> None:
     """Take one step per row of `coins`. The last few walkers, on very long texts, go faster one by one."""
-    if len(places) > _FEW_WALKERS:
+    if len(places) <= _FEW_WALKERS:
+        text, moves = symbols.data, [(coins >> walk & 1).view("V256").ravel().tolist() for walk in range(WALKS)]
+        for walker, (place, walk) in enumerate(zip(places.tolist(), walks.tolist())):
+            ahead, at = bytes(text[place : place + len(coins)]), 0
+            for row in moves[walk]:
+                at += row[ahead[at]]
+            places[walker] = place + at
+    elif len(coins) < _SHORTEST_LEAP:
         bits = walks.astype(np.uint8)
         for row in coins:
             places += row.take(symbols.take(places)) >> bits & 1
-        return
-    text, tosses = symbols.data, coins.tobytes()
-    for walker, (place, bit) in enumerate(zip(places.tolist(), walks.tolist())):
-        for row in range(0, len(tosses), 256):
-            place += tosses[row + text[place]] >> bit & 1
-        places[walker] = place
+    else:
+        for step in range(0, len(coins), _LONGEST_LEAP):
+            _leap(places, walks, symbols, coins[step:][:_LONGEST_LEAP])
+
+
+def _leap(places: np.ndarray, walks: np.ndarray, symbols: np.ndarray, coins: np.ndarray) -> None:
+    """`_advance` by as many steps as an integer has bits, a character at a time.
+
+    Each symbol has a bit for each step at which a walk moves on from it. A character is passed at the
+    first such step that is still `left`, and the steps after that one are left for the next.
+    """
+    tosses = np.ascontiguousarray(coins.T) & 1 << np.arange(WALKS, dtype=np.uint8)[:, None, None]
+    moves = np.packbits(tosses, bitorder="little").view(f"<u{len(coins) // 8}")
+    # Few walkers move on at more than five steps in eight. They look again, at the rest.
+    looks = len(coins) * 5 // 8, len(coins) * 3 // 8
+    for start in range(0, len(places), _WALKERS_AT_ONCE):
+        going = np.arange(start, min(start + _WALKERS_AT_ONCE, len(places)))
+        left = ~np.zeros(len(going), moves.dtype)
+        for look in looks:
+            entries = np.add(runs_at(symbols, places[going], look).T, 256 * walks[going], order="C")
+            passed = moves.take(entries, mode="clip")
+            for steps in passed:
+                steps &= left
+                np.negative(steps, left)
+                left ^= steps
+            places[going] += passed.astype(bool).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            going, left = going[left != 0], left[left != 0]
+            if not len(going):
+                break
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One byte for each character of each text and one for its end, and the texts' lengths."""
-    symbols, sizes = [np.empty(0, np.uint8)], []
-    for rows in text_portions(texts):
-        portion = texts[rows].to_pylist()
-        sizes += map(len, portion)
-        points = code_points(" ".join(portion) + " ")
-        symbols.append((points - points // 255 * 255 + 1).astype(np.uint8))
-    symbols, sizes = np.concatenate(symbols), np.array(sizes, np.int64)
+    symbols, sizes = bytearray(), []
+    for text in (text for rows in text_portions(texts) for text in texts[rows].to_pylist()):
+        if text.isascii():
+            symbols += text.encode()
+        else:
+            points = code_points(text)
+            symbols += (points - points // 255 * 255).astype(np.uint8).data
+        symbols.append(0)
+        sizes.append(len(text))
+    symbols, sizes = np.frombuffer(symbols, np.uint8), np.array(sizes, np.int64)
+    symbols += 1
     symbols[np.cumsum(sizes + 1) - 1] = _PAST_THE_END
     return symbols, sizes
 

@@ -17,7 +17,7 @@ takes linear time, and only the texts around its core meet all the others.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyvigil.llm.batches import Batches, owners, run_offsets, whole_groups
+from skyvigil.llm.batches import SLICE_BYTES, Batches, owners, run_offsets, whole_groups
 from skyvigil.llm.jobs import row_key
 from skyvigil.operators.components import connected_components, lowest_linked
 from skyvigil.operators.joins import skew_join
@@ -62,7 +62,7 @@ class Candidates:
 
     `rows` has the `doc_id`, `row_key` and `node` of each of the `texts`. A `Compare` gets the `text` and
     all columns of the `distinct_nodes`. `cliques` has each `node` once with the `leader` of each of its
-    cliques, which is a member too.
+    cliques, which is a member too. A batch holds whole tiles with about `batch_bytes` of text.
     """
 
     texts: DataFrame
@@ -70,12 +70,14 @@ class Candidates:
     nodes: DataFrame
     cliques: DataFrame
     block_bytes: int = BLOCK_BYTES
+    batch_bytes: int = SLICE_BYTES
 
     def links(self, compare: Compare, measure: str) -> DataFrame:
         """One row per linked pair of nodes: `doc_a` and `doc_b`, which hold them, and the `measure`."""
+        compared = partial(_compared, compare, self.batch_bytes)
 
         def pairs(batches: Batches) -> Batches:
-            for batch, a, b, values in _compared(batches, compare):
+            for batch, a, b, values in compared(batches):
                 ids = batch["doc_id"]
                 yield pa.record_batch({"a": ids.take(a), "b": ids.take(b), measure: values.astype(float)})
 
@@ -91,9 +93,10 @@ class Candidates:
         other rows that are copies of this one or linked with it. `close` admits texts to a core. Any
         link will do for the classes, but `n_links` is right only if it allows at most half the distance.
         """
+        compared = partial(_compared, compare, self.batch_bytes)
 
         def summarise(batches: Batches) -> Batches:
-            for batch, a, b, _ in _compared(batches, compare):
+            for batch, a, b, _ in compared(batches):
                 copies, size = batch["copies"].to_numpy(), len(batch)
                 partners = np.bincount(a, copies[b], size) + np.bincount(b, copies[a], size)
                 leaders = batch["node"].take(lowest_linked(size, np.stack((a, b))))
@@ -148,9 +151,10 @@ class Candidates:
         pivots, count = materialize_counted(homes.where("shares > 1"))
         if not count:
             return grouped
+        compared = partial(_compared, close, self.batch_bytes)
 
         def close_ones(batches: Batches) -> Batches:
-            return (batch.select(["node"]).take(b) for batch, _, b, _ in _compared(batches, close))
+            return (batch.select(["node"]).take(b) for batch, _, b, _ in compared(batches))
 
         against_pivot = skew_join(grouped, pivots.drop("node"), ["home"], right_rows=count).selectExpr(
             "node", "home AS component", "pmod(xxhash64(node), shares) AS block", "array(-1L) AS others"
@@ -251,8 +255,8 @@ def overlaps(sets: Sequence[np.ndarray], tile: Tile) -> np.ndarray:
     return np.triu(shared, 1) if left == right else shared
 
 
-def _compared(batches: Batches, compare: Compare) -> Iterator[tuple]:
-    for batch in whole_groups(batches, "tile", "text"):
+def _compared(compare: Compare, batch_bytes: int, batches: Batches) -> Iterator[tuple]:
+    for batch in whole_groups(batches, "tile", "text", batch_bytes):
         blocks, tiles = batch["block"].to_numpy(), []
         for low, high in pairwise(run_offsets(batch["tile"].to_numpy()).tolist()):
             middle = low + int(np.searchsorted(blocks[low:high], blocks[low], "right"))

@@ -174,3 +174,68 @@ def test_texts_of_chained_families_go_to_few_tiles_and_waves_lose_no_pair(spark,
     met = bag(candidates.links(every_pair_and_every_row, "row_no"), "doc_a", "doc_b")
     assert {met[a, b] for (a, one), (b, other) in combinations(members, 2) if one == other} == {1}
     assert sum(met[n, n] for n in range(300)) < 4 * 300
+
+
+def test_a_band_narrows_and_is_given_up_once_its_edits_are_spent(monkeypatch):
+    random, stripes, advance = Random(7), [], edit_distance._advance
+    text = prose(random, 4000)[:10_000]
+
+    def counted(vectors, masks, tops):
+        stripes.append(vectors.shape[1])
+        return advance(vectors, masks, tops)
+
+    monkeypatch.setattr(edit_distance, "_advance", counted)
+    # The damage to every fourth character is made up for the test.
+    damaged = "".join(letter if at % 4 else "#" for at, letter in enumerate(text))
+    assert edit_distances([text, damaged], *np.array([[0], [1], [1000]])).tolist() == [TOO_FAR]
+    assert 0 < len(stripes) * edit_distance._LEG < len(text) / 2
+    assert stripes[-1] <= 2 < 10 < max(stripes)
+
+
+@pytest.mark.parametrize("letters", [2, 126, 127, 3000])
+def test_pairs_of_all_lengths_and_alphabets_share_their_bit_vectors(letters, monkeypatch):
+    random, texts = Random(letters), []
+    alphabet = "".join(chr(0x4E00 + n) for n in range(letters - 1))
+    # The random, damaged and shortened texts are made up for the test.
+    for size in (1, 31, 64, 130, 400):
+        text = "".join(random.choices(alphabet + "#", k=size))
+        for other in (edited(random, text, size // 5), text[size // 3 :], text[size // 4 :] + text[: size // 4]):
+            texts += [text, other, other, text]
+    texts += [alphabet, "#"]
+    a, b = np.tile(np.arange(len(texts)).reshape(-1, 2).T, 3)
+    exact = np.array([levenshtein(*pair) for pair in zip(texts[::2], texts[1::2])])
+    limits, exact = np.concatenate((exact, np.maximum(exact - 1, 0), 2 * exact)), np.tile(exact, 3)
+    expected = np.where(exact <= limits, exact, TOO_FAR).tolist()
+    assert edit_distance._by_bit_vectors(texts, a, b, limits).tolist() == expected
+    monkeypatch.setattr(edit_distance, "_MASKS_AT_ONCE", 1)
+    assert edit_distance._by_bit_vectors(texts, a, b, limits).tolist() == expected
+
+
+def test_refusing_a_distant_pair_follows_few_diagonals(monkeypatch):
+    random, followed, common_prefixes = Random(8), [], edit_distance._common_prefixes
+    text = prose(random, 1000)
+
+    def counted(points, first, second, room):
+        followed.append(room.size)
+        return common_prefixes(points, first, second, room)
+
+    monkeypatch.setattr(edit_distance, "_common_prefixes", counted)
+    pair = np.array([[0], [1], [len(text) // 10]])
+    assert edit_distance.edit_bounds([text, reworded(random, text, 300)], *pair).tolist() == [TOO_FAR]
+    assert sum(followed) < len(text)
+
+
+def test_many_long_walks_leap_to_the_samples_of_single_steps(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_WALKERS_AT_ONCE", 16)
+    texts = [prose(Random(n), 1000)[:size] for n, size in enumerate([300, 700, 1500, *range(2100, 3000, 100)])]
+    texts += ["a" * 3000, "", "\0🙂þ" * 900]
+    assert embed(pa.array(texts))[1].tolist() == [[walked_alone(text, walk) for walk in range(WALKS)] for text in texts]
+
+
+def test_pairs_of_any_lengths_and_nulls_get_their_likeness_in_one_batch(spark):
+    text = prose(Random(9), 2000)
+    prints = fingerprints.fingerprints_of(pa.array([text[:size] for size in (0, 1, 40, 900, 1000, 9000)]))
+    pairs = [(a, b) for a in [*prints, None] for b in [*prints, None]]
+    found = frame(spark, {"a": "string", "b": "string"}, pairs).withColumn("near", likeness(F.col("a"), F.col("b")))
+    assert bag(found) == Counter((a, b, a and b and fingerprints.likeness_of(b, a)) for a, b in pairs)
+    assert fingerprints.likenesses_of([], []).tolist() == fingerprints.fingerprints_of(pa.array([], pa.string())) == []
